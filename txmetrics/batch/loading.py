@@ -37,10 +37,10 @@ def load_sound_files(rows: DataFrame, output: str, label: str) -> DataFrame:
     One malformed row refuses its file. All files are judged in one pass and the sound ones are
     written in a second, so no file holds up another and a very large one is still split.
     """
-    is_data = ~export.is_header()
-    is_bad = is_data & ~payments.is_valid()
+    is_data = ~F.col("is_header")
+    is_bad = is_data & ~F.col("is_valid")
     verdicts = scratch.checkpoint(
-        payments.parse(rows)
+        rows.withColumns({"is_header": export.is_header(), "is_valid": payments.is_valid()})
         .groupBy("source_file")
         .agg(
             (~F.bool_or(is_bad)).alias("accepted"),

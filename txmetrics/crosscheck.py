@@ -12,6 +12,7 @@ _INPUT_FOLDER = _LIBRARY / "sources" / "sql"
 
 # Each input may use those before it.
 _INPUTS = (
+    "standard_rules",
     "export_rows",
     "export_payments",
     "topic_rows",

@@ -31,6 +31,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, path)
+    if not system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends."""
     system, location = _locate(spark, path)

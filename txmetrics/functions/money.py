@@ -10,8 +10,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# `total()` for use in SQL text.
-TOTAL_SQL = "round(sum(rint(amount * 1e6) / 1e4)) / 100"
+CENTS_SQL = "rint(amount * 1e6) / 1e4"
+TOTAL_SQL = f"round(sum({CENTS_SQL})) / 100"
 
 
 def is_finite() -> Column:
@@ -21,7 +21,7 @@ def is_finite() -> Column:
 
 def cents() -> Column:
     """`amount` in cents, free of binary noise. True fractions of a cent are kept."""
-    return F.rint(F.col("amount") * 1e6) / 1e4
+    return F.expr(CENTS_SQL)
 
 
 def from_cents(value: Column | str) -> Column:

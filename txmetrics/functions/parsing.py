@@ -1,43 +1,60 @@
-"""Reading dates and numbers from raw text. Malformed text gives null, never an error.
+"""Checking and reading the dates and numbers in raw text, without ever raising an error.
 
-Each reader first matches a pattern, because Spark's casts also accept text such as `1d`, `0x1p3`
-or `NaN`, and because a failed match is much cheaper than a failed cast.
+Checking is kept apart from reading because every job must check five fields but most read only one
+or two, and a conversion costs more than a pattern. The expressions are SQL text, which reaches the
+JVM in one call; a stream builds them anew for every micro-batch.
 """
 
-import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txmetrics.functions.text import trim
-
-_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_INTEGER = r"[+-]?+\d++"
-
-
-def _has_form(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"^[\x00-\x20]*+{pattern}[\x00-\x20]*+\z")
-
-
-def payment_time(text: Column) -> Column:
-    """A UTC time from `month/day/year hour:minute`; a two-digit year means 20yy."""
-    in_utc = F.concat(trim(text), F.lit("Z"))
-
-    def with_year_of(digits: int) -> Column:
-        return F.when(
-            _has_form(text, rf"\d\d?/\d\d?/\d{{{digits}}} \d\d?:\d\d"),
-            F.try_to_timestamp(in_utc, F.lit(f"M/d/{'y' * digits} H:mmX")),
-        )
-
-    return F.coalesce(with_year_of(2), with_year_of(4))
-
-
-def finite_number(text: Column) -> Column:
-    """A double from decimal digits with an optional sign, point and exponent."""
-    number = F.when(_has_form(text, _DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
-
-
-def whole_number(text: Column) -> Column:
-    """A 64-bit integer from digits with an optional sign."""
-    return F.when(_has_form(text, _INTEGER), text.try_cast("bigint"))
+from txmetrics.functions.text import trim_sql
+
+
+@dataclass(frozen=True)
+class FieldType:
+    """How to check and read one kind of field.
+
+    Text is well-formed if, padding aside, it matches `form` and its `conversion` is `in_range`.
+    The form matters because Spark's casts also accept text such as `1d`, `0x1p3` or `NaN`. `usual`
+    is a shortcut: nearly all real text matches it, and only well-formed text can.
+    """
+
+    usual: str
+    form: str
+    conversion: str
+    in_range: str = "{0} IS NOT NULL"
+
+    def is_well_formed_sql(self, column: str) -> str:
+        """SQL for whether a column's text is well-formed; never null."""
+        usual = rf"{column} RLIKE r'^{self.usual}\z'"
+        has_form = rf"{column} RLIKE r'^[\x00-\x20]*+{self.form}[\x00-\x20]*+\z'"
+        in_range = self.in_range.format(self.conversion.format(column))
+        return f"coalesce({usual} OR ({has_form} AND {in_range}), false)"
+
+    def value(self, column: str) -> Column:
+        """The typed value of well-formed text."""
+        return F.expr(self.conversion.format(column))
+
+
+# A UTC time as month/day/year hour:minute, where a two-digit year means 20yy.
+PAYMENT_TIME = FieldType(
+    usual=r"(?:1[0-2]|0?[1-9])/(?:1\d|2[0-8]|0?[1-9])/\d\d(?:\d\d)? (?:[01]?\d|2[0-3]):[0-5]\d",
+    form=r"\d\d?/\d\d?/\d\d(?:\d\d)? \d\d?:\d\d",
+    conversion=f"try_to_timestamp({trim_sql('{0}')} || 'Z', 'M/d/[yyyy][yy] H:mmX')",
+)
+
+FINITE_NUMBER = FieldType(
+    usual=r"-?+\d{1,18}+\.?+\d{0,18}+",
+    form=r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+",
+    conversion="try_cast({0} AS double)",
+    in_range="abs({0}) < double('infinity')",
+)
+
+WHOLE_NUMBER = FieldType(
+    usual=r"\d{1,18}+",
+    form=r"[+-]?+\d++",
+    conversion="try_cast({0} AS bigint)",
+)

@@ -1,7 +1,4 @@
-"""Making names, cities, cards and descriptions comparable."""
-
-from functools import reduce
-from operator import and_
+"""Making names, cities, cards and descriptions comparable. Columns are given by name."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,33 +9,33 @@ MISSING = "NULL"
 _PADDING = r"^[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 
 
-def trim(text: Column) -> Column:
-    """Remove all characters up to U+0020 from both ends; Spark's `trim` removes spaces only."""
-    # Most values have no padding, and two comparisons cost far less than the pattern.
-    unpadded = (text >= "!") & (F.substring(text, -1, 1) >= "!")
-    return F.when(unpadded, text).otherwise(F.regexp_replace(text, _PADDING, ""))
+def trim_sql(column: str) -> str:
+    """SQL that removes all characters up to U+0020 from both ends; `trim` removes spaces only."""
+    # Most values have no padding, and a look at both ends costs far less than the pattern.
+    unpadded = f"{column} >= '!' AND substring(binary({column}), -1) > x'20'"
+    return f"if({unpadded}, {column}, regexp_replace({column}, r'{_PADDING}', ''))"
 
 
-def normalise(text: Column) -> Column:
+def normalise(column: str) -> Column:
     """Trim and upper-case. Accents, inner spaces and nulls stay."""
-    return F.upper(trim(text))
+    return F.expr(f"upper({trim_sql(column)})")
 
 
-def is_present(text: Column) -> Column:
-    """Whether text is neither null nor empty."""
-    return text.isNotNull() & (text != "")
+def is_blank(column: str) -> Column:
+    """Whether text is null or trims to nothing."""
+    return F.expr(f"coalesce({trim_sql(column)}, '') = ''")
 
 
-def all_present(*columns: str) -> Column:
-    """Whether none of the named text columns is null or empty."""
-    return reduce(and_, (is_present(F.col(name)) for name in columns))
+def is_present(*columns: str) -> Column:
+    """Whether none of the columns is null or empty."""
+    return F.expr(" AND ".join(f"coalesce({column}, '') <> ''" for column in columns))
 
 
-def or_missing(text: Column) -> Column:
+def or_missing(column: str) -> Column:
     """Replace null and empty text by the `MISSING` placeholder."""
-    return F.when(is_present(text), text).otherwise(MISSING)
+    return F.expr(f"if({column} <> '', {column}, '{MISSING}')")
 
 
-def edits_within(left: Column, right: Column, limit: int) -> Column:
+def edits_within(left: Column | str, right: Column | str, limit: int) -> Column:
     """The edit distance in code points, or null if it is above `limit`."""
     return F.nullif(F.levenshtein(left, right, limit), F.lit(-1))

@@ -30,7 +30,7 @@ def score_payments(payments: DataFrame) -> DataFrame:
     Surprises are negative log likelihoods: never below 0, and 1 more for e times less likely.
     """
     observed = scratch.store(_observe(payments), "payments")
-    habits = as_lookup(observed.where(text.all_present("customer")).groupBy("customer").agg(*_sums()))
+    habits = as_lookup(observed.where(text.is_present("customer")).groupBy("customer").agg(*_sums()))
     everyone = observed.agg(*_sums()).first()
     surprises = (
         _amount_surprise(everyone),

@@ -27,7 +27,7 @@ def forecast_cities(
     day = F.col("tx_day")
     at_midnight = times.second_of_day(F.col("ts")) == 0
     daily = scratch.checkpoint(
-        transactions.where(text.all_present("city"))
+        transactions.where(text.is_present("city"))
         .groupBy("city", times.day(F.col("ts")).alias("tx_day"))
         .agg(F.count_if(at_midnight).alias("standing"), F.count_if(~at_midnight).alias("casual"))
     )

@@ -25,7 +25,7 @@ def score_customers(
     """The `score` for `month` of each customer seen before it, beside the `actual` outcome."""
     age = F.months_between(F.lit(month.replace(day=1)), times.month(F.col("ts"))).cast("int")
     customers = scratch.checkpoint(
-        payments.where(text.all_present("customer"))
+        payments.where(text.is_present("customer"))
         .select("customer", "amount", age.alias("age"), settings.is_high_value().alias("is_high"))
         .groupBy("customer")
         .agg(_outlook(age=1).alias("past"), _outlook(age=0).alias("coming"))

@@ -33,7 +33,7 @@ def category_shares(transactions: DataFrame, min_transactions: int = 5) -> DataF
         for name, category in SHARES.items()
     )
     return (
-        transactions.where(text.all_present("customer"))
+        transactions.where(text.is_present("customer"))
         .groupBy("customer")
         .agg(F.count("*").alias("transactions"), *shares)
         .where(F.col("transactions") >= min_transactions)
@@ -48,8 +48,6 @@ def assign_segments(shares: DataFrame, segments: int = 4) -> DataFrame:
     passes of k-means cost the same for a thousand customers as for a billion.
     """
     shares = scratch.checkpoint(shares)
-    if shares.isEmpty():
-        return shares.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*SHARES))
     grid = scratch.checkpoint(
         shares.groupBy(*(F.round(name, GRID_DECIMALS).alias(name) for name in SHARES))
@@ -58,6 +56,8 @@ def assign_segments(shares: DataFrame, segments: int = 4) -> DataFrame:
         .sortWithinPartitions(*SHARES)
         .select(features.alias("features"), "count")
     )
+    if grid.count() < 2:
+        return shares.withColumn("segment", F.lit(0))
     starts = [KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3) for seed in SEEDS]
     models = run_together(shares.sparkSession, [partial(start.fit, grid) for start in starts])
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))

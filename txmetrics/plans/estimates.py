@@ -21,7 +21,7 @@ def monthly_customers_per_city(transactions: DataFrame) -> DataFrame:
     The estimate depends only on the set of names, so repeated rows need not be removed first.
     """
     return (
-        transactions.where(text.all_present("city", "customer"))
+        transactions.where(text.is_present("city", "customer"))
         .groupBy("city", times.month(F.col("ts")).alias("tx_month"))
         .agg(F.approx_count_distinct("customer", DISTINCT_ERROR).alias("customers"))
     )
@@ -40,7 +40,7 @@ def amount_quantiles(payments: DataFrame) -> DataFrame:
 def daily_customer_sketches(transactions: DataFrame) -> DataFrame:
     """A HyperLogLog `sketch` of the customers of each card and day, a few kilobytes at most."""
     return (
-        transactions.where(text.all_present("card", "customer"))
+        transactions.where(text.is_present("card", "customer"))
         .groupBy("card", times.day(F.col("ts")).alias("tx_day"))
         .agg(F.hll_sketch_agg("customer", REGISTER_BITS).alias("sketch"))
     )

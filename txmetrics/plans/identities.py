@@ -26,7 +26,7 @@ def group_by_shared_accounts(holders: DataFrame, transactions: DataFrame) -> Dat
     paid = transactions.select("account", "customer", "amount")
     ties = scratch.checkpoint(
         paid.unionByName(holders.select("account", "customer"), allowMissingColumns=True)
-        .where(text.all_present("customer"))
+        .where(text.is_present("customer"))
         .groupBy("account", "customer")
         .agg(money.sum_cents(where=money.is_finite()).alias("cents"))
     )
@@ -52,7 +52,7 @@ def main_spellings(transactions: DataFrame, max_edits: int = 2) -> DataFrame:
     `max_edits` apart, or if a chain of such names joins them.
     """
     uses = scratch.checkpoint(
-        transactions.where(text.all_present("customer")).groupBy("account", "customer").count()
+        transactions.where(text.is_present("customer")).groupBy("account", "customer").count()
     )
     names = uses.select(F.col("account").alias("scope"), F.col("customer").alias("name"))
     return _with_group_figures(

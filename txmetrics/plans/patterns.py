@@ -81,7 +81,7 @@ def monthly_runs(payments: DataFrame, min_months: int = 3) -> DataFrame:
 
 def far_above_usual(payments: DataFrame, factor: float = 8.0, min_payments: int = 10) -> DataFrame:
     """Charges above `factor` times their customer's median, for customers with enough history."""
-    charges = payments.where(text.all_present("customer") & (F.col("amount") > 0))
+    charges = payments.where(text.is_present("customer") & (F.col("amount") > 0))
     with_usual = with_lower_median(
         charges.select("transaction_id", "customer", "amount"),
         key="customer",

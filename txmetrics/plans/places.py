@@ -16,9 +16,9 @@ def _named_places(places: DataFrame) -> DataFrame:
     """The places that have a name, normalised, with columns that differ from a transaction's."""
     return places.select(
         "place_id",
-        *(text.normalise(F.col(name)).alias(f"place_{name}") for name in ("city", "country")),
+        *(text.normalise(name).alias(f"place_{name}") for name in ("city", "country")),
         *(F.col(name).alias(f"place_{name}") for name in ("latitude", "longitude")),
-    ).where(text.all_present("place_city"))
+    ).where(text.is_present("place_city"))
 
 
 def look_up_countries(transactions: DataFrame, places: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def look_up_countries(transactions: DataFrame, places: DataFrame) -> DataFrame:
     here, there = geo.point(), geo.point("place_")
     distance = F.when(geo.is_usable(here) & geo.is_usable(there), geo.distance_km(here, there))
     best = F.min(F.struct(distance.otherwise(float("inf")), "place_id", "place_country"))
-    candidates = as_lookup(_named_places(places).where(text.all_present("place_country")))
+    candidates = as_lookup(_named_places(places).where(text.is_present("place_country")))
     return (
         transactions.join(candidates, F.col("city") == F.col("place_city"), "left")
         .groupBy("transaction_id", "city", "latitude", "longitude")
@@ -43,7 +43,7 @@ def look_up_countries(transactions: DataFrame, places: DataFrame) -> DataFrame:
 
 def recover_cities(transactions: DataFrame, places: DataFrame, radius_km: float = 50.0) -> DataFrame:
     """For each transaction with a point but no city, the nearest place within `radius_km`."""
-    unplaced = transactions.where(~text.all_present("city") & geo.is_usable(geo.point()))
+    unplaced = transactions.where(~text.is_present("city") & geo.is_usable(geo.point()))
     located = _named_places(places).where(geo.is_usable(geo.point("place_")))
     nearest = F.min(F.struct("distance_km", "place_id", F.col("place_city").alias("city")))
     return (

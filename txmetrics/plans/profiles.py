@@ -14,7 +14,7 @@ from txmetrics.settings import DEFAULT_SETTINGS, MetricSettings
 def profile_customers(payments: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each named customer's counts, totals, accounts, cities and latest payment."""
     parts = (
-        payments.where(text.all_present("customer"))
+        payments.where(text.is_present("customer"))
         .groupingSets([("customer", "city"), ("customer", "account")], "customer", "city", "account")
         .agg(
             (F.grouping("account") == 0).alias("is_account"),
@@ -26,7 +26,7 @@ def profile_customers(payments: DataFrame, settings: MetricSettings = DEFAULT_SE
             F.max("ts").alias("last_paid_at"),
         )
     )
-    is_account, is_city = F.col("is_account"), text.all_present("city")
+    is_account, is_city = F.col("is_account"), text.is_present("city")
 
     def over_accounts(name: str) -> Column:
         return F.sum(F.when(is_account, F.col(name)))
@@ -60,11 +60,11 @@ def profile_cities(payments: DataFrame, settings: MetricSettings = DEFAULT_SETTI
 
     card_total = money.from_cents("cents")
     leader = F.min(
-        F.when(text.all_present("card"), F.struct(-card_total, "card", card_total.alias("total")))
+        F.when(text.is_present("card"), F.struct(-card_total, "card", card_total.alias("total")))
     )
     return parts.groupBy("city").agg(
         *(over_cards(name).alias(name) for name in ("transactions", "high_value", "leisure")),
-        F.count_if(text.all_present("customer")).alias("customers"),
+        F.count_if(text.is_present("customer")).alias("customers"),
         money.from_cents(over_cards("cents")).alias("total"),
         leader["card"].alias("top_card"),
         leader["total"].alias("top_card_total"),

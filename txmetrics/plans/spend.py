@@ -14,7 +14,7 @@ def best_customers_per_city(payments: DataFrame, best: int = 10) -> DataFrame:
     """
     by_spend = Window.partitionBy("city").orderBy(F.desc("total"), "customer")
     return (
-        payments.where(text.all_present("city", "customer"))
+        payments.where(text.is_present("city", "customer"))
         .groupBy("city", "customer")
         .agg(money.total().alias("total"))
         .withColumn("spend_rank", F.row_number().over(by_spend))
@@ -60,7 +60,7 @@ def trailing_spend(payments: DataFrame, days: int = 30) -> DataFrame:
     """
     recent = Window.partitionBy("customer").orderBy(F.unix_date("tx_day")).rangeBetween(1 - days, 0)
     return (
-        payments.where(text.all_present("customer"))
+        payments.where(text.is_present("customer"))
         .groupBy("customer", times.day(F.col("ts")).alias("tx_day"))
         .agg(F.count("*").alias("rows"), money.sum_cents().alias("cents"))
         .select(
@@ -76,7 +76,7 @@ def trailing_spend(payments: DataFrame, days: int = 30) -> DataFrame:
 def concentration(payments: DataFrame) -> DataFrame:
     """Named customers with a positive total, ranked, with the share of spend down to each."""
     totals = (
-        payments.where(text.all_present("customer"))
+        payments.where(text.is_present("customer"))
         .groupBy("customer")
         .agg(F.round(money.sum_cents()).alias("cents"))
         .where(F.col("cents") > 0)

@@ -24,7 +24,7 @@ class AccountRegister:
     def add_holders(self, holders: DataFrame) -> None:
         """Store the pairs that the bank has registered."""
         self._table.merge(
-            holders.where(text.all_present("customer")).select(
+            holders.where(text.is_present("customer")).select(
                 *_PAIR,
                 F.lit("dormant").alias("status"),
                 "opened_at",
@@ -36,7 +36,7 @@ class AccountRegister:
     def merge_ledger(self, transactions: DataFrame) -> None:
         """Update known pairs and insert unknown ones from the whole ledger to date."""
         self._table.merge(
-            transactions.where(text.all_present("customer"))
+            transactions.where(text.is_present("customer"))
             .groupBy(*_PAIR)
             .agg(F.count("*").alias("transactions"), F.max("ts").alias("last_paid_at"))
             .withColumns({"status": F.lit("new"), "opened_at": F.lit(None).cast("timestamp")})
@@ -69,5 +69,5 @@ def spend_of_listed_customers(
         F.count_if(settings.is_high_value()).alias("high_value"),
         money.total().alias("total"),
     )
-    listed = holders.where(text.all_present("customer")).select("customer").distinct()
+    listed = holders.where(text.is_present("customer")).select("customer").distinct()
     return spend.join(listed, "customer")

@@ -24,7 +24,7 @@ def _is_history(cutoff: datetime) -> Column:
 
 def _shared_key(column: str) -> Column:
     """Files spell missing text 'NULL' and messages leave it empty; here both are 'NULL'."""
-    return text.or_missing(F.col(column)).alias(column.rpartition(".")[2])
+    return text.or_missing(column).alias(column.rpartition(".")[2])
 
 
 def _stack(batch: DataFrame, speed: DataFrame, *columns: Column | str) -> DataFrame:

@@ -59,11 +59,13 @@ class OutputFolder:
         rows.write.format(self.file_format).save(staging)
         return staging
 
-    def append(self, rows: DataFrame, label: Label) -> None:
-        """Store `rows` as the part `label`, unless that part is there already."""
+    def append(self, rows: DataFrame, label: Label) -> bool:
+        """Store `rows` as the part `label` unless it is there already; say whether it was new."""
         self._schema = rows.schema
-        if not self.has(label):
-            files.rename(self.spark, self.stage(rows), self._part_path(label))
+        if self.has(label):
+            return False
+        files.rename(self.spark, self.stage(rows), self._part_path(label))
+        return True
 
     def read(self, *labels: Label) -> DataFrame:
         """The rows of the given parts, or of all parts, as they were appended."""

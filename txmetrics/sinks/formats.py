@@ -1,5 +1,6 @@
 """Choosing the file format of an output."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ _AVRO_PROVIDERS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 def _is_installed(spark: SparkSession, provider: str) -> bool:
     try:
         spark.read.format(provider).schema("probe int").load([])
-    except PySparkException:
+    except (PySparkException, Py4JJavaError):
         return False
     return True
 

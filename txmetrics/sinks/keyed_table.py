@@ -34,20 +34,20 @@ class KeyedTable:
         """Whether any merge has finished."""
         return bool(self._current_parts())
 
-    def merge(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge `rows` in as `version`, by default the next one. A version is applied once."""
+    def merge(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Merge `rows` in as `version`, by default the next one; false if it was applied before."""
         current = self._current_parts()
         latest = int(current[-1].partition(".")[0]) if current else -1
         version = latest + 1 if version is None else version
         if version <= latest:
-            return
+            return False
         if not current:
             kind = "snapshot"
         elif len(current) >= self.snapshot_every:
             kind, rows = "snapshot", rows.unionByName(self.parts.read(*current))
         else:
             kind = "change"
-        self.parts.append(self.combine(rows), f"{version:012d}.{kind}")
+        return self.parts.append(self.combine(rows), f"{version:012d}.{kind}")
 
     def read(self) -> DataFrame:
         """The table as of its last finished merge. Later merges do not disturb the result."""

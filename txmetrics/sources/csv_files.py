@@ -61,9 +61,9 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _split_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     fields = F.from_csv("line_text", RAW_SCHEMA, CSV_DIALECT)
     return (
-        lines.where(text.trim(F.col("line_text")) != "")
+        lines.where(~text.is_blank("line_text"))
         .join(as_lookup(headers), ["source_file", "line_text"], "left_anti")
-        # As in `payments.parse`, the generator keeps filters from splitting the line again.
+        # The generator keeps Catalyst from copying the splitting into every later filter.
         .withColumn("fields", F.explode(F.array(fields)))
         .select("source_file", "line_no", "fields.*")
     )

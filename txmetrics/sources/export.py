@@ -1,8 +1,6 @@
 """Export rows: the batch layer's input, as `source_file`, `line_no` and the eleven raw fields."""
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +26,7 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_header() -> Column:
     """Whether a row holds the field names. Joined files have such rows anywhere."""
-    return reduce(and_, (F.col(name).eqNullSafe(name) for name in RAW_FIELDS))
+    return F.expr(" AND ".join(f"{name} <=> '{name}'" for name in RAW_FIELDS))
 
 
 def transactions(
@@ -43,34 +41,33 @@ def transactions(
         complaint = F.format_string(
             "malformed %s '%s' in %s",
             payments.first_faulty_field(),
-            _first_faulty_value(),
+            _field_named(payments.first_faulty_field()),
             F.concat_ws(", line ", *ORIGIN),
         )
-        valid = payments.keep_valid(payments.parse(rows.where(~is_header())), complaint)
+        valid = rows.where(F.when(~is_header(), payments.require_valid(complaint)))
     else:
         # A header is never valid, and not looking for it spares reading the unused fields.
-        valid = payments.keep_valid(payments.parse(rows))
-    filled = valid.withColumns({name: text.or_missing(F.col(name)) for name in payments.TEXT_FIELDS})
-    transaction_id = F.xxhash64(*ORIGIN, *RAW_FIELDS)
-    return payments.to_transactions(filled, transaction_id, ORIGIN, rules)
+        valid = rows.where(payments.is_valid())
+    filled = valid.withColumns({name: text.or_missing(name) for name in payments.TEXT_FIELDS})
+    return payments.to_transactions(filled, F.xxhash64(*ORIGIN, *RAW_FIELDS), ORIGIN, rules)
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The malformed rows, unchanged, with their first faulty field and their number of faults."""
-    faults = reduce(add, (payments.is_faulty(name).cast("int") for name in payments.FIELD_READERS))
+    reason = F.get("faults", 0)
     return (
-        payments.parse(rows.where(~is_header()))
-        .where(~payments.is_valid())
+        rows.where(~payments.is_valid() & ~is_header())
+        .withColumn("faults", payments.faulty_fields())
         .select(
             *ORIGIN,
-            payments.first_faulty_field().alias("reason"),
-            _first_faulty_value().alias("raw_value"),
-            faults.alias("bad_fields"),
+            reason.alias("reason"),
+            _field_named(reason).alias("raw_value"),
+            F.size("faults").alias("bad_fields"),
             *RAW_FIELDS,
         )
     )
 
 
-def _first_faulty_value() -> Column:
-    names = list(payments.FIELD_READERS)
-    return F.map_from_arrays(F.lit(names), F.array(*names))[payments.first_faulty_field()]
+def _field_named(name: Column) -> Column:
+    fields = ", ".join(f"'{field}', {field}" for field in payments.CHECKED_FIELDS)
+    return F.expr(f"map({fields})")[name]

@@ -44,7 +44,7 @@ def normalise(table: DataFrame, rules: Mapping[str, str] = STANDARD_RULES) -> Da
     """All ledger rows with flat place columns, normalised text and their category."""
     check_schema(table)
     flat = table.select(*LEDGER_TYPES)
-    cleaned = {name: text.normalise(F.col(name)) for name, kind in flat.dtypes if kind == "string"}
+    cleaned = {name: text.normalise(name) for name, kind in flat.dtypes if kind == "string"}
     return flat.withColumns(cleaned).withColumn("category", categorise(F.col("description"), rules))
 
 

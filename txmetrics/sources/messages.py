@@ -12,20 +12,27 @@ from txmetrics.sources import payments
 
 ORIGIN = ("partition_id", "record_offset", "arrived_at")
 
-_OFFSET_BITS = 48
+# A record's place in the log packed into 15 and 48 bits; a negative hash where it does not fit.
+_TRANSACTION_ID_SQL = """
+    if(shiftright(partition_id, 15) = 0 AND shiftright(record_offset, 48) = 0,
+       shiftleft(partition_id, 48) + record_offset,
+       xxhash64(partition_id, record_offset) | shiftleft(1L, 63))"""
 
 
-def parse(records: DataFrame) -> DataFrame:
-    """Split each message at every comma, quotes being data, and parse its fields.
+def split(records: DataFrame) -> DataFrame:
+    """Add the raw fields of each message, which splits at every comma; quotes are data.
 
     A message with fewer than eleven fields gets none at all, which makes it invalid.
     """
-    fields = F.col("fields")
-    return payments.parse(
-        records.withColumn("fields", F.split("message", ",", len(RAW_FIELDS) + 1))
-        .withColumn("fields", F.when(F.size(fields) >= len(RAW_FIELDS), fields))
-        .withColumns({name: fields[position] for position, name in enumerate(RAW_FIELDS)})
+    count = len(RAW_FIELDS)
+    fields = (
+        f"if(size(parts) >= {count}, parts[{position}], NULL) AS {name}"
+        for position, name in enumerate(RAW_FIELDS)
     )
+    # Catalyst copies a projected expression into every filter on it. It does not look through a
+    # generator, so exploding a one-element array keeps the splitting to once per record.
+    parts = f"explode(array(split(message, ',', {count + 1}))) AS parts"
+    return records.selectExpr("*", parts).selectExpr(*records.columns, *fields)
 
 
 def transactions(
@@ -38,35 +45,24 @@ def transactions(
 
     Empty text stays empty. Invalid records are passed over, or fail the job if `strict`.
     """
-    complaint = F.format_string(
-        "invalid message (%s) in partition %d at offset %d",
-        _reason(),
-        "partition_id",
-        "record_offset",
-    )
-    valid = payments.keep_valid(parse(records), complaint if strict else None)
-    return payments.to_transactions(valid, _transaction_id(), origin, rules)
+    if strict:
+        template = "invalid message (%s) in partition %d at offset %d"
+        complaint = F.format_string(template, _reason(), "partition_id", "record_offset")
+        valid = split(records).where(payments.require_valid(complaint))
+    else:
+        valid = split(records).where(payments.is_valid())
+    return payments.to_transactions(valid, F.expr(_TRANSACTION_ID_SQL), origin, rules)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The invalid records, unchanged, each with the first reason that applies."""
-    invalid = parse(records).where(~payments.is_valid())
+    invalid = split(records).where(~payments.is_valid())
     return invalid.select(*ORIGIN, _reason().alias("reason"), "message")
 
 
 def _reason() -> Column:
     return (
-        F.when(~text.is_present(text.trim(F.col("message"))), "empty")
-        .when(F.col("fields").isNull(), "short")
+        F.when(text.is_blank("message"), "empty")
+        .when(F.isnull(RAW_FIELDS[-1]), "short")
         .otherwise(payments.first_faulty_field())
     )
-
-
-def _transaction_id() -> Column:
-    """The record's place in the log packed into one number; a negative hash if it does not fit."""
-    partition, offset = F.col("partition_id"), F.col("record_offset")
-    fits = (F.shiftright(partition, 63 - _OFFSET_BITS) == 0) & (
-        F.shiftright(offset, _OFFSET_BITS) == 0
-    )
-    hashed = F.xxhash64(partition, offset).bitwiseOR(-(1 << 63))
-    return F.when(fits, F.shiftleft(partition, _OFFSET_BITS) + offset).otherwise(hashed)

@@ -1,68 +1,65 @@
 """From the eleven text fields of a raw payment to a typed transaction, for both layers."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics.functions import geo, parsing, text
 from txmetrics.functions.categories import categorise
-from txmetrics.schema import TRANSACTION_COLUMNS, nest_geo
+from txmetrics.schema import GEO_FIELDS, TRANSACTION_COLUMNS
 
 # The fields that can be malformed, in the order in which faults are reported.
-FIELD_READERS = {
-    "transaction_date": parsing.payment_time,
-    "amount": parsing.finite_number,
-    "account": parsing.whole_number,
-    "latitude": parsing.finite_number,
-    "longitude": parsing.finite_number,
+CHECKED_FIELDS = {
+    "transaction_date": parsing.PAYMENT_TIME,
+    "amount": parsing.FINITE_NUMBER,
+    "account": parsing.WHOLE_NUMBER,
+    "latitude": parsing.FINITE_NUMBER,
+    "longitude": parsing.FINITE_NUMBER,
 }
 TEXT_FIELDS = ("customer", "description", "card", "city")
 
+_CHECKS = {name: kind.is_well_formed_sql(name) for name, kind in CHECKED_FIELDS.items()}
 
-def parse(raw: DataFrame) -> DataFrame:
-    """Add `parsed`: the typed value of each checked field, null where it is malformed."""
-    values = F.struct(*(read(F.col(name)).alias(name) for name, read in FIELD_READERS.items()))
-    # Catalyst copies a projected expression into every filter on it. It does not look through a
-    # generator, so exploding a one-element array keeps the parsing to once per row.
-    return raw.withColumn("parsed", F.explode(F.array(values)))
 
-
-def is_faulty(field: str) -> Column:
-    """Whether one field of a parsed payment is malformed."""
-    return F.col(f"parsed.{field}").isNull()
+def is_valid() -> Column:
+    """Whether a raw payment has no malformed field."""
+    return F.expr(" AND ".join(_CHECKS.values()))
 
 
-def is_valid() -> Column:
-    """Whether a parsed payment has no malformed field."""
-    return reduce(and_, (~is_faulty(field) for field in FIELD_READERS))
+def faulty_fields() -> Column:
+    """The names of a raw payment's malformed fields, in reporting order."""
+    lists = (f"if({check}, array(), array('{name}'))" for name, check in _CHECKS.items())
+    return F.expr(f"concat({', '.join(lists)})")
 
 
 def first_faulty_field() -> Column:
-    """The name of a parsed payment's first malformed field; null if it is valid."""
-    return F.coalesce(*(F.when(is_faulty(field), field) for field in FIELD_READERS))
+    """The name of a raw payment's first malformed field; null if it is valid."""
+    return F.get(faulty_fields(), 0)
+
+
+def value(field: str) -> Column:
+    """The typed value of a checked field of a valid payment."""
+    return CHECKED_FIELDS[field].value(field)
 
 
-def keep_valid(parsed: DataFrame, complaint: Column | None = None) -> DataFrame:
-    """The valid payments. Given a `complaint`, a malformed one fails the job with that text."""
-    if complaint is None:
-        return parsed.where(is_valid())
-    return parsed.where(F.when(is_valid(), True).otherwise(F.raise_error(complaint)))
+def require_valid(complaint: Column) -> Column:
+    """A filter that passes every valid payment and fails the job with `complaint` at any other."""
+    return F.when(is_valid(), True).otherwise(F.raise_error(complaint))
 
 
 def to_transactions(
     valid: DataFrame, transaction_id: Column, origin: Sequence[str], rules: Mapping[str, str]
 ) -> DataFrame:
-    """Normalise and categorise valid payments, keeping the `origin` columns in front."""
-    typed = valid.select(
-        *origin,
-        transaction_id.alias("transaction_id"),
-        F.col("parsed.transaction_date").alias("ts"),
-        *(f"parsed.{name}" for name in ("amount", "account", "latitude", "longitude")),
-        *(text.normalise(F.col(name)).alias(name) for name in TEXT_FIELDS),
-        F.lit(geo.UNKNOWN_COUNTRY).alias("country"),
+    """Type, normalise and categorise valid payments, keeping the `origin` columns in front."""
+    typed = valid.withColumns(
+        {"transaction_id": transaction_id, "country": F.lit(geo.UNKNOWN_COUNTRY)}
+        | {name: value(name) for name in CHECKED_FIELDS}
+        | {name: text.normalise(name) for name in TEXT_FIELDS}
     )
-    categorised = typed.withColumn("category", categorise(F.col("description"), rules))
-    return nest_geo(categorised).select(*origin, *TRANSACTION_COLUMNS)
+    derived = {
+        "ts": typed["transaction_date"],
+        "category": categorise(typed["description"], rules),
+        "geo": F.struct(*GEO_FIELDS),
+    }
+    return typed.withColumns(derived).selectExpr(*origin, *TRANSACTION_COLUMNS)

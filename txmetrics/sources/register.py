@@ -1,7 +1,6 @@
 """The bank's register of who may use which account."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txmetrics.functions import text
 from txmetrics.sources.tables import read_table
@@ -10,4 +9,4 @@ from txmetrics.sources.tables import read_table
 def read_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The `account_holders` table with normalised names. Pairs may repeat and names be absent."""
     holders = read_table(spark, data_dir, "account_holders")
-    return holders.withColumn("customer", text.normalise(F.col("customer")))
+    return holders.withColumn("customer", text.normalise("customer"))

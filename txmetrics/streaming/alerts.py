@@ -41,7 +41,7 @@ def alert_on_unregistered_use(topic: Topic, holders: DataFrame, folder: str) ->
 
     The register is reduced to distinct keys once, at the start, so it cannot multiply alerts.
     """
-    pairs = holders.where(text.all_present("customer")).select("account", "customer")
+    pairs = holders.where(text.is_present("customer")).select("account", "customer")
     listed_pairs = as_lookup(pairs.distinct())
     listed_accounts = as_lookup(holders.select("account", F.lit(True).alias("known")).distinct())
     reason = F.when(F.col("known"), "not_holder").otherwise("unknown_account").alias("reason")

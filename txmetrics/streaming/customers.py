@@ -49,7 +49,7 @@ def track_busy_customers(topic: Topic, folder: str) -> DataFrame:
     per_city = (
         messages.transactions(topic.records)
         .select("geo.city", "customer")
-        .where(text.all_present("city", "customer"))
+        .where(text.is_present("city", "customer"))
         .groupBy("city")
         .agg(F.count("*").alias("city_transactions"), frequent.alias("frequent"))
     )

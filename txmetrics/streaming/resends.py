@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txmetrics.sinks.folders import MICRO_BATCH, OutputFolder
 from txmetrics.sources import messages
 from txmetrics.sources.topic import Topic
-from txmetrics.streaming.runner import run_stream
+from txmetrics.streaming.runner import run_stateful_stream
 
 # Over how many tasks the copies of one message are spread at first.
 _SALTS = 256
@@ -34,5 +34,5 @@ def drop_resends(topic: Topic, folder: str) -> DataFrame:
     output = OutputFolder(topic.spark, f"{folder}/messages", MICRO_BATCH)
     transactions = messages.transactions(topic.records, origin=["message"])
     distinct = first_copies(transactions, "message", "ts", "account", "amount")
-    run_stream(topic, distinct, folder, output.append)
+    run_stateful_stream(topic, distinct, folder, output.append, "append")
     return output.read()

@@ -17,7 +17,7 @@ def run_stream(
     topic: Topic,
     rows: DataFrame,
     folder: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], object],
     output_mode: str = "append",
     on_idle: Callable[[], None] | None = None,
 ) -> None:
@@ -44,6 +44,26 @@ def run_stream(
         query.stop()
 
 
+def run_stateful_stream(
+    topic: Topic,
+    rows: DataFrame,
+    folder: str,
+    store: Callable[[DataFrame, int], bool],
+    output_mode: str,
+) -> None:
+    """Like `run_stream`, for rows that come out of Spark's state store.
+
+    `store` says whether the micro-batch was new to it. One that it skips after a restart is
+    computed all the same, because only that brings the state up to date.
+    """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if not store(batch, number):
+            batch.write.format("noop").mode("append").save()
+
+    run_stream(topic, rows, folder, handle, output_mode)
+
+
 def upsert_stream(topic: Topic, aggregate: DataFrame, folder: str, *keys: str) -> DataFrame:
     """Keep `<folder>/table` equal to a streaming aggregate, and return that table at the end.
 
@@ -51,10 +71,10 @@ def upsert_stream(topic: Topic, aggregate: DataFrame, folder: str, *keys: str) -
     """
     table = KeyedTable(topic.spark, f"{folder}/table", keep_latest(*keys))
 
-    def upsert(changed: DataFrame, number: int) -> None:
-        table.merge(changed.withColumn("revision", F.lit(number).cast("bigint")), number)
+    def upsert(changed: DataFrame, number: int) -> bool:
+        return table.merge(changed.withColumn("revision", F.lit(number).cast("bigint")), number)
 
-    run_stream(topic, aggregate, folder, upsert, output_mode="update")
+    run_stateful_stream(topic, aggregate, folder, upsert, "update")
     return table.read().drop("revision")
 
 

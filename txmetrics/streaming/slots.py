@@ -10,9 +10,10 @@ Here a record that turns up after its slot was closed is still published, in row
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txmetrics import files
 from txmetrics.functions import times
 from txmetrics.sinks.folders import MICRO_BATCH, Label, OutputFolder
 from txmetrics.sources.topic import Topic
@@ -28,46 +29,47 @@ def batch_start() -> Column:
 
 def run_in_whole_slots(topic: Topic, folder: str, handle: Handler) -> None:
     """Pass the topic's records to `handle`, any number of whole slots at a time, with a label."""
-    if not (topic.live or topic.paced):
-        # The archive comes as a single micro-batch, which cuts no slot.
-        run_stream(topic, topic.records, folder, handle)
-        return
-    slots = _OpenSlots(topic.spark, f"{folder}/open_slots", handle)
+    slots = _OpenSlots(topic, f"{folder}/open_slots", handle)
     run_stream(topic, topic.records, folder, slots.add, on_idle=slots.close_if_quiet)
     if not topic.live:
         slots.close()
 
 
 class _OpenSlots:
-    """The records held back after each micro-batch `n`, as part `n` of a folder.
+    """The records held back after each micro-batch, as one part of a folder each.
 
-    An empty part `n-closed` notes that they were released without waiting for micro-batch `n + 1`.
+    Whatever is decided about a micro-batch is stored before anything is published, so a restart
+    decides the same. Besides the parts there are two marks for that: 'whole' if nothing was held
+    back, and 'closed' if the held records were released before the next micro-batch came.
     """
 
-    def __init__(self, spark: SparkSession, path: str, handle: Handler):
-        self._held = OutputFolder(spark, path, MICRO_BATCH)
+    def __init__(self, topic: Topic, path: str, handle: Handler):
+        # An archive that is not paced comes as a single micro-batch, which cuts no slot.
+        self._cuts_slots = topic.live or topic.paced
+        self._held = OutputFolder(topic.spark, path, MICRO_BATCH)
         self._handle = handle
         self._lock = threading.Lock()
-        self._open = max(map(int, filter(str.isdigit, self._held.labels())), default=None)
+        self._open = max(map(int, self._held.labels()), default=None)
         self._open_when_last_idle = None
 
     def add(self, records: DataFrame, number: int) -> None:
         """Take a micro-batch and pass on the slots that it completes."""
         with self._lock:
-            slot = F.unix_seconds(batch_start())
-            reached = records.groupBy("partition_id").agg(F.max(slot).alias("slot"))
-            first_open = reached.agg(F.min("slot")).first()[0]
-            is_complete = F.lit(False) if first_open is None else slot < first_open
-
-            if self._held.has(f"{number - 1}-closed"):
-                # Still open in memory means that an earlier run stopped while closing it.
-                if self._open == number - 1:
-                    self.close()
-            elif self._held.has(number - 1):
-                records = records.unionByName(self._held.read(number - 1))
-            self._held.append(records.where(~is_complete), number)
-            self._open = number
-            self._handle(records.where(is_complete), number)
+            if self._is_marked(self._open, "closed"):
+                # An earlier run began to close these slots and may not have finished.
+                self.close()
+            pending = records
+            if self._held.has(number - 1) and not self._is_marked(number - 1, "closed"):
+                pending = records.unionByName(self._held.read(number - 1))
+
+            if self._held.has(number) or (self._cuts_slots and not self._is_marked(number, "whole")):
+                is_complete = _is_behind_all_partitions(records)
+                self._held.append(pending.where(~is_complete), number)
+                self._open, pending = number, pending.where(is_complete)
+            else:
+                self._mark(number, "whole")
+                self._open = None
+            self._handle(pending, number)
 
     def close_if_quiet(self) -> None:
         """Close the open slots once the topic has had nothing new twice in a row."""
@@ -77,9 +79,23 @@ class _OpenSlots:
             self._open_when_last_idle = self._open
 
     def close(self) -> None:
-        """Pass on whatever is held back."""
-        if self._open is not None:
-            records, label = self._held.read(self._open), f"{self._open}-closed"
-            self._held.append(records.limit(0), label)
-            self._handle(records, label)
-            self._open = None
+        """Pass on whatever is held back, unless a later micro-batch has taken it along."""
+        number = self._open
+        if number is not None and not self._is_marked(number + 1, "whole"):
+            self._mark(number, "closed")
+            self._handle(self._held.read(number), f"{number}-closed")
+        self._open = None
+
+    def _mark(self, number: int, mark: str) -> None:
+        files.make_folder(self._held.spark, f"{self._held.path}/_{mark}-{number}")
+
+    def _is_marked(self, number: int | None, mark: str) -> bool:
+        return files.exists(self._held.spark, f"{self._held.path}/_{mark}-{number}")
+
+
+def _is_behind_all_partitions(records: DataFrame) -> Column:
+    """Whether a record's slot is one that every partition in `records` has moved past."""
+    slot = F.unix_seconds(batch_start())
+    reached = records.groupBy("partition_id").agg(F.max(slot).alias("slot"))
+    first_open = reached.agg(F.min("slot")).first()[0]
+    return F.lit(False) if first_open is None else slot < first_open

@@ -52,13 +52,16 @@ def track_hourly_city_totals(topic: Topic, folder: str) -> DataFrame:
 
 def track_feed_health(topic: Topic, folder: str) -> DataFrame:
     """Keep the volume, faults and delays of the feed per hour of arrival and partition."""
-    valid = payments.is_valid()
-    delay = F.when(valid, times.micros_between(F.col("parsed.transaction_date"), F.col("arrived_at")))
-    per_record = messages.parse(topic.records).select(
+    paid_at = F.when(payments.is_valid(), payments.value("transaction_date"))
+    timed = messages.split(topic.records).withColumn(
+        "delay", times.micros_between(paid_at, F.col("arrived_at"))
+    )
+    delay = F.col("delay")
+    per_record = timed.select(
         times.slot_start(F.col("arrived_at"), _HOUR).alias("arrival_hour"),
         "partition_id",
         F.lit(1).cast("bigint").alias("records"),
-        (~valid).cast("bigint").alias("rejected"),
+        delay.isNull().cast("bigint").alias("rejected"),
         F.col("record_offset").alias("last_offset"),
         _timing(delay).eqNullSafe("late").cast("bigint").alias("late"),
         _timing(delay).eqNullSafe("future_dated").cast("bigint").alias("future_dated"),
