@@ -1,4 +1,4 @@
-"""Reading all of a job's metric folders back at once."""
+"""All of a job's metric folders read back as one long table."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txmetrics.functions import money
 from txmetrics.schema import flatten_geo
 from txmetrics.sinks.folders import MetricFolders
 
@@ -30,14 +29,3 @@ def read_overview(
         return above.unionByName(below, allowMissingColumns=True)
 
     return reduce(stack, map(rows_of, figures)).select(*layout)
-
-
-def read_control_totals(outputs: MetricFolders, figures: Mapping[str, str]) -> DataFrame:
-    """One row per `metric` with the `total` of its figures, which is 0 if it has no rows."""
-
-    def total_of(metric: str) -> DataFrame:
-        amounts = outputs.read(metric).select(F.col(figures[metric]).alias("amount"))
-        total = F.coalesce(money.total(), F.lit(0.0))
-        return amounts.agg(F.lit(metric).alias("metric"), total.alias("total"))
-
-    return reduce(DataFrame.unionByName, map(total_of, figures))

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txmetrics.concurrency import run_together
+from txmetrics.functions import money
 from txmetrics.settings import DEFAULT_SETTINGS, PREVIEW_ROWS, MetricSettings
 from txmetrics.sinks.folders import Label, MetricFolders
-from txmetrics.sinks.overview import read_control_totals, read_overview
+from txmetrics.sinks.overview import read_overview
 from txmetrics.sinks.topics import Publisher
 from txmetrics.sources import messages
 from txmetrics.sources.topic import Topic
@@ -64,5 +66,15 @@ def overview(outputs: MetricFolders) -> DataFrame:
 
 
 def control_totals(outputs: MetricFolders) -> DataFrame:
-    """Each metric's figures added up over all batches, to check that none was lost or doubled."""
-    return read_control_totals(outputs, metrics.FIGURES)
+    """Per `metric`, the `total` of records or money in all its batches, 0 if it has none.
+
+    Set against the topic, these show whether anything was lost or doubled.
+    """
+
+    def total_of(metric: str) -> DataFrame:
+        measure = F.lit(1) if metric == "leisure" else F.col(metrics.FIGURES[metric])
+        amounts = outputs.read(metric).select(measure.alias("amount"))
+        total = F.coalesce(money.total(), F.lit(0.0))
+        return amounts.agg(F.lit(metric).alias("metric"), total.alias("total"))
+
+    return reduce(DataFrame.unionByName, map(total_of, metrics.FIGURES))
