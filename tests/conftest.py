@@ -7,6 +7,9 @@ import pytest
 from tests.support import TopicFolder
 from txmetrics.session import build_session
 
+# Thousands of tiny jobs are over before the JVM's optimising compiler could pay for itself.
+SHORT_RUN_JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +18,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": SHORT_RUN_JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and not by whole hours, to expose any result that depends on the zone.
@@ -70,6 +74,7 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.txmetrics.broadcastBytes": "-1",
+            "spark.txmetrics.windowRows": "0",
         }
     )
 

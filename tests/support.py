@@ -12,19 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txmetrics import crosscheck
-from txmetrics.schema import RAW_FIELDS, RAW_SCHEMA
+from txmetrics.schema import RAW_FIELDS
 from txmetrics.sources import ledger
+from txmetrics.sources.tables import SCHEMAS
 from txmetrics.sources.topic import RECORD_SCHEMA
 
 HEADER = ",".join(RAW_FIELDS)
 NOON = datetime(2009, 1, 10, 12)
 
-LEDGER_SCHEMA = (
-    "transaction_id bigint, ts timestamp, customer string, amount double, description string, "
-    "card string, account bigint, "
-    "geo struct<latitude: double, longitude: double, city: string, country: string>"
-)
-
 _USUAL_PAYMENT = "1/10/09 12:00,chip,10,Visa,Ann,Madrid,11,till,40.4,-3.7,Cinema"
 
 
@@ -54,7 +49,7 @@ def export_rows(spark: SparkSession, **files) -> DataFrame:
         for name, payments in files.items()
         for number, fields in enumerate(payments, start=1)
     ]
-    return frame(spark, rows, f"source_file string, line_no bigint, {RAW_SCHEMA}")
+    return frame(spark, rows, SCHEMAS["card_export"])
 
 
 def ledger_table(spark: SparkSession, *entries: dict) -> DataFrame:
@@ -69,7 +64,7 @@ def ledger_table(spark: SparkSession, *entries: dict) -> DataFrame:
         )
         for number, entry in enumerate(entries, start=1)
     ]
-    return frame(spark, rows, LEDGER_SCHEMA)
+    return frame(spark, rows, SCHEMAS["card_ledger"])
 
 
 def ledger_transactions(spark: SparkSession, *entries: dict) -> DataFrame:

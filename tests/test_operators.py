@@ -48,6 +48,17 @@ def test_rank_per_key_starts_again_for_each_key(spark, as_if_large, skewed):
     assert in_order(ranked) == expected
 
 
+def test_small_keys_get_the_same_ranks_from_a_plain_window(spark, as_if_large, configure, skewed):
+    rows, largest = frame(spark, skewed, SCHEMA), max(map(len, by_key(skewed)))
+    for limit, fits in ((largest - 1, False), (largest, True)):
+        configure({ordering.WINDOW_LIMIT_SETTING: str(limit)})
+        assert ordering.fits_a_window(rows, "key") == fits
+
+    ranked = ordering.with_rank_per_key(rows, "key", ["value", "id"], "rank", small_keys=True)
+    expected = [(*row, rank) for rows in by_key(skewed) for rank, row in enumerate(rows, start=1)]
+    assert sorted(in_order(ranked), key=lambda row: row[0]) == expected
+
+
 def test_running_share_ends_at_exactly_one(spark, as_if_large, skewed):
     shares = ordering.with_running_share(frame(spark, skewed, SCHEMA), ["id"], "value", "n", "share")
     sums = list(itertools.accumulate(value for _, value, _ in skewed))
@@ -55,10 +66,11 @@ def test_running_share_ends_at_exactly_one(spark, as_if_large, skewed):
     assert rows_of(shares.select("n", "share")) == expected
 
 
-@pytest.mark.parametrize("block_rows", [1, 7, 10_000])
-def test_previous_row_is_found_across_blocks(spark, as_if_large, skewed, block_rows):
+@pytest.mark.parametrize("slices", [1, 7, 150])
+def test_previous_row_is_found_across_slices(spark, as_if_large, configure, skewed, slices):
+    configure({"spark.sql.shuffle.partitions": str(slices)})
     rows = [*skewed, (None, 1.0, 1000), (None, 1.0, 1001)]
-    lagged = ordering.with_previous(frame(spark, rows, SCHEMA), ["key"], ["value", "id"], block_rows)
+    lagged = ordering.with_previous(frame(spark, rows, SCHEMA), ["key"], ["value", "id"])
     expected = {
         row[2]: earlier and earlier[2]
         for group in by_key(rows)
@@ -68,6 +80,13 @@ def test_previous_row_is_found_across_blocks(spark, as_if_large, skewed, block_r
     assert rows_of(found) == sorted(expected.items())
 
 
+def test_previous_row_is_found_when_every_row_has_a_slice_to_itself(spark, as_if_large):
+    rows = frame(spark, [("hot", 1.0, number) for number in range(4)], SCHEMA)
+    lagged = ordering.with_previous(rows, ["key"], ["id"])
+    found = lagged.select("id", F.col("previous.id").alias("earlier"))
+    assert rows_of(found) == [(0, None), (1, 0), (2, 1), (3, 2)]
+
+
 def test_lower_median_is_exact(spark, as_if_large, skewed):
     found = ordering.with_lower_median(frame(spark, skewed, SCHEMA), "key", "value", "id", "mid", 8)
     expected = [

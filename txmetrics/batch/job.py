@@ -1,5 +1,10 @@
-"""The batch job: from CSV files or a transaction table to seven metric folders."""
+"""The batch job: from CSV files or a transaction table to seven metric folders.
 
+The input is read and parsed once, into a scratch table. Each metric then scans only its own two or
+three columns of that, and all seven run side by side.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -9,12 +14,12 @@ from txmetrics import scratch
 from txmetrics.batch import loading, metrics, views
 from txmetrics.concurrency import run_together
 from txmetrics.functions import money
-from txmetrics.schema import TRANSACTION_COLUMNS, nest_geo
+from txmetrics.schema import nest_geo
 from txmetrics.settings import DEFAULT_SETTINGS, PREVIEW_ROWS, MetricSettings
 from txmetrics.sinks.folders import MetricFolders, new_run_label
 from txmetrics.sinks.formats import resolve_format
 from txmetrics.sinks.overview import read_overview
-from txmetrics.sources import export, ledger
+from txmetrics.sources import export, ledger, payments
 
 
 @dataclass(frozen=True)
@@ -34,16 +39,17 @@ def run_on_export(rows: DataFrame, run: BatchRun, strict: bool = False) -> Metri
     Malformed rows go to a quarantine folder beside the metrics. If `strict`, one of them stops
     the job instead, before anything is published.
     """
-    transactions = export.transactions(rows, strict, run.settings.rules)
-    if not strict:
-        loading.quarantine_rejected_rows(rows, run.output, run.label)
-    return _publish_metrics(transactions, run)
+    screened = scratch.store(export.screen(rows, strict, run.settings.rules), "transactions")
+    quarantine = partial(
+        loading.quarantine_rejected_rows, payments.set_aside(screened), run.output, run.label
+    )
+    return _publish_metrics(payments.accepted(screened), run, [] if strict else [quarantine])
 
 
 def run_on_table(table: DataFrame, run: BatchRun) -> MetricFolders:
     """Run the job on a typed transaction table, which keeps its own ids and its nulls."""
     rows = ledger.normalise(table, run.settings.rules).where(money.is_finite())
-    return _publish_metrics(nest_geo(ledger.each_once(rows)), run)
+    return _publish_metrics(scratch.store(nest_geo(ledger.each_once(rows)), "transactions"), run)
 
 
 def overview(outputs: MetricFolders) -> DataFrame:
@@ -52,11 +58,11 @@ def overview(outputs: MetricFolders) -> DataFrame:
     return read_overview(outputs, metrics.FIGURES, layout)
 
 
-def _publish_metrics(transactions: DataFrame, run: BatchRun) -> MetricFolders:
-    spark = transactions.sparkSession
+def _publish_metrics(
+    stored: DataFrame, run: BatchRun, other_steps: Sequence[Callable[[], object]] = ()
+) -> MetricFolders:
+    spark = stored.sparkSession
     outputs = MetricFolders(spark, run.output, file_format=resolve_format(spark, run.file_format))
-    # The input is parsed once; after that each metric scans only its two or three columns.
-    stored = scratch.store(transactions.select(*TRANSACTION_COLUMNS), "transactions")
     views.register_views(stored)
     plans = metrics.by_name(run.settings)
 
@@ -64,7 +70,7 @@ def _publish_metrics(transactions: DataFrame, run: BatchRun) -> MetricFolders:
         if not outputs.folder(metric).has(run.label):
             outputs.publish(metric, plans[metric](stored), run.label)
 
-    run_together(spark, [partial(publish, metric) for metric in plans])
+    run_together(spark, [*(partial(publish, metric) for metric in plans), *other_steps])
     if run.preview:
         shown = {view: spark.table(f"global_temp.{view}") for view in views.VIEWS}
         shown |= {metric: outputs.folder(metric).read(run.label) for metric in plans}

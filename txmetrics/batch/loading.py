@@ -18,7 +18,9 @@ def quarantine_rejected_rows(rows: DataFrame, output: str, label: str) -> Output
     return quarantine
 
 
-def load_transactions(rows: DataFrame, output: str, label: str, strict: bool = False) -> OutputFolder:
+def load_transactions(
+    rows: DataFrame, output: str, label: str, strict: bool = False
+) -> OutputFolder:
     """Append the valid rows to `<output>/transactions` and quarantine the malformed ones.
 
     If `strict`, a malformed row stops the load instead, and nothing is stored.
@@ -40,7 +42,8 @@ def load_sound_files(rows: DataFrame, output: str, label: str) -> DataFrame:
     is_data = ~F.col("is_header")
     is_bad = is_data & ~F.col("is_valid")
     verdicts = scratch.checkpoint(
-        rows.withColumns({"is_header": export.is_header(), "is_valid": payments.is_valid()})
+        payments.with_validity(rows)
+        .withColumn("is_header", F.expr(export.HEADER_SQL))
         .groupBy("source_file")
         .agg(
             (~F.bool_or(is_bad)).alias("accepted"),

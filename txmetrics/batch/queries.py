@@ -12,7 +12,7 @@ from txmetrics.schema import TRANSACTION_COLUMNS, flatten_geo
 from txmetrics.settings import DEFAULT_SETTINGS, MetricSettings
 from txmetrics.sinks.folders import RUN_LABEL, MetricFolders, new_run_label
 from txmetrics.sources import export
-from txmetrics.sources.tables import read_table
+from txmetrics.sources.tables import table_path
 
 
 def _append_metric(
@@ -130,7 +130,9 @@ def table_metrics_job(
 ) -> DataFrame:
     """Run the batch job on the ledger and list what it stored for all seven metrics."""
     run = job.BatchRun(output or scratch.new_folder(spark, "batch"), settings=settings)
-    return job.overview(job.run_on_table(read_table(spark, data_dir, "card_ledger"), run))
+    # Read without a declared schema, so that the job checks the columns the table really has.
+    table = spark.read.parquet(table_path(data_dir, "card_ledger"))
+    return job.overview(job.run_on_table(table, run))
 
 
 def sql_views_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,60 +1,73 @@
-"""Checking and reading the dates and numbers in raw text, without ever raising an error.
+"""Checking and reading the dates and numbers in raw text.
 
 Checking is kept apart from reading because every job must check five fields but most read only one
-or two, and a conversion costs more than a pattern. The expressions are SQL text, which reaches the
-JVM in one call; a stream builds them anew for every micro-batch.
+or two. The expressions are SQL text, which reaches the JVM in one call; a stream builds them anew
+for every micro-batch. They are also short on purpose: Spark generates one Java method for a whole
+scan, and the JVM leaves a method of over 8,000 bytes uncompiled.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_PADDING = r"[\x00-\x20]*+"
+_DAY_OF_EVERY_YEAR = "|".join(
+    (
+        r"(?:1[0-2]|0?[1-9])/(?:1\d|2[0-8]|0?[1-9])",
+        r"(?:1[0-2]|0?[13-9])/(?:29|30)",
+        r"(?:1[02]|0?[13578])/31",
+    )
+)
+_MULTIPLE_OF_FOUR = r"(?:[02468][048]|[13579][26])"
+_LEAP_DAY = rf"0?2/29/(?:{_MULTIPLE_OF_FOUR}(?:00)?|\d\d(?!00){_MULTIPLE_OF_FOUR})"
+_REAL_DAY = rf"(?:(?:{_DAY_OF_EVERY_YEAR})/\d\d(?:\d\d)?|{_LEAP_DAY})"
+_REAL_TIME = r"(?:[01]?\d|2[0-3]):[0-5]\d"
+
+
+def once(sql: str) -> str:
+    """SQL with the same value, which is computed once per row, and not at all if it goes unused.
 
-from txmetrics.functions.text import trim_sql
+    Catalyst copies a column's expression into every later filter on that column, unless it takes
+    the expression for nondeterministic. The condition is always true and only has that effect.
+    """
+    return f"if(spark_partition_id() >= 0, {sql}, NULL)"
 
 
 @dataclass(frozen=True)
 class FieldType:
-    """How to check and read one kind of field.
-
-    Text is well-formed if, padding aside, it matches `form` and its `conversion` is `in_range`.
-    The form matters because Spark's casts also accept text such as `1d`, `0x1p3` or `NaN`. `usual`
-    is a shortcut: nearly all real text matches it, and only well-formed text can.
-    """
+    """How to check and read one kind of field, as SQL in which `{0}` stands for the column."""
 
-    usual: str
-    form: str
+    check: str
     conversion: str
-    in_range: str = "{0} IS NOT NULL"
 
     def is_well_formed_sql(self, column: str) -> str:
-        """SQL for whether a column's text is well-formed; never null."""
-        usual = rf"{column} RLIKE r'^{self.usual}\z'"
-        has_form = rf"{column} RLIKE r'^[\x00-\x20]*+{self.form}[\x00-\x20]*+\z'"
-        in_range = self.in_range.format(self.conversion.format(column))
-        return f"coalesce({usual} OR ({has_form} AND {in_range}), false)"
+        """SQL for whether a column's text is well-formed, padding aside; never null."""
+        return f"coalesce({self.check.format(column)}, false)"
 
-    def value(self, column: str) -> Column:
-        """The typed value of well-formed text."""
-        return F.expr(self.conversion.format(column))
+    def value_sql(self, column: str) -> str:
+        """SQL for the typed value of well-formed text. Any other text may raise an error."""
+        return self.conversion.format(column)
 
 
 # A UTC time as month/day/year hour:minute, where a two-digit year means 20yy.
 PAYMENT_TIME = FieldType(
-    usual=r"(?:1[0-2]|0?[1-9])/(?:1\d|2[0-8]|0?[1-9])/\d\d(?:\d\d)? (?:[01]?\d|2[0-3]):[0-5]\d",
-    form=r"\d\d?/\d\d?/\d\d(?:\d\d)? \d\d?:\d\d",
-    conversion=f"try_to_timestamp({trim_sql('{0}')} || 'Z', 'M/d/[yyyy][yy] H:mmX')",
+    check=rf"{{0}} RLIKE r'^{_PADDING}{_REAL_DAY} {_REAL_TIME}{_PADDING}\z'",
+    conversion="""timestamp_seconds(
+        86400L * unix_date(make_date(
+            int(lpad(substring_index(substring_index({0}, '/', -1), ' ', 1), 4, '20')),
+            int(substring_index({0}, '/', 1)),
+            int(substring_index(substring_index({0}, '/', 2), '/', -1))))
+        + 3600 * int(substring_index(substring_index({0}, ':', 1), ' ', -1))
+        + 60 * int(substring_index({0}, ':', -1)))""",
 )
 
+# The cast alone would also accept Java's own notations, such as `1d`, `2f` or `0x1p3`.
 FINITE_NUMBER = FieldType(
-    usual=r"-?+\d{1,18}+\.?+\d{0,18}+",
-    form=r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+",
-    conversion="try_cast({0} AS double)",
-    in_range="abs({0}) < double('infinity')",
+    check="""abs(try_cast({0} AS double)) < double('infinity')
+        AND {0} NOT LIKE ALL ('%d%', '%D%', '%f%', '%F%', '%x%', '%X%')""",
+    conversion="double({0})",
 )
 
+# The cast alone would also take the delete character for padding.
 WHOLE_NUMBER = FieldType(
-    usual=r"\d{1,18}+",
-    form=r"[+-]?+\d++",
-    conversion="try_cast({0} AS bigint)",
+    check="try_cast({0} AS bigint) IS NOT NULL AND NOT contains({0}, char(127))",
+    conversion="bigint({0})",
 )

@@ -6,19 +6,24 @@ from pyspark.sql import functions as F
 # What stands in for text that a file left out.
 MISSING = "NULL"
 
-_PADDING = r"^[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
+_PADDING = f"string(x'{bytes(range(0x21)).hex()}')"
 
 
 def trim_sql(column: str) -> str:
     """SQL that removes all characters up to U+0020 from both ends; `trim` removes spaces only."""
-    # Most values have no padding, and a look at both ends costs far less than the pattern.
+    # Most values have no padding, and a look at both ends costs far less than trimming.
     unpadded = f"{column} >= '!' AND substring(binary({column}), -1) > x'20'"
-    return f"if({unpadded}, {column}, regexp_replace({column}, r'{_PADDING}', ''))"
+    return f"if({unpadded}, {column}, btrim({column}, {_PADDING}))"
+
+
+def normalise_sql(column: str) -> str:
+    """SQL that trims and upper-cases. Accents, inner spaces and nulls stay."""
+    return f"upper({trim_sql(column)})"
 
 
 def normalise(column: str) -> Column:
-    """Trim and upper-case. Accents, inner spaces and nulls stay."""
-    return F.expr(f"upper({trim_sql(column)})")
+    """`normalise_sql` as a column."""
+    return F.expr(normalise_sql(column))
 
 
 def is_blank(column: str) -> Column:

@@ -1,9 +1,9 @@
-"""Ranks, running sums, predecessors and medians that never gather a key in one task.
+"""Ranks, running sums, predecessors and medians that never gather a large key in one task.
 
 A window function handles each key in a single task, and a ranking without a key handles the whole
 table there. These operators sort by range instead, which spreads even one key over many
-partitions, and then number the rows from the size of each partition. Only those sizes, one per
-partition, leave the executors. In all of them the order must be total: no two rows may tie.
+partitions, and then carry a little from each partition to the next. In all of them the order must
+be total: no two rows may tie.
 """
 
 import json
@@ -18,39 +18,60 @@ from txmetrics.operators.lookup import as_lookup
 
 Order = Sequence[Column | str]
 
-BLOCK_ROWS = 10_000
+WINDOW_LIMIT_SETTING = "spark.txmetrics.windowRows"
+DEFAULT_WINDOW_ROWS = 500_000
+
+
+def fits_a_window(rows: DataFrame, key: str) -> bool:
+    """Whether even the largest key has so few rows that one task can easily sort them."""
+    limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_ROWS)))
+    return rows.groupBy(key).count().where(F.col("count") > limit).isEmpty()
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort, noting each row's partition (`_slice`) and its place in there from 0 (`_index`)."""
+    """Sort, noting each row's partition (`_slice`) and its place in there from 0 (`_index`).
+
+    Range boundaries come from a sample, so slices that are read twice must be checkpointed.
+    """
     # The low 33 bits of this id count the rows of a partition.
     index = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    marked = rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_index": index})
-    # Range boundaries come from a sample, so the slices are pinned before anything relies on them.
-    return scratch.checkpoint(marked)
+    return rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_index": index})
+
+
+def _sums_before(slices: DataFrame, *measures: Column) -> list[list[float]]:
+    """For each additive measure, its sum before slice 0, 1 and so on, and lastly over all."""
+    by_slice = {number: sums for number, *sums in slices.groupBy("_slice").agg(*measures).collect()}
+    nothing = [0] * len(measures)
+    in_order = (by_slice.get(number, nothing) for number in range(max(by_slice, default=0) + 1))
+    return [list(accumulate(sums, initial=0)) for sums in zip(*in_order)]
 
 
-def _before_each_slice(slices: DataFrame, measure: Column) -> tuple[Column, float]:
-    """An additive measure over all slices before a row's own, and over the whole table."""
-    by_slice = dict(slices.groupBy("_slice").agg(measure).collect())
-    in_order = (by_slice.get(number) or 0 for number in range(max(by_slice, default=0) + 1))
-    before = list(accumulate(in_order, initial=0))
-    return F.from_json(F.lit(json.dumps(before)), "array<double>")[F.col("_slice")], before[-1]
+def _of_own_slice(values: list[float], kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")[F.col("_slice")]
 
 
-def _position(slices: DataFrame) -> Column:
-    rows_before, _ = _before_each_slice(slices, F.count("*"))
-    return rows_before.cast("bigint") + F.col("_index") + 1
+def _position(rows_before: list[float]) -> Column:
+    return _of_own_slice(rows_before, "bigint") + F.col("_index") + 1
 
 
 def with_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows 1, 2, 3 and so on. The result is in that order."""
-    slices = _sorted_slices(rows, order)
-    return slices.select(*rows.columns, _position(slices).alias(name))
+    slices = scratch.checkpoint(_sorted_slices(rows, order))
+    (rows_before,) = _sums_before(slices, F.count("*"))
+    return slices.select(*rows.columns, _position(rows_before).alias(name))
 
 
-def with_rank_per_key(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
-    """Number the rows of each non-null key from 1. The result is ordered by key and number."""
+def with_rank_per_key(
+    rows: DataFrame, key: str, order: Order, name: str, small_keys: bool = False
+) -> DataFrame:
+    """Number the rows of each non-null key from 1. A key's rows come out together, in order.
+
+    Pass `small_keys` where `fits_a_window` has shown that a plain, cheaper window will do.
+    """
+    if small_keys:
+        return rows.withColumn(
+            name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
+        )
     numbered = with_rank(rows, [key, *order], "_position")
     starts = numbered.groupBy(key).agg(F.min("_position").alias("_start"))
     return (
@@ -64,31 +85,33 @@ def with_running_share(
     rows: DataFrame, order: Order, value: str, rank_name: str, share_name: str
 ) -> DataFrame:
     """Number all rows, and give the share of the summed `value` reached at each of them."""
-    slices = _sorted_slices(rows, order)
-    earlier, overall = _before_each_slice(slices, F.sum(value))
-    so_far = Window.partitionBy("_slice").orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
-    share = F.try_divide(earlier + F.sum(value).over(so_far), F.lit(overall))
-    return slices.select(*rows.columns, _position(slices).alias(rank_name), share.alias(share_name))
+    slices = scratch.checkpoint(_sorted_slices(rows, order))
+    rows_before, value_before = _sums_before(slices, F.count("*"), F.sum(value))
+    in_slice = Window.partitionBy("_slice").orderBy("_index")
+    so_far = F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    share = F.try_divide(_of_own_slice(value_before, "double") + so_far, F.lit(value_before[-1]))
+    return slices.select(
+        *rows.columns, _position(rows_before).alias(rank_name), share.alias(share_name)
+    )
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Order, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `previous`, the other columns of the row just before with equal keys; null if none.
 
-    Null keys are equal to each other. The sorted rows are cut into blocks of `block_rows`, and
-    the last row of each block is lent to the next, so no window is ever larger than a block.
+    Null keys are equal to each other. No window reaches beyond one slice of the sorted rows, so
+    the first row of a slice also visits the slice before, to find its predecessor there. That
+    slice is never empty, as it holds the sampled row that became its upper boundary.
     """
-    position = F.col("_position")
-    own_block, next_rows_block = F.floor(position / block_rows), F.floor((position + 1) / block_rows)
+    own_slice = F.col("_slice")
+    looks_in = F.when(F.col("_index") == 0, own_slice - 1).otherwise(own_slice)
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    in_block = Window.partitionBy("_block", *keys).orderBy(position)
+    in_slice = Window.partitionBy(*keys, "_visited").orderBy("_slice", "_index")
     return (
-        with_rank(rows, [*keys, *order], "_position")
-        .withColumn("_block", F.explode(F.sequence(own_block, next_rows_block)))
-        .withColumn("previous", F.lag(others).over(in_block))
-        .where(F.col("_block") == own_block)
-        .drop("_position", "_block")
+        _sorted_slices(rows, [*keys, *order])
+        .withColumn("_visited", F.explode(F.sequence(looks_in, own_slice)))
+        .withColumn("previous", F.lag(others).over(in_slice))
+        .where(F.col("_visited") == looks_in)
+        .select(*rows.columns, "previous")
     )
 
 

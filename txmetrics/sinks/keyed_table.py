@@ -29,6 +29,7 @@ class KeyedTable:
         self.parts = OutputFolder(spark, path, "version")
         self.combine = combine
         self.snapshot_every = snapshot_every
+        self._after_own_merge: list[str] = []
 
     def exists(self) -> bool:
         """Whether any merge has finished."""
@@ -36,18 +37,20 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, version: int | None = None) -> bool:
         """Merge `rows` in as `version`, by default the next one; false if it was applied before."""
-        current = self._current_parts()
+        # Whoever numbers the versions, as a stream does, is the only writer. It is spared listing
+        # a folder that grows with every micro-batch.
+        remembered = [] if version is None else self._after_own_merge
+        current = remembered or self._current_parts()
         latest = int(current[-1].partition(".")[0]) if current else -1
         version = latest + 1 if version is None else version
         if version <= latest:
             return False
-        if not current:
-            kind = "snapshot"
-        elif len(current) >= self.snapshot_every:
-            kind, rows = "snapshot", rows.unionByName(self.parts.read(*current))
-        else:
-            kind = "change"
-        return self.parts.append(self.combine(rows), f"{version:012d}.{kind}")
+        if len(current) >= self.snapshot_every:
+            rows, current = rows.unionByName(self.parts.read(*current)), []
+        label = f"{version:012d}.{'change' if current else 'snapshot'}"
+        self.parts.append(self.combine(rows), label)
+        self._after_own_merge = [*current, label]
+        return True
 
     def read(self) -> DataFrame:
         """The table as of its last finished merge. Later merges do not disturb the result."""

@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from txmetrics.functions import text
 from txmetrics.functions.categories import STANDARD_RULES
@@ -13,6 +12,12 @@ from txmetrics.sources.tables import read_table
 
 ORIGIN = ("source_file", "line_no")
 
+# Whether a row holds the field names. Joined files have such rows anywhere.
+HEADER_SQL = " AND ".join(f"{name} <=> '{name}'" for name in RAW_FIELDS)
+
+# A hash of origin and content, which depends neither on the run nor on how rows are partitioned.
+_ID_SQL = f"xxhash64({', '.join(ORIGIN + RAW_FIELDS)})"
+
 
 def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the `card_export` table."""
@@ -24,50 +29,57 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions(read_rows(spark, data_dir))
 
 
-def is_header() -> Column:
-    """Whether a row holds the field names. Joined files have such rows anywhere."""
-    return F.expr(" AND ".join(f"{name} <=> '{name}'" for name in RAW_FIELDS))
-
-
 def transactions(
     rows: DataFrame, strict: bool = False, rules: Mapping[str, str] = STANDARD_RULES
 ) -> DataFrame:
     """One transaction per valid row, with its file and line. Missing text becomes 'NULL'.
 
-    Malformed rows are passed over, or fail the job if `strict`. The id is a 64-bit hash of the
-    row's origin and content, so it does not depend on the run or on how rows are partitioned.
+    Headers are dropped. Malformed rows are passed over, or fail the job if `strict`.
     """
-    if strict:
-        complaint = F.format_string(
-            "malformed %s '%s' in %s",
-            payments.first_faulty_field(),
-            _field_named(payments.first_faulty_field()),
-            F.concat_ws(", line ", *ORIGIN),
-        )
-        valid = rows.where(F.when(~is_header(), payments.require_valid(complaint)))
-    else:
-        # A header is never valid, and not looking for it spares reading the unused fields.
-        valid = rows.where(payments.is_valid())
-    filled = valid.withColumns({name: text.or_missing(name) for name in payments.TEXT_FIELDS})
-    return payments.to_transactions(filled, F.xxhash64(*ORIGIN, *RAW_FIELDS), ORIGIN, rules)
+    valid = _checked(rows, strict).where("is_valid")
+    return payments.to_transactions(valid, _ID_SQL, ORIGIN, rules, _text_sql)
+
+
+def screen(
+    rows: DataFrame, strict: bool = False, rules: Mapping[str, str] = STANDARD_RULES
+) -> DataFrame:
+    """All rows, screened as `sources.payments` describes."""
+    checked = payments.with_raw(_checked(rows, strict), *ORIGIN, *RAW_FIELDS)
+    return payments.to_transactions(checked, _ID_SQL, ("is_valid", "raw"), rules, _text_sql)
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The malformed rows, unchanged, with their first faulty field and their number of faults."""
-    reason = F.get("faults", 0)
     return (
-        rows.where(~payments.is_valid() & ~is_header())
-        .withColumn("faults", payments.faulty_fields())
-        .select(
+        payments.with_validity(rows)
+        .where(f"NOT is_valid AND NOT ({HEADER_SQL})")
+        .selectExpr("*", f"{payments.FAULTS_SQL} AS faults")
+        .selectExpr(
             *ORIGIN,
-            reason.alias("reason"),
-            _field_named(reason).alias("raw_value"),
-            F.size("faults").alias("bad_fields"),
+            "get(faults, 0) AS reason",
+            f"{_field_sql('get(faults, 0)')} AS raw_value",
+            "size(faults) AS bad_fields",
             *RAW_FIELDS,
         )
     )
 
 
-def _field_named(name: Column) -> Column:
+def _checked(rows: DataFrame, strict: bool) -> DataFrame:
+    if not strict:
+        # A header is never valid, and not looking for it spares reading the unused fields.
+        return payments.with_validity(rows)
+    fault = f"get({payments.FAULTS_SQL}, 0)"
+    complaint = f"""format_string("malformed %s '%s' in %s",
+        {fault}, {_field_sql(fault)}, concat_ws(', line ', source_file, line_no))"""
+    verdict = f"{payments.VALID_SQL} OR if({HEADER_SQL}, false, raise_error({complaint}))"
+    return payments.with_validity(rows, verdict)
+
+
+def _text_sql(field: str) -> str:
+    return f"if({field} <> '', {text.normalise_sql(field)}, '{text.MISSING}')"
+
+
+def _field_sql(name_sql: str) -> str:
+    """SQL for the text of the checked field whose name `name_sql` gives."""
     fields = ", ".join(f"'{field}', {field}" for field in payments.CHECKED_FIELDS)
-    return F.expr(f"map({fields})")[name]
+    return f"map({fields})[{name_sql}]"

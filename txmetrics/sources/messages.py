@@ -2,10 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from txmetrics.functions import text
+from txmetrics.functions import parsing, text
 from txmetrics.functions.categories import STANDARD_RULES
 from txmetrics.schema import RAW_FIELDS
 from txmetrics.sources import payments
@@ -13,26 +12,18 @@ from txmetrics.sources import payments
 ORIGIN = ("partition_id", "record_offset", "arrived_at")
 
 # A record's place in the log packed into 15 and 48 bits; a negative hash where it does not fit.
-_TRANSACTION_ID_SQL = """
+_ID_SQL = """
     if(shiftright(partition_id, 15) = 0 AND shiftright(record_offset, 48) = 0,
        shiftleft(partition_id, 48) + record_offset,
        xxhash64(partition_id, record_offset) | shiftleft(1L, 63))"""
 
+_REASON_SQL = f"""
+    CASE WHEN coalesce({text.trim_sql("message")}, '') = '' THEN 'empty'
+         WHEN NOT is_complete THEN 'short'
+         ELSE get({payments.FAULTS_SQL}, 0) END"""
 
-def split(records: DataFrame) -> DataFrame:
-    """Add the raw fields of each message, which splits at every comma; quotes are data.
-
-    A message with fewer than eleven fields gets none at all, which makes it invalid.
-    """
-    count = len(RAW_FIELDS)
-    fields = (
-        f"if(size(parts) >= {count}, parts[{position}], NULL) AS {name}"
-        for position, name in enumerate(RAW_FIELDS)
-    )
-    # Catalyst copies a projected expression into every filter on it. It does not look through a
-    # generator, so exploding a one-element array keeps the splitting to once per record.
-    parts = f"explode(array(split(message, ',', {count + 1}))) AS parts"
-    return records.selectExpr("*", parts).selectExpr(*records.columns, *fields)
+_COMPLAINT_SQL = f"""format_string('invalid message (%s) in partition %d at offset %d',
+    {_REASON_SQL}, partition_id, record_offset)"""
 
 
 def transactions(
@@ -45,24 +36,36 @@ def transactions(
 
     Empty text stays empty. Invalid records are passed over, or fail the job if `strict`.
     """
-    if strict:
-        template = "invalid message (%s) in partition %d at offset %d"
-        complaint = F.format_string(template, _reason(), "partition_id", "record_offset")
-        valid = split(records).where(payments.require_valid(complaint))
-    else:
-        valid = split(records).where(payments.is_valid())
-    return payments.to_transactions(valid, F.expr(_TRANSACTION_ID_SQL), origin, rules)
+    valid = _checked(records, strict).where("is_valid")
+    return payments.to_transactions(valid, _ID_SQL, origin, rules)
+
+
+def screen(
+    records: DataFrame, strict: bool = False, rules: Mapping[str, str] = STANDARD_RULES
+) -> DataFrame:
+    """All records with their place in the log, screened as `sources.payments` describes."""
+    checked = payments.with_raw(_checked(records, strict), *ORIGIN, "message")
+    return payments.to_transactions(checked, _ID_SQL, ("is_valid", "raw", *ORIGIN), rules)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The invalid records, unchanged, each with the first reason that applies."""
-    invalid = split(records).where(~payments.is_valid())
-    return invalid.select(*ORIGIN, _reason().alias("reason"), "message")
+    invalid = _checked(records, strict=False).where("NOT is_valid")
+    return invalid.selectExpr(*ORIGIN, f"{_REASON_SQL} AS reason", "message")
 
 
-def _reason() -> Column:
-    return (
-        F.when(text.is_blank("message"), "empty")
-        .when(F.isnull(RAW_FIELDS[-1]), "short")
-        .otherwise(payments.first_faulty_field())
+def _checked(records: DataFrame, strict: bool) -> DataFrame:
+    """Add the raw fields and `is_valid`. A message splits at every comma; quotes are data."""
+    count = len(RAW_FIELDS)
+    parts = parsing.once(f"split(message, ',', {count + 1})")
+    is_complete = parsing.once(f"get(parts, {count - 1}) IS NOT NULL")
+    raw = records.selectExpr("*", f"{parts} AS parts").selectExpr(
+        *ORIGIN,
+        "message",
+        *(f"get(parts, {position}) AS {name}" for position, name in enumerate(RAW_FIELDS)),
+        f"{is_complete} AS is_complete",
     )
+    verdict = f"is_complete AND {payments.VALID_SQL}"
+    if strict:
+        verdict = f"if({verdict}, true, raise_error({_COMPLAINT_SQL}))"
+    return payments.with_validity(raw, verdict)

@@ -1,17 +1,20 @@
-"""From the eleven text fields of a raw payment to a typed transaction, for both layers."""
+"""From the eleven text fields of a raw payment to a typed transaction, for both layers.
 
-from collections.abc import Mapping, Sequence
+A job that needs the valid and the invalid input alike *screens* it: every row gets `is_valid` and
+the transaction columns, and an invalid one also keeps its original columns in `raw`. Once that is
+stored or cached, `accepted` and `set_aside` give the two parts without a second read of the source.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics.functions import geo, parsing, text
 from txmetrics.functions.categories import categorise
 from txmetrics.schema import GEO_FIELDS, TRANSACTION_COLUMNS
 
-# The fields that can be malformed, in the order in which faults are reported.
-CHECKED_FIELDS = {
-    "transaction_date": parsing.PAYMENT_TIME,
+NUMBER_FIELDS = {
     "amount": parsing.FINITE_NUMBER,
     "account": parsing.WHOLE_NUMBER,
     "latitude": parsing.FINITE_NUMBER,
@@ -19,47 +22,60 @@ CHECKED_FIELDS = {
 }
 TEXT_FIELDS = ("customer", "description", "card", "city")
 
-_CHECKS = {name: kind.is_well_formed_sql(name) for name, kind in CHECKED_FIELDS.items()}
-
-
-def is_valid() -> Column:
-    """Whether a raw payment has no malformed field."""
-    return F.expr(" AND ".join(_CHECKS.values()))
-
-
-def faulty_fields() -> Column:
-    """The names of a raw payment's malformed fields, in reporting order."""
-    lists = (f"if({check}, array(), array('{name}'))" for name, check in _CHECKS.items())
-    return F.expr(f"concat({', '.join(lists)})")
+# The fields that can be malformed, in the order in which faults are reported.
+CHECKED_FIELDS = {"transaction_date": parsing.PAYMENT_TIME} | NUMBER_FIELDS
 
+_CHECKS = {name: kind.is_well_formed_sql(name) for name, kind in CHECKED_FIELDS.items()}
+_NAMES_IF_FAULTY = (f"if({check}, NULL, '{name}')" for name, check in _CHECKS.items())
 
-def first_faulty_field() -> Column:
-    """The name of a raw payment's first malformed field; null if it is valid."""
-    return F.get(faulty_fields(), 0)
+# Whether a raw payment has no malformed field, and the names of those it has.
+VALID_SQL = " AND ".join(_CHECKS.values())
+FAULTS_SQL = f"array_compact(array({', '.join(_NAMES_IF_FAULTY)}))"
 
 
-def value(field: str) -> Column:
-    """The typed value of a checked field of a valid payment."""
-    return CHECKED_FIELDS[field].value(field)
+def with_validity(raw: DataFrame, verdict_sql: str = VALID_SQL) -> DataFrame:
+    """Add `is_valid`, which is worked out once per row however often it is used."""
+    return raw.selectExpr("*", f"{parsing.once(verdict_sql)} AS is_valid")
 
 
-def require_valid(complaint: Column) -> Column:
-    """A filter that passes every valid payment and fails the job with `complaint` at any other."""
-    return F.when(is_valid(), True).otherwise(F.raise_error(complaint))
+def value_sql(field: str) -> str:
+    """SQL for the typed value of a checked field; null unless the row `is_valid`."""
+    return f"if(is_valid, {CHECKED_FIELDS[field].value_sql(field)}, NULL)"
 
 
 def to_transactions(
-    valid: DataFrame, transaction_id: Column, origin: Sequence[str], rules: Mapping[str, str]
+    checked: DataFrame,
+    id_sql: str,
+    kept: Sequence[str],
+    rules: Mapping[str, str],
+    text_sql: Callable[[str], str] = text.normalise_sql,
 ) -> DataFrame:
-    """Type, normalise and categorise valid payments, keeping the `origin` columns in front."""
-    typed = valid.withColumns(
-        {"transaction_id": transaction_id, "country": F.lit(geo.UNKNOWN_COUNTRY)}
-        | {name: value(name) for name in CHECKED_FIELDS}
-        | {name: text.normalise(name) for name in TEXT_FIELDS}
+    """Type, normalise and categorise payments that have `is_valid`, with `kept` columns in front."""
+    typed = checked.selectExpr(
+        *kept,
+        f"{id_sql} AS transaction_id",
+        f"{parsing.once(value_sql('transaction_date'))} AS ts",
+        *(f"{value_sql(name)} AS {name}" for name in NUMBER_FIELDS),
+        *(f"{text_sql(name)} AS {name}" for name in TEXT_FIELDS),
+        f"'{geo.UNKNOWN_COUNTRY}' AS country",
     )
     derived = {
-        "ts": typed["transaction_date"],
         "category": categorise(typed["description"], rules),
-        "geo": F.struct(*GEO_FIELDS),
+        "geo": F.expr(f"struct({', '.join(GEO_FIELDS)})"),
     }
-    return typed.withColumns(derived).selectExpr(*origin, *TRANSACTION_COLUMNS)
+    return typed.withColumns(derived).selectExpr(*kept, *TRANSACTION_COLUMNS)
+
+
+def with_raw(checked: DataFrame, *columns: str) -> DataFrame:
+    """Add `raw`: the given columns of an invalid row, and null for a valid one."""
+    return checked.selectExpr("*", f"if(is_valid, NULL, struct({', '.join(columns)})) AS raw")
+
+
+def accepted(screened: DataFrame) -> DataFrame:
+    """The transactions among screened rows."""
+    return screened.where("is_valid").drop("is_valid", "raw")
+
+
+def set_aside(screened: DataFrame) -> DataFrame:
+    """The other screened rows, as they came in."""
+    return screened.where("NOT is_valid").select("raw.*")

@@ -2,6 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txmetrics.schema import RAW_SCHEMA
+
+# Declaring the columns spares every query a job that would only read them from a file.
+SCHEMAS = {
+    "card_export": f"source_file string, line_no bigint, {RAW_SCHEMA}",
+    "partner_csv": "source_file string, line_no bigint, line_text string",
+    "topic_records": (
+        "partition_id bigint, record_offset bigint, arrived_at timestamp, message string"
+    ),
+    "card_ledger": (
+        "transaction_id bigint, ts timestamp, customer string, amount double, description string, "
+        "card string, account bigint, "
+        "geo struct<latitude: double, longitude: double, city: string, country: string>"
+    ),
+    "account_holders": "account bigint, customer string, opened_at timestamp",
+    "category_reviews": (
+        "review_id bigint, transaction_id bigint, reviewed_at timestamp, category string"
+    ),
+    "category_rules": "rule_id bigint, description string, category string",
+    "city_places": (
+        "place_id bigint, city string, country string, latitude double, longitude double"
+    ),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table is; it may be one file or a folder of files."""
@@ -10,4 +34,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

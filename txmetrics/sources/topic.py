@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmetrics.sources.tables import table_path
+from txmetrics.sources.tables import SCHEMAS, table_path
 
-RECORD_SCHEMA = "partition_id bigint, record_offset bigint, arrived_at timestamp, message string"
+RECORD_SCHEMA = SCHEMAS["topic_records"]
 DEFAULT_SERVERS = "localhost:9092"
 
 

@@ -14,7 +14,7 @@ from txmetrics.settings import DEFAULT_SETTINGS, PREVIEW_ROWS, MetricSettings
 from txmetrics.sinks.folders import Label, MetricFolders
 from txmetrics.sinks.overview import read_overview
 from txmetrics.sinks.topics import Publisher
-from txmetrics.sources import messages
+from txmetrics.sources import messages, payments
 from txmetrics.sources.topic import Topic
 from txmetrics.streaming import landing, metrics, slots
 from txmetrics.streaming.runner import computed_once
@@ -40,20 +40,23 @@ def run_speed_job(topic: Topic, publisher: Publisher, run: SpeedRun) -> None:
     """Parse each micro-batch once and publish all its metrics side by side."""
     plans = metrics.by_name(run.settings)
     quarantine = landing.quarantine_folder(topic.spark, run.folder)
-    read_just_once = len(run.metric_names) == 1 and not (run.strict or run.preview)
+    read_just_once = len(run.metric_names) == 1 and not (run.strict or run.quarantine or run.preview)
 
     def publish(metric: str, transactions: DataFrame, label: Label) -> None:
         publisher.publish(metric, plans[metric](transactions), label)
 
+    def set_aside(screened: DataFrame, label: Label) -> None:
+        quarantine.append(messages.rejected_records(payments.set_aside(screened)), label)
+
     def handle(records: DataFrame, label: Label) -> None:
-        parsed = messages.transactions(records, run.strict, run.settings.rules)
-        transactions = parsed.withColumn("batch_start", slots.batch_start())
-        with nullcontext() if read_just_once else computed_once(transactions):
+        screened = messages.screen(records, run.strict, run.settings.rules)
+        transactions = payments.accepted(screened).withColumn("batch_start", slots.batch_start())
+        with nullcontext() if read_just_once else computed_once(screened):
             if run.preview:
                 transactions.show(PREVIEW_ROWS)
             steps = [partial(publish, metric, transactions, label) for metric in run.metric_names]
             if run.quarantine and not run.strict:
-                steps.append(lambda: quarantine.append(messages.rejected_records(records), label))
+                steps.append(partial(set_aside, screened, label))
             run_together(topic.spark, steps)
 
     slots.run_in_whole_slots(topic, run.folder, handle)

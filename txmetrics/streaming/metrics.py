@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics.functions import categories, money
-from txmetrics.operators.ordering import with_rank_per_key
+from txmetrics.operators.ordering import fits_a_window, with_rank_per_key
 from txmetrics.schema import TRANSACTION_COLUMNS
 from txmetrics.settings import DEFAULT_SETTINGS, MetricSettings
 
@@ -53,17 +53,24 @@ def last_period(transactions: DataFrame, settings: MetricSettings = DEFAULT_SETT
     broker takes from one customer in five seconds, not by the size of the topic.
     """
     whole = F.struct("partition_id", "record_offset", *TRANSACTION_COLUMNS)
+    in_log_order = F.sort_array(F.collect_list(whole))
     return (
         transactions.where(settings.is_in_period(include_start=False))
         .groupBy("batch_start", "customer")
-        .agg(F.count("*").alias("transactions"), F.sort_array(F.collect_list(whole)).alias("payments"))
+        .agg(F.count("*").alias("transactions"), in_log_order.alias("payments"))
     )
 
 
 def top_customers(transactions: DataFrame) -> DataFrame:
     """Each batch's customers ranked by what they spent in it, ties by name, in rank order."""
     totals = transactions.groupBy("batch_start", "customer").agg(money.total().alias("total"))
-    ranked = with_rank_per_key(totals, "batch_start", [F.desc("total"), "customer"], "spend_rank")
+    ranked = with_rank_per_key(
+        totals,
+        "batch_start",
+        order=[F.desc("total"), "customer"],
+        name="spend_rank",
+        small_keys=fits_a_window(transactions, "batch_start"),
+    )
     return ranked.select("batch_start", "total", "customer", "spend_rank")
 
 

@@ -13,7 +13,7 @@ from txmetrics.concurrency import run_together
 from txmetrics.functions import times
 from txmetrics.sinks.folders import MICRO_BATCH, OutputFolder
 from txmetrics.sinks.keyed_table import KeyedTable, TotalsTable
-from txmetrics.sources import messages, payments
+from txmetrics.sources import messages
 from txmetrics.sources.topic import Topic
 from txmetrics.streaming.runner import computed_once, run_stream
 
@@ -22,10 +22,17 @@ LONGEST_DELAY = timedelta(hours=24)
 _HOUR = timedelta(hours=1)
 
 
-def _timing(delay: Column) -> Column:
-    """Whether a delay in microseconds is 'future_dated', 'on_time' or 'late'; null stays null."""
-    longest = times.micros(LONGEST_DELAY)
-    return F.when(delay < 0, "future_dated").when(delay <= longest, "on_time").when(delay > 0, "late")
+def _delay() -> Column:
+    return times.micros_between(F.col("ts"), F.col("arrived_at"))
+
+
+def _timing() -> Column:
+    """Whether a record is 'future_dated', 'late' or 'on_time'; null if it has no `ts`."""
+    return (
+        F.when(_delay() < 0, "future_dated")
+        .when(_delay() > times.micros(LONGEST_DELAY), "late")
+        .when(_delay() >= 0, "on_time")
+    )
 
 
 def track_hourly_city_totals(topic: Topic, folder: str) -> DataFrame:
@@ -35,36 +42,32 @@ def track_hourly_city_totals(topic: Topic, folder: str) -> DataFrame:
     on_time = F.col("timing") == "on_time"
     hour_start = times.slot_start(F.col("ts"), _HOUR).alias("hour_start")
 
-    def divide(transactions: DataFrame, number: int) -> None:
-        with computed_once(transactions):
-            counted = transactions.where(on_time).select(hour_start, "geo.city", "amount")
+    def divide(batch: DataFrame, number: int) -> None:
+        with computed_once(batch):
             steps = [
-                lambda: table.add(counted, number),
-                lambda: untimely.append(transactions.where(~on_time), number),
+                lambda: table.add(batch.where(on_time), number),
+                lambda: untimely.append(batch.where(~on_time).select("whole.*"), number),
             ]
             run_together(topic.spark, steps)
 
-    timing = _timing(times.micros_between(F.col("ts"), F.col("arrived_at")))
-    timed = messages.transactions(topic.records).withColumn("timing", timing)
-    run_stream(topic, timed, folder, divide)
+    timed = messages.transactions(topic.records).withColumn("timing", _timing())
+    # Only the few untimely records are cached whole.
+    whole = F.when(~on_time, F.struct(*timed.columns)).alias("whole")
+    run_stream(topic, timed.select(hour_start, "geo.city", "amount", "timing", whole), folder, divide)
     return table.totals()
 
 
 def track_feed_health(topic: Topic, folder: str) -> DataFrame:
     """Keep the volume, faults and delays of the feed per hour of arrival and partition."""
-    paid_at = F.when(payments.is_valid(), payments.value("transaction_date"))
-    timed = messages.split(topic.records).withColumn(
-        "delay", times.micros_between(paid_at, F.col("arrived_at"))
-    )
-    delay = F.col("delay")
-    per_record = timed.select(
+    delay = _delay()
+    per_record = messages.screen(topic.records).select(
         times.slot_start(F.col("arrived_at"), _HOUR).alias("arrival_hour"),
         "partition_id",
         F.lit(1).cast("bigint").alias("records"),
-        delay.isNull().cast("bigint").alias("rejected"),
+        (~F.col("is_valid")).cast("bigint").alias("rejected"),
         F.col("record_offset").alias("last_offset"),
-        _timing(delay).eqNullSafe("late").cast("bigint").alias("late"),
-        _timing(delay).eqNullSafe("future_dated").cast("bigint").alias("future_dated"),
+        _timing().eqNullSafe("late").cast("bigint").alias("late"),
+        _timing().eqNullSafe("future_dated").cast("bigint").alias("future_dated"),
         F.when(delay >= 0, times.whole_seconds(delay)).alias("max_delay_seconds"),
     )
     table = KeyedTable(topic.spark, f"{folder}/table", _combine_health)
