@@ -1,5 +1,6 @@
 """Building small made-up inputs, and comparing results."""
 
+import csv
 import math
 import os
 from datetime import UTC, datetime, timedelta
@@ -52,9 +53,21 @@ def export_rows(spark: SparkSession, **files) -> DataFrame:
     return frame(spark, rows, SCHEMAS["card_export"])
 
 
+def partner_rows(data_dir: str) -> pa.Table:
+    """The `partner_csv` table as export rows without headers, split by Python's own CSV reader."""
+    lines = pq.read_table(f"{data_dir}/partner_csv.parquet").sort_by("line_no")
+    headers, rows = {}, []
+    for name, number, line in in_order(lines):
+        if line not in (headers.setdefault(name, line), ""):
+            rows.append((name, number, *next(csv.reader([line]))))
+    return _arrow_table(rows, SCHEMAS["card_export"])
+
+
 def ledger_table(spark: SparkSession, *entries: dict) -> DataFrame:
     """A raw ledger in which each entry changes some values of a usual transaction."""
-    usual = dict(ts=NOON, customer="Ann", amount=10.0, description="Cinema", card="Visa", account=11)
+    usual = dict(
+        ts=NOON, customer="Ann", amount=10.0, description="Cinema", card="Visa", account=11
+    )
     place = dict(latitude=40.4, longitude=-3.7, city="Madrid", country=None)
     rows = [
         (
@@ -85,7 +98,9 @@ class TopicFolder:
         rows = []
         for record in records:
             text, seconds, *partition = record if isinstance(record, tuple) else (record, 0)
-            rows.append((*(partition or [0]), self._offset, NOON + timedelta(seconds=seconds), text))
+            rows.append(
+                (*(partition or [0]), self._offset, NOON + timedelta(seconds=seconds), text)
+            )
             self._offset += 1
         self.send_table(_arrow_table(rows, RECORD_SCHEMA))
 
@@ -108,7 +123,9 @@ def _plain(value):
 
 
 def _sort_key(value):
-    return (1, tuple(map(_sort_key, value))) if isinstance(value, tuple) else (value is not None, value)
+    if isinstance(value, tuple):
+        return True, tuple(map(_sort_key, value))
+    return value is not None, value
 
 
 def in_order(result: DataFrame | pa.Table) -> list[tuple]:
@@ -135,7 +152,7 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     for found_row, wanted_row in zip(found, wanted):
         for name, one, other in zip(result.columns, found_row, wanted_row):
             if name in ("distance_km", "running_share") and None not in (one, other):
-                assert math.isclose(one, other, rel_tol=1e-11, abs_tol=1e-9), (found_row, wanted_row)
+                assert math.isclose(one, other, rel_tol=1e-11, abs_tol=1e-9), found_row
             else:
                 assert one == other, (found_row, wanted_row)
 
@@ -145,7 +162,9 @@ def edit_distance(left: str, right: str) -> int:
     for row, one in enumerate(left, start=1):
         current = [row]
         for column, other in enumerate(right):
-            current.append(min(above[column] + (one != other), above[column + 1] + 1, current[-1] + 1))
+            current.append(
+                min(above[column] + (one != other), above[column + 1] + 1, current[-1] + 1)
+            )
         above = current
     return above[-1]
 

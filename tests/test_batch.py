@@ -7,9 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.example import LINES
-from tests.support import HEADER, export_rows, in_order, ledger_table, message, payment, rows_of
+from tests.support import (
+    HEADER,
+    export_rows,
+    in_order,
+    ledger_table,
+    message,
+    partner_rows,
+    payment,
+    rows_of,
+)
 from txmetrics import files
-from txmetrics.batch import job, loading, metrics, queries, views
+from txmetrics.batch import job, loading, metrics, quality, queries, views
 from txmetrics.batch.incremental import DailyMetrics
 from txmetrics.schema import RAW_FIELDS
 from txmetrics.settings import MetricSettings
@@ -83,7 +92,9 @@ def test_strict_runs_publish_nothing_of_a_malformed_input(rows, tmp_path):
 
 
 def test_threshold_period_and_rules_are_parameters(rows):
-    settings = MetricSettings(700, datetime(2009, 1, 30), datetime(2009, 2, 1, 10), {"RENT": "OCIO"})
+    settings = MetricSettings(
+        700, datetime(2009, 1, 30), datetime(2009, 2, 1, 10), {"RENT": "OCIO"}
+    )
     transactions, plans = export.transactions(rows, rules=settings.rules), metrics.by_name(settings)
     assert rows_of(plans["high_value"](transactions)) == [(1, "ANN")]
     assert rows_of(plans["last_period"](transactions)) == [("BOB", datetime(2009, 1, 30), 700.0)]
@@ -97,7 +108,8 @@ def test_views_are_shared_replaceable_and_answer_every_metric(spark, rows):
     other_session = spark.newSession()
 
     for name, metric in metrics.by_name().items():
-        assert rows_of(views.ask(other_session, name)) == rows_of(metric(transactions).drop("spend_rank"))
+        expected = rows_of(metric(transactions).drop("spend_rank"))
+        assert rows_of(views.ask(other_session, name)) == expected
     assert other_session.table("global_temp.accounts").count() == 7
     assert rows_of(views.ask(other_session, views.CUSTOMER_REPORT_SQL)) == [
         ("ANN", 2, 4, 1, 2600.5),
@@ -107,8 +119,9 @@ def test_views_are_shared_replaceable_and_answer_every_metric(spark, rows):
 
 
 def test_written_files_keep_the_promised_orders(spark, as_if_large, data_dir, tmp_path):
-    queries.batch_top_customers(spark, data_dir, str(tmp_path))
-    queries.batch_last_period(spark, data_dir, str(tmp_path))
+    run = job.BatchRun(str(tmp_path), file_format="parquet")
+    for metric in ("top_customers", "last_period"):
+        job.append_metric(export.read_rows(spark, data_dir), metric, run)
 
     def per_file(metric, column):
         paths = sorted(tmp_path.glob(f"{metric}/*/*.parquet"))
@@ -147,6 +160,29 @@ def test_one_bad_row_refuses_its_own_file_only(spark, tmp_path):
     ]
 
 
+def test_file_quality_counts_repeats_within_a_file_only(spark):
+    bad, nameless = payment(amount="x"), payment(customer=" ", city=None)
+    moved = [payment(unused_1=None, unused_7="a"), payment(unused_1="a", unused_7=None)]
+    rows = export_rows(
+        spark,
+        bare=[RAW_FIELDS] * 2,
+        one=[RAW_FIELDS, *[payment()] * 3, bad, bad, *moved],
+        other=[payment(), nameless],
+    )
+    assert rows_of(quality.file_quality(rows)) == [
+        ("bare", 2, 0, 0, 0, 0, 0),
+        ("one", 1, 2, 5, 2, 0, 0),
+        ("other", 0, 0, 2, 0, 1, 1),
+    ]
+
+
+def test_partner_job_agrees_with_files_split_by_python(spark, data_dir, tmp_path):
+    split = spark.createDataFrame(partner_rows(data_dir))
+    expected = rows_of(job.overview(job.run_on_export(split, job.BatchRun(str(tmp_path)))))
+    assert {metric for metric, *_ in expected} == set(metrics.FIGURES)
+    assert rows_of(queries.partner_metrics_job(spark, data_dir)) == expected
+
+
 def test_daily_totals_take_each_file_once_across_runs_and_stops(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "daily")
     first = [RAW_FIELDS, payment(), payment()]

@@ -27,7 +27,9 @@ def stored(spark, path, *columns):
     return rows_of(spark.read.parquet(str(path)).select(*columns or "*"))
 
 
-@pytest.mark.parametrize("arguments", [[], ["batch"], ["batch", "in"], ["speed"], ["query", "x", "y"]])
+@pytest.mark.parametrize(
+    "arguments", [[], ["batch"], ["batch", "in"], ["speed"], ["query", "x", "y"]]
+)
 def test_missing_arguments_print_the_usage(capsys, arguments):
     with pytest.raises(SystemExit) as stop:
         cli.main(arguments)
@@ -49,7 +51,8 @@ def test_batch_with_own_parameters_and_a_preview(spark, run, csv_file, tmp_path,
     assert stored(spark, out / "high_value", "payments", "customer") == [(1, "ANN")]
     assert stored(spark, out / "leisure", "amount") == [(900.5,)]
     assert stored(spark, out / "last_period", "customer") == [("BOB",)]
-    assert {"customers", "accounts", "transactions", "card_city"} <= set(capsys.readouterr().out.splitlines())
+    printed = set(capsys.readouterr().out.splitlines())
+    assert {"customers", "accounts", "transactions", "card_city"} <= printed
 
 
 def test_speed_resumes_from_the_folder_it_chose(spark, run, topic, tmp_path, capsys, monkeypatch):
@@ -58,10 +61,27 @@ def test_speed_resumes_from_the_folder_it_chose(spark, run, topic, tmp_path, cap
     for seconds, city in ((0, "Oslo"), (5, "Rome")):
         topic.send((message(city=city), seconds))
         run("speed", topic.path, "--source=archive", "--to-tables", tmp_path / "out", "--preview")
-    assert stored(spark, tmp_path / "out" / "tx_by_city", "city", "transactions") == [("OSLO", 1), ("ROME", 1)]
+    assert stored(spark, tmp_path / "out" / "tx_by_city", "city", "transactions") == [
+        ("OSLO", 1),
+        ("ROME", 1),
+    ]
     assert "CINEMA" in capsys.readouterr().out
 
 
+def test_a_stream_job_runs_by_name_and_resumes(spark, run, topic, work, tmp_path):
+    for result in ("first", "second"):
+        topic.send(message())
+        flags = ["--job=sessions", "--source=archive", "--save", tmp_path / result]
+        run("stream", topic.path, work, *flags)
+    assert stored(spark, tmp_path / "second", "account", "transactions") == [(11, 2)]
+
+
+def test_guard_checks_the_topic_against_the_register(spark, run, topic, work, data_dir):
+    topic.send(message(account=-1))
+    run("guard", topic.path, data_dir, work, "--source=archive")
+    assert stored(spark, f"{work}/alerts", "reason") == [("unknown_account",)]
+
+
 def test_load_stores_transactions(spark, run, csv_file, tmp_path):
     run("load", csv_file, tmp_path / "out")
     assert len(stored(spark, tmp_path / "out" / "transactions")) == len(LINES)
@@ -79,7 +99,10 @@ def test_serve_adds_the_topic_to_the_history(spark, run, csv_file, topic, tmp_pa
     topic.send(message(city="Paris", card="Amex"))
     flags = ["--source=archive", "--cutoff=2009-01-02", "--save", tmp_path / "result"]
     run("serve", csv_file, topic.path, tmp_path / "work", *flags)
-    assert stored(spark, tmp_path / "result") == [("MADRID", "VISA", 1, 500.0), ("PARIS", "AMEX", 1, 10.0)]
+    assert stored(spark, tmp_path / "result") == [
+        ("MADRID", "VISA", 1, 500.0),
+        ("PARIS", "AMEX", 1, 10.0),
+    ]
 
 
 def test_sql_sees_the_views_and_parameters(spark, run, csv_file, tmp_path):
@@ -91,3 +114,10 @@ def test_sql_sees_the_views_and_parameters(spark, run, csv_file, tmp_path):
 def test_query_runs_by_name(run, data_dir, capsys):
     run("query", "city_profile", data_dir)
     assert "top_card" in capsys.readouterr().out
+
+
+def test_query_stores_where_it_is_told_if_it_stores_at_all(spark, run, data_dir, tmp_path):
+    run("query", "batch_rejected_rows", data_dir, "--output", tmp_path)
+    assert stored(spark, tmp_path / "quarantine", "reason")
+    with pytest.raises(SystemExit, match="stores nothing"):
+        run("query", "city_profile", data_dir, "--output", tmp_path)

@@ -14,8 +14,7 @@ from tests.support import NOON, ask, frame, ledger_transactions, rows_of
 from txmetrics.functions import times
 from txmetrics.learning import anomalies, descriptions, forecast, propensity, queries, segments
 from txmetrics.sources import ledger
-
-REVIEW_SCHEMA = "review_id bigint, transaction_id bigint, reviewed_at timestamp, category string"
+from txmetrics.sources.tables import SCHEMAS
 
 
 def test_categories_agree_with_later_labels_about_as_often_as_claimed(spark, duck, data_dir):
@@ -29,7 +28,9 @@ def test_categories_agree_with_later_labels_about_as_often_as_claimed(spark, duc
     uncategorised = "SELECT transaction_id FROM ledger_transactions WHERE category = 'NNN'"
     assert [row[:1] for row in found] == rows_of(ask(duck, uncategorised))
     assert all(0 <= confidence <= 1 for *_, confidence in found)
-    judged = [(held_out[key] == label, confidence) for key, label, confidence in found if key in held_out]
+    judged = [
+        (held_out[key] == label, confidence) for key, label, confidence in found if key in held_out
+    ]
     accuracy, claimed = map(fmean, zip(*judged))
     assert accuracy >= 0.85
     assert claimed == pytest.approx(accuracy, abs=0.1)
@@ -45,14 +46,20 @@ def test_the_latest_label_before_the_cutoff_counts(spark):
         (5, 1, datetime(2009, 1, 1), "NNN"),
         (6, 2, early, "OTHER"),
     ]
-    assert rows_of(descriptions.latest_labels(frame(spark, reviews, REVIEW_SCHEMA))) == [(1, "OCIO")]
+    labels = descriptions.latest_labels(frame(spark, reviews, SCHEMAS["category_reviews"]))
+    assert rows_of(labels) == [(1, "OCIO")]
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], "NNN"), ([(1, "OCIO")], "OCIO")])
 def test_categories_with_little_or_nothing_to_learn_from(spark, labels, expected):
     paid = ledger_transactions(spark, dict(description="Gym 12"), dict(description=None), {})
-    found = descriptions.predict_categories(paid, frame(spark, labels, "transaction_id bigint, label string"))
-    assert rows_of(found.where("confidence BETWEEN 0 AND 1").drop("confidence")) == [(1, expected), (2, expected)]
+    found = descriptions.predict_categories(
+        paid, frame(spark, labels, "transaction_id bigint, label string")
+    )
+    assert rows_of(found.where("confidence BETWEEN 0 AND 1").drop("confidence")) == [
+        (1, expected),
+        (2, expected),
+    ]
 
 
 def test_segments_explain_most_of_the_variance_and_are_repeatable(spark, duck, data_dir):
@@ -66,7 +73,9 @@ def test_segments_explain_most_of_the_variance_and_are_repeatable(spark, duck, d
 
     shares, segment = np.array([row[1:5] for row in found]), np.array([row[5] for row in found])
     assert set(segment) == {0, 1, 2, 3}
-    within = sum(shares[segment == one].var(axis=0).sum() * (segment == one).sum() for one in range(4))
+    within = sum(
+        shares[segment == one].var(axis=0).sum() * (segment == one).sum() for one in range(4)
+    )
     assert within <= 0.35 * shares.var(axis=0).sum() * len(shares)
 
 
@@ -92,7 +101,9 @@ def test_forecast_repeats_weekdays_and_standing_orders_and_ignores_the_future(sp
     rents = [dict(ts=datetime(*month, 20)) for month in ((2008, 11), (2008, 12), (2009, 1))]
     future = [dict(ts=datetime(2009, 2, 15), city=city) for city in ("Madrid", "Newtown")]
     long_ago = dict(ts=datetime(2000, 1, 1), city="Oldtown")
-    found = forecast.forecast_cities(ledger_transactions(spark, *saturdays, *rents, *future, long_ago))
+    found = forecast.forecast_cities(
+        ledger_transactions(spark, *saturdays, *rents, *future, long_ago)
+    )
 
     assert rows_of(found.groupBy("city").count()) == [("MADRID", 14), ("OLDTOWN", 14)]
     assert rows_of(found.where("NOT (forecast <=> 0 AND actual <=> 0)")) == [
@@ -102,7 +113,8 @@ def test_forecast_repeats_weekdays_and_standing_orders_and_ignores_the_future(sp
 
 
 def test_forecast_without_history_is_empty(spark):
-    assert forecast.forecast_cities(ledger_transactions(spark, dict(ts=datetime(2009, 3, 1)))).isEmpty()
+    only_later = ledger_transactions(spark, dict(ts=datetime(2009, 3, 1)))
+    assert forecast.forecast_cities(only_later).isEmpty()
 
 
 def test_propensity_ranks_next_months_payers_first_from_history_alone(spark, duck, data_dir):
@@ -113,16 +125,24 @@ def test_propensity_ranks_next_months_payers_first_from_history_alone(spark, duc
     assert [(name, actual) for name, _, actual in found] == rows_of(ask(duck, sql))
 
     others = sorted(score for _, score, actual in found if not actual)
-    beaten = [bisect_left(others, score) + bisect_right(others, score) for _, score, actual in found if actual]
+    beaten = [
+        bisect_left(others, score) + bisect_right(others, score)
+        for _, score, actual in found
+        if actual
+    ]
     assert fmean(beaten) / 2 / len(others) >= 0.8
 
-    history = ledger.read_payments(spark, data_dir).where(F.col("ts") < datetime(2009, 2, 1, tzinfo=UTC))
+    history = ledger.read_payments(spark, data_dir).where(
+        F.col("ts") < datetime(2009, 2, 1, tzinfo=UTC)
+    )
     blind = rows_of(propensity.score_customers(history))
     assert [row[:2] for row in blind] == [row[:2] for row in found]
 
 
 def test_propensity_with_a_single_outcome_is_the_smoothed_base_rate(spark):
-    paid = ledger_transactions(spark, dict(ts=datetime(2008, 12, 1)), dict(ts=datetime(2009, 2, 1), amount=501.0))
+    paid = ledger_transactions(
+        spark, dict(ts=datetime(2008, 12, 1)), dict(ts=datetime(2009, 2, 1), amount=501.0)
+    )
     assert rows_of(propensity.score_customers(paid)) == [("ANN", 0.333333, True)]
 
 
@@ -153,10 +173,14 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     ordinary = [usual(customer) for customer in habits for _ in range(100)]
     scored = anomalies.score_payments(ledger_transactions(spark, *planted.values(), *ordinary))
     highest = scored.orderBy(F.desc("anomaly_score")).limit(len(planted))
-    assert rows_of(highest.select("transaction_id", "main_reason")) == list(enumerate(planted, start=1))
+    reasons = rows_of(highest.select("transaction_id", "main_reason"))
+    assert reasons == list(enumerate(planted, start=1))
 
 
 def test_every_payment_gets_a_finite_anomaly_score(spark, duck, data_dir):
-    found = rows_of(queries.learn_payment_anomalies(spark, data_dir).select("transaction_id", "anomaly_score"))
-    assert [row[:1] for row in found] == rows_of(ask(duck, "SELECT transaction_id FROM ledger_payments"))
+    found = rows_of(
+        queries.learn_payment_anomalies(spark, data_dir).select("transaction_id", "anomaly_score")
+    )
+    every_id = rows_of(ask(duck, "SELECT transaction_id FROM ledger_payments"))
+    assert [row[:1] for row in found] == every_id
     assert all(0 <= score < math.inf for _, score in found)

@@ -43,7 +43,9 @@ def test_rank_runs_across_partitions_in_order(spark, as_if_large, skewed):
 
 
 def test_rank_per_key_starts_again_for_each_key(spark, as_if_large, skewed):
-    ranked = ordering.with_rank_per_key(frame(spark, skewed, SCHEMA), "key", ["value", "id"], "rank")
+    ranked = ordering.with_rank_per_key(
+        frame(spark, skewed, SCHEMA), ["key"], ["value", "id"], "rank"
+    )
     expected = [(*row, rank) for rows in by_key(skewed) for rank, row in enumerate(rows, start=1)]
     assert in_order(ranked) == expected
 
@@ -52,15 +54,17 @@ def test_small_keys_get_the_same_ranks_from_a_plain_window(spark, as_if_large, c
     rows, largest = frame(spark, skewed, SCHEMA), max(map(len, by_key(skewed)))
     for limit, fits in ((largest - 1, False), (largest, True)):
         configure({ordering.WINDOW_LIMIT_SETTING: str(limit)})
-        assert ordering.fits_a_window(rows, "key") == fits
+        assert ordering.fits_a_window(rows, ["key"]) == fits
 
-    ranked = ordering.with_rank_per_key(rows, "key", ["value", "id"], "rank", small_keys=True)
+    ranked = ordering.with_rank_per_key(rows, ["key"], ["value", "id"], "rank", small_keys=True)
     expected = [(*row, rank) for rows in by_key(skewed) for rank, row in enumerate(rows, start=1)]
     assert sorted(in_order(ranked), key=lambda row: row[0]) == expected
 
 
 def test_running_share_ends_at_exactly_one(spark, as_if_large, skewed):
-    shares = ordering.with_running_share(frame(spark, skewed, SCHEMA), ["id"], "value", "n", "share")
+    shares = ordering.with_running_share(
+        frame(spark, skewed, SCHEMA), ["id"], "value", "n", "share"
+    )
     sums = list(itertools.accumulate(value for _, value, _ in skewed))
     expected = [(rank, reached / sums[-1]) for rank, reached in enumerate(sums, start=1)]
     assert rows_of(shares.select("n", "share")) == expected
@@ -98,10 +102,17 @@ def test_lower_median_is_exact(spark, as_if_large, skewed):
     assert rows_of(found) == expected
 
 
+def test_cut_points_are_exact(spark, as_if_large, skewed):
+    squares = F.col("id") * F.col("id")
+    cuts = ordering.exact_cut_points(frame(spark, skewed, SCHEMA), squares, "id", parts=4)
+    assert cuts == [149**2, 299**2, 449**2]
+
+
 def test_ordering_operators_accept_no_rows(spark):
     nothing = frame(spark, [], SCHEMA)
-    assert ordering.with_rank_per_key(nothing, "key", ["id"], "rank").isEmpty()
+    assert ordering.with_rank_per_key(nothing, ["key"], ["id"], "rank").isEmpty()
     assert ordering.with_running_share(nothing, ["id"], "value", "rank", "share").isEmpty()
+    assert ordering.exact_cut_points(nothing, F.col("value"), "id", parts=5) == []
     assert ordering.with_previous(nothing, ["key"], ["id"]).isEmpty()
     assert ordering.with_lower_median(nothing, "key", "value", "id", "median").isEmpty()
 
@@ -130,12 +141,15 @@ def test_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_if
     assert "SortMergeJoin(skew=true)" in executed_plan(rows.join(counts, "key"))
 
 
-@pytest.mark.parametrize(("kind", "links_per_task"), [("bigint", 60), ("string", 150), ("string", 9999)])
+@pytest.mark.parametrize(
+    ("kind", "links_per_task"), [("bigint", 60), ("string", 150), ("string", 9999)]
+)
 def test_components_follow_long_chains_and_hubs(spark, as_if_large, kind, links_per_task):
     choices = random.Random(2)
     nodes = [number if kind == "bigint" else f"é{number}" for number in range(700)]
     choices.shuffle(nodes)
-    chain, star = list(zip(nodes[:300], nodes[1:301])), [(nodes[301], one) for one in nodes[301:500]]
+    chain = list(itertools.pairwise(nodes[:301]))
+    star = [(nodes[301], one) for one in nodes[301:500]]
     loose = [tuple(choices.sample(nodes[500:], 2)) for _ in range(90)]
     links = chain + star + loose + chain[:20]
 
@@ -155,7 +169,9 @@ def test_nodes_without_links_are_their_own_components(spark):
     assert rows_of(found) == [(0, 0), (1, 1)]
 
 
-@pytest.mark.parametrize(("max_edits", "crowded_block"), [(2, 0), (2, 1), (2, 1000), (1, 1), (3, 1000)])
+@pytest.mark.parametrize(
+    ("max_edits", "crowded_block"), [(2, 0), (2, 1), (2, 1000), (1, 1), (3, 1000)]
+)
 def test_similar_names_are_linked_exactly_as_by_comparing_all(spark, max_edits, crowded_block):
     choices = random.Random(3)
     names, close = set(), []
@@ -168,12 +184,12 @@ def test_similar_names_are_linked_exactly_as_by_comparing_all(spark, max_edits,
             name = list(base)
             for _ in range(choices.randint(0, 3)):
                 at = choices.randint(0, len(name))
-                name[at : at + choices.randint(0, 1)] = choices.choices(letters, k=choices.randint(0, 1))
+                inserted = choices.choices(letters, k=choices.randint(0, 1))
+                name[at : at + choices.randint(0, 1)] = inserted
             variants.add("".join(name) or letters[0])
         names |= {(scope, name) for name in variants}
-        close += [
-            pair for pair in itertools.combinations(variants, 2) if edit_distance(*pair) <= max_edits
-        ]
+        pairs = itertools.combinations(variants, 2)
+        close += [pair for pair in pairs if edit_distance(*pair) <= max_edits]
     names |= {(-1, "ANNA"), (-2, "ANNE")}
 
     table = frame(spark, sorted(names), "scope bigint, name string")
@@ -187,7 +203,9 @@ def test_nearby_places_are_found_at_the_seam_and_the_pole(spark, as_if_large):
     choices = random.Random(4)
 
     def scatter(count):
-        seam = [(choices.uniform(-1, 1), choices.uniform(359, 361) % 360 - 180) for _ in range(count)]
+        seam = [
+            (choices.uniform(-1, 1), choices.uniform(359, 361) % 360 - 180) for _ in range(count)
+        ]
         pole = [(choices.uniform(89, 90), choices.uniform(-180, 180)) for _ in range(count)]
         return [(number, *at) for number, at in enumerate(seam + pole)]
 

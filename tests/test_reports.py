@@ -9,7 +9,17 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.support import NOON, ask, edit_distance, frame, groups_of, ledger_transactions, rows_of
-from txmetrics.plans import estimates, identities, patterns, places, profiles, queries, rules, spend
+from txmetrics.plans import (
+    estimates,
+    identities,
+    loyalty,
+    patterns,
+    places,
+    profiles,
+    queries,
+    rules,
+    spend,
+)
 
 PLACE_SCHEMA = "place_id bigint, city string, country string, latitude double, longitude double"
 
@@ -52,7 +62,9 @@ def test_city_profile_keeps_null_and_empty_cities_apart(spark):
 
 def test_an_older_month_never_stands_in_for_the_previous_one(spark):
     months = [datetime(2008, 12, 31, 23), datetime(2009, 1, 1), datetime(2009, 3, 1)]
-    found = spend.month_on_month(ledger_transactions(spark, *(dict(ts=ts, city=None) for ts in months)))
+    found = spend.month_on_month(
+        ledger_transactions(spark, *(dict(ts=ts, city=None) for ts in months))
+    )
     assert [row[-1] for row in rows_of(found)] == [None, 10.0, None]
 
 
@@ -65,6 +77,56 @@ def test_trailing_spend_covers_thirty_calendar_days(spark):
     ]
 
 
+def test_a_customer_who_returns_after_a_pause_stays_in_their_cohort(spark):
+    months = [("Ann", 1), ("Ann", 1), ("Bob", 1), ("Ann", 3), ("Cid", 3), (None, 2)]
+    entries = [dict(customer=name, ts=datetime(2009, month, 9)) for name, month in months]
+    january, march = date(2009, 1, 1), date(2009, 3, 1)
+    assert rows_of(loyalty.cohorts(ledger_transactions(spark, *entries))) == [
+        (january, january, 2, 30.0, 1.0),
+        (january, march, 1, 10.0, 0.5),
+        (march, march, 1, 10.0, 1.0),
+    ]
+
+
+def test_customers_with_equal_figures_share_a_tier(spark, as_if_large):
+    amounts = dict(A=-1.0, B=7.0, C=7.0, D=7.0, E=9.0)
+    entries = [
+        dict(customer=name, amount=amount, ts=after(microseconds=-age))
+        for age, (name, amount) in enumerate(amounts.items())
+    ]
+    found = rows_of(loyalty.value_tiers(ledger_transactions(spark, *entries)))
+    assert [row[-3:] for row in found] == [(5, 1, 1), (4, 1, 2), (3, 1, 2), (2, 1, 2), (1, 1, 5)]
+
+
+def test_home_is_the_most_used_named_city_with_ties_by_name(spark, as_if_large):
+    visits = {"Ann": ["Oslo", "Oslo", "Bern", "", "", ""], "Bob": ["Oslo", "Bern"], "Cid": ["Oslo"]}
+    entries = [dict(customer=name, city=city) for name in visits for city in visits[name]]
+    assert rows_of(loyalty.away_spend(ledger_transactions(spark, *entries))) == [
+        ("BERN", "OSLO", 1, 1, 10.0),
+        ("OSLO", "BERN", 1, 1, 10.0),
+    ]
+
+
+def test_a_purchase_backs_one_refund_of_its_own_account_and_size(spark, as_if_large):
+    paid = ledger_transactions(
+        spark,
+        dict(amount=-10.0),
+        dict(amount=10.0),
+        dict(amount=-10.0, ts=after(days=1)),
+        dict(amount=-10.0, account=12),
+        dict(amount=-20.0),
+        dict(amount=20.0, ts=after(days=1)),
+        dict(amount=-20.0, ts=after(days=2)),
+    )
+    assert rows_of(patterns.match_refunds(paid).drop("account", "amount")) == [
+        (1, "matched", 2, 0),
+        (3, "after_refund", None, None),
+        (4, "no_purchase", None, None),
+        (5, "no_purchase", None, None),
+        (7, "matched", 6, 86_400),
+    ]
+
+
 def test_near_misses_count_code_points_and_a_swap_as_two(spark):
     typed = ["Rént", "Rnet", "Cinema", "Car Insurance", "Cinemasss", "Re", None]
     paid = ledger_transactions(spark, *(dict(description=one) for one in typed))
@@ -77,10 +139,19 @@ def test_near_misses_count_code_points_and_a_swap_as_two(spark):
 
 
 def test_the_lowest_complete_rule_wins(spark, as_if_large):
-    own = [(1, "cinema", " "), (3, "CINEMA", "Art"), (2, " Cinema", "fun"), (4, "", "x"), (5, None, "x")]
-    paid = ledger_transactions(spark, *(dict(description=one) for one in ("Cinema", "Rent", "", None)))
+    own = [
+        (1, "cinema", " "),
+        (3, "CINEMA", "Art"),
+        (2, " Cinema", "fun"),
+        (4, "", "x"),
+        (5, None, "x"),
+    ]
+    paid = ledger_transactions(
+        spark, *(dict(description=one) for one in ("Cinema", "Rent", "", None))
+    )
     table = frame(spark, own, "rule_id bigint, description string, category string")
-    assert rows_of(rules.recategorise(paid, table).select("transaction_id", "category", "rule_id")) == [
+    found = rules.recategorise(paid, table)
+    assert rows_of(found.select("transaction_id", "category", "rule_id")) == [
         (1, "FUN", 2),
         *((number, "NNN", None) for number in (2, 3, 4)),
     ]
@@ -118,8 +189,11 @@ def test_a_missed_month_ends_a_run(spark):
 
 def test_unusual_amounts_need_ten_charges_and_use_the_lower_median(spark):
     amounts = [1.0, 1.0, 1.0, 1.0, 2.0, 3.0, 3.0, 3.0, 16.0, 16.01, -5.0, 0.0]
-    entries = [dict(amount=one) for one in amounts] + [dict(customer="Bob", amount=one) for one in amounts[1:]]
-    assert rows_of(patterns.far_above_usual(ledger_transactions(spark, *entries))) == [(10, "ANN", 16.01, 2.0)]
+    entries = [dict(amount=one) for one in amounts]
+    entries += [dict(customer="Bob", amount=one) for one in amounts[1:]]
+    assert rows_of(patterns.far_above_usual(ledger_transactions(spark, *entries))) == [
+        (10, "ANN", 16.01, 2.0)
+    ]
 
 
 def test_of_namesakes_the_nearest_gives_the_country(spark, as_if_large):
@@ -140,9 +214,15 @@ def test_of_namesakes_the_nearest_gives_the_country(spark, as_if_large):
 
 
 def test_a_missing_city_is_found_across_the_seam(spark):
-    listed = [(1, "West", None, 0.0, 179.6), (2, "East", None, 0.0, -179.9), (3, "", "X", 0.0, 179.9)]
+    listed = [
+        (1, "West", None, 0.0, 179.6),
+        (2, "East", None, 0.0, -179.9),
+        (3, "", "X", 0.0, 179.9),
+    ]
     points = [179.9, 170.0, 0.0, math.nan]
-    paid = ledger_transactions(spark, *(dict(city=" ", latitude=0.0, longitude=at) for at in points), {})
+    paid = ledger_transactions(
+        spark, *(dict(city=" ", latitude=0.0, longitude=at) for at in points), {}
+    )
     assert rows_of(places.recover_cities(paid, frame(spark, listed, PLACE_SCHEMA))) == [
         (1, 2, "EAST", pytest.approx(0.2 * math.pi * 6371 / 180)),
         (2, None, None, None),
@@ -151,7 +231,15 @@ def test_a_missing_city_is_found_across_the_seam(spark):
 
 def test_hotspots_join_at_corners_but_not_across_the_seam(spark):
     edge = 180 * 128
-    cells = {(-1, 5): 5, (0, 4): 6, (1, 3): 4, (2, 2): 5, (7, edge): 5, (7, -edge): 5, (8, -edge): 5}
+    cells = {
+        (-1, 5): 5,
+        (0, 4): 6,
+        (1, 3): 4,
+        (2, 2): 5,
+        (7, edge): 5,
+        (7, -edge): 5,
+        (8, -edge): 5,
+    }
     entries = [
         dict(latitude=(row + 0.5) / 128, longitude=column / 128)
         for (row, column), count in cells.items()
@@ -166,7 +254,11 @@ def test_hotspots_join_at_corners_but_not_across_the_seam(spark):
 
 
 def test_a_payment_of_any_amount_ties_a_customer_to_an_account(spark):
-    holders = frame(spark, [(11, "BOB"), (12, "BOB"), (13, "DEE"), (13, ""), (11, "")], "account bigint, customer string")
+    holders = frame(
+        spark,
+        [(11, "BOB"), (12, "BOB"), (13, "DEE"), (13, ""), (11, "")],
+        "account bigint, customer string",
+    )
     paid = ledger_transactions(spark, {}, dict(customer="Cid", account=12, amount=math.nan))
     assert rows_of(identities.group_by_shared_accounts(holders, paid)) == [
         *((name, "ANN", 3, 10.0) for name in ("ANN", "BOB", "CID")),
@@ -193,7 +285,12 @@ def test_hotspots_of_the_whole_ledger(spark, duck, data_dir):
         if near in busy
     ]
     expected = [
-        (*min(area), len(area), sum(busy[cell][0] for cell in area), float(sum(busy[cell][1] for cell in area)))
+        (
+            *min(area),
+            len(area),
+            sum(busy[cell][0] for cell in area),
+            float(sum(busy[cell][1] for cell in area)),
+        )
         for area in groups_of(busy, links)
     ]
     assert rows_of(queries.payment_hotspots(spark, data_dir)) == sorted(expected)
@@ -204,7 +301,9 @@ def test_customer_groups_of_the_whole_ledger(spark, duck, data_dir):
         SELECT account, customer FROM ledger_transactions WHERE customer <> ''
         UNION SELECT account, customer FROM holders WHERE customer <> ''"""
     ties = rows_of(ask(duck, ties_sql))
-    spent = dict(rows_of(ask(duck, "SELECT customer, sum(money) FROM ledger_payments GROUP BY ALL")))
+    spent = dict(
+        rows_of(ask(duck, "SELECT customer, sum(money) FROM ledger_payments GROUP BY ALL"))
+    )
     links = [pair for names in names_by_account(ties) for pair in itertools.pairwise(names)]
     expected = []
     for group in groups_of({customer for _, customer in ties}, links):
@@ -216,9 +315,10 @@ def test_customer_groups_of_the_whole_ledger(spark, duck, data_dir):
 def test_spellings_of_the_whole_ledger(spark, duck, data_dir):
     named = "FROM ledger_transactions WHERE customer <> ''"
     uses = dict(rows_of(ask(duck, f"SELECT customer, count(*) {named} GROUP BY ALL")))
+    ties = rows_of(ask(duck, f"SELECT DISTINCT account, customer {named}"))
     links = [
         pair
-        for names in names_by_account(rows_of(ask(duck, f"SELECT DISTINCT account, customer {named}")))
+        for names in names_by_account(ties)
         for pair in itertools.combinations(names, 2)
         if edit_distance(*pair) <= 2
     ]
@@ -252,7 +352,9 @@ def test_distinct_customer_estimates_are_close(spark, duck, data_dir, query):
 
 
 def test_daily_sketches_answer_any_period(spark):
-    entries = [dict(customer=f"C{day + one}", ts=after(days=day)) for day in range(5) for one in range(10)]
+    entries = [
+        dict(customer=f"C{day + one}", ts=after(days=day)) for day in range(5) for one in range(10)
+    ]
     sketches = estimates.daily_customer_sketches(ledger_transactions(spark, *entries))
     found = estimates.customers_between(sketches, date(2009, 1, 11), date(2009, 1, 13))
     assert rows_of(found) == [("VISA", 12)]

@@ -46,7 +46,13 @@ def test_reconciliation_matches_equal_payments_one_for_one(spark):
 
 def test_merging_the_same_ledger_again_changes_nothing(spark, tmp_path):
     opened = datetime(2001, 1, 1)
-    holders = [(11, "ANN", None), (11, "ANN", NOON), (11, "ANN", opened), (12, "BOB", None), (13, "", NOON)]
+    holders = [
+        (11, "ANN", None),
+        (11, "ANN", NOON),
+        (11, "ANN", opened),
+        (12, "BOB", None),
+        (13, "", NOON),
+    ]
     entries = [dict(transaction_id=1)] * 2 + [{}, dict(customer="cid"), dict(customer=None)]
     register = accounts.AccountRegister(spark, str(tmp_path))
     register.add_holders(frame(spark, holders, HOLDER_SCHEMA))
@@ -64,5 +70,7 @@ def test_merging_the_same_ledger_again_changes_nothing(spark, tmp_path):
 
 def test_being_listed_twice_multiplies_nothing(spark):
     holders = frame(spark, [(1, "ANN", None), (2, "ANN", None), (3, "", None)], HOLDER_SCHEMA)
-    paid = exported(spark, payment(), payment(amount="501"), payment(customer=" "), payment(customer="Bob"))
+    paid = exported(
+        spark, payment(), payment(amount="501"), payment(customer=" "), payment(customer="Bob")
+    )
     assert rows_of(accounts.spend_of_listed_customers(paid, holders)) == [("ANN", 2, 1, 511.0)]

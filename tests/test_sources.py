@@ -19,7 +19,7 @@ from tests.support import (
     rows_of,
 )
 from txmetrics.schema import RAW_FIELDS
-from txmetrics.sources import csv_files, export, ledger, messages
+from txmetrics.sources import csv_files, export, ledger, messages, payments
 from txmetrics.sources.topic import RECORD_SCHEMA
 
 
@@ -57,6 +57,16 @@ def test_rejected_rows_name_their_first_fault_and_stay_whole(spark):
     ]
 
 
+def test_screening_divides_rows_as_the_two_separate_readers_do(spark):
+    rows = export_rows(
+        spark, week=[RAW_FIELDS, payment(), payment(transaction_date="2/30/09 0:00")]
+    )
+    screened = export.screen(rows)
+    transactions = export.transactions(rows).drop(*export.ORIGIN)
+    assert rows_of(payments.accepted(screened)) == rows_of(transactions)
+    assert rows_of(payments.set_aside(screened)) == rows_of(rows.where("line_no <> 2"))
+
+
 def test_strict_reading_allows_headers_and_stops_at_a_malformed_row(spark):
     sound = [RAW_FIELDS, payment(), RAW_FIELDS]
     assert export.transactions(export_rows(spark, week=sound), strict=True).count() == 1
@@ -85,10 +95,19 @@ CSV_TEXTS = [
 def test_csv_quoting_and_ragged_lines(spark, tmp_path, read, line_end):
     (tmp_path / "a.csv").write_bytes(line_end.join([HEADER, *CSV_LINES, HEADER]).encode())
     rows = read(spark, str(tmp_path))
-    assert rows_of(export.transactions(rows).select("customer", "geo.city", "description")) == CSV_TEXTS
+    texts = export.transactions(rows).select("customer", "geo.city", "description")
+    assert rows_of(texts) == CSV_TEXTS
     assert rows_of(export.rejected_rows(rows).select("reason")) == [("account",)]
 
 
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_line_breaks_inside_fields_cost_no_record(spark, tmp_path, record_end):
+    lines = [message(customer='"A\rB"'), HEADER, message(customer='"C\nD"'), message()]
+    (tmp_path / "a.csv").write_bytes(record_end.join(lines).encode())
+    found = export.transactions(csv_files.read_export_files(spark, str(tmp_path), record_end), True)
+    assert rows_of(found.select("customer")) == [("A\rB",), ("ANN",), ("C\nD",)]
+
+
 def test_each_partner_file_loses_its_own_first_line_even_when_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     ann, bob = message(customer="Ann"), message(customer="Bob")
@@ -151,7 +170,10 @@ def test_ledger_copies_collapse_and_nulls_stay(spark):
     copy = dict(transaction_id=7, customer=None, amount=math.nan, geo=None)
     table = ledger_table(spark, dict(city=" ", ts=datetime(2009, 1, 1)), copy, copy)
     found = ledger.each_once(ledger.normalise(table))
-    assert rows_of(found.select("transaction_id", "customer", "city")) == [(1, "ANN", ""), (7, None, None)]
+    assert rows_of(found.select("transaction_id", "customer", "city")) == [
+        (1, "ANN", ""),
+        (7, None, None),
+    ]
 
 
 def test_a_table_with_other_columns_is_refused_with_all_its_faults(spark):

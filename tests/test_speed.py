@@ -64,11 +64,42 @@ def test_seven_metrics_of_one_batch(spark, topic, outputs, work):
         ("CID", 1, (6,)),
     ]
     assert published("top_customers") == [(50.0, "CID", 3), (1400.0, "BOB", 2), (2600.5, "ANN", 1)]
-    assert published("card_city") == [("", "DINERS", 50.0), ("MADRID", "VISA", 2600.5), ("PARIS", "AMEX", 1400.0)]
+    assert published("card_city") == [
+        ("", "DINERS", 50.0),
+        ("MADRID", "VISA", 2600.5),
+        ("PARIS", "AMEX", 1400.0),
+    ]
     rejected = landing.quarantine_folder(spark, work).read()
     assert rows_of(rejected.select("reason", "message")) == [("transaction_date", HEADER)]
 
 
+def test_batches_too_large_for_a_window_are_ranked_alike(spark, as_if_large, topic, outputs, work):
+    topic.send(*LINES, (message(customer="Cid"), 5), (message(customer="Bob"), 5))
+    run = job.SpeedRun(work, metric_names=["top_customers"])
+    job.run_speed_job(from_folder(spark, topic.path), outputs, run)
+    ranks = [row[2:] for row in rows_of(outputs.read("top_customers"))]
+    assert ranks == [("CID", 3), ("BOB", 2), ("ANN", 1), ("BOB", 1), ("CID", 2)]
+
+
+def test_an_overlong_list_goes_on_in_further_rows(spark, topic, outputs, work):
+    topic.send(*[message(customer="Al")] * 2, *[message()] * 7, *[message(customer="Bob")] * 3)
+    job.run_speed_job(from_folder(spark, topic.path), outputs, job.SpeedRun(work, longest_list=3))
+    assert rows_of(outputs.read("last_period").select("customer", "payments.record_offset")) == [
+        ("AL", (0, 1)),
+        *(("ANN", offsets) for offsets in ((2, 3, 4), (5, 6, 7), (8,))),
+        ("BOB", (9, 10, 11)),
+    ]
+    listed = job.overview(outputs).where("metric = 'last_period'").select("customer", "figure")
+    assert rows_of(listed) == [("AL", 2), ("ANN", 7), ("BOB", 3)]
+
+
+def test_an_archive_can_be_paced_by_size(spark, topic, work):
+    for _ in range(2):
+        topic.send("short")
+    landing.land_rejected_records(from_folder(spark, topic.path, bytes_per_batch=1), work)
+    assert landing.quarantine_folder(spark, work).labels() == ["0", "1"]
+
+
 def send_cut_slots(topic):
     """Three slots of 4, 2 and 1 records, cut by the files and with one partition lagging."""
     topic.send((message(), 0, 0), (message(), 1, 1), (message(), 5, 0))
@@ -144,7 +175,9 @@ def test_strict_job_publishes_nothing_of_a_bad_micro_batch(spark, topic, outputs
 
 
 def test_control_totals_are_zero_for_a_metric_without_rows(spark, topic, outputs, work):
-    topic.send(message(description="Rent", amount="0.1"), (message(description="", amount="0.2"), 5))
+    topic.send(
+        message(description="Rent", amount="0.1"), (message(description="", amount="0.2"), 5)
+    )
     job.run_speed_job(from_folder(spark, topic.path), outputs, job.SpeedRun(work))
     assert dict(rows_of(job.control_totals(outputs))) == {
         "tx_by_city": 2,
@@ -158,12 +191,18 @@ def test_control_totals_are_zero_for_a_metric_without_rows(spark, topic, outputs
 
 
 def test_topic_folders_hold_json_objects_in_rank_order(spark, topic, work):
-    topic.send(message(customer='Zoé "Z"'), message(customer="Al"), message(customer="Mo", amount=11))
+    topic.send(
+        message(customer='Zoé "Z"'), message(customer="Al"), message(customer="Mo", amount=11)
+    )
     topics = FolderTopics(spark, work)
     run = job.SpeedRun(work, metric_names=["top_customers"])
     job.run_speed_job(from_folder(spark, topic.path), topics, run)
     sent = [json.loads(value) for (value,) in in_order(topics.read("topicoMejoresClientes"))]
-    assert [(one["spend_rank"], one["customer"]) for one in sent] == [(1, "MO"), (2, "AL"), (3, 'ZOÉ "Z"')]
+    assert [(one["spend_rank"], one["customer"]) for one in sent] == [
+        (1, "MO"),
+        (2, "AL"),
+        (3, 'ZOÉ "Z"'),
+    ]
     assert sent[0]["batch_start"] == "2009-01-10T12:00:00.000000Z"
 
 

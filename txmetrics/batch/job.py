@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from txmetrics import scratch
 from txmetrics.batch import loading, metrics, views
@@ -16,9 +16,9 @@ from txmetrics.concurrency import run_together
 from txmetrics.functions import money
 from txmetrics.schema import nest_geo
 from txmetrics.settings import DEFAULT_SETTINGS, PREVIEW_ROWS, MetricSettings
-from txmetrics.sinks.folders import MetricFolders, new_run_label
+from txmetrics.sinks.folders import RUN_LABEL, MetricFolders, new_run_label
 from txmetrics.sinks.formats import resolve_format
-from txmetrics.sinks.overview import read_overview
+from txmetrics.sinks.overview import stack_metrics
 from txmetrics.sources import export, ledger, payments
 
 
@@ -32,6 +32,10 @@ class BatchRun:
     file_format: str | None = None
     preview: bool = False
 
+    def outputs(self, spark: SparkSession) -> MetricFolders:
+        """The folders to which the run appends: in Avro where available, unless told otherwise."""
+        return MetricFolders(spark, self.output, RUN_LABEL, resolve_format(spark, self.file_format))
+
 
 def run_on_export(rows: DataFrame, run: BatchRun, strict: bool = False) -> MetricFolders:
     """Run the job on export rows, as the CSV readers give them.
@@ -52,17 +56,29 @@ def run_on_table(table: DataFrame, run: BatchRun) -> MetricFolders:
     return _publish_metrics(scratch.store(nest_geo(ledger.each_once(rows)), "transactions"), run)
 
 
+def append_metric(rows: DataFrame, metric: str, run: BatchRun) -> DataFrame:
+    """Append just one metric of the valid export rows to its folder, and read this run's back.
+
+    With a single reader there is nothing to share, so the metric is computed straight off the scan.
+    """
+    transactions = export.transactions(rows, rules=run.settings.rules)
+    folder = run.outputs(rows.sparkSession).folder(metric)
+    folder.append(metrics.by_name(run.settings)[metric](transactions), run.label)
+    return folder.read(run.label)
+
+
 def overview(outputs: MetricFolders) -> DataFrame:
     """The contents of the seven metric folders as one table."""
     layout = ("metric", "city", "customer", "card", "ts", "figure")
-    return read_overview(outputs, metrics.FIGURES, layout)
+    stored = {metric: outputs.read(metric) for metric in metrics.FIGURES}
+    return stack_metrics(stored, metrics.FIGURES, layout)
 
 
 def _publish_metrics(
     stored: DataFrame, run: BatchRun, other_steps: Sequence[Callable[[], object]] = ()
 ) -> MetricFolders:
     spark = stored.sparkSession
-    outputs = MetricFolders(spark, run.output, file_format=resolve_format(spark, run.file_format))
+    outputs = run.outputs(spark)
     views.register_views(stored)
     plans = metrics.by_name(run.settings)
 

@@ -43,7 +43,8 @@ def accounts(transactions: DataFrame) -> DataFrame:
 
 def tx_by_city(transactions: DataFrame) -> DataFrame:
     """Transactions per city. What is counted are city names, so a null city shows 0."""
-    return transactions.select("geo.city").groupBy("city").agg(F.count("city").alias("transactions"))
+    cities = transactions.select("geo.city")
+    return cities.groupBy("city").agg(F.count("city").alias("transactions"))
 
 
 def high_value(transactions: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:

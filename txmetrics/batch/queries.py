@@ -7,12 +7,16 @@ what they read back from there.
 from pyspark.sql import DataFrame, SparkSession
 
 from txmetrics import scratch
-from txmetrics.batch import job, loading, metrics, views
+from txmetrics.batch import job, loading, metrics, quality, views
 from txmetrics.schema import TRANSACTION_COLUMNS, flatten_geo
 from txmetrics.settings import DEFAULT_SETTINGS, MetricSettings
-from txmetrics.sinks.folders import RUN_LABEL, MetricFolders, new_run_label
-from txmetrics.sources import export
-from txmetrics.sources.tables import table_path
+from txmetrics.sinks.folders import RUN_LABEL, new_run_label
+from txmetrics.sources import csv_files, export
+from txmetrics.sources.tables import read_table, table_path
+
+
+def _folder(spark: SparkSession, output: str | None) -> str:
+    return output or scratch.new_folder(spark, "batch")
 
 
 def _append_metric(
@@ -22,11 +26,8 @@ def _append_metric(
     output: str | None,
     settings: MetricSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    folder = MetricFolders(spark, output or scratch.new_folder(spark, "batch")).folder(metric)
-    transactions = export.transactions(export.read_rows(spark, data_dir), rules=settings.rules)
-    label = new_run_label()
-    folder.append(metrics.by_name(settings)[metric](transactions), label)
-    return folder.read(label)
+    run = job.BatchRun(_folder(spark, output), settings=settings)
+    return job.append_metric(export.read_rows(spark, data_dir), metric, run)
 
 
 def batch_tx_by_city(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -88,37 +89,41 @@ def batch_load_transactions(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the export rows as typed, normalised and categorised transactions."""
-    output = output or scratch.new_folder(spark, "load")
     rows = export.read_rows(spark, data_dir)
-    table = loading.load_transactions(rows, output, new_run_label(), strict)
+    table = loading.load_transactions(rows, _folder(spark, output), new_run_label(), strict)
     return flatten_geo(table.read().select(*TRANSACTION_COLUMNS))
 
 
 def batch_rejected_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the malformed export rows and say where each is and what is wrong with it."""
-    output = output or scratch.new_folder(spark, "load")
     rows = export.read_rows(spark, data_dir)
-    quarantine = loading.quarantine_rejected_rows(rows, output, new_run_label())
+    quarantine = loading.quarantine_rejected_rows(rows, _folder(spark, output), new_run_label())
     return quarantine.read().select(*export.ORIGIN, "reason", "raw_value", "bad_fields")
 
 
 def batch_strict_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load only the export files that have no malformed row, and report on every file."""
-    output = output or scratch.new_folder(spark, "load")
-    return loading.load_sound_files(export.read_rows(spark, data_dir), output, new_run_label())
+    rows = export.read_rows(spark, data_dir)
+    return loading.load_sound_files(rows, _folder(spark, output), new_run_label())
+
+
+def export_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each export file's malformed, repeated and incomplete rows."""
+    return quality.file_quality(export.read_rows(spark, data_dir))
 
 
 def batch_append_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse a recovery: append two runs to one folder, stopping and retrying the second."""
-    outputs = MetricFolders(spark, output or scratch.new_folder(spark, "batch"))
-    folder = outputs.folder("tx_by_city")
-    per_city = scratch.checkpoint(metrics.tx_by_city(export.read_transactions(spark, data_dir)))
-    folder.append(per_city, "first")
-    # A run that stops between writing and committing has done exactly this much.
-    folder.stage(per_city)
-    folder.append(per_city, "second")
+    rows, output = export.read_rows(spark, data_dir), _folder(spark, output)
+    first, second = job.BatchRun(output, "first"), job.BatchRun(output, "second")
+    folder = second.outputs(spark).folder("tx_by_city")
+
+    job.append_metric(rows, "tx_by_city", first)
+    # A run that stops after writing its rows but before committing them has done exactly this.
+    folder.stage(metrics.tx_by_city(export.transactions(rows)))
+    job.append_metric(rows, "tx_by_city", second)
     # One that stops after committing is retried just the same, as nobody saw it finish.
-    folder.append(per_city, "second")
+    job.append_metric(rows, "tx_by_city", second)
     return folder.read_labelled().select(RUN_LABEL, "city", "transactions")
 
 
@@ -129,12 +134,24 @@ def table_metrics_job(
     settings: MetricSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Run the batch job on the ledger and list what it stored for all seven metrics."""
-    run = job.BatchRun(output or scratch.new_folder(spark, "batch"), settings=settings)
+    run = job.BatchRun(_folder(spark, output), settings=settings)
     # Read without a declared schema, so that the job checks the columns the table really has.
     table = spark.read.parquet(table_path(data_dir, "card_ledger"))
     return job.overview(job.run_on_table(table, run))
 
 
+def partner_metrics_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: MetricSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Run the batch job on the other banks' CSV lines, each file with a header of its own."""
+    run = job.BatchRun(_folder(spark, output), settings=settings)
+    rows = csv_files.split_partner_lines(read_table(spark, data_dir, "partner_csv"))
+    return job.overview(job.run_on_export(rows, run))
+
+
 def sql_views_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the three shared views and ask them, in SQL, for a summary of each customer."""
     views.register_views(export.read_transactions(spark, data_dir))

@@ -6,6 +6,7 @@ import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,24 @@ from txmetrics.session import build_session
 from txmetrics.settings import DEFAULT_SETTINGS, PREVIEW_ROWS, MetricSettings
 from txmetrics.sinks.folders import MICRO_BATCH, MetricFolders, new_run_label
 from txmetrics.sinks.topics import BrokerTopics, FolderTopics, Publisher
-from txmetrics.sources import csv_files, export, topic
+from txmetrics.sources import csv_files, export, register, topic
+from txmetrics.streaming import alerts, customers, landing, resends, sessions, timeliness
 from txmetrics.streaming import job as speed_job
 
+_RECORD_ENDS = {"lf": "\n", "crlf": "\r\n"}
+
+_STREAM_JOBS = {
+    "land": landing.land_transactions,
+    "rejects": landing.land_rejected_records,
+    "drop-resends": resends.drop_resends,
+    "running-spend": customers.track_running_spend,
+    "busy-customers": customers.track_busy_customers,
+    "hourly-totals": timeliness.track_hourly_city_totals,
+    "feed-health": timeliness.track_feed_health,
+    "bursts": alerts.alert_on_bursts,
+    "sessions": sessions.track_sessions,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Wrong or missing arguments print the usage and start no Spark session."""
@@ -50,10 +66,24 @@ def _speed(options: Namespace) -> None:
         _settings(options),
         strict=options.strict,
         preview=options.preview,
+        longest_list=options.longest_list,
     )
     speed_job.run_speed_job(_open_topic(spark, options), _publisher(spark, options), run)
 
 
+def _stream(options: Namespace) -> None:
+    """Run one of the jobs that land, clean, sum up or watch a topic."""
+    spark = build_session(f"txmetrics {options.job}")
+    _deliver(_STREAM_JOBS[options.job](_open_topic(spark, options), options.output), options)
+
+
+def _guard(options: Namespace) -> None:
+    """Alert on a topic's payments whose payer is not a registered holder of the account."""
+    spark = build_session("txmetrics guard")
+    payments, holders = _open_topic(spark, options), register.read_holders(spark, options.data_dir)
+    _deliver(alerts.alert_on_unregistered_use(payments, holders, options.output), options)
+
+
 def _load(options: Namespace) -> None:
     """Store CSV files as a table of typed transactions."""
     rows = _read_csv(build_session("txmetrics load"), options)
@@ -87,8 +117,12 @@ def _sql(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
-    spark = build_session(f"txmetrics {options.name}")
-    _deliver(all_queries()[options.name](spark, options.data_dir), options)
+    query = all_queries()[options.name]
+    if options.output:
+        if "output" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} stores nothing by itself; use --save")
+        query = partial(query, output=options.output)
+    _deliver(query(build_session(f"txmetrics {options.name}"), options.data_dir), options)
 
 
 def _list(options: Namespace) -> None:
@@ -98,7 +132,8 @@ def _list(options: Namespace) -> None:
 
 
 def _settings(options: Namespace) -> MetricSettings:
-    return MetricSettings(options.threshold, options.period_start, options.period_end, options.rules)
+    period = options.period_start, options.period_end
+    return MetricSettings(options.threshold, *period, options.rules)
 
 
 def _read_rules(path: str) -> dict[str, str]:
@@ -109,7 +144,7 @@ def _read_rules(path: str) -> dict[str, str]:
 def _read_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.own_headers:
         return csv_files.read_partner_files(spark, options.input)
-    return csv_files.read_export_files(spark, options.input, options.multiline)
+    return csv_files.read_export_files(spark, options.input, _RECORD_ENDS.get(options.multiline))
 
 
 def _open_topic(spark: SparkSession, options: Namespace) -> topic.Topic:
@@ -145,7 +180,9 @@ def _csv_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("input", help="a CSV file, folder or pattern")
     layout = parser.add_mutually_exclusive_group()
     layout.add_argument("--own-headers", action="store_true", help="drop each file's first line")
-    layout.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+    layout.add_argument(
+        "--multiline", choices=_RECORD_ENDS, help="quoted fields may span lines; records end thus"
+    )
 
 
 def _topic_arguments(parser: ArgumentParser) -> None:
@@ -160,6 +197,10 @@ def _topic_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--batch-limit", type=int, help="most records or files per micro-batch")
 
 
+def _data_arguments(parser: ArgumentParser) -> None:
+    parser.add_argument("data_dir", help="the folder that holds the tables")
+
+
 def _output_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("output", help="the folder to store in")
 
@@ -208,9 +249,20 @@ def _parser() -> ArgumentParser:
     speed.add_argument("--work-folder", help="where to keep progress and rejected records")
     speed.add_argument("--strict", action="store_true", help="stop at an invalid message")
     speed.add_argument("--preview", action="store_true", help="show ten rows of each micro-batch")
+    speed.add_argument(
+        "--longest-list",
+        type=int,
+        default=speed_job.LONGEST_LIST,
+        help="continue a customer's list of payments in a new message after this many",
+    )
+
+    stream = add(_stream, _topic_arguments, _output_arguments, _result_arguments)
+    stream.add_argument("--job", choices=_STREAM_JOBS, required=True)
+
+    add(_guard, _topic_arguments, _data_arguments, _output_arguments, _result_arguments)
 
     load = add(_load, _csv_arguments, _run_arguments, _result_arguments)
-    load.add_argument("--whole-files", action="store_true", help="refuse files with a malformed row")
+    load.add_argument("--whole-files", action="store_true", help="refuse files with a bad row")
 
     add(_daily, _csv_arguments, _output_arguments, _result_arguments)
 
@@ -222,7 +274,8 @@ def _parser() -> ArgumentParser:
 
     query = add(_query, _result_arguments)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `txmetrics list`")
-    query.add_argument("data_dir", help="the folder that holds the tables")
+    _data_arguments(query)
+    query.add_argument("--output", help="keep what the query stores here, not in a scratch folder")
 
     add(_list)
     return parser

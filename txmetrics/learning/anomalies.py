@@ -30,8 +30,9 @@ def score_payments(payments: DataFrame) -> DataFrame:
     Surprises are negative log likelihoods: never below 0, and 1 more for e times less likely.
     """
     observed = scratch.store(_observe(payments), "payments")
-    habits = as_lookup(observed.where(text.is_present("customer")).groupBy("customer").agg(*_sums()))
-    everyone = observed.agg(*_sums()).first()
+    sums = _sums()
+    habits = as_lookup(observed.where(text.is_present("customer")).groupBy("customer").agg(*sums))
+    everyone = observed.agg(*sums).first()
     surprises = (
         _amount_surprise(everyone),
         _choice_surprise("by_part", "part", everyone),
@@ -40,27 +41,36 @@ def score_payments(payments: DataFrame) -> DataFrame:
     )
     names = [f"{aspect}_surprise" for aspect in ASPECTS]
     scored = observed.join(habits, "customer", "left").select(
-        "transaction_id", "customer", *(F.round(one, 4).alias(name) for one, name in zip(surprises, names))
+        "transaction_id",
+        "customer",
+        *(_to_four_places(one).alias(name) for one, name in zip(surprises, names)),
     )
     strongest = F.array_position(F.array(*names), F.greatest(*names)).cast("int")
     return scored.select(
         "transaction_id",
         "customer",
-        F.round(sum(map(F.col, names)), 4).alias("anomaly_score"),
+        _to_four_places(sum(map(F.col, names))).alias("anomaly_score"),
         F.element_at(F.lit(list(ASPECTS)), strongest).alias("main_reason"),
         *names,
     )
 
 
+def _to_four_places(value: Column) -> Column:
+    """Like `F.round(value, 4)`, which would make a decimal number of every value on the way."""
+    return F.rint(value * 1e4) / 1e4
+
+
 def _observe(payments: DataFrame) -> DataFrame:
     """What the model sees: category number, part of the day, log amount and position in space."""
+    kind = F.array_position(F.lit(list(CATEGORIES)), F.col("category")) - 1
+    position = F.array(*geo.position_km(geo.point()))
     return payments.select(
         "transaction_id",
         "customer",
-        (F.array_position(F.lit(list(CATEGORIES)), F.col("category")) - 1).cast("int").alias("kind"),
+        kind.cast("int").alias("kind"),
         (times.second_of_day(F.col("ts")) * DAY_PARTS / 86_400).cast("int").alias("part"),
         F.log1p(F.abs("amount")).alias("size"),
-        F.when(geo.is_usable(geo.point()), F.array(*geo.position_km(geo.point()))).alias("position"),
+        F.when(geo.is_usable(geo.point()), position).alias("position"),
     )
 
 
@@ -112,9 +122,8 @@ def _amount_surprise(everyone: Row) -> Column:
 def _place_surprise() -> Column:
     """How far the payment lies from the centre of the customer's others, against their spread."""
     own = [F.col("position")[axis] for axis in range(3)]
-    centre = [
-        F.try_divide(F.col("positions")[axis] - own[axis], F.col("located") - 1) for axis in range(3)
-    ]
+    others = F.col("located") - 1
+    centre = [F.try_divide(F.col("positions")[axis] - own[axis], others) for axis in range(3)]
     squared_distance = sum((here - middle) ** 2 for here, middle in zip(own, centre))
     # The more widely points on a sphere are spread, the deeper inside it their centre lies.
     squared_range = geo.EARTH_RADIUS_KM**2 - sum(middle**2 for middle in centre) + MIN_RANGE_KM**2

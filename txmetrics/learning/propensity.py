@@ -49,7 +49,8 @@ def _outlook(age: int) -> Column:
     is_high, months_before = F.col("is_high"), F.col("age") - age
     is_known = months_before.between(1, LOOKBACK_MONTHS)
     # One bit per month counts the distinct months without a second shuffle.
-    high_months = F.bit_or(F.when(is_known & is_high, F.pow(2, months_before).cast("int")).otherwise(0))
+    month_bit = F.pow(2, months_before).cast("int")
+    high_months = F.bit_or(F.when(is_known & is_high, month_bit).otherwise(0))
     features = F.array(
         F.log1p(F.count_if(is_known)),
         F.log1p(F.count_if(is_known & is_high)),

@@ -1,4 +1,4 @@
-"""Ranks, running sums, predecessors and medians that never gather a large key in one task.
+"""Ranks, running sums, predecessors and quantiles that never gather a large key in one task.
 
 A window function handles each key in a single task, and a ranking without a key handles the whole
 table there. These operators sort by range instead, which spreads even one key over many
@@ -7,6 +7,7 @@ be total: no two rows may tie.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -22,10 +23,22 @@ WINDOW_LIMIT_SETTING = "spark.txmetrics.windowRows"
 DEFAULT_WINDOW_ROWS = 500_000
 
 
-def fits_a_window(rows: DataFrame, key: str) -> bool:
+def no_key_exceeds(
+    rows: DataFrame, keys: Sequence[str], limit: int, most_rows: int | None = None
+) -> bool:
+    """Whether every key has at most `limit` rows.
+
+    The keys are counted unless a known bound on all rows, `most_rows`, settles the matter.
+    """
+    if most_rows is not None and most_rows <= limit:
+        return True
+    return rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+
+
+def fits_a_window(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> bool:
     """Whether even the largest key has so few rows that one task can easily sort them."""
     limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_ROWS)))
-    return rows.groupBy(key).count().where(F.col("count") > limit).isEmpty()
+    return no_key_exceeds(rows, keys, limit, most_rows)
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -62,20 +75,19 @@ def with_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def with_rank_per_key(
-    rows: DataFrame, key: str, order: Order, name: str, small_keys: bool = False
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, small_keys: bool = False
 ) -> DataFrame:
     """Number the rows of each non-null key from 1. A key's rows come out together, in order.
 
     Pass `small_keys` where `fits_a_window` has shown that a plain, cheaper window will do.
     """
     if small_keys:
-        return rows.withColumn(
-            name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
-        )
-    numbered = with_rank(rows, [key, *order], "_position")
-    starts = numbered.groupBy(key).agg(F.min("_position").alias("_start"))
+        in_key = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn(name, F.row_number().over(in_key).cast("bigint"))
+    numbered = with_rank(rows, [*keys, *order], "_position")
+    starts = numbered.groupBy(*keys).agg(F.min("_position").alias("_start"))
     return (
-        numbered.join(as_lookup(starts), key)
+        numbered.join(as_lookup(starts), list(keys))
         .orderBy("_position")
         .select(*rows.columns, (F.col("_position") - F.col("_start") + 1).alias(name))
     )
@@ -95,6 +107,18 @@ def with_running_share(
     )
 
 
+def exact_cut_points(rows: DataFrame, value: Column, tie_break: str, parts: int) -> list:
+    """The `parts - 1` values at which the sorted rows divide into equal parts; none if empty."""
+    slices = scratch.checkpoint(
+        _sorted_slices(rows.select(value.alias("_value"), tie_break), ["_value", tie_break])
+    )
+    (rows_before,) = _sums_before(slices, F.count("*"))
+    wanted = [math.ceil(rows_before[-1] * part / parts) for part in range(1, parts)]
+    position = _position(rows_before)
+    found = dict(slices.where(position.isin(wanted)).select(position, "_value").collect())
+    return [found[number] for number in wanted if number in found]
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Add `previous`, the other columns of the row just before with equal keys; null if none.
 

@@ -69,7 +69,9 @@ def _pieces_to_look_for(names: DataFrame, max_edits: int) -> DataFrame:
     and likewise after it, which bounds how far it can have moved.
     """
     cases = [
-        F.struct(F.lit(less).alias("less"), F.lit(piece).alias("piece"), F.lit(shift).alias("shift"))
+        F.struct(
+            F.lit(less).alias("less"), F.lit(piece).alias("piece"), F.lit(shift).alias("shift")
+        )
         for less in range(max_edits + 1)
         for piece in range(max_edits + 1)
         for shift in range(-piece, piece + 1)

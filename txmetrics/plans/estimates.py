@@ -30,7 +30,9 @@ def monthly_customers_per_city(transactions: DataFrame) -> DataFrame:
 def amount_quantiles(payments: DataFrame) -> DataFrame:
     """The approximate median, 90th and 99th percentile amount per card and category."""
     percents = (50, 90, 99)
-    amounts = F.percentile_approx("amount", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
+    amounts = F.percentile_approx(
+        "amount", [percent / 100 for percent in percents], QUANTILE_ACCURACY
+    )
     return payments.groupBy("card", "category").agg(
         F.count("*").alias("transactions"),
         *(amounts[index].alias(f"p{percent}") for index, percent in enumerate(percents)),

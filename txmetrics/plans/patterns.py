@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions import geo, money, text, times
 from txmetrics.functions.categories import INSURANCE, RENTAL
+from txmetrics.operators.lookup import as_lookup
 from txmetrics.operators.ordering import with_lower_median, with_previous
 
 _IN_TIME_ORDER = ("ts", "transaction_id")
@@ -33,6 +34,35 @@ def repeated_charges(payments: DataFrame, within: timedelta = timedelta(minutes=
     )
 
 
+def match_refunds(payments: DataFrame) -> DataFrame:
+    """Each refund with the purchase it reverses: the account's last payment of the same size.
+
+    The `status` is 'matched' if that was a purchase. The others deserve a look: 'after_refund' if
+    it was a refund too, and 'no_purchase' if there was none. Refunds are rare, so only the
+    payments that share account and size with one are sorted.
+    """
+    same_size = ["account", "size"]
+    is_refund = F.col("amount") < 0
+    sized = payments.select("account", F.abs("amount").alias("size"), "amount", *_IN_TIME_ORDER)
+    refunded = as_lookup(sized.where(is_refund).select(*same_size).distinct())
+    involved = sized.join(refunded, same_size, "left_semi")
+
+    matched = F.col("previous.amount") > 0
+    unmatched = F.when(F.isnull("previous"), "no_purchase").otherwise("after_refund")
+    return (
+        with_previous(involved, same_size, ["ts", is_refund, "transaction_id"])
+        .where(is_refund)
+        .select(
+            "transaction_id",
+            "account",
+            "amount",
+            F.when(matched, "matched").otherwise(unmatched).alias("status"),
+            F.when(matched, F.col("previous.transaction_id")).alias("purchase_id"),
+            F.when(matched, times.whole_seconds(_since_previous())).alias("gap_seconds"),
+        )
+    )
+
+
 def impossible_moves(
     transactions: DataFrame, min_distance_km: float = 100.0, max_speed_kmh: float = 900.0
 ) -> DataFrame:

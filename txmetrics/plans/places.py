@@ -41,7 +41,9 @@ def look_up_countries(transactions: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def recover_cities(transactions: DataFrame, places: DataFrame, radius_km: float = 50.0) -> DataFrame:
+def recover_cities(
+    transactions: DataFrame, places: DataFrame, radius_km: float = 50.0
+) -> DataFrame:
     """For each transaction with a point but no city, the nearest place within `radius_km`."""
     unplaced = transactions.where(~text.is_present("city") & geo.is_usable(geo.point()))
     located = _named_places(places).where(geo.is_usable(geo.point("place_")))

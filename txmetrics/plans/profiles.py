@@ -11,11 +11,15 @@ from txmetrics.functions import categories, money, text
 from txmetrics.settings import DEFAULT_SETTINGS, MetricSettings
 
 
-def profile_customers(payments: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
+def profile_customers(
+    payments: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each named customer's counts, totals, accounts, cities and latest payment."""
     parts = (
         payments.where(text.is_present("customer"))
-        .groupingSets([("customer", "city"), ("customer", "account")], "customer", "city", "account")
+        .groupingSets(
+            [("customer", "city"), ("customer", "account")], "customer", "city", "account"
+        )
         .agg(
             (F.grouping("account") == 0).alias("is_account"),
             F.count("*").alias("rows"),

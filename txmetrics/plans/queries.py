@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txmetrics import scratch
-from txmetrics.plans import estimates, identities, patterns, places, profiles, rules, spend
+from txmetrics.plans import estimates, identities, loyalty, patterns, places, profiles, rules, spend
 from txmetrics.schema import flatten_geo, nest_geo
 from txmetrics.sinks.folders import OutputFolder, new_run_label
 from txmetrics.sources import export, ledger, register
@@ -61,6 +61,21 @@ def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.concentration(ledger.read_payments(spark, data_dir, "customer", "amount"))
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new customers through the months after, to see how many keep paying."""
+    return loyalty.cohorts(ledger.read_payments(spark, data_dir, "customer", "ts", "amount"))
+
+
+def customer_value_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade every customer from 1 to 5 by recency, frequency and spend."""
+    return loyalty.value_tiers(ledger.read_payments(spark, data_dir, "customer", "ts", "amount"))
+
+
+def visitor_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each city takes from the customers of each other city."""
+    return loyalty.away_spend(ledger.read_payments(spark, data_dir, "customer", "city", "amount"))
+
+
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every exported description with its category, to see what the rules leave out."""
     return rules.coverage(_exported_payments(spark, data_dir))
@@ -87,6 +102,11 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.repeated_charges(payments)
 
 
+def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tie each refund to its purchase, and flag those that have none or follow another refund."""
+    return patterns.match_refunds(ledger.read_payments(spark, data_dir, "account", "amount", "ts"))
+
+
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts that seem to have moved faster than an airliner between two payments."""
     columns = ("account", "ts", "latitude", "longitude")

@@ -48,12 +48,14 @@ def near_misses(
 
 
 def recategorise(transactions: DataFrame, rules: DataFrame) -> DataFrame:
-    """Set `category` and `rule_id` from a table of rules; of conflicting ones the lowest id wins."""
+    """Set `category` and `rule_id` from a table of rules; in a conflict the lowest id wins."""
     winners = (
         rules.withColumns({name: text.normalise(name) for name in ("description", "category")})
         .where(text.is_present("description", "category"))
         .groupBy("description")
-        .agg(F.min_by("category", "rule_id").alias("new_category"), F.min("rule_id").alias("rule_id"))
+        .agg(
+            F.min_by("category", "rule_id").alias("new_category"), F.min("rule_id").alias("rule_id")
+        )
     )
     return (
         transactions.join(as_lookup(winners), "description", "left")

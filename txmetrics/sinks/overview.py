@@ -1,4 +1,4 @@
-"""All of a job's metric folders read back as one long table."""
+"""All of a job's stored metrics as one long table."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics.schema import flatten_geo
-from txmetrics.sinks.folders import MetricFolders
 
 
-def read_overview(
-    outputs: MetricFolders, figures: Mapping[str, str], layout: Sequence[str]
+def stack_metrics(
+    stored: Mapping[str, DataFrame], figures: Mapping[str, str], layout: Sequence[str]
 ) -> DataFrame:
     """One row per stored row, with the `layout` columns; null where a metric lacks one.
 
@@ -19,7 +18,7 @@ def read_overview(
     """
 
     def rows_of(metric: str) -> DataFrame:
-        rows = outputs.read(metric)
+        rows = stored[metric]
         flat = flatten_geo(rows) if "geo" in rows.columns else rows
         figure = F.col(figures[metric]).cast("double")
         labelled = flat.withColumns({"metric": F.lit(metric), "figure": figure})

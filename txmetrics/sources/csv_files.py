@@ -23,12 +23,15 @@ def _no_line_number() -> Column:
     return F.lit(None).cast("bigint").alias("line_no")
 
 
-def read_export_files(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_export_files(spark: SparkSession, path: str, record_end: str | None = None) -> DataFrame:
     """Read files that have the standard header or none, in a single scan.
 
-    `multiline` allows line breaks inside quoted fields, at the price of one task per file.
+    Normally any line break ends a record. Naming the `record_end` allows line breaks inside
+    fields, at the price of one task per file. Left to guess it, Spark would take the first break
+    it sees, and one stray carriage return could turn a whole file into a few records.
     """
-    rows = spark.read.options(**CSV_DIALECT).csv(path, RAW_SCHEMA, multiLine=multiline)
+    reader = spark.read.options(**CSV_DIALECT)
+    rows = reader.csv(path, RAW_SCHEMA, multiLine=bool(record_end), lineSep=record_end)
     source_file = F.col("_metadata.file_path").alias("source_file")
     return rows.select(source_file, _no_line_number(), *RAW_FIELDS)
 
@@ -63,7 +66,6 @@ def _split_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return (
         lines.where(~text.is_blank("line_text"))
         .join(as_lookup(headers), ["source_file", "line_text"], "left_anti")
-        # The generator keeps Catalyst from copying the splitting into every later filter.
-        .withColumn("fields", F.explode(F.array(fields)))
+        .withColumn("fields", fields)
         .select("source_file", "line_no", "fields.*")
     )

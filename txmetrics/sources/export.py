@@ -15,8 +15,10 @@ ORIGIN = ("source_file", "line_no")
 # Whether a row holds the field names. Joined files have such rows anywhere.
 HEADER_SQL = " AND ".join(f"{name} <=> '{name}'" for name in RAW_FIELDS)
 
-# A hash of origin and content, which depends neither on the run nor on how rows are partitioned.
-_ID_SQL = f"xxhash64({', '.join(ORIGIN + RAW_FIELDS)})"
+# Ids depend neither on the run nor on how rows are partitioned. Each file gets a range of its own,
+# since a hash per row would collide among billions; only rows without a line number use one.
+_ID_SQL = f"""
+    coalesce(xxhash64(source_file) ^ line_no, xxhash64(source_file, {", ".join(RAW_FIELDS)}))"""
 
 
 def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:

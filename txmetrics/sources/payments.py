@@ -50,7 +50,7 @@ def to_transactions(
     rules: Mapping[str, str],
     text_sql: Callable[[str], str] = text.normalise_sql,
 ) -> DataFrame:
-    """Type, normalise and categorise payments that have `is_valid`, with `kept` columns in front."""
+    """Type, normalise and categorise payments that have `is_valid`, after the `kept` columns."""
     typed = checked.selectExpr(
         *kept,
         f"{id_sql} AS transaction_id",

@@ -11,6 +11,9 @@ from txmetrics.sources.tables import SCHEMAS, table_path
 RECORD_SCHEMA = SCHEMAS["topic_records"]
 DEFAULT_SERVERS = "localhost:9092"
 
+# Enough to keep a large cluster busy, and all that a stopped job has to do again.
+ARCHIVE_BATCH_BYTES = 512 << 30
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -31,21 +34,28 @@ class Topic:
 
 
 def from_folder(
-    spark: SparkSession, path: str, live: bool = False, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    live: bool = False,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> Topic:
     """Stream the records in a Parquet file or a folder of them, oldest file first."""
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     parent, name = posixpath.split(path.rstrip("/"))
     records = reader.parquet(posixpath.join(parent, f"{{{name}}}"))
-    return Topic(records, live, paced=bool(files_per_batch))
+    return Topic(records, live, paced=bool(files_per_batch or bytes_per_batch))
 
 
-def from_archive(spark: SparkSession, data_dir: str) -> Topic:
-    """Stream the `topic_records` table."""
-    return from_folder(spark, table_path(data_dir, "topic_records"))
+def from_archive(spark: SparkSession, data_dir: str, at_once: bool = False) -> Topic:
+    """Stream the `topic_records` table, in micro-batches of bounded size unless `at_once`."""
+    limit = None if at_once else ARCHIVE_BATCH_BYTES
+    return from_folder(spark, table_path(data_dir, "topic_records"), bytes_per_batch=limit)
 
 
 def from_broker(

@@ -12,20 +12,23 @@ from txmetrics.concurrency import run_together
 from txmetrics.functions import money
 from txmetrics.settings import DEFAULT_SETTINGS, PREVIEW_ROWS, MetricSettings
 from txmetrics.sinks.folders import Label, MetricFolders
-from txmetrics.sinks.overview import read_overview
+from txmetrics.sinks.overview import stack_metrics
 from txmetrics.sinks.topics import Publisher
 from txmetrics.sources import messages, payments
 from txmetrics.sources.topic import Topic
 from txmetrics.streaming import landing, metrics, slots
 from txmetrics.streaming.runner import computed_once
 
+LONGEST_LIST = 100_000
+
 
 @dataclass(frozen=True)
 class SpeedRun:
     """How the speed job runs. To resume a stopped job, give it the same `folder`.
 
     Invalid records go to `<folder>/quarantine` if `quarantine`. If `strict`, the first one stops
-    the job instead, before anything of its micro-batch is published.
+    the job instead, before anything of its micro-batch is published. A `last_period` list of more
+    than `longest_list` payments is published in several rows; `None` keeps every list whole.
     """
 
     folder: str
@@ -34,38 +37,44 @@ class SpeedRun:
     strict: bool = False
     quarantine: bool = True
     preview: bool = False
+    longest_list: int | None = LONGEST_LIST
 
 
 def run_speed_job(topic: Topic, publisher: Publisher, run: SpeedRun) -> None:
-    """Parse each micro-batch once and publish all its metrics side by side."""
-    plans = metrics.by_name(run.settings)
-    quarantine = landing.quarantine_folder(topic.spark, run.folder)
-    read_just_once = len(run.metric_names) == 1 and not (run.strict or run.quarantine or run.preview)
+    """Publish the metrics of every batch, until the archive ends or a live query is stopped."""
+    slots.run_in_whole_slots(topic, run.folder, partial(_publish_batches, publisher, run))
+
 
-    def publish(metric: str, transactions: DataFrame, label: Label) -> None:
-        publisher.publish(metric, plans[metric](transactions), label)
+def _publish_batches(publisher: Publisher, run: SpeedRun, records: DataFrame, label: Label) -> None:
+    """Parse the records of some whole batches once, and publish all their metrics side by side."""
+    screened = messages.screen(records, run.strict, run.settings.rules)
+    transactions = payments.accepted(screened).withColumn("batch_start", slots.batch_start())
 
-    def set_aside(screened: DataFrame, label: Label) -> None:
-        quarantine.append(messages.rejected_records(payments.set_aside(screened)), label)
+    def publish(metric: str, most_rows: int | None) -> None:
+        plan = metrics.by_name(run.settings, run.longest_list, most_rows)[metric]
+        publisher.publish(metric, plan(transactions), label)
 
-    def handle(records: DataFrame, label: Label) -> None:
-        screened = messages.screen(records, run.strict, run.settings.rules)
-        transactions = payments.accepted(screened).withColumn("batch_start", slots.batch_start())
-        with nullcontext() if read_just_once else computed_once(screened):
-            if run.preview:
-                transactions.show(PREVIEW_ROWS)
-            steps = [partial(publish, metric, transactions, label) for metric in run.metric_names]
-            if run.quarantine and not run.strict:
-                steps.append(partial(set_aside, screened, label))
-            run_together(topic.spark, steps)
+    def set_aside() -> None:
+        rejected = messages.rejected_records(payments.set_aside(screened))
+        landing.quarantine_folder(records.sparkSession, run.folder).append(rejected, label)
 
-    slots.run_in_whole_slots(topic, run.folder, handle)
+    read_again = len(run.metric_names) > 1 or run.strict or run.quarantine or run.preview
+    with computed_once(screened) if read_again else nullcontext() as size:
+        if run.preview:
+            transactions.show(PREVIEW_ROWS)
+        steps = [partial(publish, metric, size) for metric in run.metric_names]
+        if run.quarantine and not run.strict:
+            steps.append(set_aside)
+        run_together(records.sparkSession, steps)
 
 
 def overview(outputs: MetricFolders) -> DataFrame:
-    """The contents of the seven metric folders as one table."""
+    """The contents of the seven metric folders as one table, where a split list counts as one."""
+    stored = {metric: outputs.read(metric) for metric in metrics.FIGURES}
+    lists = stored["last_period"].groupBy("batch_start", "customer")
+    stored["last_period"] = lists.agg(F.sum("transactions").alias("transactions"))
     layout = ("batch_start", "metric", "city", "customer", "card", "figure")
-    return read_overview(outputs, metrics.FIGURES, layout)
+    return stack_metrics(stored, metrics.FIGURES, layout)
 
 
 def control_totals(outputs: MetricFolders) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The speed layer's seven metrics. Each batch, named by its `batch_start`, stands alone."""
+"""The speed layer's seven metrics. Each batch, named by its `batch_start`, stands alone.
+
+Two of them look at the size of their largest group before choosing a plan. A caller who knows how
+many transactions there are at most can pass that as `most_rows` and often spare them the count.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics.functions import categories, money
-from txmetrics.operators.ordering import fits_a_window, with_rank_per_key
+from txmetrics.operators.ordering import fits_a_window, no_key_exceeds, with_rank_per_key
 from txmetrics.schema import TRANSACTION_COLUMNS
 from txmetrics.settings import DEFAULT_SETTINGS, MetricSettings
 
@@ -46,30 +50,37 @@ def leisure(transactions: DataFrame) -> DataFrame:
     return chosen.select("partition_id", "record_offset", "batch_start", *TRANSACTION_COLUMNS)
 
 
-def last_period(transactions: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Per batch and customer, the list of transactions dated strictly inside the period.
+def last_period(
+    transactions: DataFrame,
+    settings: MetricSettings = DEFAULT_SETTINGS,
+    longest_list: int | None = None,
+    most_rows: int | None = None,
+) -> DataFrame:
+    """Per batch and customer, the transactions dated strictly inside the period, in log order.
 
-    The list is the message that consumers expect. It is in log order and is bounded by what the
-    broker takes from one customer in five seconds, not by the size of the topic.
+    A list of more than `longest_list` payments goes on in further rows, which different tasks
+    build, so that one very busy customer can overwhelm neither an executor nor the broker.
     """
-    whole = F.struct("partition_id", "record_offset", *TRANSACTION_COLUMNS)
-    in_log_order = F.sort_array(F.collect_list(whole))
-    return (
-        transactions.where(settings.is_in_period(include_start=False))
-        .groupBy("batch_start", "customer")
-        .agg(F.count("*").alias("transactions"), in_log_order.alias("payments"))
-    )
-
-
-def top_customers(transactions: DataFrame) -> DataFrame:
+    keys, in_log = ("batch_start", "customer"), ("partition_id", "record_offset")
+    chosen = transactions.where(settings.is_in_period(include_start=False))
+    if longest_list is None or no_key_exceeds(chosen, keys, longest_list, most_rows):
+        lists = chosen.groupBy(*keys)
+    else:
+        part = F.ceil(F.col("number") / longest_list).alias("part")
+        lists = with_rank_per_key(chosen, keys, in_log, "number").groupBy(*keys, part)
+    payments = F.sort_array(F.collect_list(F.struct(*in_log, *TRANSACTION_COLUMNS)))
+    return lists.agg(F.count("*").alias("transactions"), payments.alias("payments")).drop("part")
+
+
+def top_customers(transactions: DataFrame, most_rows: int | None = None) -> DataFrame:
     """Each batch's customers ranked by what they spent in it, ties by name, in rank order."""
     totals = transactions.groupBy("batch_start", "customer").agg(money.total().alias("total"))
     ranked = with_rank_per_key(
         totals,
-        "batch_start",
+        keys=["batch_start"],
         order=[F.desc("total"), "customer"],
         name="spend_rank",
-        small_keys=fits_a_window(transactions, "batch_start"),
+        small_keys=fits_a_window(transactions, ["batch_start"], most_rows),
     )
     return ranked.select("batch_start", "total", "customer", "spend_rank")
 
@@ -81,6 +92,8 @@ def card_city(transactions: DataFrame) -> DataFrame:
 
 def by_name(
     settings: MetricSettings = DEFAULT_SETTINGS,
+    longest_list: int | None = None,
+    most_rows: int | None = None,
 ) -> dict[str, Callable[[DataFrame], DataFrame]]:
     """The seven metrics under the names of their outputs."""
     return {
@@ -88,7 +101,9 @@ def by_name(
         "high_value": partial(high_value, settings=settings),
         "city_customer": city_customer,
         "leisure": leisure,
-        "last_period": partial(last_period, settings=settings),
-        "top_customers": top_customers,
+        "last_period": partial(
+            last_period, settings=settings, longest_list=longest_list, most_rows=most_rows
+        ),
+        "top_customers": partial(top_customers, most_rows=most_rows),
         "card_city": card_city,
     }

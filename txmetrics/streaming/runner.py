@@ -38,7 +38,8 @@ def run_stream(
     )
     try:
         while not query.awaitTermination(seconds):
-            if on_idle and topic.live and query.lastProgress and not query.status["isDataAvailable"]:
+            is_idle = query.lastProgress and not query.status["isDataAvailable"]
+            if on_idle and topic.live and is_idle:
                 on_idle()
     finally:
         query.stop()
@@ -79,11 +80,10 @@ def upsert_stream(topic: Topic, aggregate: DataFrame, folder: str, *keys: str) -
 
 
 @contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a micro-batch for the several outputs that are drawn from it."""
+def computed_once(rows: DataFrame) -> Iterator[int]:
+    """Cache a micro-batch for the several outputs that are drawn from it, and give its size."""
     rows.persist()
     try:
-        rows.count()
-        yield rows
+        yield rows.count()
     finally:
         rows.unpersist()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics import files
-from txmetrics.functions import times
+from txmetrics.functions import parsing, times
 from txmetrics.sinks.folders import MICRO_BATCH, Label, OutputFolder
 from txmetrics.sources.topic import Topic
 from txmetrics.streaming.runner import BATCH_LENGTH, run_stream
@@ -62,7 +62,8 @@ class _OpenSlots:
             if self._held.has(number - 1) and not self._is_marked(number - 1, "closed"):
                 pending = records.unionByName(self._held.read(number - 1))
 
-            if self._held.has(number) or (self._cuts_slots and not self._is_marked(number, "whole")):
+            may_be_cut = self._cuts_slots and not self._is_marked(number, "whole")
+            if may_be_cut or self._held.has(number):
                 is_complete = _is_behind_all_partitions(records)
                 self._held.append(pending.where(~is_complete), number)
                 self._open, pending = number, pending.where(is_complete)
@@ -98,4 +99,9 @@ def _is_behind_all_partitions(records: DataFrame) -> Column:
     slot = F.unix_seconds(batch_start())
     reached = records.groupBy("partition_id").agg(F.max(slot).alias("slot"))
     first_open = reached.agg(F.min("slot")).first()[0]
-    return F.lit(False) if first_open is None else slot < first_open
+    if first_open is None:
+        return F.lit(False)
+    # A number would become part of the generated code, and each micro-batch would compile the
+    # whole parsing stage anew. Text is passed in from outside.
+    as_text = parsing.once(f"'{first_open}'")
+    return slot < F.expr(f"bigint({as_text})")

@@ -53,7 +53,8 @@ def track_hourly_city_totals(topic: Topic, folder: str) -> DataFrame:
     timed = messages.transactions(topic.records).withColumn("timing", _timing())
     # Only the few untimely records are cached whole.
     whole = F.when(~on_time, F.struct(*timed.columns)).alias("whole")
-    run_stream(topic, timed.select(hour_start, "geo.city", "amount", "timing", whole), folder, divide)
+    needed = timed.select(hour_start, "geo.city", "amount", "timing", whole)
+    run_stream(topic, needed, folder, divide)
     return table.totals()
 
 
