@@ -17,6 +17,7 @@ SCANS = {
     "rejected export rows": ("card_export", export.rejected_rows),
     "leisure": ("card_export", lambda rows: metrics.leisure(export.transactions(rows))),
     "topic transactions": ("topic_records", messages.transactions),
+    "strict topic transactions": ("topic_records", lambda rows: messages.transactions(rows, True)),
     "screened topic records": ("topic_records", messages.screen),
     "rejected topic records": ("topic_records", messages.rejected_records),
     "ledger rows": ("card_ledger", ledger.normalise),

@@ -199,6 +199,30 @@ def test_similar_names_are_linked_exactly_as_by_comparing_all(spark, max_edits,
     assert groups_of(nodes, links) == groups_of(nodes, close)
 
 
+def test_crowds_of_names_that_differ_in_few_places_are_linked_exactly(spark):
+    choices = random.Random(6)
+    names, close = [], []
+    for scope in range(60):
+        letters = [chr(0x4E00 + 40 * scope + offset) for offset in range(40)]
+        base = choices.choices(letters, k=choices.randint(3, 9))
+        places = sorted(choices.sample(range(len(base)), 3), reverse=True)
+        crowd = set()
+        for _ in range(25):
+            name = list(base)
+            for at in places:
+                name[at : at + 1] = choices.choices(letters, k=choices.choice([0, 1, 1, 1, 2, 2]))
+            crowd.add("".join(name) or letters[0])
+        names += [(scope, name) for name in crowd]
+        close += [pair for pair in itertools.combinations(crowd, 2) if edit_distance(*pair) <= 2]
+
+    table = frame(spark, names, "scope bigint, name string")
+    links = rows_of(link_similar_names(table, max_edits=2, crowded_block=2))
+    nodes = [name for _, name in names]
+    assert all(edit_distance(*link) <= 2 for link in links)
+    assert 60 < len(groups_of(nodes, close)) < len(nodes)
+    assert groups_of(nodes, links) == groups_of(nodes, close)
+
+
 def test_nearby_places_are_found_at_the_seam_and_the_pole(spark, as_if_large):
     choices = random.Random(4)
 

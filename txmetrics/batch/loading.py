@@ -40,9 +40,9 @@ def load_sound_files(rows: DataFrame, output: str, label: str) -> DataFrame:
     written in a second, so no file holds up another and a very large one is still split.
     """
     is_data = ~F.col("is_header")
-    is_bad = is_data & ~F.col("is_valid")
+    is_bad = is_data & ~payments.is_valid()
     verdicts = scratch.checkpoint(
-        payments.with_validity(rows)
+        payments.with_fault(rows)
         .withColumn("is_header", F.expr(export.HEADER_SQL))
         .groupBy("source_file")
         .agg(

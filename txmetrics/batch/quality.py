@@ -15,9 +15,9 @@ def file_quality(rows: DataFrame) -> DataFrame:
     the others lack a customer or a city. Rows are compared by digest, so no text is shuffled.
     """
     digest = F.unhex(F.sha2(F.to_json(F.array(*RAW_FIELDS)), 256))
-    traits = payments.with_validity(rows).select(
+    traits = payments.with_fault(rows).select(
         "source_file",
-        "is_valid",
+        payments.is_valid().alias("is_valid"),
         F.expr(export.HEADER_SQL).alias("is_header"),
         text.is_blank("customer").alias("no_customer"),
         text.is_blank("city").alias("no_city"),

@@ -1,19 +1,28 @@
 """Linking names that are a few edits apart, without comparing all names of a group.
 
 A name cut into `max_edits + 1` pieces keeps at least one piece intact under `max_edits` edits, so
-only names that share a piece can be close (Li, Deng, Wang and Feng, "Pass-Join", 2011). That leaves
-few candidates, except where very many names share a piece, such as a common first name. Those
-crowded blocks are handled exactly by a second method that forms no pairs at all.
+only names that share a piece can be close (Li, Deng, Wang and Feng, "Pass-Join", 2011). The names
+of one length with the same piece in the same place are the *members* of a block. Names that are up
+to `max_edits` longer, or have that piece a little further on or back, enter the block as well, and
+everything in a block is compared with its members.
+
+A crowded block, such as that of a common first name, is not compared. Its shared piece is taken out
+and the same argument is applied to the rest of each name. The few names whose blocks stay crowded
+even so are linked, just as exactly, by a costlier method that forms no pairs at all.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmetrics import scratch
-from txmetrics.functions import text
 from txmetrics.operators.lookup import as_lookup
 
-CROWDED_BLOCK = 200
+CROWDED_BLOCK = 40
+
+# Each division may multiply a name's entries by the number of pieces, so more would not pay.
+MOST_DIVISIONS = 3
 
 
 def link_similar_names(
@@ -24,65 +33,69 @@ def link_similar_names(
     `names` has the distinct pairs `scope`, `name`. Every link joins two close names, and any two
     close names of a scope are joined by a link or by a chain of links.
     """
-    pieces = _own_pieces(names, max_edits)
-    probes = _pieces_to_look_for(names, max_edits)
-    crowded = as_lookup(
-        pieces.groupBy("block").count().where(F.col("count") > crowded_block).select("block")
-    )
-
-    def outside_crowds(side: DataFrame, end: str) -> DataFrame:
-        return side.join(crowded, "block", "left_anti").withColumnRenamed("name", end)
-
-    a, b = F.col("a"), F.col("b")
-    compared = (
-        outside_crowds(pieces, "a")
-        .join(outside_crowds(probes, "b").hint("merge"), ["block", "scope"])
-        .where((F.length(a) < F.length(b)) | (a < b))
-        .where(text.edits_within(a, b, max_edits).isNotNull())
-        .select("a", "b")
+    unsettled, links = _blocks_by_length(names, max_edits), []
+    for _ in range(MOST_DIVISIONS):
+        entries = _divide_blocks(unsettled, max_edits)
+        sizes = entries.where("is_member").groupBy("block").count()
+        crowded = as_lookup(sizes.where(F.col("count") > crowded_block).select("block"))
+        links.append(_compare(entries.join(crowded, "block", "left_anti"), max_edits))
+        if crowded.isEmpty():
+            break
+        unsettled = scratch.checkpoint(entries.join(crowded, "block", "left_semi").distinct())
+    else:
+        links.append(_link_by_pattern(unsettled.select("scope", "name").distinct(), max_edits))
+    return reduce(DataFrame.unionByName, links)
+
+
+def _blocks_by_length(names: DataFrame, max_edits: int) -> DataFrame:
+    """Enter each name under its own length, and under those it exceeds by a small `surplus`."""
+    surpluses = F.sequence(F.lit(0), F.least(F.length("name"), F.lit(max_edits)))
+    return names.withColumn("surplus", F.explode(surpluses)).withColumns(
+        {
+            "block": F.xxhash64("scope", F.length("name") - F.col("surplus")),
+            "rest": F.col("name"),
+            "is_member": F.col("surplus") == 0,
+        }
     )
-    if crowded.isEmpty():
-        return compared
-    # A name's own pieces are among its probes, so this finds both ends of every crowded pair.
-    in_crowds = probes.join(crowded, "block", "left_semi").select("scope", "name").distinct()
-    return compared.unionByName(_link_by_pattern(in_crowds, max_edits))
-
-
-def _block(length: Column, piece: Column, shift: Column, pieces: int) -> Column:
-    """The key of the text that `name` has, give or take `shift`, where a name of `length` has
-    its piece number `piece`."""
-    start, end = F.floor(length * piece / pieces), F.floor(length * (piece + 1) / pieces)
-    content = F.col("name").substr((start + shift + 1).cast("int"), (end - start).cast("int"))
-    return F.xxhash64("scope", length, piece, content)
 
 
-def _own_pieces(names: DataFrame, max_edits: int) -> DataFrame:
-    numbered = names.withColumn("piece", F.explode(F.lit(list(range(max_edits + 1)))))
-    block = _block(F.length("name"), F.col("piece"), F.lit(0), max_edits + 1)
-    return numbered.select("scope", "name", block.alias("block"))
-
-
-def _pieces_to_look_for(names: DataFrame, max_edits: int) -> DataFrame:
-    """The blocks in which a close name of equal or shorter length must have a piece.
+def _divide_blocks(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Move each entry into a finer block for every piece that its `rest` may share with a member.
 
     Some intact piece always has at most as many edits before it as there are pieces before it,
-    and likewise after it, which bounds how far it can have moved.
+    and likewise after it, which bounds how far it can have shifted.
     """
-    cases = [
-        F.struct(
-            F.lit(less).alias("less"), F.lit(piece).alias("piece"), F.lit(shift).alias("shift")
+    rest, surplus, piece, shift = map(F.col, ("rest", "surplus", "piece", "shift"))
+    later = max_edits - piece
+    shifts = F.sequence(F.greatest(-piece, surplus - later), F.least(piece, surplus + later))
+    member_length = F.length(rest) - surplus
+    start = (member_length * piece / (max_edits + 1)).cast("int")
+    width = (member_length * (piece + 1) / (max_edits + 1)).cast("int") - start
+    offset = start + shift
+    return (
+        entries.withColumn("piece", F.explode(F.lit(list(range(max_edits + 1)))))
+        .withColumn("shift", F.explode(shifts))
+        .where(offset.between(0, F.length(rest) - width))
+        .select(
+            "scope",
+            "name",
+            "surplus",
+            F.xxhash64("block", piece, rest.substr(offset + 1, width)).alias("block"),
+            F.overlay(rest, F.lit(""), offset + 1, width).alias("rest"),
+            (F.col("is_member") & (shift == 0)).alias("is_member"),
         )
-        for less in range(max_edits + 1)
-        for piece in range(max_edits + 1)
-        for shift in range(-piece, piece + 1)
-        if abs(less - shift) <= max_edits - piece
-    ]
-    length = F.length("name") - F.col("less")
-    block = _block(length, F.col("piece"), F.col("shift"), max_edits + 1)
+    )
+
+
+def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Link each entry to the members of its block that it is close to."""
+    block, a, b = ["block", "scope"], F.col("a"), F.col("b")
+    members = entries.where("is_member").select(*block, F.col("name").alias("a"))
     return (
-        names.select("scope", "name", F.inline(F.array(*cases)))
-        .where(length >= 0)
-        .select("scope", "name", block.alias("block"))
+        members.join(entries.select(*block, F.col("name").alias("b")).hint("merge"), block)
+        .where((F.length(a) < F.length(b)) | (a < b))
+        .where(F.levenshtein(a, b, max_edits) >= 0)
+        .select(a, b)
     )
 
 

@@ -15,6 +15,12 @@ ORIGIN = ("source_file", "line_no")
 # Whether a row holds the field names. Joined files have such rows anywhere.
 HEADER_SQL = " AND ".join(f"{name} <=> '{name}'" for name in RAW_FIELDS)
 
+_MALFORMED_SQL = f"fault IS NOT NULL AND NOT ({HEADER_SQL})"
+_TEXT_CASES = " ".join(f"WHEN '{name}' THEN {name}" for name in payments.CHECKED_FIELDS)
+_FAULTY_TEXT_SQL = f"CASE fault {_TEXT_CASES} END"
+_COMPLAINT_SQL = f"""format_string("malformed %s '%s' in %s",
+    fault, {_FAULTY_TEXT_SQL}, concat_ws(', line ', source_file, line_no))"""
+
 # Ids depend neither on the run nor on how rows are partitioned. Each file gets a range of its own,
 # since a hash per row would collide among billions; only rows without a line number use one.
 _ID_SQL = f"""
@@ -38,7 +44,7 @@ def transactions(
 
     Headers are dropped. Malformed rows are passed over, or fail the job if `strict`.
     """
-    valid = _checked(rows, strict).where("is_valid")
+    valid = _checked(rows, strict).where(payments.is_valid())
     return payments.to_transactions(valid, _ID_SQL, ORIGIN, rules, _text_sql)
 
 
@@ -47,41 +53,32 @@ def screen(
 ) -> DataFrame:
     """All rows, screened as `sources.payments` describes."""
     checked = payments.with_raw(_checked(rows, strict), *ORIGIN, *RAW_FIELDS)
-    return payments.to_transactions(checked, _ID_SQL, ("is_valid", "raw"), rules, _text_sql)
+    return payments.to_transactions(checked, _ID_SQL, ("fault", "raw"), rules, _text_sql)
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The malformed rows, unchanged, with their first faulty field and their number of faults."""
     return (
-        payments.with_validity(rows)
-        .where(f"NOT is_valid AND NOT ({HEADER_SQL})")
-        .selectExpr("*", f"{payments.FAULTS_SQL} AS faults")
+        payments.with_fault(rows)
+        .where(_MALFORMED_SQL)
         .selectExpr(
             *ORIGIN,
-            "get(faults, 0) AS reason",
-            f"{_field_sql('get(faults, 0)')} AS raw_value",
-            "size(faults) AS bad_fields",
+            "fault AS reason",
+            f"{_FAULTY_TEXT_SQL} AS raw_value",
+            f"{payments.FAULT_COUNT_SQL} AS bad_fields",
             *RAW_FIELDS,
         )
     )
 
 
 def _checked(rows: DataFrame, strict: bool) -> DataFrame:
+    checked = payments.with_fault(rows)
     if not strict:
         # A header is never valid, and not looking for it spares reading the unused fields.
-        return payments.with_validity(rows)
-    fault = f"get({payments.FAULTS_SQL}, 0)"
-    complaint = f"""format_string("malformed %s '%s' in %s",
-        {fault}, {_field_sql(fault)}, concat_ws(', line ', source_file, line_no))"""
-    verdict = f"{payments.VALID_SQL} OR if({HEADER_SQL}, false, raise_error({complaint}))"
-    return payments.with_validity(rows, verdict)
+        return checked
+    fault_or_stop = f"if({_MALFORMED_SQL}, raise_error({_COMPLAINT_SQL}), fault)"
+    return payments.with_fault(checked, fault_or_stop)
 
 
 def _text_sql(field: str) -> str:
     return f"if({field} <> '', {text.normalise_sql(field)}, '{text.MISSING}')"
-
-
-def _field_sql(name_sql: str) -> str:
-    """SQL for the text of the checked field whose name `name_sql` gives."""
-    fields = ", ".join(f"'{field}', {field}" for field in payments.CHECKED_FIELDS)
-    return f"map({fields})[{name_sql}]"

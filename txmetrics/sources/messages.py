@@ -17,13 +17,13 @@ _ID_SQL = """
        shiftleft(partition_id, 48) + record_offset,
        xxhash64(partition_id, record_offset) | shiftleft(1L, 63))"""
 
-_REASON_SQL = f"""
-    CASE WHEN coalesce({text.trim_sql("message")}, '') = '' THEN 'empty'
-         WHEN NOT is_complete THEN 'short'
-         ELSE get({payments.FAULTS_SQL}, 0) END"""
+_FAULT_SQL = f"""
+    CASE WHEN is_complete THEN {payments.FIRST_FAULT_SQL}
+         WHEN {text.trim_sql("message")} <> '' THEN 'short'
+         ELSE 'empty' END"""
 
-_COMPLAINT_SQL = f"""format_string('invalid message (%s) in partition %d at offset %d',
-    {_REASON_SQL}, partition_id, record_offset)"""
+_COMPLAINT_SQL = """format_string('invalid message (%s) in partition %d at offset %d',
+    fault, partition_id, record_offset)"""
 
 
 def transactions(
@@ -36,7 +36,7 @@ def transactions(
 
     Empty text stays empty. Invalid records are passed over, or fail the job if `strict`.
     """
-    valid = _checked(records, strict).where("is_valid")
+    valid = _checked(records, strict).where(payments.is_valid())
     return payments.to_transactions(valid, _ID_SQL, origin, rules)
 
 
@@ -45,27 +45,28 @@ def screen(
 ) -> DataFrame:
     """All records with their place in the log, screened as `sources.payments` describes."""
     checked = payments.with_raw(_checked(records, strict), *ORIGIN, "message")
-    return payments.to_transactions(checked, _ID_SQL, ("is_valid", "raw", *ORIGIN), rules)
+    return payments.to_transactions(checked, _ID_SQL, ("fault", "raw", *ORIGIN), rules)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The invalid records, unchanged, each with the first reason that applies."""
-    invalid = _checked(records, strict=False).where("NOT is_valid")
-    return invalid.selectExpr(*ORIGIN, f"{_REASON_SQL} AS reason", "message")
+    invalid = _checked(records, strict=False).where(~payments.is_valid())
+    return invalid.selectExpr(*ORIGIN, "fault AS reason", "message")
 
 
 def _checked(records: DataFrame, strict: bool) -> DataFrame:
-    """Add the raw fields and `is_valid`. A message splits at every comma; quotes are data."""
+    """Add the raw fields and `fault`. A message splits at every comma; quotes are data."""
     count = len(RAW_FIELDS)
     parts = parsing.once(f"split(message, ',', {count + 1})")
     is_complete = parsing.once(f"get(parts, {count - 1}) IS NOT NULL")
     raw = records.selectExpr("*", f"{parts} AS parts").selectExpr(
         *ORIGIN,
         "message",
-        *(f"get(parts, {position}) AS {name}" for position, name in enumerate(RAW_FIELDS)),
+        # Fields that cannot be null need much less generated code.
+        *(f"coalesce(get(parts, {at}), '') AS {name}" for at, name in enumerate(RAW_FIELDS)),
         f"{is_complete} AS is_complete",
     )
-    verdict = f"is_complete AND {payments.VALID_SQL}"
-    if strict:
-        verdict = f"if({verdict}, true, raise_error({_COMPLAINT_SQL}))"
-    return payments.with_validity(raw, verdict)
+    checked = payments.with_fault(raw, _FAULT_SQL)
+    if not strict:
+        return checked
+    return payments.with_fault(checked, f"if(fault IS NULL, fault, raise_error({_COMPLAINT_SQL}))")

@@ -1,13 +1,13 @@
 """From the eleven text fields of a raw payment to a typed transaction, for both layers.
 
-A job that needs the valid and the invalid input alike *screens* it: every row gets `is_valid` and
+A job that needs the valid and the invalid input alike *screens* it: every row gets `fault` and
 the transaction columns, and an invalid one also keeps its original columns in `raw`. Once that is
 stored or cached, `accepted` and `set_aside` give the two parts without a second read of the source.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics.functions import geo, parsing, text
@@ -25,22 +25,26 @@ TEXT_FIELDS = ("customer", "description", "card", "city")
 # The fields that can be malformed, in the order in which faults are reported.
 CHECKED_FIELDS = {"transaction_date": parsing.PAYMENT_TIME} | NUMBER_FIELDS
 
-_CHECKS = {name: kind.is_well_formed_sql(name) for name, kind in CHECKED_FIELDS.items()}
-_NAMES_IF_FAULTY = (f"if({check}, NULL, '{name}')" for name, check in _CHECKS.items())
+_IS_FAULTY = {name: f"NOT {kind.is_well_formed_sql(name)}" for name, kind in CHECKED_FIELDS.items()}
+_FAULT_CASES = " ".join(f"WHEN {faulty} THEN '{name}'" for name, faulty in _IS_FAULTY.items())
 
-# Whether a raw payment has no malformed field, and the names of those it has.
-VALID_SQL = " AND ".join(_CHECKS.values())
-FAULTS_SQL = f"array_compact(array({', '.join(_NAMES_IF_FAULTY)}))"
+# The name of a raw payment's first malformed field, null if it is valid, and how many it has.
+FIRST_FAULT_SQL = f"CASE {_FAULT_CASES} END"
+FAULT_COUNT_SQL = " + ".join(f"int({faulty})" for faulty in _IS_FAULTY.values())
 
 
-def with_validity(raw: DataFrame, verdict_sql: str = VALID_SQL) -> DataFrame:
-    """Add `is_valid`, which is worked out once per row however often it is used."""
-    return raw.selectExpr("*", f"{parsing.once(verdict_sql)} AS is_valid")
+def with_fault(raw: DataFrame, fault_sql: str = FIRST_FAULT_SQL) -> DataFrame:
+    """Set `fault`, which is worked out once per row however often it is used."""
+    return raw.withColumn("fault", F.expr(parsing.once(fault_sql)))
 
 
-def value_sql(field: str) -> str:
-    """SQL for the typed value of a checked field; null unless the row `is_valid`."""
-    return f"if(is_valid, {CHECKED_FIELDS[field].value_sql(field)}, NULL)"
+def is_valid() -> Column:
+    """Whether a row has no `fault`."""
+    return F.isnull("fault")
+
+
+def _value_sql(field: str) -> str:
+    return f"if(fault IS NULL, {CHECKED_FIELDS[field].value_sql(field)}, NULL)"
 
 
 def to_transactions(
@@ -50,12 +54,15 @@ def to_transactions(
     rules: Mapping[str, str],
     text_sql: Callable[[str], str] = text.normalise_sql,
 ) -> DataFrame:
-    """Type, normalise and categorise payments that have `is_valid`, after the `kept` columns."""
+    """Type, normalise and categorise raw payments, with the `kept` columns in front.
+
+    The payments come with their `fault`; where they have one, time and numbers are null.
+    """
     typed = checked.selectExpr(
         *kept,
         f"{id_sql} AS transaction_id",
-        f"{parsing.once(value_sql('transaction_date'))} AS ts",
-        *(f"{value_sql(name)} AS {name}" for name in NUMBER_FIELDS),
+        f"{parsing.once(_value_sql('transaction_date'))} AS ts",
+        *(f"{_value_sql(name)} AS {name}" for name in NUMBER_FIELDS),
         *(f"{text_sql(name)} AS {name}" for name in TEXT_FIELDS),
         f"'{geo.UNKNOWN_COUNTRY}' AS country",
     )
@@ -68,14 +75,14 @@ def to_transactions(
 
 def with_raw(checked: DataFrame, *columns: str) -> DataFrame:
     """Add `raw`: the given columns of an invalid row, and null for a valid one."""
-    return checked.selectExpr("*", f"if(is_valid, NULL, struct({', '.join(columns)})) AS raw")
+    return checked.selectExpr("*", f"if(fault IS NULL, NULL, struct({', '.join(columns)})) AS raw")
 
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The transactions among screened rows."""
-    return screened.where("is_valid").drop("is_valid", "raw")
+    return screened.where(is_valid()).drop("fault", "raw")
 
 
 def set_aside(screened: DataFrame) -> DataFrame:
     """The other screened rows, as they came in."""
-    return screened.where("NOT is_valid").select("raw.*")
+    return screened.where(~is_valid()).select("raw.*")

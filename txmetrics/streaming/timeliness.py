@@ -65,7 +65,7 @@ def track_feed_health(topic: Topic, folder: str) -> DataFrame:
         times.slot_start(F.col("arrived_at"), _HOUR).alias("arrival_hour"),
         "partition_id",
         F.lit(1).cast("bigint").alias("records"),
-        (~F.col("is_valid")).cast("bigint").alias("rejected"),
+        F.isnotnull("fault").cast("bigint").alias("rejected"),
         F.col("record_offset").alias("last_offset"),
         _timing().eqNullSafe("late").cast("bigint").alias("late"),
         _timing().eqNullSafe("future_dated").cast("bigint").alias("future_dated"),
