@@ -1,5 +1,6 @@
 """The command line, from files in to files out."""
 
+import gzip
 import json
 from datetime import date
 
@@ -95,6 +96,17 @@ def test_daily_skips_a_file_it_has_seen(spark, run, csv_file, tmp_path):
     assert (date(2009, 1, 2), "MADRID", "VISA", 2, 1200.0) in stored(spark, tmp_path / "result")
 
 
+def test_daily_opens_only_the_new_files_whatever_their_names(spark, run, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, name in enumerate(["old [1].csv.gz", "new {a,b} 5%20.csv.gz"]):
+        (inbox / name).write_bytes(gzip.compress(message().encode()))
+        run("daily", inbox, tmp_path / "table", "--save", tmp_path / f"result{number}")
+        # Made-up damage, which would fail any run that opened the file again.
+        (inbox / name).write_bytes(b"not compressed")
+    assert stored(spark, tmp_path / "result1", "transactions") == [(2,)]
+
+
 def test_serve_adds_the_topic_to_the_history(spark, run, csv_file, topic, tmp_path):
     topic.send(message(city="Paris", card="Amex"))
     flags = ["--source=archive", "--cutoff=2009-01-02", "--save", tmp_path / "result"]

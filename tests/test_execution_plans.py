@@ -5,7 +5,7 @@ import re
 import pytest
 
 from txmetrics.batch import metrics
-from txmetrics.sources import export, ledger, messages
+from txmetrics.sources import csv_files, export, ledger, messages
 from txmetrics.sources.tables import read_table
 
 LARGEST_COMPILED_METHOD = 8000
@@ -30,6 +30,11 @@ def plan_of(configure):
     return lambda rows: rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_method(rows) -> int:
+    stages = rows._jdf.queryExecution().debug().codegenToSeq()
+    return max(stages.apply(number)._3().maxMethodCodeSize() for number in range(stages.size()))
+
+
 def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):(?!struct)", re.search(r"ReadSchema: (.*)", plan)[1]))
 
@@ -37,9 +42,13 @@ def columns_read(plan: str) -> set[str]:
 @pytest.mark.parametrize("scan", SCANS)
 def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, data_dir, scan):
     table, parse = SCANS[scan]
-    stages = parse(read_table(spark, data_dir, table))._jdf.queryExecution().debug().codegenToSeq()
-    sizes = [stages.apply(number)._3().maxMethodCodeSize() for number in range(stages.size())]
-    assert 0 < max(sizes) < LARGEST_COMPILED_METHOD
+    assert 0 < largest_method(parse(read_table(spark, data_dir, table))) < LARGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_generated_code_for_csv_files_is_small_enough_too(spark, tmp_path, strict):
+    screened = export.screen(csv_files.read_export_files(spark, str(tmp_path)), strict)
+    assert 0 < largest_method(screened) < LARGEST_COMPILED_METHOD
 
 
 def test_a_metric_reads_only_the_checked_fields_and_its_own(spark, data_dir, plan_of):

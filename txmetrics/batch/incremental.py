@@ -24,8 +24,7 @@ class DailyMetrics:
 
     def load(self, delivery: DataFrame) -> None:
         """Add the export rows of the files not seen before. Late rows correct their own days."""
-        if self._table.exists():
-            delivery = delivery.join(as_lookup(self.loaded_files()), "source_file", "left_anti")
+        delivery = self.unseen(delivery)
         daily = export.transactions(delivery).select(
             times.day(F.col("ts")).alias("tx_day"),
             "geo.city",
@@ -36,6 +35,12 @@ class DailyMetrics:
         receipts = delivery.select("source_file")
         self._table.merge(daily.unionByName(receipts, allowMissingColumns=True))
 
+    def unseen(self, offered: DataFrame) -> DataFrame:
+        """The offered rows, of a delivery or of a file listing, whose `source_file` is new."""
+        if not self._table.exists():
+            return offered
+        return offered.join(as_lookup(self.loaded_files()), "source_file", "left_anti")
+
     def loaded_files(self) -> DataFrame:
         """The `source_file` of every file taken in so far."""
         return self._table.read().where(F.col("source_file").isNotNull()).select("source_file")

@@ -23,7 +23,8 @@ def load_transactions(
 ) -> OutputFolder:
     """Append the valid rows to `<output>/transactions` and quarantine the malformed ones.
 
-    If `strict`, a malformed row stops the load instead, and nothing is stored.
+    If `strict`, a malformed row stops the load instead, and nothing is stored. The two outputs
+    each scan the input, since sharing one scan would mean writing every transaction twice.
     """
     table = OutputFolder(rows.sparkSession, f"{output}/transactions")
     steps = [lambda: table.append(export.transactions(rows, strict), label)]

@@ -97,7 +97,10 @@ def _daily(options: Namespace) -> None:
     """Add the CSV files not seen before to a table of daily totals."""
     spark = build_session("txmetrics daily")
     table = DailyMetrics(spark, options.output)
-    table.load(_read_csv(spark, options))
+    # Known files are not even opened, so a run costs as much as what is new in the folder.
+    new_files = csv_files.paths_of(table.unseen(csv_files.list_files(spark, options.input)))
+    if new_files:
+        table.load(_read_csv(spark, options, new_files))
     _deliver(table.totals(), options)
 
 
@@ -141,10 +144,11 @@ def _read_rules(path: str) -> dict[str, str]:
     return {key.strip().upper(): category.strip().upper() for key, category in rules.items()}
 
 
-def _read_csv(spark: SparkSession, options: Namespace) -> DataFrame:
+def _read_csv(spark: SparkSession, options: Namespace, only: list[str] | None = None) -> DataFrame:
+    paths = only or options.input
     if options.own_headers:
-        return csv_files.read_partner_files(spark, options.input)
-    return csv_files.read_export_files(spark, options.input, _RECORD_ENDS.get(options.multiline))
+        return csv_files.read_partner_files(spark, paths)
+    return csv_files.read_export_files(spark, paths, _RECORD_ENDS.get(options.multiline))
 
 
 def _open_topic(spark: SparkSession, options: Namespace) -> topic.Topic:

@@ -31,6 +31,11 @@ def once(sql: str) -> str:
     return f"if(spark_partition_id() >= 0, {sql}, NULL)"
 
 
+def or_empty(sql: str) -> str:
+    """SQL that reads null as empty text. Fields that cannot be null need far less code."""
+    return f"coalesce({sql}, '')"
+
+
 @dataclass(frozen=True)
 class FieldType:
     """How to check and read one kind of field, as SQL in which `{0}` stands for the column."""

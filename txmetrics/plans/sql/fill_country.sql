@@ -10,4 +10,5 @@ WITH candidates AS (
 )
 SELECT transaction_id, city, place_id, coalesce(country, 'N/A') AS country
 FROM candidates
-QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY distance_km NULLS LAST, place_id) = 1
+QUALIFY row_number() OVER (PARTITION BY transaction_id
+                           ORDER BY distance_km NULLS LAST, place_id) = 1

@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT customer, money AS batch, 0 AS speed FROM export_payments WHERE ts < TIMESTAMP '2009-01-30'
+    SELECT customer, money AS batch, 0 AS speed
+    FROM export_payments WHERE ts < TIMESTAMP '2009-01-30'
     UNION ALL
     SELECT customer, 0, money FROM topic_payments WHERE ts >= TIMESTAMP '2009-01-30'
 )

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM would only interpret a larger method; Spark's own fallback is faster than that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One micro-batch of the speed job needs more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression slows down each micro-batch.

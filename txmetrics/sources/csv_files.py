@@ -4,6 +4,8 @@ Fields are taken by position and as text: further ones are ignored and absent on
 files are read in parallel splits, which do not know their line numbers, so `line_no` is null.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,26 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+Paths = str | list[str]
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at `path` without opening them: the `source_file` of their rows, and a `path`."""
+    listing = spark.read.format("binaryFile").load(path)
+    return listing.select(F.col("_metadata.file_path").alias("source_file"), "path")
+
+
+def paths_of(listing: DataFrame) -> list[str]:
+    """The listed files for the readers, escaped so that no name is taken for a pattern."""
+    paths = listing.select("path").collect()
+    return [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for (path,) in paths]
+
 
 def _no_line_number() -> Column:
     return F.lit(None).cast("bigint").alias("line_no")
 
 
-def read_export_files(spark: SparkSession, path: str, record_end: str | None = None) -> DataFrame:
+def read_export_files(spark: SparkSession, path: Paths, record_end: str | None = None) -> DataFrame:
     """Read files that have the standard header or none, in a single scan.
 
     Normally any line break ends a record. Naming the `record_end` allows line breaks inside
@@ -36,11 +52,11 @@ def read_export_files(spark: SparkSession, path: str, record_end: str | None = N
     return rows.select(source_file, _no_line_number(), *RAW_FIELDS)
 
 
-def read_partner_files(spark: SparkSession, path: str) -> DataFrame:
+def read_partner_files(spark: SparkSession, path: Paths) -> DataFrame:
     """Read files that each begin with a header of their own, whatever it says.
 
     A file's first line goes, and so does every line of that file that equals it. Finding the
-    headers reads only the first split of each file.
+    headers takes a pass of its own, in which no line is split into fields.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txmetrics.functions import text
+from txmetrics.functions import parsing, text
 from txmetrics.functions.categories import STANDARD_RULES
 from txmetrics.schema import RAW_FIELDS
 from txmetrics.sources import payments
@@ -16,7 +16,7 @@ ORIGIN = ("source_file", "line_no")
 HEADER_SQL = " AND ".join(f"{name} <=> '{name}'" for name in RAW_FIELDS)
 
 _MALFORMED_SQL = f"fault IS NOT NULL AND NOT ({HEADER_SQL})"
-_TEXT_CASES = " ".join(f"WHEN '{name}' THEN {name}" for name in payments.CHECKED_FIELDS)
+_TEXT_CASES = " ".join(f"WHEN '{name}' THEN raw.{name}" for name in payments.CHECKED_FIELDS)
 _FAULTY_TEXT_SQL = f"CASE fault {_TEXT_CASES} END"
 _COMPLAINT_SQL = f"""format_string("malformed %s '%s' in %s",
     fault, {_FAULTY_TEXT_SQL}, concat_ws(', line ', source_file, line_no))"""
@@ -52,27 +52,33 @@ def screen(
     rows: DataFrame, strict: bool = False, rules: Mapping[str, str] = STANDARD_RULES
 ) -> DataFrame:
     """All rows, screened as `sources.payments` describes."""
-    checked = payments.with_raw(_checked(rows, strict), *ORIGIN, *RAW_FIELDS)
-    return payments.to_transactions(checked, _ID_SQL, ("fault", "raw"), rules, _text_sql)
+    checked = _checked(rows, strict)
+    return payments.to_transactions(checked, _ID_SQL, payments.SCREENING_SQL, rules, _text_sql)
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """The malformed rows, unchanged, with their first faulty field and their number of faults."""
     return (
-        payments.with_fault(rows)
+        _checked(rows, strict=False)
         .where(_MALFORMED_SQL)
         .selectExpr(
             *ORIGIN,
             "fault AS reason",
             f"{_FAULTY_TEXT_SQL} AS raw_value",
             f"{payments.FAULT_COUNT_SQL} AS bad_fields",
-            *RAW_FIELDS,
+            *(f"raw.{name}" for name in RAW_FIELDS),
         )
     )
 
 
 def _checked(rows: DataFrame, strict: bool) -> DataFrame:
-    checked = payments.with_fault(rows)
+    """Add `fault`, and `raw` with the row as it came."""
+    filled = rows.selectExpr(
+        *ORIGIN,
+        *(f"{parsing.or_empty(name)} AS {name}" for name in RAW_FIELDS),
+        f"struct({', '.join(ORIGIN + RAW_FIELDS)}) AS raw",
+    )
+    checked = payments.with_fault(filled)
     if not strict:
         # A header is never valid, and not looking for it spares reading the unused fields.
         return checked

@@ -44,8 +44,8 @@ def screen(
     records: DataFrame, strict: bool = False, rules: Mapping[str, str] = STANDARD_RULES
 ) -> DataFrame:
     """All records with their place in the log, screened as `sources.payments` describes."""
-    checked = payments.with_raw(_checked(records, strict), *ORIGIN, "message")
-    return payments.to_transactions(checked, _ID_SQL, ("fault", "raw", *ORIGIN), rules)
+    kept = (*payments.SCREENING_SQL, *ORIGIN)
+    return payments.to_transactions(_checked(records, strict), _ID_SQL, kept, rules)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -55,18 +55,19 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def _checked(records: DataFrame, strict: bool) -> DataFrame:
-    """Add the raw fields and `fault`. A message splits at every comma; quotes are data."""
+    """Add the fields, `fault` and `raw`. A message splits at every comma; quotes are data."""
     count = len(RAW_FIELDS)
     parts = parsing.once(f"split(message, ',', {count + 1})")
+    fields = (parsing.or_empty(f"get(parts, {position})") for position in range(count))
     is_complete = parsing.once(f"get(parts, {count - 1}) IS NOT NULL")
-    raw = records.selectExpr("*", f"{parts} AS parts").selectExpr(
+    split = records.selectExpr("*", f"{parts} AS parts").selectExpr(
         *ORIGIN,
         "message",
-        # Fields that cannot be null need much less generated code.
-        *(f"coalesce(get(parts, {at}), '') AS {name}" for at, name in enumerate(RAW_FIELDS)),
+        *(f"{field} AS {name}" for field, name in zip(fields, RAW_FIELDS)),
+        f"struct({', '.join(ORIGIN)}, message) AS raw",
         f"{is_complete} AS is_complete",
     )
-    checked = payments.with_fault(raw, _FAULT_SQL)
+    checked = payments.with_fault(split, _FAULT_SQL)
     if not strict:
         return checked
     return payments.with_fault(checked, f"if(fault IS NULL, fault, raise_error({_COMPLAINT_SQL}))")

@@ -32,10 +32,13 @@ _FAULT_CASES = " ".join(f"WHEN {faulty} THEN '{name}'" for name, faulty in _IS_F
 FIRST_FAULT_SQL = f"CASE {_FAULT_CASES} END"
 FAULT_COUNT_SQL = " + ".join(f"int({faulty})" for faulty in _IS_FAULTY.values())
 
+# The columns that screening puts beside those of a transaction.
+SCREENING_SQL = ("fault", "if(fault IS NULL, NULL, raw) AS raw")
 
-def with_fault(raw: DataFrame, fault_sql: str = FIRST_FAULT_SQL) -> DataFrame:
+
+def with_fault(fields: DataFrame, fault_sql: str = FIRST_FAULT_SQL) -> DataFrame:
     """Set `fault`, which is worked out once per row however often it is used."""
-    return raw.withColumn("fault", F.expr(parsing.once(fault_sql)))
+    return fields.withColumn("fault", F.expr(parsing.once(fault_sql)))
 
 
 def is_valid() -> Column:
@@ -73,11 +76,6 @@ def to_transactions(
     return typed.withColumns(derived).selectExpr(*kept, *TRANSACTION_COLUMNS)
 
 
-def with_raw(checked: DataFrame, *columns: str) -> DataFrame:
-    """Add `raw`: the given columns of an invalid row, and null for a valid one."""
-    return checked.selectExpr("*", f"if(fault IS NULL, NULL, struct({', '.join(columns)})) AS raw")
-
-
 def accepted(screened: DataFrame) -> DataFrame:
     """The transactions among screened rows."""
     return screened.where(is_valid()).drop("fault", "raw")

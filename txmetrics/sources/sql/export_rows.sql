@@ -6,12 +6,15 @@ WITH trimmed AS (
     FROM card_export
 ), typed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(t_transaction_date, '\d\d?/\d\d?/(\d\d){1,2} ([01]?\d|2[0-3]):[0-5]\d')
-                THEN try_strptime(regexp_replace(t_transaction_date, '/(\d\d) ', '/20\1 '), '%m/%d/%Y %H:%M')
+           CASE WHEN regexp_full_match(t_transaction_date,
+                                       '\d\d?/\d\d?/(\d\d){1,2} ([01]?\d|2[0-3]):[0-5]\d')
+                THEN try_strptime(regexp_replace(t_transaction_date, '/(\d\d) ', '/20\1 '),
+                                  '%m/%d/%Y %H:%M')
            END AS ts,
            CASE WHEN regexp_full_match(t_account, '[+-]?\d+') THEN try_cast(t_account AS BIGINT)
            END AS account_value,
-           CASE WHEN regexp_full_match(COLUMNS('^t_(amount|latitude|longitude)$'), '[0-9eE.+-]*[0-9.]')
+           CASE WHEN regexp_full_match(COLUMNS('^t_(amount|latitude|longitude)$'),
+                                       '[0-9eE.+-]*[0-9.]')
                  AND isfinite(try_cast(COLUMNS('^t_(amount|latitude|longitude)$') AS DOUBLE))
                 THEN try_cast(COLUMNS('^t_(amount|latitude|longitude)$') AS DOUBLE)
            END AS '\1_value'

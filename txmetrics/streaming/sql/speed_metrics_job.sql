@@ -13,7 +13,8 @@ FROM (
     FROM topic_payments WHERE category = 'OCIO'
     UNION ALL BY NAME
     SELECT batch_start, 'last_period' AS metric, customer, count(*) AS figure
-    FROM topic_payments WHERE ts > TIMESTAMP '2009-01-01' AND ts < TIMESTAMP '2009-01-30' GROUP BY ALL
+    FROM topic_payments WHERE ts > TIMESTAMP '2009-01-01' AND ts < TIMESTAMP '2009-01-30'
+    GROUP BY ALL
     UNION ALL BY NAME
     SELECT batch_start, 'top_customers' AS metric, customer, round(sum(money), 2)::DOUBLE AS figure
     FROM topic_payments GROUP BY ALL

@@ -4,7 +4,8 @@ WITH per_batch AS (
            count(DISTINCT customer) FILTER (amount > 500) AS topicoClientesSupQuini,
            count(DISTINCT (city, customer)) AS topicoClienteCiudad,
            count(*) FILTER (category = 'OCIO') AS topicoTransaccionesOcio,
-           count(DISTINCT customer) FILTER (ts > TIMESTAMP '2009-01-01' AND ts < TIMESTAMP '2009-01-30')
+           count(DISTINCT customer)
+               FILTER (ts > TIMESTAMP '2009-01-01' AND ts < TIMESTAMP '2009-01-30')
                AS topicoTransaccionesUltimoMes,
            count(DISTINCT customer) AS topicoMejoresClientes,
            count(DISTINCT (city, card)) AS topicoTarjetasCiudad
