@@ -1,5 +1,7 @@
 """Choosing the file format of an output."""
 
+from functools import cache
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import SparkSession
 _AVRO_PROVIDERS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
+@cache
 def _is_installed(spark: SparkSession, provider: str) -> bool:
     try:
         spark.read.format(provider).schema("probe int").load([])

@@ -55,7 +55,8 @@ def run_stateful_stream(
     """Like `run_stream`, for rows that come out of Spark's state store.
 
     `store` says whether the micro-batch was new to it. One that it skips after a restart is
-    computed all the same, because only that brings the state up to date.
+    computed all the same, because only that brings the state up to date. Large state needs the
+    RocksDB store, which `session.SESSION_SETTINGS` selects.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -80,10 +81,17 @@ def upsert_stream(topic: Topic, aggregate: DataFrame, folder: str, *keys: str) -
 
 
 @contextmanager
-def computed_once(rows: DataFrame) -> Iterator[int]:
-    """Cache a micro-batch for the several outputs that are drawn from it, and give its size."""
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep a micro-batch from its first use on, so that it is not fetched or parsed again."""
     rows.persist()
     try:
-        yield rows.count()
+        yield
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[int]:
+    """Cache a micro-batch now, for outputs that draw on it side by side, and give its size."""
+    with cached(rows):
+        yield rows.count()

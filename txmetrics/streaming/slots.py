@@ -9,6 +9,7 @@ Here a record that turns up after its slot was closed is still published, in row
 
 import threading
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from txmetrics import files
 from txmetrics.functions import parsing, times
 from txmetrics.sinks.folders import MICRO_BATCH, Label, OutputFolder
 from txmetrics.sources.topic import Topic
-from txmetrics.streaming.runner import BATCH_LENGTH, run_stream
+from txmetrics.streaming.runner import BATCH_LENGTH, cached, run_stream
 
 Handler = Callable[[DataFrame, Label], None]
 
@@ -54,7 +55,7 @@ class _OpenSlots:
 
     def add(self, records: DataFrame, number: int) -> None:
         """Take a micro-batch and pass on the slots that it completes."""
-        with self._lock:
+        with self._lock, cached(records) if self._cuts_slots else nullcontext():
             if self._is_marked(self._open, "closed"):
                 # An earlier run began to close these slots and may not have finished.
                 self.close()
