@@ -127,6 +127,14 @@ def test_a_table_of_lines_reads_like_the_files(spark):
     assert rows_of(found.select("customer", "geo.city", "description")) == CSV_TEXTS
 
 
+def test_quoting_the_last_field_changes_nothing(spark):
+    texts = [HEADER, message(description="a\0b"), message(description='"a\0b"')]
+    lines = [("a", number, line) for number, line in enumerate(texts)]
+    table = frame(spark, lines, "source_file string, line_no bigint, line_text string")
+    found = csv_files.split_partner_lines(table).select("description")
+    assert rows_of(found) == [("a\0b",)] * 2
+
+
 def test_messages_split_at_every_comma_and_keep_empty_text(spark):
     sent = records(
         spark,

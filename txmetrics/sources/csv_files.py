@@ -78,7 +78,9 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _split_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    fields = F.from_csv("line_text", RAW_SCHEMA, CSV_DIALECT)
+    # Spark's parser drops NUL characters from a quoted field unless another field follows it.
+    line = F.expr("if(contains(line_text, char(0)), line_text || ',', line_text)")
+    fields = F.from_csv(line, RAW_SCHEMA, CSV_DIALECT)
     return (
         lines.where(~text.is_blank("line_text"))
         .join(as_lookup(headers), ["source_file", "line_text"], "left_anti")
