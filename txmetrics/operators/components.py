@@ -31,7 +31,8 @@ def with_component(
     for seed in count():
         links = scratch.store(_distinct_links(links), "links")
         tasks = max(math.ceil(links.count() / links_per_task), 1)
-        leaders = as_lookup(_contract(links.repartitionByRange(tasks, "a", "b"), seed))
+        shares = links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
+        leaders = as_lookup(_contract(shares, seed))
         contractions.append(leaders)
         if tasks == 1:
             break

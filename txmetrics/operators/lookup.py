@@ -1,6 +1,8 @@
 """Joining many rows to a table whose size is not known in advance."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -8,6 +10,8 @@ from txmetrics import scratch
 
 BROADCAST_LIMIT_SETTING = "spark.txmetrics.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
+# A key with this share of all rows is spread over the tasks of a join.
+HOT_KEY_SHARE = 0.001
 
 
 def size_in_bytes(table: DataFrame) -> int:
@@ -27,5 +31,38 @@ def as_lookup(table: DataFrame) -> DataFrame:
     adaptive execution needs before it will split a hot key of the left side over many tasks.
     """
     stored = scratch.checkpoint(table)
+    return F.broadcast(stored) if _fits_a_broadcast(stored) else stored.hint("merge")
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, in which a few keys may be very frequent, to a table of unknown size.
+
+    Null keys equal each other. The table is computed once and broadcast if it measures small.
+    Otherwise one more pass over `rows` finds their hot keys, of which there are at most
+    1 / HOT_KEY_SHARE. Those are salted by the partition they come from, and their rows of the
+    table are repeated for every salt. This needs no help from adaptive execution.
+    """
+    twins = [f"_lookup_{key}" for key in keys]
+    stored = scratch.checkpoint(table.withColumnsRenamed(dict(zip(keys, twins))))
+    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in zip(keys, twins)]
+    if _fits_a_broadcast(stored):
+        return rows.join(F.broadcast(stored), equal, how).drop(*twins)
+
+    hot = rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salts(names: Sequence[str]) -> Column:
+        typed = (F.col(name).cast(rows.schema[key].dataType) for key, name in zip(keys, names))
+        return F.when(F.xxhash64(*typed).isin(hot), tasks).otherwise(1)
+
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts(keys))
+    repeated = stored.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts(twins) - 1)))
+    equal.append(F.col("_salt") == F.col("_lookup_salt"))
+    return salted.join(repeated.hint("merge"), equal, how).drop(*twins, "_salt", "_lookup_salt")
+
+
+def _fits_a_broadcast(table: DataFrame) -> bool:
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(stored) if size_in_bytes(stored) <= limit else stored.hint("merge")
+    return size_in_bytes(table) <= limit
