@@ -79,6 +79,25 @@ def test_merges_add_up_and_each_version_counts_once(spark, tmp_path, snapshot_ev
     assert rows_of(first_version) == [("a", 1), ("b", 1)]
 
 
+def test_old_versions_expire_but_only_those_of_the_same_run(spark, tmp_path):
+    def table():
+        return KeyedTable(spark, str(tmp_path), add_up("key"), snapshot_every=1, snapshots_kept=2)
+
+    table().merge(counts(spark, a=1), 0)
+    restarted = table()
+    for version in range(1, 5):
+        restarted.merge(counts(spark, a=1), version)
+    assert [int(label.partition(".")[0]) for label in restarted.parts.labels()] == [0, 3, 4]
+    assert rows_of(table().read()) == [("a", 5)]
+
+
+def test_a_named_merge_counts_once_whatever_came_between(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), add_up("key"), snapshot_every=2)
+    for name in ("week.1", "week", "other", "week.1", "week"):
+        table.merge_once(counts(spark, a=1), name)
+    assert rows_of(table.read()) == [("a", 3)]
+
+
 def test_a_failed_merge_leaves_the_last_good_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), add_up("key"), snapshot_every=1)
     table.merge(counts(spark, a=1))

@@ -45,3 +45,30 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to `path`."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+class OwnFolders:
+    """The folders that one writer has made in this run. Nothing else can be removed through it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def note(self, folder: str) -> None:
+        """Remember a folder that the writer has just made."""
+        self._made.add(folder)
+
+    def remove(self, folder: str, subfolder: str | None = None) -> bool:
+        """Remove a noted folder, or one inside it; false if the folder is not the writer's own."""
+        if folder not in self._made:
+            return False
+        if not subfolder:
+            self._made.remove(folder)
+        system, location = _locate(self._spark, f"{folder}/{subfolder or ''}")
+        return system.delete(location, True)

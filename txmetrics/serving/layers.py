@@ -56,9 +56,9 @@ def track_card_city(
 ) -> DataFrame:
     """Start `<folder>/table` from the batch totals per city and card, and merge the stream in.
 
-    The table is small and read often, so every micro-batch stores a complete new version of it.
+    A micro-batch stores only the keys it changes, and superseded versions expire.
     """
-    table = TotalsTable(topic.spark, f"{folder}/table", ("city", "card"), snapshot_every=1)
+    table = TotalsTable(topic.spark, f"{folder}/table", ("city", "card"))
     columns = (_shared_key("geo.city"), _shared_key("card"), "amount")
     table.add(batch.where(_is_history(cutoff)).select(*columns), version=0)
 

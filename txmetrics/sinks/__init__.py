@@ -1 +1,4 @@
-"""Outputs that a stopped job can be run into again. None of them ever deletes or overwrites."""
+"""Outputs that a stopped job can be run into again.
+
+None overwrites anything. Those that expire old versions remove only what they wrote in this run.
+"""

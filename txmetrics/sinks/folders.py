@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import cache
 
@@ -36,12 +37,17 @@ class OutputFolder:
         path: str,
         label_column: str = RUN_LABEL,
         file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.label_column = label_column
         self.file_format = file_format
+        self._partition_by = list(partition_by) or None
+        self._write_options = write_options or {}
         self._schema: StructType | None = None
+        self._own = files.OwnFolders(spark)
 
     def labels(self) -> list[str]:
         """The labels of all finished parts, sorted."""
@@ -51,29 +57,40 @@ class OutputFolder:
 
     def has(self, label: Label) -> bool:
         """Whether the part with this label is finished."""
-        return files.exists(self.spark, self._part_path(label))
+        return files.exists(self.spark, self.part_path(label))
 
     def stage(self, rows: DataFrame) -> str:
         """The first half of `append`: write rows where no reader sees them, and say where."""
+        self._schema = rows.schema
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        rows.write.format(self.file_format).save(staging)
+        writer = rows.write.options(**self._write_options)
+        writer.save(staging, self.file_format, partitionBy=self._partition_by)
         return staging
 
+    def commit(self, staging: str, label: Label) -> None:
+        """The second half of `append`: make what `stage` wrote the part `label`."""
+        files.rename(self.spark, staging, self.part_path(label))
+        self._own.note(self.part_path(label))
+
     def append(self, rows: DataFrame, label: Label) -> bool:
         """Store `rows` as the part `label` unless it is there already; say whether it was new."""
         self._schema = rows.schema
         if self.has(label):
             return False
-        files.rename(self.spark, self.stage(rows), self._part_path(label))
+        self.commit(self.stage(rows), label)
         return True
 
+    def discard(self, label: Label, subfolder: str | None = None) -> bool:
+        """Remove a part, or one of its partitions, provided that this very object wrote it."""
+        return self._own.remove(self.part_path(label), subfolder)
+
     def read(self, *labels: Label) -> DataFrame:
         """The rows of the given parts, or of all parts, as they were appended."""
         return self.read_labelled(*labels).drop(self.label_column)
 
     def read_labelled(self, *labels: Label) -> DataFrame:
         """Like `read`, with each row's label as a last text column."""
-        paths = [self._part_path(label) for label in labels] or [self.path]
+        paths = [self.part_path(label) for label in labels] or [self.path]
         schema = StructType(list(self._row_schema())).add(self.label_column, StringType())
         return self.spark.read.load(paths, self.file_format, schema, basePath=self.path)
 
@@ -82,10 +99,11 @@ class OutputFolder:
             labels = self.labels()
             if not labels:
                 raise FileNotFoundError(f"nothing has been stored in {self.path}")
-            self._schema = self.spark.read.load(self._part_path(labels[0]), self.file_format).schema
+            self._schema = self.spark.read.load(self.part_path(labels[0]), self.file_format).schema
         return self._schema
 
-    def _part_path(self, label: Label) -> str:
+    def part_path(self, label: Label) -> str:
+        """Where the part with this label lies, or will lie."""
         if not re.fullmatch(r"[\w.-]+", str(label), re.ASCII):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         return f"{self.path}/{self.label_column}={label}"

@@ -11,6 +11,7 @@ from txmetrics.sinks.folders import OutputFolder
 Combine = Callable[[DataFrame], DataFrame]
 
 SNAPSHOT_EVERY = 32
+SNAPSHOTS_KEPT = 3
 
 
 class KeyedTable:
@@ -21,14 +22,25 @@ class KeyedTable:
     change and not as much as the table; reading combines the latest snapshot with the changes
     since. Every `snapshot_every`-th merge stores a new snapshot instead. Each merge is one part of
     an `OutputFolder`, so readers always see the last finished version.
+
+    Numbered merges, as a stream makes them, also expire what this object wrote before the last
+    `snapshots_kept` snapshots. Readers of those have that long to finish.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Combine, snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Combine,
+        snapshot_every: int = SNAPSHOT_EVERY,
+        snapshots_kept: int = SNAPSHOTS_KEPT,
     ):
+        if snapshots_kept < 1:
+            raise ValueError("the latest snapshot must be kept")
         self.parts = OutputFolder(spark, path, "version")
         self.combine = combine
         self.snapshot_every = snapshot_every
+        self.snapshots_kept = snapshots_kept
         self._after_own_merge: list[str] = []
 
     def exists(self) -> bool:
@@ -41,15 +53,19 @@ class KeyedTable:
         # a folder that grows with every micro-batch.
         remembered = [] if version is None else self._after_own_merge
         current = remembered or self._current_parts()
-        latest = int(current[-1].partition(".")[0]) if current else -1
-        version = latest + 1 if version is None else version
-        if version <= latest:
+        if version is not None and version < _next_version(current):
             return False
-        if len(current) >= self.snapshot_every:
-            rows, current = rows.unionByName(self.parts.read(*current)), []
-        label = f"{version:012d}.{'change' if current else 'snapshot'}"
-        self.parts.append(self.combine(rows), label)
-        self._after_own_merge = [*current, label]
+        self._store(rows, current, f"{version or _next_version(current):012d}")
+        if version is not None and len(self._after_own_merge) == 1:
+            self._expire()
+        return True
+
+    def merge_once(self, rows: DataFrame, name: str) -> bool:
+        """Merge `rows` in unless a merge of this name has been; for sources that take turns."""
+        if any(label.partition(".")[2].rpartition(".")[0] == name for label in self.parts.labels()):
+            return False
+        current = self._current_parts()
+        self._store(rows, current, f"{_next_version(current):012d}.{name}")
         return True
 
     def read(self) -> DataFrame:
@@ -64,6 +80,23 @@ class KeyedTable:
         snapshot = max((label for label in labels if label.endswith(".snapshot")), default="")
         return [label for label in labels if label >= snapshot]
 
+    def _store(self, rows: DataFrame, current: list[str], version: str) -> None:
+        if len(current) >= self.snapshot_every:
+            rows, current = rows.unionByName(self.parts.read(*current)), []
+        label = f"{version}.{'change' if current else 'snapshot'}"
+        self.parts.append(self.combine(rows), label)
+        self._after_own_merge = [*current, label]
+
+    def _expire(self) -> None:
+        labels = self.parts.labels()
+        kept = [label for label in labels if label.endswith(".snapshot")][-self.snapshots_kept :]
+        for label in labels[: labels.index(kept[0])]:
+            self.parts.discard(label)
+
+
+def _next_version(parts: list[str]) -> int:
+    return int(parts[-1].partition(".")[0]) + 1 if parts else 0
+
 
 def add_up(*keys: str) -> Combine:
     """Combine the rows of a key by summing every other column."""
@@ -89,14 +122,8 @@ def keep_latest(*keys: str) -> Combine:
 class TotalsTable(KeyedTable):
     """A keyed table of `transactions` and `total` spend, to which payments are added."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: tuple[str, ...],
-        snapshot_every: int = SNAPSHOT_EVERY,
-    ):
-        super().__init__(spark, path, add_up(*keys), snapshot_every)
+    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...]):
+        super().__init__(spark, path, add_up(*keys))
         self.keys = keys
 
     def add(self, payments: DataFrame, version: int | None = None) -> None:
