@@ -62,6 +62,14 @@ def test_categories_with_little_or_nothing_to_learn_from(spark, labels, expected
     ]
 
 
+def test_codes_and_empty_descriptions_are_learned_like_words(spark, as_if_large):
+    kinds = {"MCC 7832": "OCIO", "MCC 6300": "SEGUROS", "6513": "ARRENDAMIENTO", None: "OCIO"}
+    paid = ledger_transactions(spark, *(dict(description=one) for one in kinds for _ in range(5)))
+    expected = list(enumerate((label for label in kinds.values() for _ in range(5)), start=1))
+    labels = frame(spark, expected[::2], "transaction_id bigint, label string")
+    assert rows_of(descriptions.predict_categories(paid, labels).drop("confidence")) == expected
+
+
 def test_segments_explain_most_of_the_variance_and_are_repeatable(spark, duck, data_dir):
     sql = """
         SELECT customer, avg((category = 'OCIO')::INT), avg((category = 'SEGUROS')::INT),
@@ -112,6 +120,13 @@ def test_forecast_repeats_weekdays_and_standing_orders_and_ignores_the_future(sp
     ]
 
 
+def test_the_oldest_history_counts_in_the_forecast(spark):
+    history = [dict(ts=datetime(2008, 7, 1, 9), city="Oldtown"), dict(ts=datetime(2009, 2, 10, 9))]
+    found = forecast.forecast_cities(ledger_transactions(spark, *history))
+    totals = dict(rows_of(found.groupBy("city").sum("forecast")))
+    assert 0 < totals["OLDTOWN"] < totals["MADRID"]
+
+
 def test_forecast_without_history_is_empty(spark):
     only_later = ledger_transactions(spark, dict(ts=datetime(2009, 3, 1)))
     assert forecast.forecast_cities(only_later).isEmpty()
@@ -139,6 +154,14 @@ def test_propensity_ranks_next_months_payers_first_from_history_alone(spark, duc
     assert [row[:2] for row in blind] == [row[:2] for row in found]
 
 
+def test_the_oldest_history_counts_in_the_score(spark, data_dir):
+    long_ago = [dict(ts=datetime(2001, 1, 1), customer=name) for name in ("Old A", "Old B")]
+    added = ledger_transactions(spark, long_ago[0], long_ago[1] | dict(amount=900.0))
+    scored = propensity.score_customers(ledger.read_payments(spark, data_dir).union(added))
+    scores = dict(rows_of(scored.select("customer", "score")))
+    assert scores["OLD A"] < scores["OLD B"]
+
+
 def test_propensity_with_a_single_outcome_is_the_smoothed_base_rate(spark):
     paid = ledger_transactions(
         spark, dict(ts=datetime(2008, 12, 1)), dict(ts=datetime(2009, 2, 1), amount=501.0)

@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS_SQL = "rint(amount * 1e6) / 1e4"
+# Huge amounts have no fractions of a cent to keep, and must not overflow on the way.
+CENTS_SQL = "if(abs(amount) < 1e12, rint(amount * 1e6) / 1e4, rint(amount * 100))"
 TOTAL_SQL = f"round(sum({CENTS_SQL})) / 100"
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from txmetrics import scratch
 from txmetrics.functions import geo, text, times
 from txmetrics.functions.categories import CATEGORIES
-from txmetrics.operators.lookup import as_lookup
+from txmetrics.operators.lookup import join_lookup
 
 ASPECTS = ("amount", "hour", "place", "category")
 
@@ -31,7 +31,7 @@ def score_payments(payments: DataFrame) -> DataFrame:
     """
     observed = scratch.store(_observe(payments), "payments")
     sums = _sums()
-    habits = as_lookup(observed.where(text.is_present("customer")).groupBy("customer").agg(*sums))
+    habits = observed.where(text.is_present("customer")).groupBy("customer").agg(*sums)
     everyone = observed.agg(*sums).first()
     surprises = (
         _amount_surprise(everyone),
@@ -40,7 +40,7 @@ def score_payments(payments: DataFrame) -> DataFrame:
         _choice_surprise("by_kind", "kind", everyone),
     )
     names = [f"{aspect}_surprise" for aspect in ASPECTS]
-    scored = observed.join(habits, "customer", "left").select(
+    scored = join_lookup(observed, habits, ["customer"], "left").select(
         "transaction_id",
         "customer",
         *(_to_four_places(one).alias(name) for one, name in zip(surprises, names)),

@@ -1,18 +1,15 @@
 """Learning the category of free-text and misspelt descriptions from the labels staff gave."""
 
+import math
 from datetime import UTC, datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics import scratch
 from txmetrics.functions import times
 from txmetrics.functions.categories import CATEGORIES, UNCATEGORISED
-from txmetrics.operators.lookup import as_lookup
+from txmetrics.operators.lookup import join_lookup
 
 DEFAULT_LEARN_BEFORE = datetime(2009, 1, 1, tzinfo=UTC)
 
@@ -36,44 +33,55 @@ def latest_labels(reviews: DataFrame, before: datetime = DEFAULT_LEARN_BEFORE) -
 def predict_categories(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """A `predicted_category` with its `confidence` for every uncategorised transaction.
 
-    The model is trained on, and applied to, distinct descriptions only.
+    The model is naive Bayes, trained on and applied to distinct descriptions only. It is a table
+    with a row for every term ever labelled, however rare.
     """
+    described = transactions.select("transaction_id", "description", "category")
     described = scratch.store(
-        transactions.select("transaction_id", "description", "category").fillna("", "description"),
+        described.fillna("", "description").withColumn("digest", F.sha2("description", 256)),
         "descriptions",
     )
     examples = described.join(labels, "transaction_id").groupBy("description", "label").count()
     uncategorised = described.where(F.col("category") == UNCATEGORISED)
-    predictions = _classify(uncategorised.select("description").distinct(), examples)
-    return uncategorised.join(as_lookup(predictions), "description").select(
+    distinct = uncategorised.select("digest", "description").distinct()
+    predictions = _classify(distinct, scratch.checkpoint(examples))
+    return join_lookup(uncategorised, predictions, ["digest"]).select(
         "transaction_id", "predicted_category", "confidence"
     )
 
 
-def _terms() -> Column:
-    """The words of `description` and its overlapping fragments, most of which survive a typo."""
-    spaced = F.regexp_replace(F.concat(F.lit(" "), "description", F.lit(" ")), r"\P{L}+", " ")
-    words = F.regexp_extract_all("description", F.lit(r"(\p{L}+)"))
+def _each_term() -> Column:
+    """The words and numbers of `description`, and its fragments, most of which survive a typo.
+
+    A description without a letter or digit, the empty one too, is a term by itself.
+    """
+    spaced = F.regexp_replace(F.concat(F.lit(" "), "description", F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+    words = F.regexp_extract_all("description", F.lit(r"(\p{L}+|\p{N}+)"))
     fragments = F.regexp_extract_all(spaced, F.lit(f"(?=(.{{{FRAGMENT_LENGTH}}}))"))
-    return F.array_union(words, fragments)
+    terms = F.when(spaced == " ", F.array("description")).otherwise(F.array_union(words, fragments))
+    return F.explode(terms).alias("term")
 
 
 def _classify(descriptions: DataFrame, examples: DataFrame) -> DataFrame:
-    examples = scratch.checkpoint(examples.withColumn("terms", _terms()).where(F.size("terms") > 0))
-    if examples.isEmpty():
-        return descriptions.withColumns(
-            {"predicted_category": F.lit(UNCATEGORISED), "confidence": F.lit(1 / len(CATEGORIES))}
-        )
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="terms", outputCol="features"),
-            NaiveBayes(labelCol="class", weightCol="count"),
-        ]
-    ).fit(examples)
-
-    scored = model.transform(descriptions.withColumn("terms", _terms())).select(
-        "description", vector_to_array(F.col("rawPrediction")).alias("evidence")
+    priors = dict(sorted(examples.groupBy("label").sum("count").collect()))
+    if not priors:
+        unknown = F.lit(UNCATEGORISED).alias("predicted_category")
+        return descriptions.select("digest", unknown, F.lit(1 / len(CATEGORIES)).alias("confidence"))
+
+    uses = scratch.checkpoint(
+        examples.select(_each_term(), "label", "count")
+        .groupBy("term")
+        .agg(*(F.sum((F.col("label") == x).cast("int") * F.col("count")).alias(x) for x in priors))
+    )
+    n_terms, *totals = uses.agg(F.count("*"), *map(F.sum, priors)).first()
+    likelihoods = uses.withColumns(
+        {x: F.log((F.col(x) + 1) / (total + n_terms)) for x, total in zip(priors, totals)}
+    )
+    evidence = (F.coalesce(F.sum(x), F.lit(0.0)) + math.log(count) for x, count in priors.items())
+    scored = (
+        join_lookup(descriptions.select("digest", _each_term()), likelihoods, ["term"], "left")
+        .groupBy("digest")
+        .agg(F.array(*evidence).alias("evidence"))
     )
     strongest = F.array_max("evidence")
     winner = F.array_position("evidence", strongest).cast("int")
@@ -81,7 +89,7 @@ def _classify(descriptions: DataFrame, examples: DataFrame) -> DataFrame:
         "evidence", F.lit(0.0), lambda total, one: total + F.exp((one - strongest) / TERMS_PER_WORD)
     )
     return scored.select(
-        "description",
-        F.element_at(F.lit(model.stages[0].labels), winner).alias("predicted_category"),
-        (1 / odds).alias("confidence"),
+        "digest",
+        F.element_at(F.lit(list(priors)), winner).alias("predicted_category"),
+        F.round(1 / odds, 6).alias("confidence"),
     )

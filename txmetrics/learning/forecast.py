@@ -3,12 +3,11 @@
 A day's transactions have two sources. Standing orders, which fall on midnight exactly, return on
 the same day of each month and are learned city by city. All other payments follow the week: each
 city has its own volume, and the weekday pattern is learned from all cities together, since small
-ones have too little history for a pattern of their own.
+ones have too little history for a pattern of their own. All history counts, recent days more.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,9 @@ from txmetrics import scratch
 from txmetrics.functions import text, times
 
 DEFAULT_FIRST_DAY = date(2009, 2, 15)
-LOOKBACK = timedelta(weeks=16)
+# A day's weight halves with every so many days of age, but never fades to nothing.
+HALF_LIFE_DAYS = 56
+LEAST_WEIGHT = 1e-9
 
 
 def forecast_cities(
@@ -31,21 +32,24 @@ def forecast_cities(
         .groupBy("city", times.day(F.col("ts")).alias("tx_day"))
         .agg(F.count_if(at_midnight).alias("standing"), F.count_if(~at_midnight).alias("casual"))
     )
-    is_recent = (day >= first_day - LOOKBACK) & (day < first_day)
-    casual_by_day = _every_day(
-        dict(daily.where(is_recent).groupBy(day).sum("casual").collect()), first_day
+    is_past = day < first_day
+    casual_by_day = _whole_weeks(
+        dict(daily.where(is_past).groupBy(day).sum("casual").collect()), first_day
     )
+    weights = {past: _weight((first_day - past).days) for past in casual_by_day}
+    weight = _weight(F.date_diff(F.lit(first_day), day))
 
     def total(rows: Column, value: Column) -> Column:
         return F.sum(F.when(rows, value).otherwise(0))
 
     def outlook(target: date) -> Column:
-        same_dates = sum(past.day == target.day for past in casual_by_day)
-        standing = total(is_recent & (F.dayofmonth(day) == target.day), F.col("standing"))
-        casual = total(is_recent, F.col("casual")) * _weekday_share(casual_by_day, target)
+        same_dates = sum(one for past, one in weights.items() if past.day == target.day)
+        standing = total(is_past & (F.dayofmonth(day) == target.day), weight * F.col("standing"))
+        share = _weekday_share(casual_by_day, weights, target)
+        forecast = standing / (same_dates or 1) + total(is_past, weight * F.col("casual")) * share
         return F.struct(
             F.lit(target).alias("tx_day"),
-            (standing / max(same_dates, 1) + casual).alias("forecast"),
+            forecast.alias("forecast"),
             total(day == target, F.col("standing") + F.col("casual")).alias("actual"),
         )
 
@@ -58,17 +62,28 @@ def forecast_cities(
     )
 
 
-def _every_day(counts: Mapping[date, int], end: date) -> dict[date, int]:
-    """The counts from their first day up to `end`, with 0 for the days that have none."""
-    start = min(counts, default=end)
-    calendar = (start + timedelta(offset) for offset in range((end - start).days))
+def _weight(age_in_days: Column | int) -> Column | float:
+    return 0.5 ** (age_in_days / HALF_LIFE_DAYS) + LEAST_WEIGHT
+
+
+def _whole_weeks(counts: Mapping[date, int], end: date) -> dict[date, int]:
+    """The counts of every week before `end` that has any, with 0 for its other days.
+
+    A week in which no city has a row says that the records lack it, not that nobody paid.
+    """
+    weeks = {((end - day).days - 1) // 7 for day in counts}
+    ages = (7 * week + offset for week in weeks for offset in range(1, 8))
+    calendar = (end - timedelta(age) for age in ages if age < end.toordinal())
     return {day: counts.get(day, 0) for day in calendar}
 
 
-def _weekday_share(counts: Mapping[date, int], target: date) -> float:
-    """The share of all the counts that falls on one day of the same weekday as `target`."""
-    overall = sum(counts.values())
-    if not overall:
+def _weekday_share(counts: Mapping[date, int], weights: Mapping[date, float], target: date) -> float:
+    """The share of all the weighted counts that falls on one day of `target`'s weekday."""
+
+    def weighted(days: Iterable[date]) -> float:
+        return sum(weights[day] * counts[day] for day in days)
+
+    alike = [day for day in counts if day.weekday() == target.weekday()]
+    if not weighted(alike):
         return 0.0
-    alike = [count for day, count in counts.items() if day.weekday() == target.weekday()]
-    return fmean(alike or counts.values()) / overall
+    return weighted(alike) / sum(weights[day] for day in alike) / weighted(counts)

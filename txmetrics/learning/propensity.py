@@ -1,7 +1,7 @@
 """The chance that a customer makes a high-value payment in a coming month.
 
-A logistic regression learns how the half year before the last known month foretold that month, and
-is then applied to the half year before the month in question.
+A logistic regression learns how all the history before the last known month foretold that month,
+and is then applied to all the history before the month in question.
 """
 
 from datetime import date
@@ -16,7 +16,6 @@ from txmetrics.functions import text, times
 from txmetrics.settings import DEFAULT_SETTINGS, MetricSettings
 
 DEFAULT_MONTH = date(2009, 2, 1)
-LOOKBACK_MONTHS = 6
 
 
 def score_customers(
@@ -26,7 +25,12 @@ def score_customers(
     age = F.months_between(F.lit(month.replace(day=1)), times.month(F.col("ts"))).cast("int")
     customers = scratch.checkpoint(
         payments.where(text.is_present("customer"))
-        .select("customer", "amount", age.alias("age"), settings.is_high_value().alias("is_high"))
+        .groupBy("customer", age.alias("age"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.count_if(settings.is_high_value()).alias("high"),
+            F.greatest(F.max("amount"), F.lit(0.0)).alias("largest"),
+        )
         .groupBy("customer")
         .agg(_outlook(age=1).alias("past"), _outlook(age=0).alias("coming"))
     )
@@ -46,17 +50,17 @@ def score_customers(
 
 def _outlook(age: int) -> Column:
     """What was known of a customer before the month that lies `age` back, and how it went."""
-    is_high, months_before = F.col("is_high"), F.col("age") - age
-    is_known = months_before.between(1, LOOKBACK_MONTHS)
-    # One bit per month counts the distinct months without a second shuffle.
-    month_bit = F.pow(2, months_before).cast("int")
-    high_months = F.bit_or(F.when(is_known & is_high, month_bit).otherwise(0))
+    is_high, months_before = F.col("high") > 0, F.col("age") - age
+
+    def known(value: Column) -> Column:
+        return F.when(months_before > 0, value).otherwise(0)
+
     features = F.array(
-        F.log1p(F.count_if(is_known)),
-        F.log1p(F.count_if(is_known & is_high)),
-        F.log1p(F.count_if((months_before == 1) & is_high)),
-        F.bit_count(high_months).cast("double"),
-        F.log1p(F.max(F.when(is_known & (F.col("amount") > 0), F.col("amount")).otherwise(0))),
+        F.log1p(F.sum(known(F.col("payments")))),
+        F.log1p(F.sum(known(F.col("high")))),
+        F.log1p(F.sum(known(F.col("high") / months_before))),
+        F.sum(known(is_high.cast("double"))),
+        F.log1p(F.max(known(F.col("largest")))),
     )
     return F.struct(
         F.bool_or(months_before > 0).alias("has_history"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txmetrics import scratch
 from txmetrics.functions import money, text
 from txmetrics.operators.components import with_component
-from txmetrics.operators.lookup import as_lookup
+from txmetrics.operators.lookup import join_lookup
 from txmetrics.operators.similar_names import link_similar_names
 
 
@@ -14,7 +14,7 @@ def _with_group_figures(customers: DataFrame, links: DataFrame, *figures: Column
     """Add aggregates over each customer's linked group, without a window that holds the group."""
     members = scratch.checkpoint(with_component(customers, "customer", links))
     groups = members.groupBy("component").agg(*figures)
-    return members.join(as_lookup(groups), "component").drop("component")
+    return join_lookup(members, groups, ["component"]).drop("component")
 
 
 def group_by_shared_accounts(holders: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def group_by_shared_accounts(holders: DataFrame, transactions: DataFrame) -> Dat
         .agg(F.min("customer").alias("a"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    links = ties.join(as_lookup(first_users), "account").select("a", F.col("customer").alias("b"))
+    links = join_lookup(ties, first_users, ["account"]).select("a", F.col("customer").alias("b"))
     return _with_group_figures(
         ties.groupBy("customer").agg(F.sum("cents").alias("cents")),
         links,

@@ -1,9 +1,12 @@
 """How long customers stay, how much they are worth, and where they pay when away from home."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmetrics import scratch
+from txmetrics.concurrency import run_together
 from txmetrics.functions import money, text, times
 from txmetrics.operators.ordering import exact_cut_points
 
@@ -47,13 +50,13 @@ def value_tiers(payments: DataFrame, tiers: int = TIERS) -> DataFrame:
         cuts = exact_cut_points(customers, figure, "customer", tiers)
         return sum(((figure > cut).cast("int") for cut in cuts), start=F.lit(1))
 
-    return customers.withColumns(
-        {
-            "recency_tier": tier(F.unix_micros("last_paid_at")),
-            "frequency_tier": tier(F.col("transactions")),
-            "spend_tier": tier(F.col("total")),
-        }
-    )
+    figures = {
+        "recency_tier": F.unix_micros("last_paid_at"),
+        "frequency_tier": F.col("transactions"),
+        "spend_tier": F.col("total"),
+    }
+    graded = run_together(customers.sparkSession, [partial(tier, x) for x in figures.values()])
+    return customers.withColumns(dict(zip(figures, graded)))
 
 
 def away_spend(payments: DataFrame) -> DataFrame:
