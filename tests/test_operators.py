@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import edit_distance, frame, groups_of, in_order, rows_of
 from txmetrics.operators import ordering
 from txmetrics.operators.components import with_component
-from txmetrics.operators.lookup import as_lookup
+from txmetrics.operators.lookup import as_lookup, join_lookup
 from txmetrics.operators.nearby import join_nearby
 from txmetrics.operators.similar_names import link_similar_names
 
@@ -141,6 +141,31 @@ def test_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, as_if
     assert "SortMergeJoin(skew=true)" in executed_plan(rows.join(counts, "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_salted_without_adaptive_execution(spark, as_if_large, configure, how):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 9000, 1, 8).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
+    table = rows.where("id < 100").groupBy("key").count()
+    joined = join_lookup(rows, table, ["key"], how)
+
+    other = table.toDF("other", "count")
+    plain = rows.join(other, rows["key"].eqNullSafe(other["other"]), how).drop("other")
+    assert rows_of(joined) == rows_of(plain)
+    tasks = joined.selectExpr("key", "spark_partition_id()").where("key IS NULL").distinct()
+    assert how == "left_anti" or tasks.count() > 3
+
+
+def test_running_totals_start_again_for_each_key(spark, as_if_large, skewed):
+    rows = frame(spark, skewed, SCHEMA)
+    found = ordering.with_running_totals(rows, ["key"], ["value", "id"], {"sum": rows["id"]})
+    expected = [
+        (*row, total)
+        for group in by_key(skewed)
+        for row, total in zip(group, itertools.accumulate(one[2] for one in group))
+    ]
+    assert rows_of(found) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     ("kind", "links_per_task"), [("bigint", 60), ("string", 150), ("string", 9999)]
 )

@@ -1,40 +1,45 @@
 """The speed job: its metrics, whole five-second batches, restarts and live topics."""
 
 import json
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.example import LINES
-from tests.support import HEADER, NOON, frame, in_order, message, rows_of
-from txmetrics.sinks.folders import MICRO_BATCH, MetricFolders
+from tests.support import HEADER, NOON, TopicFolder, assert_same, frame, in_order, message, rows_of
+from txmetrics import crosscheck
+from txmetrics.sinks.revisions import BatchTables
 from txmetrics.sinks.topics import BrokerTopics, FolderTopics
-from txmetrics.sources.topic import from_broker, from_folder
-from txmetrics.streaming import job, landing
+from txmetrics.sources.tables import table_path
+from txmetrics.sources.topic import from_archive, from_broker, from_folder
+from txmetrics.streaming import job, landing, metrics, queries
 
 
-class StoppingFolders(MetricFolders):
-    """Outputs that stop the job just before or just after one label is stored."""
+class StoppingTables(BatchTables):
+    """Outputs that stop the job just before or just after one revision is stored."""
 
-    def __init__(self, spark, root, label, stored):
-        super().__init__(spark, root, MICRO_BATCH)
-        self.label, self.stored = label, stored
+    def __init__(self, spark, root, revision, stored):
+        super().__init__(spark, root)
+        self.revision, self.stored = revision, stored
 
     def publish(self, metric, rows, label):
-        if self.stored or label != self.label:
+        if self.stored or label != self.revision:
             super().publish(metric, rows, label)
-        if label == self.label:
+        if label == self.revision:
             raise RuntimeError("made-up stop")
 
 
 @pytest.fixture
 def outputs(spark, work):
-    return MetricFolders(spark, work, MICRO_BATCH)
+    return BatchTables(spark, work)
 
 
 @pytest.fixture
@@ -81,16 +86,12 @@ def test_batches_too_large_for_a_window_are_ranked_alike(spark, as_if_large, top
     assert ranks == [("CID", 3), ("BOB", 2), ("ANN", 1), ("BOB", 1), ("CID", 2)]
 
 
-def test_an_overlong_list_goes_on_in_further_rows(spark, topic, outputs, work):
-    topic.send(*[message(customer="Al")] * 2, *[message()] * 7, *[message(customer="Bob")] * 3)
-    job.run_speed_job(from_folder(spark, topic.path), outputs, job.SpeedRun(work, longest_list=3))
-    assert rows_of(outputs.read("last_period").select("customer", "payments.record_offset")) == [
-        ("AL", (0, 1)),
-        *(("ANN", offsets) for offsets in ((2, 3, 4), (5, 6, 7), (8,))),
-        ("BOB", (9, 10, 11)),
-    ]
-    listed = job.overview(outputs).where("metric = 'last_period'").select("customer", "figure")
-    assert rows_of(listed) == [("AL", 2), ("ANN", 7), ("BOB", 3)]
+def test_a_very_long_list_is_stored_as_one_row(spark, topic, outputs, work):
+    topic.send(*[message()] * 100_001)
+    run = job.SpeedRun(work, metric_names=["last_period"])
+    job.run_speed_job(from_folder(spark, topic.path), outputs, run)
+    stored = spark.read.parquet(f"{work}/last_period")
+    assert rows_of(stored.selectExpr("transactions", "size(payments)")) == [(100_001, 100_001)]
 
 
 def test_an_archive_can_be_paced_by_size(spark, topic, work):
@@ -108,7 +109,7 @@ def send_cut_slots(topic):
     topic.send((message(), 4.999, 1), (message(), 9, 1), (message(), 10, 0))
 
 
-def test_a_batch_is_published_once_and_whole_however_it_was_cut(spark, topic, outputs, counting):
+def test_a_batch_has_one_whole_result_however_it_was_cut(spark, topic, outputs, counting):
     send_cut_slots(topic)
     for _ in range(2):
         job.run_speed_job(from_folder(spark, topic.path, files_per_batch=1), outputs, counting)
@@ -116,20 +117,20 @@ def test_a_batch_is_published_once_and_whole_however_it_was_cut(spark, topic, ou
 
 
 @pytest.mark.parametrize("stored", [False, True])
-@pytest.mark.parametrize("label", [0, 3, "3-closed"])
+@pytest.mark.parametrize("label", [0, 1, 3])
 def test_where_the_job_stops_does_not_matter(spark, topic, outputs, counting, label, stored):
     send_cut_slots(topic)
     paced = from_folder(spark, topic.path, files_per_batch=1)
     with pytest.raises(Exception, match="made-up stop"):
-        job.run_speed_job(paced, StoppingFolders(spark, counting.folder, label, stored), counting)
+        job.run_speed_job(paced, StoppingTables(spark, counting.folder, label, stored), counting)
     topic.send((message(), 15))
     job.run_speed_job(paced, outputs, counting)
     assert counts_by_second(outputs) == [(0, 4), (5, 2), (10, 1), (15, 1)]
 
 
-def test_held_records_survive_a_restart_without_pacing(spark, topic, outputs, counting):
+def test_unfinished_batches_survive_a_restart_without_pacing(spark, topic, outputs, counting):
     send_cut_slots(topic)
-    stopping = StoppingFolders(spark, counting.folder, 1, stored=True)
+    stopping = StoppingTables(spark, counting.folder, 1, stored=True)
     with pytest.raises(Exception, match="made-up stop"):
         job.run_speed_job(from_folder(spark, topic.path, files_per_batch=1), stopping, counting)
     job.run_speed_job(from_folder(spark, topic.path), outputs, counting)
@@ -138,18 +139,75 @@ def test_held_records_survive_a_restart_without_pacing(spark, topic, outputs, co
 
 def test_nothing_is_doubled_by_a_restart_with_pacing(spark, topic, outputs, counting):
     send_cut_slots(topic)
-    stopping = StoppingFolders(spark, counting.folder, 0, stored=True)
+    stopping = StoppingTables(spark, counting.folder, 0, stored=True)
     with pytest.raises(Exception, match="made-up stop"):
         job.run_speed_job(from_folder(spark, topic.path), stopping, counting)
     job.run_speed_job(from_folder(spark, topic.path, files_per_batch=1), outputs, counting)
     assert counts_by_second(outputs) == [(0, 4), (5, 2), (10, 1)]
 
 
-def test_a_record_that_comes_after_its_batch_closed_is_not_lost(spark, topic, outputs, counting):
-    topic.send((message(), 0), (message(), 60))
-    topic.send((message(), 1, 1))
+def test_a_late_record_revises_its_own_batch_and_no_other(spark, topic, outputs, counting):
+    topic.send((message(), 0), (message(), 30), (message(), 60))
+    topic.send((message(), 1, 1), (message(), 65))
     job.run_speed_job(from_folder(spark, topic.path, files_per_batch=1), outputs, counting)
-    assert counts_by_second(outputs) == [(0, 1), (0, 1), (60, 1)]
+    assert counts_by_second(outputs) == [(0, 2), (30, 1), (60, 1), (65, 1)]
+    assert [count for *_, count in rows_of(outputs.folder("tx_by_city").read(1))] == [2, 1]
+
+
+def test_stored_records_of_other_times_are_not_opened(spark, topic, outputs, counting):
+    topic.send((message(), 0))
+    topic.send((message(), 60))
+    paced = from_folder(spark, topic.path, files_per_batch=1)
+    job.run_speed_job(paced, outputs, counting)
+    for path in Path(counting.folder).glob("journal/entry=0_*/*.parquet"):
+        # Made-up damage, which would fail any micro-batch that opened the file.
+        path.write_bytes(b"not parquet")
+    topic.send((message(), 61))
+    job.run_speed_job(paced, outputs, counting)
+    assert counts_by_second(outputs) == [(0, 1), (60, 2)]
+
+
+def test_a_partition_that_is_silent_for_a_trigger_doubles_no_rank(spark, topic, work):
+    topic.send((message(), 0, 0), (message(), 1, 1))
+    topic.send((message(), 20, 0))
+    topic.send((message(customer="Bob", amount=99), 2, 1), (message(), 21, 1))
+    topics, run = FolderTopics(spark, work), job.SpeedRun(work, metric_names=["top_customers"])
+    job.run_speed_job(from_folder(spark, topic.path, files_per_batch=1), topics, run)
+    fields = "spend_rank bigint", "customer string", "total double"
+    assert rows_of(topics.current("topicoMejoresClientes", *fields)) == [
+        (NOON, 1, "BOB", 99.0),
+        (NOON, 2, "ANN", 20.0),
+        (NOON + timedelta(seconds=20), 1, "ANN", 20.0),
+    ]
+
+
+def test_a_query_resumed_inside_a_slot_gives_each_key_once(spark, tmp_path, work):
+    archive = TopicFolder(Path(table_path(str(tmp_path), "topic_records")))
+    for count in (1, 2):
+        archive.send((message(), count))
+        found = queries.speed_tx_by_city(spark, str(tmp_path), work)
+        assert rows_of(found) == [(NOON, "MADRID", count)]
+
+
+def test_shuffled_files_give_all_seven_outputs_of_one_micro_batch(
+    spark, duck, data_dir, topic, outputs, work, tmp_path
+):
+    records = pq.read_table(table_path(data_dir, "topic_records"))
+    order = random.Random(1).sample(range(len(records)), len(records))
+    for share in range(3):
+        topic.send_table(records.take(order[share::3]))
+    job.run_speed_job(from_folder(spark, topic.path, files_per_batch=1), outputs, job.SpeedRun(work))
+    at_once = job.SpeedRun(str(tmp_path / "at-once"))
+    expected = BatchTables(spark, at_once.folder)
+    job.run_speed_job(from_archive(spark, data_dir), expected, at_once)
+
+    for metric in metrics.FIGURES:
+        assert rows_of(outputs.read(metric)) == rows_of(expected.read(metric))
+    for key in ("customer", "spend_rank"):
+        keys = rows_of(outputs.read("top_customers").select("batch_start", key))
+        assert len(set(keys)) == len(keys)
+    in_sql = duck.sql(crosscheck.statements()["speed_metrics_job"]).to_arrow_table()
+    assert_same(job.overview(outputs), in_sql)
 
 
 def test_a_live_topic_that_goes_quiet_publishes_its_last_batch(spark, topic, outputs, counting):
@@ -158,7 +216,7 @@ def test_a_live_topic_that_goes_quiet_publishes_its_last_batch(spark, topic, out
     with ThreadPoolExecutor() as pool:
         running = pool.submit(job.run_speed_job, live, outputs, counting)
         deadline = time.monotonic() + 120
-        while not outputs.folder("tx_by_city").has("0-closed") and time.monotonic() < deadline:
+        while not outputs.folder("tx_by_city").has(0) and time.monotonic() < deadline:
             time.sleep(0.2)
         for query in spark.streams.active:
             query.stop()
@@ -216,13 +274,15 @@ def test_broker_records_are_mapped_to_topic_records(spark, monkeypatch):
         return frame(spark, [(3, 9, NOON + timedelta(seconds=1), "é,1".encode())], schema)
 
     monkeypatch.setattr(DataStreamReader, "load", load)
-    live = from_broker(spark, "payments", "broker.invalid:9092", records_per_batch=100)
+    secure = {"kafka.security.protocol": "SSL"}
+    live = from_broker(spark, "payments", "broker.invalid:9092", 100, secure)
     assert rows_of(live.records) == [(3, 9, NOON + timedelta(seconds=1), "é,1")]
     assert asked == {
         "format": "kafka",
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "payments",
         "maxOffsetsPerTrigger": "100",
+        **secure,
     }
 
 
@@ -234,5 +294,5 @@ def test_broker_messages_have_a_value_and_no_key(spark, monkeypatch):
         sent.append((options["format"], options["topic"], writer._df.columns, rows_of(writer._df)))
 
     monkeypatch.setattr(DataFrameWriter, "save", save)
-    BrokerTopics("broker.invalid:9092").publish("card_city", spark.range(1), 0)
-    assert sent == [("kafka", "topicoTarjetasCiudad", ["value"], [('{"id":0}',)])]
+    BrokerTopics("broker.invalid:9092").publish("card_city", spark.range(1), 4)
+    assert sent == [("kafka", "topicoTarjetasCiudad", ["value"], [('{"id":0,"revision":4}',)])]

@@ -8,6 +8,9 @@ scan, and the JVM leaves a method of over 8,000 bytes uncompiled.
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
 _PADDING = r"[\x00-\x20]*+"
 _DAY_OF_EVERY_YEAR = "|".join(
     (
@@ -22,13 +25,21 @@ _REAL_DAY = rf"(?:(?:{_DAY_OF_EVERY_YEAR})/\d\d(?:\d\d)?|{_LEAP_DAY})"
 _REAL_TIME = r"(?:[01]?\d|2[0-3]):[0-5]\d"
 
 
-def once(sql: str) -> str:
-    """SQL with the same value, which is computed once per row, and not at all if it goes unused.
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once per row, however many filters use it.
+
+    Catalyst copies a column's expression into every later filter on it, unless a generator made
+    the column. Filters on other columns still pass through, and on to the scan.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def before_filters(sql: str) -> Column:
+    """The same value, in a projection that no later filter is moved ahead of.
 
-    Catalyst copies a column's expression into every later filter on that column, unless it takes
-    the expression for nondeterministic. The condition is always true and only has that effect.
+    The condition is always true; it only makes Catalyst take the column for nondeterministic.
     """
-    return f"if(spark_partition_id() >= 0, {sql}, NULL)"
+    return F.expr(f"if(spark_partition_id() >= 0, {sql}, NULL)")
 
 
 def or_empty(sql: str) -> str:
@@ -48,7 +59,7 @@ class FieldType:
         return f"coalesce({self.check.format(column)}, false)"
 
     def value_sql(self, column: str) -> str:
-        """SQL for the typed value of well-formed text. Any other text may raise an error."""
+        """SQL for the typed value of well-formed text. Only a time may raise an error."""
         return self.conversion.format(column)
 
 
@@ -68,11 +79,11 @@ PAYMENT_TIME = FieldType(
 FINITE_NUMBER = FieldType(
     check="""abs(try_cast({0} AS double)) < double('infinity')
         AND {0} NOT LIKE ALL ('%d%', '%D%', '%f%', '%F%', '%x%', '%X%')""",
-    conversion="double({0})",
+    conversion="try_cast({0} AS double)",
 )
 
 # The cast alone would also take the delete character for padding.
 WHOLE_NUMBER = FieldType(
     check="try_cast({0} AS bigint) IS NOT NULL AND NOT contains({0}, char(127))",
-    conversion="bigint({0})",
+    conversion="try_cast({0} AS bigint)",
 )

@@ -8,14 +8,14 @@ be total: no two rows may tie.
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txmetrics import scratch
-from txmetrics.operators.lookup import as_lookup
+from txmetrics.operators.lookup import as_lookup, join_lookup
 
 Order = Sequence[Column | str]
 
@@ -23,22 +23,14 @@ WINDOW_LIMIT_SETTING = "spark.txmetrics.windowRows"
 DEFAULT_WINDOW_ROWS = 500_000
 
 
-def no_key_exceeds(
-    rows: DataFrame, keys: Sequence[str], limit: int, most_rows: int | None = None
-) -> bool:
-    """Whether every key has at most `limit` rows.
-
-    The keys are counted unless a known bound on all rows, `most_rows`, settles the matter.
-    """
-    if most_rows is not None and most_rows <= limit:
-        return True
-    return rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+def window_rows(rows: DataFrame) -> int:
+    """How many rows of one key the session lets a single task sort."""
+    return int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_ROWS)))
 
 
-def fits_a_window(rows: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> bool:
+def fits_a_window(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether even the largest key has so few rows that one task can easily sort them."""
-    limit = int(rows.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_ROWS)))
-    return no_key_exceeds(rows, keys, limit, most_rows)
+    return rows.groupBy(*keys).count().where(F.col("count") > window_rows(rows)).isEmpty()
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -87,7 +79,7 @@ def with_rank_per_key(
     numbered = with_rank(rows, [*keys, *order], "_position")
     starts = numbered.groupBy(*keys).agg(F.min("_position").alias("_start"))
     return (
-        numbered.join(as_lookup(starts), list(keys))
+        join_lookup(numbered, starts, keys)
         .orderBy("_position")
         .select(*rows.columns, (F.col("_position") - F.col("_start") + 1).alias(name))
     )
@@ -107,6 +99,28 @@ def with_running_share(
     )
 
 
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Column]
+) -> DataFrame:
+    """Add each non-null measure's sum over the rows of the same non-null key, up to this one.
+
+    Only a key that began in an earlier slice needs anything carried over: one row per slice.
+    """
+    slices = scratch.checkpoint(_sorted_slices(rows.withColumns(dict(measures)), [*keys, *order]))
+    by_slice = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        slices.groupBy(*keys, "_slice")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .select(*keys, "_slice", *(F.sum(x).over(earlier).alias(f"_before_{x}") for x in measures))
+        .dropna()
+    )
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_index")
+    totals = {x: F.coalesce(f"_before_{x}", F.lit(0)) + F.sum(x).over(in_slice) for x in measures}
+    joined = slices.join(F.broadcast(carried), [*keys, "_slice"], "left")
+    return joined.withColumns(totals).select(*rows.columns, *measures)
+
+
 def exact_cut_points(rows: DataFrame, value: Column, tie_break: str, parts: int) -> list:
     """The `parts - 1` values at which the sorted rows divide into equal parts; none if empty."""
     slices = scratch.checkpoint(
@@ -156,4 +170,4 @@ def with_lower_median(
     )
     middle_rows = numbered.join(as_lookup(middles), "_position", "left_semi")
     medians = middle_rows.select(key, F.col(value).alias(name))
-    return numbered.join(as_lookup(medians), key).select(*rows.columns, name)
+    return join_lookup(numbered, medians, [key]).select(*rows.columns, name)

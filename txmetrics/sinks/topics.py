@@ -1,12 +1,18 @@
-"""Publishing the speed layer's metrics as messages, one keyless JSON object per row."""
+"""Publishing the speed layer's metrics as messages, one keyless JSON object per row.
 
+Every message also has a `revision`. If records turn up for a batch that was sent already, the
+whole batch is sent again under a higher one, which replaces the earlier messages.
+"""
+
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txmetrics.sinks.folders import MICRO_BATCH, Label, MetricFolders
+from txmetrics.sinks.folders import MetricFolders
+from txmetrics.sinks.revisions import REVISION, latest_revision
 
 # The topic on which consumers expect each metric.
 TOPIC_NAMES = {
@@ -19,14 +25,21 @@ TOPIC_NAMES = {
     "card_city": "topicoTarjetasCiudad",
 }
 
+# A customer's list of payments is one message, however long. Brokers limit the compressed size.
+PRODUCER_OPTIONS = {
+    "kafka.compression.type": "zstd",
+    "kafka.max.request.size": str(128 << 20),
+    "kafka.buffer.memory": str(128 << 20),
+}
+
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 class Publisher(Protocol):
     """Where the speed job sends its metrics."""
 
-    def publish(self, metric: str, rows: DataFrame, label: Label) -> None:
-        """Send one micro-batch's rows of a metric. After a restart a label may come again."""
+    def publish(self, metric: str, rows: DataFrame, revision: int, /) -> None:
+        """Send whole batches of a metric. After a restart, the last revision may come again."""
 
 
 def to_messages(rows: DataFrame) -> DataFrame:
@@ -39,28 +52,42 @@ def from_messages(messages: DataFrame, schema: StructType | str) -> DataFrame:
     return messages.select(F.from_json("value", schema, _JSON_OPTIONS).alias("row")).select("row.*")
 
 
+def _revised_messages(rows: DataFrame, revision: int) -> DataFrame:
+    return to_messages(rows.withColumn(REVISION, F.lit(revision)))
+
+
 class BrokerTopics:
-    """Kafka topics. Delivery is at least once: a micro-batch that is done again is sent again."""
+    """Kafka topics. Delivery is at least once: a micro-batch that is done again is sent again.
+
+    `options` go to Spark's Kafka sink, for security, compression, message size and the like.
+    """
 
-    def __init__(self, servers: str):
-        self.servers = servers
+    def __init__(self, servers: str, options: Mapping[str, str] | None = None):
+        self._options = {"kafka.bootstrap.servers": servers, **PRODUCER_OPTIONS, **(options or {})}
 
-    def publish(self, metric: str, rows: DataFrame, label: Label) -> None:
-        """Send one micro-batch's rows of a metric to its topic."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": TOPIC_NAMES[metric]}
-        to_messages(rows).write.save(format="kafka", **options)
+    def publish(self, metric: str, rows: DataFrame, revision: int) -> None:
+        """Send whole batches of a metric to its topic."""
+        options = self._options | {"topic": TOPIC_NAMES[metric]}
+        _revised_messages(rows, revision).write.save(format="kafka", **options)
 
 
 class FolderTopics:
     """Folders of JSON lines that stand in for the topics. Each message is stored exactly once."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._folders = MetricFolders(spark, root, MICRO_BATCH, "text")
+        self._folders = MetricFolders(spark, root, REVISION, "text")
 
-    def publish(self, metric: str, rows: DataFrame, label: Label) -> None:
-        """Append one micro-batch's rows of a metric to its topic's folder."""
-        self._folders.publish(TOPIC_NAMES[metric], to_messages(rows), label)
+    def publish(self, metric: str, rows: DataFrame, revision: int) -> None:
+        """Append whole batches of a metric to its topic's folder."""
+        self._folders.publish(TOPIC_NAMES[metric], _revised_messages(rows, revision), revision)
 
     def read(self, topic: str) -> DataFrame:
-        """All messages of a topic."""
+        """All messages of a topic, replaced ones included."""
         return self._folders.read(topic)
+
+    def current(self, topic: str, *fields: str) -> DataFrame:
+        """`batch_start` and further fields, like 'city string', of the messages that still hold."""
+        schema = ", ".join(["batch_start timestamp", *fields, f"{REVISION} bigint"])
+        sent = from_messages(self.read(topic), schema)
+        revised = len(self._folders.folder(topic).labels()) > 1
+        return (latest_revision(sent) if revised else sent).drop(REVISION)

@@ -1,6 +1,7 @@
 """Export rows: the batch layer's input, as `source_file`, `line_no` and the eleven raw fields."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,16 +16,17 @@ ORIGIN = ("source_file", "line_no")
 # Whether a row holds the field names. Joined files have such rows anywhere.
 HEADER_SQL = " AND ".join(f"{name} <=> '{name}'" for name in RAW_FIELDS)
 
-_MALFORMED_SQL = f"fault IS NOT NULL AND NOT ({HEADER_SQL})"
+_NAMES = ",".join(RAW_FIELDS)
+# Where no field is null, one comparison finds the header with far less generated code.
+_MALFORMED_SQL = f"fault IS NOT NULL AND concat_ws(',', {_NAMES}) <> '{_NAMES}'"
 _TEXT_CASES = " ".join(f"WHEN '{name}' THEN raw.{name}" for name in payments.CHECKED_FIELDS)
 _FAULTY_TEXT_SQL = f"CASE fault {_TEXT_CASES} END"
 _COMPLAINT_SQL = f"""format_string("malformed %s '%s' in %s",
     fault, {_FAULTY_TEXT_SQL}, concat_ws(', line ', source_file, line_no))"""
 
 # Ids depend neither on the run nor on how rows are partitioned. Each file gets a range of its own,
-# since a hash per row would collide among billions; only rows without a line number use one.
-_ID_SQL = f"""
-    coalesce(xxhash64(source_file) ^ line_no, xxhash64(source_file, {", ".join(RAW_FIELDS)}))"""
+# since a hash per row would collide among billions.
+_ID_SQL = "xxhash64(source_file) ^ line_no"
 
 
 def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +40,18 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions(
-    rows: DataFrame, strict: bool = False, rules: Mapping[str, str] = STANDARD_RULES
+    rows: DataFrame,
+    strict: bool = False,
+    rules: Mapping[str, str] = STANDARD_RULES,
+    missing: str = text.MISSING,
 ) -> DataFrame:
-    """One transaction per valid row, with its file and line. Missing text becomes 'NULL'.
+    """One transaction per valid row, with its file and line. Missing text becomes `missing`.
 
     Headers are dropped. Malformed rows are passed over, or fail the job if `strict`.
     """
     valid = _checked(rows, strict).where(payments.is_valid())
-    return payments.to_transactions(valid, _ID_SQL, ORIGIN, rules, _text_sql)
+    text_sql = partial(_text_sql, missing=missing)
+    return payments.to_transactions(valid, _ID_SQL, ORIGIN, rules, text_sql)
 
 
 def screen(
@@ -73,18 +79,15 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
 
 def _checked(rows: DataFrame, strict: bool) -> DataFrame:
     """Add `fault`, and `raw` with the row as it came."""
-    filled = rows.selectExpr(
+    checked = payments.with_fault(rows.select(*ORIGIN, *RAW_FIELDS)).selectExpr(
         *ORIGIN,
+        "fault",
         *(f"{parsing.or_empty(name)} AS {name}" for name in RAW_FIELDS),
         f"struct({', '.join(ORIGIN + RAW_FIELDS)}) AS raw",
     )
-    checked = payments.with_fault(filled)
-    if not strict:
-        # A header is never valid, and not looking for it spares reading the unused fields.
-        return checked
-    fault_or_stop = f"if({_MALFORMED_SQL}, raise_error({_COMPLAINT_SQL}), fault)"
-    return payments.with_fault(checked, fault_or_stop)
+    # A header is never valid, and not looking for it spares reading the unused fields.
+    return payments.stop_where(checked, _MALFORMED_SQL, _COMPLAINT_SQL) if strict else checked
 
 
-def _text_sql(field: str) -> str:
-    return f"if({field} <> '', {text.normalise_sql(field)}, '{text.MISSING}')"
+def _text_sql(field: str, missing: str = text.MISSING) -> str:
+    return f"if({field} <> '', {text.normalise_sql(field)}, '{missing}')"

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txmetrics.functions import parsing, text
 from txmetrics.functions.categories import STANDARD_RULES
@@ -50,24 +51,24 @@ def screen(
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The invalid records, unchanged, each with the first reason that applies."""
-    invalid = _checked(records, strict=False).where(~payments.is_valid())
-    return invalid.selectExpr(*ORIGIN, "fault AS reason", "message")
+    return rejected_among(_checked(records, strict=False))
+
+
+def rejected_among(screened: DataFrame) -> DataFrame:
+    """Like `rejected_records`, for records that have been screened already."""
+    origin = (f"raw.{name}" for name in ORIGIN)
+    return screened.where(~payments.is_valid()).selectExpr(*origin, "fault AS reason", "raw.message")
 
 
 def _checked(records: DataFrame, strict: bool) -> DataFrame:
     """Add the fields, `fault` and `raw`. A message splits at every comma; quotes are data."""
     count = len(RAW_FIELDS)
-    parts = parsing.once(f"split(message, ',', {count + 1})")
-    fields = (parsing.or_empty(f"get(parts, {position})") for position in range(count))
-    is_complete = parsing.once(f"get(parts, {count - 1}) IS NOT NULL")
-    split = records.selectExpr("*", f"{parts} AS parts").selectExpr(
+    split = parsing.with_computed_once(records, "parts", F.split("message", ",", count + 1))
+    fields = split.selectExpr(
         *ORIGIN,
         "message",
-        *(f"{field} AS {name}" for field, name in zip(fields, RAW_FIELDS)),
-        f"struct({', '.join(ORIGIN)}, message) AS raw",
-        f"{is_complete} AS is_complete",
+        *(f"{parsing.or_empty(f'get(parts, {at})')} AS {name}" for at, name in enumerate(RAW_FIELDS)),
+        f"get(parts, {count - 1}) IS NOT NULL AS is_complete",
     )
-    checked = payments.with_fault(split, _FAULT_SQL)
-    if not strict:
-        return checked
-    return payments.with_fault(checked, f"if(fault IS NULL, fault, raise_error({_COMPLAINT_SQL}))")
+    checked = payments.with_fault(fields, _FAULT_SQL).withColumn("raw", F.struct(*ORIGIN, "message"))
+    return payments.stop_where(checked, "fault IS NOT NULL", _COMPLAINT_SQL) if strict else checked

@@ -2,7 +2,7 @@
 
 A job that needs the valid and the invalid input alike *screens* it: every row gets `fault` and
 the transaction columns, and an invalid one also keeps its original columns in `raw`. Once that is
-stored or cached, `accepted` and `set_aside` give the two parts without a second read of the source.
+stored, `accepted` and `set_aside` give the two parts without a second read of the source.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -37,8 +37,14 @@ SCREENING_SQL = ("fault", "if(fault IS NULL, NULL, raw) AS raw")
 
 
 def with_fault(fields: DataFrame, fault_sql: str = FIRST_FAULT_SQL) -> DataFrame:
-    """Set `fault`, which is worked out once per row however often it is used."""
-    return fields.withColumn("fault", F.expr(parsing.once(fault_sql)))
+    """Add `fault`, which is worked out once per row however often it is used."""
+    return parsing.with_computed_once(fields, "fault", F.expr(fault_sql))
+
+
+def stop_where(checked: DataFrame, condition_sql: str, complaint_sql: str) -> DataFrame:
+    """Fail the job at the first row that meets a condition, even if a later filter would drop it."""
+    fault_or_stop = f"if({condition_sql}, raise_error({complaint_sql}), fault)"
+    return checked.withColumn("fault", parsing.before_filters(fault_or_stop))
 
 
 def is_valid() -> Column:
@@ -46,10 +52,6 @@ def is_valid() -> Column:
     return F.isnull("fault")
 
 
-def _value_sql(field: str) -> str:
-    return f"if(fault IS NULL, {CHECKED_FIELDS[field].value_sql(field)}, NULL)"
-
-
 def to_transactions(
     checked: DataFrame,
     id_sql: str,
@@ -59,13 +61,14 @@ def to_transactions(
 ) -> DataFrame:
     """Type, normalise and categorise raw payments, with the `kept` columns in front.
 
-    The payments come with their `fault`; where they have one, time and numbers are null.
+    The payments come with their `fault`; where they have one, the time is null. No other column
+    depends on it, so a filter on amount or category drops rows before they are validated.
     """
     typed = checked.selectExpr(
         *kept,
         f"{id_sql} AS transaction_id",
-        f"{parsing.once(_value_sql('transaction_date'))} AS ts",
-        *(f"{_value_sql(name)} AS {name}" for name in NUMBER_FIELDS),
+        f"if(fault IS NULL, {parsing.PAYMENT_TIME.value_sql('transaction_date')}, NULL) AS ts",
+        *(f"{kind.value_sql(name)} AS {name}" for name, kind in NUMBER_FIELDS.items()),
         *(f"{text_sql(name)} AS {name}" for name in TEXT_FIELDS),
         f"'{geo.UNKNOWN_COUNTRY}' AS country",
     )

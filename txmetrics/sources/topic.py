@@ -1,6 +1,7 @@
 """The payment topic as a stream of records, from a broker or from a folder standing in for it."""
 
 import posixpath
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from txmetrics.sources.tables import SCHEMAS, table_path
 RECORD_SCHEMA = SCHEMAS["topic_records"]
 DEFAULT_SERVERS = "localhost:9092"
 
+ARCHIVE_BATCH_SETTING = "spark.txmetrics.archiveBatchBytes"
 # Enough to keep a large cluster busy, and all that a stopped job has to do again.
 ARCHIVE_BATCH_BYTES = 512 << 30
 
@@ -19,13 +21,11 @@ ARCHIVE_BATCH_BYTES = 512 << 30
 class Topic:
     """A streaming DataFrame of records, and how it delivers them.
 
-    A `live` topic never ends. Any other is an archive, which a job reads to its end: in one
-    micro-batch, in which case its files may be in any order, or in several if it is `paced`.
+    A `live` topic never ends. Any other is an archive, which a job reads to its end.
     """
 
     records: DataFrame
     live: bool = False
-    paced: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -49,12 +49,12 @@ def from_folder(
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     parent, name = posixpath.split(path.rstrip("/"))
     records = reader.parquet(posixpath.join(parent, f"{{{name}}}"))
-    return Topic(records, live, paced=bool(files_per_batch or bytes_per_batch))
+    return Topic(records, live)
 
 
-def from_archive(spark: SparkSession, data_dir: str, at_once: bool = False) -> Topic:
-    """Stream the `topic_records` table, in micro-batches of bounded size unless `at_once`."""
-    limit = None if at_once else ARCHIVE_BATCH_BYTES
+def from_archive(spark: SparkSession, data_dir: str) -> Topic:
+    """Stream the `topic_records` table in micro-batches of bounded size."""
+    limit = int(spark.conf.get(ARCHIVE_BATCH_SETTING, str(ARCHIVE_BATCH_BYTES)))
     return from_folder(spark, table_path(data_dir, "topic_records"), bytes_per_batch=limit)
 
 
@@ -63,15 +63,19 @@ def from_broker(
     name: str,
     servers: str = DEFAULT_SERVERS,
     records_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> Topic:
-    """Subscribe to a Kafka topic. This needs Spark's Kafka connector on the class path."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": name}
+    """Subscribe to a Kafka topic. This needs Spark's Kafka connector on the class path.
+
+    `options` go to that connector, for the group, starting offsets, security and the like.
+    """
+    wanted = {"kafka.bootstrap.servers": servers, "subscribe": name, **(options or {})}
     if records_per_batch:
-        options["maxOffsetsPerTrigger"] = str(records_per_batch)
-    records = spark.readStream.load(format="kafka", **options).select(
+        wanted["maxOffsetsPerTrigger"] = str(records_per_batch)
+    records = spark.readStream.load(format="kafka", **wanted).select(
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("record_offset"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("message"),
     )
-    return Topic(records, live=True, paced=bool(records_per_batch))
+    return Topic(records, live=True)

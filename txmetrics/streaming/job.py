@@ -1,7 +1,6 @@
 """The speed job: from the payment topic to seven metrics for every five-second batch."""
 
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -11,24 +10,21 @@ from pyspark.sql import functions as F
 from txmetrics.concurrency import run_together
 from txmetrics.functions import money
 from txmetrics.settings import DEFAULT_SETTINGS, PREVIEW_ROWS, MetricSettings
-from txmetrics.sinks.folders import Label, MetricFolders
 from txmetrics.sinks.overview import stack_metrics
+from txmetrics.sinks.revisions import BatchTables
 from txmetrics.sinks.topics import Publisher
 from txmetrics.sources import messages, payments
 from txmetrics.sources.topic import Topic
 from txmetrics.streaming import landing, metrics, slots
-from txmetrics.streaming.runner import computed_once
-
-LONGEST_LIST = 100_000
+from txmetrics.streaming.runner import run_stream
 
 
 @dataclass(frozen=True)
 class SpeedRun:
-    """How the speed job runs. To resume a stopped job, give it the same `folder`.
+    """How the speed job runs. To resume a stopped job, give it the same `folder` and metrics.
 
     Invalid records go to `<folder>/quarantine` if `quarantine`. If `strict`, the first one stops
-    the job instead, before anything of its micro-batch is published. A `last_period` list of more
-    than `longest_list` payments is published in several rows; `None` keeps every list whole.
+    the job instead, before anything of its micro-batch is published.
     """
 
     folder: str
@@ -37,47 +33,48 @@ class SpeedRun:
     strict: bool = False
     quarantine: bool = True
     preview: bool = False
-    longest_list: int | None = LONGEST_LIST
 
 
 def run_speed_job(topic: Topic, publisher: Publisher, run: SpeedRun) -> None:
-    """Publish the metrics of every batch, until the archive ends or a live query is stopped."""
-    slots.run_in_whole_slots(topic, run.folder, partial(_publish_batches, publisher, run))
-
+    """Publish the metrics of every batch, until the archive ends or a live query is stopped.
 
-def _publish_batches(publisher: Publisher, run: SpeedRun, records: DataFrame, label: Label) -> None:
-    """Parse the records of some whole batches once, and publish all their metrics side by side."""
-    screened = messages.screen(records, run.strict, run.settings.rules)
-    transactions = payments.accepted(screened).withColumn("batch_start", slots.batch_start())
+    Each micro-batch is fetched and parsed once, into the journal. All metrics then read their own
+    columns from there, side by side, for the batches that the micro-batch touched.
+    """
+    journal = slots.SlotJournal(topic.spark, f"{run.folder}/journal")
+    quarantine = landing.quarantine_folder(topic.spark, run.folder)
+    sets_aside = run.quarantine and not run.strict
 
-    def publish(metric: str, most_rows: int | None) -> None:
-        plan = metrics.by_name(run.settings, run.longest_list, most_rows)[metric]
-        publisher.publish(metric, plan(transactions), label)
+    def publish(screened: DataFrame, number: int) -> None:
+        touched = journal.add(screened, number)
+        batch_start = F.timestamp_seconds("slot")
+        transactions = payments.accepted(touched.whole_slots).withColumn("batch_start", batch_start)
+        plans = metrics.by_name(run.settings, touched.most_rows)
 
-    def set_aside() -> None:
-        rejected = messages.rejected_records(payments.set_aside(screened))
-        landing.quarantine_folder(records.sparkSession, run.folder).append(rejected, label)
+        def send(metric: str) -> None:
+            publisher.publish(metric, plans[metric](transactions), number)
 
-    read_again = len(run.metric_names) > 1 or run.strict or run.quarantine or run.preview
-    with computed_once(screened) if read_again else nullcontext() as size:
         if run.preview:
-            transactions.show(PREVIEW_ROWS)
-        steps = [partial(publish, metric, size) for metric in run.metric_names]
-        if run.quarantine and not run.strict:
-            steps.append(set_aside)
-        run_together(records.sparkSession, steps)
+            payments.accepted(touched.new).drop("slot").show(PREVIEW_ROWS)
+        steps = [partial(send, metric) for metric in run.metric_names]
+        if sets_aside:
+            steps.append(lambda: quarantine.append(messages.rejected_among(touched.new), number))
+        run_together(topic.spark, steps)
+
+    needed = dict.fromkeys(name for metric in run.metric_names for name in metrics.INPUTS[metric])
+    screening = ("fault", "raw") if sets_aside else ("fault",)
+    screened = messages.screen(topic.records, run.strict, run.settings.rules)
+    run_stream(topic, screened.select(slots.slot(), *screening, *needed), run.folder, publish)
 
 
-def overview(outputs: MetricFolders) -> DataFrame:
-    """The contents of the seven metric folders as one table, where a split list counts as one."""
+def overview(outputs: BatchTables) -> DataFrame:
+    """The current contents of the seven metric tables as one table."""
     stored = {metric: outputs.read(metric) for metric in metrics.FIGURES}
-    lists = stored["last_period"].groupBy("batch_start", "customer")
-    stored["last_period"] = lists.agg(F.sum("transactions").alias("transactions"))
     layout = ("batch_start", "metric", "city", "customer", "card", "figure")
     return stack_metrics(stored, metrics.FIGURES, layout)
 
 
-def control_totals(outputs: MetricFolders) -> DataFrame:
+def control_totals(outputs: BatchTables) -> DataFrame:
     """Per `metric`, the `total` of records or money in all its batches, 0 if it has none.
 
     Set against the topic, these show whether anything was lost or doubled.

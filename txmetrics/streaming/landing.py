@@ -14,12 +14,17 @@ def quarantine_folder(spark: SparkSession, folder: str) -> OutputFolder:
     return OutputFolder(spark, f"{folder}/quarantine", MICRO_BATCH)
 
 
+def transaction_folder(spark: SparkSession, folder: str) -> OutputFolder:
+    """Where a job that works in `folder` lands the valid records."""
+    return OutputFolder(spark, f"{folder}/transactions", MICRO_BATCH)
+
+
 def land_transactions(topic: Topic, folder: str, strict: bool = False) -> DataFrame:
     """Append the valid records to `<folder>/transactions` and quarantine the others.
 
     If `strict`, an invalid record stops the job instead, and nothing of its micro-batch is stored.
     """
-    table = OutputFolder(topic.spark, f"{folder}/transactions", MICRO_BATCH)
+    table = transaction_folder(topic.spark, folder)
     quarantine = quarantine_folder(topic.spark, folder)
 
     def land(records: DataFrame, number: int) -> None:

@@ -1,8 +1,4 @@
-"""The speed layer's seven metrics. Each batch, named by its `batch_start`, stands alone.
-
-Two of them look at the size of their largest group before choosing a plan. A caller who knows how
-many transactions there are at most can pass that as `most_rows` and often spare them the count.
-"""
+"""The speed layer's seven metrics. Each batch, named by its `batch_start`, stands alone."""
 
 from collections.abc import Callable
 from functools import partial
@@ -10,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txmetrics import scratch
 from txmetrics.functions import categories, money
-from txmetrics.operators.ordering import fits_a_window, no_key_exceeds, with_rank_per_key
+from txmetrics.operators.ordering import fits_a_window, window_rows, with_rank_per_key
 from txmetrics.schema import TRANSACTION_COLUMNS
 from txmetrics.settings import DEFAULT_SETTINGS, MetricSettings
 
@@ -26,6 +23,19 @@ FIGURES = {
     "card_city": "total",
 }
 
+_IN_LOG = ("partition_id", "record_offset")
+
+# The columns of a transaction that each metric reads.
+INPUTS = {
+    "tx_by_city": ("geo",),
+    "high_value": ("customer", "amount"),
+    "city_customer": ("geo", "customer"),
+    "leisure": _IN_LOG + TRANSACTION_COLUMNS,
+    "last_period": _IN_LOG + TRANSACTION_COLUMNS,
+    "top_customers": ("customer", "amount"),
+    "card_city": ("geo", "card", "amount"),
+}
+
 
 def tx_by_city(transactions: DataFrame) -> DataFrame:
     """Transactions per batch and city."""
@@ -50,38 +60,32 @@ def leisure(transactions: DataFrame) -> DataFrame:
     return chosen.select("partition_id", "record_offset", "batch_start", *TRANSACTION_COLUMNS)
 
 
-def last_period(
-    transactions: DataFrame,
-    settings: MetricSettings = DEFAULT_SETTINGS,
-    longest_list: int | None = None,
-    most_rows: int | None = None,
-) -> DataFrame:
-    """Per batch and customer, the transactions dated strictly inside the period, in log order.
+def last_period(transactions: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per batch and customer, one whole list of the transactions dated strictly inside the period.
 
-    A list of more than `longest_list` payments goes on in further rows, which different tasks
-    build, so that one very busy customer can overwhelm neither an executor nor the broker.
+    The list is in log order. It holds what one customer paid in five seconds, and must fit a task.
     """
-    keys, in_log = ("batch_start", "customer"), ("partition_id", "record_offset")
-    chosen = transactions.where(settings.is_in_period(include_start=False))
-    if longest_list is None or no_key_exceeds(chosen, keys, longest_list, most_rows):
-        lists = chosen.groupBy(*keys)
-    else:
-        part = F.ceil(F.col("number") / longest_list).alias("part")
-        lists = with_rank_per_key(chosen, keys, in_log, "number").groupBy(*keys, part)
-    payments = F.sort_array(F.collect_list(F.struct(*in_log, *TRANSACTION_COLUMNS)))
-    return lists.agg(F.count("*").alias("transactions"), payments.alias("payments")).drop("part")
+    payments = F.sort_array(F.collect_list(F.struct(*_IN_LOG, *TRANSACTION_COLUMNS)))
+    return (
+        transactions.where(settings.is_in_period(include_start=False))
+        .groupBy("batch_start", "customer")
+        .agg(F.count("*").alias("transactions"), payments.alias("payments"))
+    )
 
 
 def top_customers(transactions: DataFrame, most_rows: int | None = None) -> DataFrame:
-    """Each batch's customers ranked by what they spent in it, ties by name, in rank order."""
+    """Each batch's customers ranked by what they spent in it, ties by name, in rank order.
+
+    A batch with too many customers for one task is ranked by a distributed sort. They are counted
+    in the stored totals, unless a known bound on the transactions, `most_rows`, settles it.
+    """
     totals = transactions.groupBy("batch_start", "customer").agg(money.total().alias("total"))
-    ranked = with_rank_per_key(
-        totals,
-        keys=["batch_start"],
-        order=[F.desc("total"), "customer"],
-        name="spend_rank",
-        small_keys=fits_a_window(transactions, ["batch_start"], most_rows),
-    )
+    small_batches = most_rows is not None and most_rows <= window_rows(transactions)
+    if not small_batches:
+        totals = scratch.checkpoint(totals)
+        small_batches = fits_a_window(totals, ["batch_start"])
+    order = [F.desc("total"), "customer"]
+    ranked = with_rank_per_key(totals, ["batch_start"], order, "spend_rank", small_batches)
     return ranked.select("batch_start", "total", "customer", "spend_rank")
 
 
@@ -91,9 +95,7 @@ def card_city(transactions: DataFrame) -> DataFrame:
 
 
 def by_name(
-    settings: MetricSettings = DEFAULT_SETTINGS,
-    longest_list: int | None = None,
-    most_rows: int | None = None,
+    settings: MetricSettings = DEFAULT_SETTINGS, most_rows: int | None = None
 ) -> dict[str, Callable[[DataFrame], DataFrame]]:
     """The seven metrics under the names of their outputs."""
     return {
@@ -101,9 +103,7 @@ def by_name(
         "high_value": partial(high_value, settings=settings),
         "city_customer": city_customer,
         "leisure": leisure,
-        "last_period": partial(
-            last_period, settings=settings, longest_list=longest_list, most_rows=most_rows
-        ),
+        "last_period": partial(last_period, settings=settings),
         "top_customers": partial(top_customers, most_rows=most_rows),
         "card_city": card_city,
     }

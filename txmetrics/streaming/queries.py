@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from txmetrics import scratch
 from txmetrics.schema import flatten_geo
 from txmetrics.settings import DEFAULT_SETTINGS, MetricSettings
-from txmetrics.sinks.folders import MICRO_BATCH, MetricFolders
-from txmetrics.sinks.topics import TOPIC_NAMES, FolderTopics, Publisher, from_messages
+from txmetrics.sinks.revisions import BatchTables
+from txmetrics.sinks.topics import TOPIC_NAMES, FolderTopics
 from txmetrics.sources import register
 from txmetrics.sources.topic import from_archive
 from txmetrics.streaming import alerts, customers, job, landing, resends, sessions, timeliness
@@ -23,13 +23,6 @@ def _folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch.new_folder(spark, "stream")
 
 
-def _run_speed_job(
-    spark: SparkSession, data_dir: str, publisher: Publisher, run: job.SpeedRun
-) -> None:
-    # The archive's files are in no known order, so only reading them together keeps batches whole.
-    job.run_speed_job(from_archive(spark, data_dir, at_once=True), publisher, run)
-
-
 def _publish_metric(
     spark: SparkSession,
     data_dir: str,
@@ -38,9 +31,9 @@ def _publish_metric(
     settings: MetricSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     folder = _folder(spark, output)
-    run = job.SpeedRun(folder, settings, [metric], quarantine=False, longest_list=None)
-    outputs = MetricFolders(spark, run.folder, MICRO_BATCH)
-    _run_speed_job(spark, data_dir, outputs, run)
+    run = job.SpeedRun(folder, settings, [metric], quarantine=False)
+    outputs = BatchTables(spark, run.folder)
+    job.run_speed_job(from_archive(spark, data_dir), outputs, run)
     return outputs.read(metric)
 
 
@@ -52,8 +45,8 @@ def speed_metrics_job(
 ) -> DataFrame:
     """Run the speed job and list what it published for all seven metrics."""
     run = job.SpeedRun(_folder(spark, output), settings)
-    outputs = MetricFolders(spark, run.folder, MICRO_BATCH)
-    _run_speed_job(spark, data_dir, outputs, run)
+    outputs = BatchTables(spark, run.folder)
+    job.run_speed_job(from_archive(spark, data_dir), outputs, run)
     return job.overview(outputs)
 
 
@@ -61,13 +54,10 @@ def speed_topic_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Send the seven metrics as JSON messages, and count those of each batch and topic."""
-    run = job.SpeedRun(_folder(spark, output), longest_list=None)
+    run = job.SpeedRun(_folder(spark, output))
     topics = FolderTopics(spark, run.folder)
-    _run_speed_job(spark, data_dir, topics, run)
-    sent = (
-        from_messages(topics.read(name), "batch_start timestamp").withColumn("topic", F.lit(name))
-        for name in TOPIC_NAMES.values()
-    )
+    job.run_speed_job(from_archive(spark, data_dir), topics, run)
+    sent = (topics.current(name).withColumn("topic", F.lit(name)) for name in TOPIC_NAMES.values())
     all_sent = reduce(DataFrame.unionByName, sent)
     return all_sent.groupBy("batch_start", "topic").agg(F.count("*").alias("messages"))
 

@@ -8,25 +8,31 @@ from txmetrics.sources import messages
 from txmetrics.sources.topic import Topic
 from txmetrics.streaming.runner import run_stateful_stream
 
-# Over how many tasks the copies of one message are spread at first.
-_SALTS = 256
-
 
 def first_copies(transactions: DataFrame, *columns: str) -> DataFrame:
     """The given columns of one transaction per distinct `message`.
 
-    A copy may come at any time, so there is no watermark; the state holds digests, not messages.
-    Deduplicating a stream has no map-side step, and a sender stuck in a loop would flood one task.
-    A salted first stage thins such a flood out before its copies meet.
+    A copy may come at any time, so there is no watermark; the state holds one digest per message.
     """
     digest = F.unhex(F.sha2("message", 256)).alias("digest")
-    salt = F.pmod(F.xxhash64("transaction_id"), F.lit(_SALTS)).alias("salt")
-    return (
-        transactions.select(digest, salt, *columns)
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-        .select(*columns)
-    )
+    return thin_out(transactions.select(digest, *columns)).dropDuplicates(["digest"]).drop("digest")
+
+
+def thin_out(rows: DataFrame) -> DataFrame:
+    """Drop the rows whose `digest` occurred just before in the same task, with no state or shuffle.
+
+    Deduplicating a stream has no map-side step, so without this a sender stuck in a loop would
+    flood the one task that holds its digest.
+    """
+
+    # Nested, so that it is shipped by value and executors need not have this package installed.
+    def first_of_each(batches):
+        import pyarrow.compute as pc
+
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)
 
 
 def drop_resends(topic: Topic, folder: str) -> DataFrame:

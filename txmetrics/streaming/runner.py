@@ -1,17 +1,21 @@
 """Running a stream so that a restart resumes where it stopped."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txmetrics.session import STATE_SETTINGS
 from txmetrics.sinks.keyed_table import KeyedTable, keep_latest
 from txmetrics.sources.topic import Topic
 
 BATCH_LENGTH = timedelta(seconds=5)
 
+_start_lock = threading.Lock()
+
 
 def run_stream(
     topic: Topic,
@@ -19,28 +23,25 @@ def run_stream(
     folder: str,
     handle: Callable[[DataFrame, int], object],
     output_mode: str = "append",
-    on_idle: Callable[[], None] | None = None,
 ) -> None:
     """Pass each micro-batch of `rows`, which derive from `topic`, to `handle` with its number.
 
     This returns at the end of an archive, or when the query on a live topic is stopped. Progress
     is kept in `<folder>/progress`. After a stop the last micro-batch may come again, with the same
-    number and rows. `on_idle` is called whenever a live topic is found to have nothing new.
+    number and rows. Any state is kept in RocksDB, unless the session has chosen a store itself.
     """
     seconds = int(BATCH_LENGTH.total_seconds())
     trigger = {"processingTime": f"{seconds} seconds"} if topic.live else {"availableNow": True}
-    query = (
-        rows.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    with _by_default(topic.spark, STATE_SETTINGS):
+        query = (
+            rows.writeStream.foreachBatch(handle)
+            .outputMode(output_mode)
+            .option("checkpointLocation", f"{folder}/progress")
+            .trigger(**trigger)
+            .start()
+        )
     try:
-        while not query.awaitTermination(seconds):
-            is_idle = query.lastProgress and not query.status["isDataAvailable"]
-            if on_idle and topic.live and is_idle:
-                on_idle()
+        query.awaitTermination()
     finally:
         query.stop()
 
@@ -55,8 +56,7 @@ def run_stateful_stream(
     """Like `run_stream`, for rows that come out of Spark's state store.
 
     `store` says whether the micro-batch was new to it. One that it skips after a restart is
-    computed all the same, because only that brings the state up to date. Large state needs the
-    RocksDB store, which `session.SESSION_SETTINGS` selects.
+    computed all the same, because only that brings the state up to date.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -81,17 +81,14 @@ def upsert_stream(topic: Topic, aggregate: DataFrame, folder: str, *keys: str) -
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep a micro-batch from its first use on, so that it is not fetched or parsed again."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
-@contextmanager
-def computed_once(rows: DataFrame) -> Iterator[int]:
-    """Cache a micro-batch now, for outputs that draw on it side by side, and give its size."""
-    with cached(rows):
-        yield rows.count()
+def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings it has not made, for as long as a query needs to copy them."""
+    with _start_lock:
+        lent = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)

@@ -1,108 +1,86 @@
-"""Regrouping micro-batches into whole five-second batches of arrival time.
+"""Whole five-second batches of arrival time, however Spark cuts the stream into micro-batches.
 
-Spark cuts a stream wherever a trigger happens to fall, but a batch's figures have to be published
-once and whole. So the records of a slot that may still be filling are held back, on shared
-storage, until every active partition has moved past it, the topic goes quiet or the archive ends.
-A watermark could not do this job: it never closes the last slot, and it drops what comes too late.
-Here a record that turns up after its slot was closed is still published, in rows of its own.
+Every micro-batch is stored in a journal first. The slots that it touches are then completed with
+what earlier micro-batches brought for them, and their figures are published anew. Nothing waits
+for a watermark, so no record is too late, and files or partitions may come in any order.
 """
 
-import threading
-from collections.abc import Callable
-from contextlib import nullcontext
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmetrics import files
-from txmetrics.functions import parsing, times
-from txmetrics.sinks.folders import MICRO_BATCH, Label, OutputFolder
-from txmetrics.sources.topic import Topic
-from txmetrics.streaming.runner import BATCH_LENGTH, cached, run_stream
+from txmetrics import scratch
+from txmetrics.functions import times
+from txmetrics.operators.lookup import join_lookup
+from txmetrics.sinks.folders import OutputFolder
+from txmetrics.streaming.runner import BATCH_LENGTH
 
-Handler = Callable[[DataFrame, Label], None]
 
+class _Entry(NamedTuple):
+    """A stored micro-batch, as its label describes it. Slots are in seconds since the epoch."""
 
-def batch_start() -> Column:
-    """The start of the five-second slot in which a record arrived."""
-    return times.slot_start(F.col("arrived_at"), BATCH_LENGTH)
+    number: int
+    rows: int
+    first_slot: int
+    last_slot: int
 
+    @property
+    def label(self) -> str:
+        return "_".join(map(str, self))
 
-def run_in_whole_slots(topic: Topic, folder: str, handle: Handler) -> None:
-    """Pass the topic's records to `handle`, any number of whole slots at a time, with a label."""
-    slots = _OpenSlots(topic, f"{folder}/open_slots", handle)
-    run_stream(topic, topic.records, folder, slots.add, on_idle=slots.close_if_quiet)
-    if not topic.live:
-        slots.close()
 
+class Touched(NamedTuple):
+    """A micro-batch's `new` rows, all rows of the slots they are in, and a bound on those."""
 
-class _OpenSlots:
-    """The records held back after each micro-batch, as one part of a folder each.
+    new: DataFrame
+    whole_slots: DataFrame
+    most_rows: int
 
-    Whatever is decided about a micro-batch is stored before anything is published, so a restart
-    decides the same. Besides the parts there are two marks for that: 'whole' if nothing was held
-    back, and 'closed' if the held records were released before the next micro-batch came.
+
+def slot() -> Column:
+    """The start of the five-second slot in which a record arrived, in seconds since the epoch."""
+    return F.unix_seconds(times.slot_start(F.col("arrived_at"), BATCH_LENGTH)).alias("slot")
+
+
+class SlotJournal:
+    """The rows of all micro-batches so far, on shared storage and not in any executor's memory.
+
+    A part's label says which slots it spans, so only the parts that can matter are ever opened.
     """
 
-    def __init__(self, topic: Topic, path: str, handle: Handler):
-        # An archive that is not paced comes as a single micro-batch, which cuts no slot.
-        self._cuts_slots = topic.live or topic.paced
-        self._held = OutputFolder(topic.spark, path, MICRO_BATCH)
-        self._handle = handle
-        self._lock = threading.Lock()
-        self._open = max(map(int, self._held.labels()), default=None)
-        self._open_when_last_idle = None
-
-    def add(self, records: DataFrame, number: int) -> None:
-        """Take a micro-batch and pass on the slots that it completes."""
-        with self._lock, cached(records) if self._cuts_slots else nullcontext():
-            if self._is_marked(self._open, "closed"):
-                # An earlier run began to close these slots and may not have finished.
-                self.close()
-            pending = records
-            if self._held.has(number - 1) and not self._is_marked(number - 1, "closed"):
-                pending = records.unionByName(self._held.read(number - 1))
-
-            may_be_cut = self._cuts_slots and not self._is_marked(number, "whole")
-            if may_be_cut or self._held.has(number):
-                is_complete = _is_behind_all_partitions(records)
-                self._held.append(pending.where(~is_complete), number)
-                self._open, pending = number, pending.where(is_complete)
-            else:
-                self._mark(number, "whole")
-                self._open = None
-            self._handle(pending, number)
-
-    def close_if_quiet(self) -> None:
-        """Close the open slots once the topic has had nothing new twice in a row."""
-        with self._lock:
-            if self._open == self._open_when_last_idle:
-                self.close()
-            self._open_when_last_idle = self._open
-
-    def close(self) -> None:
-        """Pass on whatever is held back, unless a later micro-batch has taken it along."""
-        number = self._open
-        if number is not None and not self._is_marked(number + 1, "whole"):
-            self._mark(number, "closed")
-            self._handle(self._held.read(number), f"{number}-closed")
-        self._open = None
-
-    def _mark(self, number: int, mark: str) -> None:
-        files.make_folder(self._held.spark, f"{self._held.path}/_{mark}-{number}")
-
-    def _is_marked(self, number: int | None, mark: str) -> bool:
-        return files.exists(self._held.spark, f"{self._held.path}/_{mark}-{number}")
-
-
-def _is_behind_all_partitions(records: DataFrame) -> Column:
-    """Whether a record's slot is one that every partition in `records` has moved past."""
-    slot = F.unix_seconds(batch_start())
-    reached = records.groupBy("partition_id").agg(F.max(slot).alias("slot"))
-    first_open = reached.agg(F.min("slot")).first()[0]
-    if first_open is None:
-        return F.lit(False)
-    # A number would become part of the generated code, and each micro-batch would compile the
-    # whole parsing stage anew. Text is passed in from outside.
-    as_text = parsing.once(f"'{first_open}'")
-    return slot < F.expr(f"bigint({as_text})")
+    def __init__(self, spark: SparkSession, path: str):
+        self._parts = OutputFolder(spark, path, "entry")
+        entries = (_Entry(*map(int, label.split("_"))) for label in self._parts.labels())
+        self._entries = {entry.number: entry for entry in entries}
+
+    def add(self, rows: DataFrame, number: int) -> Touched:
+        """Take in a micro-batch whose rows have a `slot`. One that comes again gives the same."""
+        if number not in self._entries:
+            self._entries[number] = self._store(rows, number)
+        entry = self._entries[number]
+        new = self._parts.read(entry.label)
+        overlapping = [
+            other
+            for other in self._entries.values()
+            if other.number < number
+            and max(other.first_slot, entry.first_slot) <= min(other.last_slot, entry.last_slot)
+        ]
+        if not overlapping:
+            return Touched(new, new, entry.rows)
+
+        earlier = self._parts.read(*(other.label for other in overlapping))
+        earlier = earlier.where(F.col("slot").between(entry.first_slot, entry.last_slot))
+        # In a stream that keeps its order, only the first slot can have begun earlier.
+        if any(other.last_slot > entry.first_slot for other in overlapping):
+            earlier = join_lookup(earlier, new.select("slot").distinct(), ["slot"], "left_semi")
+        most_rows = entry.rows + sum(other.rows for other in overlapping)
+        return Touched(new, new.union(scratch.checkpoint(earlier)), most_rows)
+
+    def _store(self, rows: DataFrame, number: int) -> _Entry:
+        staging = self._parts.stage(rows)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(staging)
+        count, first, last = stored.agg(F.count("*"), F.min("slot"), F.max("slot")).first()
+        entry = _Entry(number, count, first, last) if count else _Entry(number, 0, 0, -1)
+        self._parts.commit(staging, entry.label)
+        return entry

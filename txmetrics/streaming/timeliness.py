@@ -9,13 +9,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txmetrics import scratch
 from txmetrics.concurrency import run_together
 from txmetrics.functions import times
 from txmetrics.sinks.folders import MICRO_BATCH, OutputFolder
 from txmetrics.sinks.keyed_table import KeyedTable, TotalsTable
 from txmetrics.sources import messages
 from txmetrics.sources.topic import Topic
-from txmetrics.streaming.runner import computed_once, run_stream
+from txmetrics.streaming.runner import run_stream
 
 LONGEST_DELAY = timedelta(hours=24)
 
@@ -43,15 +44,15 @@ def track_hourly_city_totals(topic: Topic, folder: str) -> DataFrame:
     hour_start = times.slot_start(F.col("ts"), _HOUR).alias("hour_start")
 
     def divide(batch: DataFrame, number: int) -> None:
-        with computed_once(batch):
-            steps = [
-                lambda: table.add(batch.where(on_time), number),
-                lambda: untimely.append(batch.where(~on_time).select("whole.*"), number),
-            ]
-            run_together(topic.spark, steps)
+        batch = scratch.checkpoint(batch)
+        steps = [
+            lambda: table.add(batch.where(on_time), number),
+            lambda: untimely.append(batch.where(~on_time).select("whole.*"), number),
+        ]
+        run_together(topic.spark, steps)
 
     timed = messages.transactions(topic.records).withColumn("timing", _timing())
-    # Only the few untimely records are cached whole.
+    # Only the few untimely records are kept whole.
     whole = F.when(~on_time, F.struct(*timed.columns)).alias("whole")
     needed = timed.select(hour_start, "geo.city", "amount", "timing", whole)
     run_stream(topic, needed, folder, divide)
