@@ -2,11 +2,13 @@
 
 import itertools
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import NOON, ask, edit_distance, frame, groups_of, ledger_transactions, rows_of
 from txmetrics.plans import (
@@ -19,6 +21,7 @@ from txmetrics.plans import (
     queries,
     rules,
     spend,
+    statements,
 )
 
 PLACE_SCHEMA = "place_id bigint, city string, country string, latitude double, longitude double"
@@ -107,6 +110,35 @@ def test_home_is_the_most_used_named_city_with_ties_by_name(spark, as_if_large):
     ]
 
 
+def refunds_of(paid):
+    matched = patterns.match_refunds(paid.withColumn("book", F.lit("ledger")))
+    return rows_of(matched.select("transaction_id", "status", "purchase_id", "gap_seconds"))
+
+
+def test_each_refund_takes_the_latest_purchase_that_is_still_open(spark, as_if_large):
+    amounts = [10.0, 10.0, -10.0, -10.0, -10.0, *random.Random(3).choices([10.0, -10.0], k=300)]
+    entries = (dict(amount=one, ts=after(seconds=at)) for at, one in enumerate(amounts))
+    still_open, expected = [], []
+    for number, amount in enumerate(amounts, start=1):
+        if amount > 0:
+            still_open.append(number)
+        elif still_open:
+            expected.append((number, "matched", still_open[-1], number - still_open.pop()))
+        else:
+            expected.append((number, "after_refund", None, None))
+    assert refunds_of(ledger_transactions(spark, *entries)) == expected
+
+
+def test_a_statement_opens_with_the_last_closing_balance(spark, as_if_large):
+    january = [dict(amount=0.1)] * 40
+    later = [dict(amount=-5.0, ts=datetime(2009, 4, 1)), dict(account=12, amount=1e300)]
+    lines = statements.statement_lines(ledger_transactions(spark, *january, *later))
+    assert rows_of(lines.where("account = 11").drop("account", "tx_month", "ts", "amount")) == [
+        *((number, number, number / 10, 0.0, 4.0) for number in range(1, 41)),
+        (41, 1, -1.0, 4.0, -1.0),
+    ]
+
+
 def test_a_purchase_backs_one_refund_of_its_own_account_and_size(spark, as_if_large):
     paid = ledger_transactions(
         spark,
@@ -118,7 +150,7 @@ def test_a_purchase_backs_one_refund_of_its_own_account_and_size(spark, as_if_la
         dict(amount=20.0, ts=after(days=1)),
         dict(amount=-20.0, ts=after(days=2)),
     )
-    assert rows_of(patterns.match_refunds(paid).drop("account", "amount")) == [
+    assert refunds_of(paid) == [
         (1, "matched", 2, 0),
         (3, "after_refund", None, None),
         (4, "no_purchase", None, None),

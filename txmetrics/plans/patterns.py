@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from txmetrics.functions import geo, money, text, times
 from txmetrics.functions.categories import INSURANCE, RENTAL
-from txmetrics.operators.lookup import as_lookup
-from txmetrics.operators.ordering import with_lower_median, with_previous
+from txmetrics.operators.lookup import join_lookup
+from txmetrics.operators.ordering import with_lower_median, with_previous, with_running_totals
 
 _IN_TIME_ORDER = ("ts", "transaction_id")
 
@@ -35,30 +35,40 @@ def repeated_charges(payments: DataFrame, within: timedelta = timedelta(minutes=
 
 
 def match_refunds(payments: DataFrame) -> DataFrame:
-    """Each refund with the purchase it reverses: the account's last payment of the same size.
+    """Each refund with the purchase it reverses: the account's latest open one of the same size.
 
-    The `status` is 'matched' if that was a purchase. The others deserve a look: 'after_refund' if
-    it was a refund too, and 'no_purchase' if there was none. Refunds are rare, so only the
-    payments that share account and size with one are sorted.
+    Payments come with the `book` they were posted in, as ids are unique only within one. The
+    `status` is 'matched' if a purchase was open. The others deserve a look: 'after_refund' if all
+    had been refunded already, and 'no_purchase' if there never was one.
+
+    Purchases raise a running count and refunds lower it. A refund undoes the very step that its
+    purchase made, so the two are neighbours among the payments at that level. Refunds are rare,
+    and only the payments that share account and size with one are sorted.
     """
     same_size = ["account", "size"]
     is_refund = F.col("amount") < 0
-    sized = payments.select("account", F.abs("amount").alias("size"), "amount", *_IN_TIME_ORDER)
-    refunded = as_lookup(sized.where(is_refund).select(*same_size).distinct())
-    involved = sized.join(refunded, same_size, "left_semi")
-
-    matched = F.col("previous.amount") > 0
-    unmatched = F.when(F.isnull("previous"), "no_purchase").otherwise("after_refund")
+    order = ["ts", is_refund, "transaction_id", "book"]
+    size = F.abs("amount").alias("size")
+    sized = payments.select("account", size, "amount", "book", *_IN_TIME_ORDER)
+    refunded = sized.where(is_refund).select(*same_size).distinct()
+    involved = scratch.checkpoint(join_lookup(sized, refunded, same_size, "left_semi"))
+
+    steps = {"purchases": (~is_refund).cast("int"), "refunds": is_refund.cast("int")}
+    level = F.col("purchases") - F.col("refunds") + is_refund.cast("int")
+    levelled = with_running_totals(involved, same_size, order, steps).withColumn("level", level)
+    unmatched = F.when(F.col("purchases") > 0, "after_refund").otherwise("no_purchase")
     return (
-        with_previous(involved, same_size, ["ts", is_refund, "transaction_id"])
+        with_previous(levelled, [*same_size, "level"], order)
         .where(is_refund)
         .select(
             "transaction_id",
             "account",
             "amount",
-            F.when(matched, "matched").otherwise(unmatched).alias("status"),
-            F.when(matched, F.col("previous.transaction_id")).alias("purchase_id"),
-            F.when(matched, times.whole_seconds(_since_previous())).alias("gap_seconds"),
+            F.when(F.isnull("previous"), unmatched).otherwise("matched").alias("status"),
+            F.col("previous.transaction_id").alias("purchase_id"),
+            times.whole_seconds(_since_previous()).alias("gap_seconds"),
+            "book",
+            F.col("previous.book").alias("purchase_book"),
         )
     )
 

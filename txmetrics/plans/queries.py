@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txmetrics import scratch
 from txmetrics.plans import estimates, identities, loyalty, patterns, places, profiles, rules, spend
+from txmetrics.plans.statements import statement_lines
 from txmetrics.schema import flatten_geo, nest_geo
 from txmetrics.sinks.folders import OutputFolder, new_run_label
 from txmetrics.sources import export, ledger, register
@@ -14,10 +15,11 @@ def _exported_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_geo(export.read_transactions(spark, data_dir))
 
 
-def _append_run(rows: DataFrame, output: str | None) -> DataFrame:
+def _append_run(rows: DataFrame, output: str | None, *partition_by: str) -> DataFrame:
     """Store `rows` as a new run in `output`, by default a scratch folder, and read them back."""
     spark, label = rows.sparkSession, new_run_label()
-    table = OutputFolder(spark, output or scratch.new_folder(spark, "report"))
+    path = output or scratch.new_folder(spark, "report")
+    table = OutputFolder(spark, path, partition_by=partition_by)
     table.append(rows, label)
     return table.read(label)
 
@@ -103,8 +105,15 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie each refund to its purchase, and flag those that have none or follow another refund."""
-    return patterns.match_refunds(ledger.read_payments(spark, data_dir, "account", "amount", "ts"))
+    """Tie each refund of the ledger or the service desk to an open purchase, or say why not."""
+    payments = ledger.read_both_books(spark, data_dir, "account", "amount", "ts")
+    return patterns.match_refunds(payments)
+
+
+def account_statements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every account's monthly statements, line by line with a running balance."""
+    lines = statement_lines(ledger.read_payments(spark, data_dir, "account", "ts", "amount"))
+    return _append_run(lines, output, "tx_month").select(lines.columns)
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:

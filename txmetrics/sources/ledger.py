@@ -70,3 +70,10 @@ def read_transactions(spark: SparkSession, data_dir: str, *columns: str) -> Data
 def read_payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each ledger transaction with a finite amount once."""
     return each_once(read_rows(spark, data_dir).where(money.is_finite()), *columns)
+
+
+def read_both_books(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Like `read_payments`, together with the service desk's postings and each row's `book`."""
+    desk = normalise(read_table(spark, data_dir, "desk_postings")).withColumn("book", F.lit("desk"))
+    rows = read_rows(spark, data_dir).withColumn("book", F.lit("ledger")).union(desk)
+    return each_once(rows.where(money.is_finite()), "book", *columns)

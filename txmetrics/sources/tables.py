@@ -4,6 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txmetrics.schema import RAW_SCHEMA
 
+_LEDGER_SCHEMA = (
+    "transaction_id bigint, ts timestamp, customer string, amount double, description string, "
+    "card string, account bigint, "
+    "geo struct<latitude: double, longitude: double, city: string, country: string>"
+)
+
 # Declaring the columns spares every query a job that would only read them from a file.
 SCHEMAS = {
     "card_export": f"source_file string, line_no bigint, {RAW_SCHEMA}",
@@ -11,11 +17,8 @@ SCHEMAS = {
     "topic_records": (
         "partition_id bigint, record_offset bigint, arrived_at timestamp, message string"
     ),
-    "card_ledger": (
-        "transaction_id bigint, ts timestamp, customer string, amount double, description string, "
-        "card string, account bigint, "
-        "geo struct<latitude: double, longitude: double, city: string, country: string>"
-    ),
+    "card_ledger": _LEDGER_SCHEMA,
+    "desk_postings": _LEDGER_SCHEMA,
     "account_holders": "account bigint, customer string, opened_at timestamp",
     "category_reviews": (
         "review_id bigint, transaction_id bigint, reviewed_at timestamp, category string"
