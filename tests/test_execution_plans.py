@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from txmetrics.batch import metrics
+from txmetrics import scratch
+from txmetrics.batch import job, metrics, queries
 from txmetrics.sources import csv_files, export, ledger, messages
 from txmetrics.sources.tables import read_table
 
@@ -46,7 +47,8 @@ def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, data_dir,
 
 
 @pytest.mark.parametrize("strict", [False, True])
-def test_generated_code_for_csv_files_is_small_enough_too(spark, tmp_path, strict):
+def test_generated_code_for_csv_files_is_small_enough_too(spark, tmp_path, configure, strict):
+    configure({"spark.sql.adaptive.enabled": "false"})
     screened = export.screen(csv_files.read_export_files(spark, str(tmp_path)), strict)
     assert 0 < largest_method(screened) < LARGEST_COMPILED_METHOD
 
@@ -62,8 +64,30 @@ def test_a_metric_reads_only_the_checked_fields_and_its_own(spark, data_dir, pla
 
 def test_filters_do_not_make_a_field_be_parsed_twice(spark, data_dir, plan_of):
     records = read_table(spark, data_dir, "topic_records")
-    plan = plan_of(metrics.last_period(messages.transactions(records)))
+    plan = plan_of(metrics.leisure(messages.transactions(records)))
     assert [plan.count(step) for step in ("split(", "RLIKE(", "make_date(")] == [1, 1, 1]
+    plan = plan_of(job.single_metric(export.read_rows(spark, data_dir), "last_period"))
+    assert [plan.count(step) for step in ("RLIKE(", "make_date(")] == [1, 1]
+
+
+def test_filters_on_file_and_partition_reach_the_scan_through_parsing(spark, data_dir, plan_of):
+    in_file = export.read_transactions(spark, data_dir).where("source_file = 'a.csv'")
+    assert "EqualTo(source_file,a.csv)" in plan_of(in_file)
+    streamed = messages.transactions(read_table(spark, data_dir, "topic_records"))
+    assert "EqualTo(partition_id,3)" in plan_of(streamed.where("partition_id = 3"))
+
+
+@pytest.mark.parametrize(("metric", "condition"), [("high_value", "> 500"), ("leisure", "= OCIO")])
+def test_a_selective_metric_filters_before_it_validates(spark, data_dir, plan_of, metric, condition):
+    plan = plan_of(job.single_metric(export.read_rows(spark, data_dir), metric))
+    assert plan.index("RLIKE(") < plan.index(condition)
+
+
+def test_the_views_read_the_export_once(spark, data_dir, plan_of, monkeypatch):
+    plans, store = [], scratch.store
+    monkeypatch.setattr(scratch, "store", lambda *x: plans.append(plan_of(x[0])) or store(*x))
+    plans.append(plan_of(queries.sql_views_report(spark, data_dir)))
+    assert [plan.count("card_export.parquet") for plan in plans] == [1, 0]
 
 
 def test_filters_reach_the_ledger_scan_through_the_removal_of_copies(spark, data_dir, plan_of):

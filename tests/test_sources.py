@@ -120,6 +120,38 @@ def test_each_partner_file_loses_its_own_first_line_even_when_split(spark, tmp_p
     assert rows_of(found.groupBy("customer").count()) == [("ANN", 30), ("BOB", 3)]
 
 
+@pytest.mark.parametrize("read", [csv_files.read_export_files, csv_files.read_partner_files])
+def test_a_carriage_return_inside_a_field_costs_no_row(spark, tmp_path, read):
+    lines = ["When,Sum", message(customer="Ann\r"), message(amount="\r7", city='"A\rB"'), message()]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
+    found = export.transactions(read(spark, str(tmp_path)), strict=True)
+    assert rows_of(found.select("line_no", "amount", "geo.city")) == [
+        (2, 10.0, "MADRID"),
+        (3, 7.0, "A\rB"),
+        (4, 10.0, "MADRID"),
+    ]
+
+
+def test_lines_and_ids_survive_a_moved_folder_and_other_splits(spark, tmp_path, configure):
+    def read(path):
+        found = export.transactions(csv_files.read_export_files(spark, str(path)))
+        return rows_of(found.select("source_file", "line_no", "account", "transaction_id"))
+
+    names = ["a+b 5%.csv", "c.csv"]
+    for folder in ("here", "far/away"):
+        (tmp_path / folder).mkdir(parents=True)
+        for name in names:
+            lines = (message(account=number) if number % 9 else "" for number in range(1, 61))
+            (tmp_path / folder / name).write_text("\n".join(lines))
+    whole = read(tmp_path / "here")
+    assert [row[:3] for row in whole] == [(x, n, n) for x in names for n in range(1, 61) if n % 9]
+
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    assert read(tmp_path / "far/away") == read(tmp_path / "far/away/*.csv") == whole
+    assert read(tmp_path / "here/c.csv") == [row for row in whole if row[0] == "c.csv"]
+    assert {row[0] for row in read(tmp_path / "far/*/c.csv")} == {"away/c.csv"}
+
+
 def test_a_table_of_lines_reads_like_the_files(spark):
     lines = [("a", number, line) for number, line in enumerate([message(), *CSV_LINES], start=5)]
     table = frame(spark, lines[::-1], "source_file string, line_no bigint, line_text string")

@@ -9,11 +9,12 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txmetrics import scratch
 from txmetrics.batch import loading, metrics, views
 from txmetrics.concurrency import run_together
-from txmetrics.functions import money
+from txmetrics.functions import money, parsing
 from txmetrics.schema import nest_geo
 from txmetrics.settings import DEFAULT_SETTINGS, PREVIEW_ROWS, MetricSettings
 from txmetrics.sinks.folders import RUN_LABEL, MetricFolders, new_run_label
@@ -50,20 +51,33 @@ def run_on_export(rows: DataFrame, run: BatchRun, strict: bool = False) -> Metri
     return _publish_metrics(payments.accepted(screened), run, [] if strict else [quarantine])
 
 
-def run_on_table(table: DataFrame, run: BatchRun) -> MetricFolders:
-    """Run the job on a typed transaction table, which keeps its own ids and its nulls."""
-    rows = ledger.normalise(table, run.settings.rules).where(money.is_finite())
+def run_on_table(table: DataFrame, run: BatchRun, strict: bool = False) -> MetricFolders:
+    """Run the job on a typed transaction table, which keeps its own ids and its nulls.
+
+    Rows without a finite amount are left out. If `strict`, one of them stops the job instead.
+    """
+    complaint = F.format_string("amount %s in transaction %d", "amount", "transaction_id")
+    usable = F.when(money.is_finite(), True).otherwise(F.raise_error(complaint))
+    rows = ledger.normalise(table, run.settings.rules).where(usable if strict else money.is_finite())
     return _publish_metrics(scratch.store(nest_geo(ledger.each_once(rows)), "transactions"), run)
 
 
-def append_metric(rows: DataFrame, metric: str, run: BatchRun) -> DataFrame:
-    """Append just one metric of the valid export rows to its folder, and read this run's back.
+def single_metric(
+    rows: DataFrame, metric: str, settings: MetricSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """One metric straight off the scan of export rows, as a single reader has nothing to share."""
+    transactions = export.transactions(rows, rules=settings.rules)
+    if metric == "last_period":
+        # Each bound of the period would otherwise parse the time anew.
+        transactions = parsing.with_computed_once(transactions, "parsed", F.col("ts"))
+        transactions = transactions.withColumn("ts", F.col("parsed"))
+    return metrics.by_name(settings)[metric](transactions)
 
-    With a single reader there is nothing to share, so the metric is computed straight off the scan.
-    """
-    transactions = export.transactions(rows, rules=run.settings.rules)
+
+def append_metric(rows: DataFrame, metric: str, run: BatchRun) -> DataFrame:
+    """Append just one metric of the valid export rows to its folder, and read this run's back."""
     folder = run.outputs(rows.sparkSession).folder(metric)
-    folder.append(metrics.by_name(run.settings)[metric](transactions), run.label)
+    folder.append(single_metric(rows, metric, run.settings), run.label)
     return folder.read(run.label)
 
 

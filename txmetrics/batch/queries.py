@@ -10,7 +10,7 @@ from txmetrics import scratch
 from txmetrics.batch import job, loading, metrics, quality, views
 from txmetrics.schema import TRANSACTION_COLUMNS, flatten_geo
 from txmetrics.settings import DEFAULT_SETTINGS, MetricSettings
-from txmetrics.sinks.folders import RUN_LABEL, new_run_label
+from txmetrics.sinks.folders import new_run_label
 from txmetrics.sources import csv_files, export
 from txmetrics.sources.tables import read_table, table_path
 
@@ -112,21 +112,6 @@ def export_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.file_quality(export.read_rows(spark, data_dir))
 
 
-def batch_append_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rehearse a recovery: append two runs to one folder, stopping and retrying the second."""
-    rows, output = export.read_rows(spark, data_dir), _folder(spark, output)
-    first, second = job.BatchRun(output, "first"), job.BatchRun(output, "second")
-    folder = second.outputs(spark).folder("tx_by_city")
-
-    job.append_metric(rows, "tx_by_city", first)
-    # A run that stops after writing its rows but before committing them has done exactly this.
-    folder.stage(metrics.tx_by_city(export.transactions(rows)))
-    job.append_metric(rows, "tx_by_city", second)
-    # One that stops after committing is retried just the same, as nobody saw it finish.
-    job.append_metric(rows, "tx_by_city", second)
-    return folder.read_labelled().select(RUN_LABEL, "city", "transactions")
-
-
 def table_metrics_job(
     spark: SparkSession,
     data_dir: str,
@@ -154,5 +139,5 @@ def partner_metrics_job(
 
 def sql_views_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the three shared views and ask them, in SQL, for a summary of each customer."""
-    views.register_views(export.read_transactions(spark, data_dir))
+    views.store_and_register(export.read_transactions(spark, data_dir))
     return views.ask(spark, views.CUSTOMER_REPORT_SQL)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txmetrics import scratch
 from txmetrics.batch import metrics
 from txmetrics.functions import times
 from txmetrics.functions.categories import LEISURE
@@ -74,6 +75,11 @@ def register_views(transactions: DataFrame) -> None:
     transactions.select(*TRANSACTION_COLUMNS).createOrReplaceGlobalTempView("transactions")
 
 
+def store_and_register(transactions: DataFrame) -> None:
+    """Parse the input once, into a typed scratch table, and offer the `VIEWS` on that."""
+    register_views(scratch.store(transactions.select(*TRANSACTION_COLUMNS), "transactions"))
+
+
 def ask(spark: SparkSession, sql: str, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Run SQL text, or the text of the metric so named, over the registered views.
 

@@ -1,15 +1,21 @@
 """Folders of CSV files, read as export rows.
 
-Fields are taken by position and as text: further ones are ignored and absent ones are null. Large
-files are read in parallel splits, which do not know their line numbers, so `line_no` is null.
+Fields are taken by position and as text: further ones are ignored and absent ones are null. Files
+are named relative to the input folder, so moving that folder changes no transaction id.
+
+Large files are read in parallel splits, which do not know their line numbers. A first pass, in
+which no line is split into fields, counts the lines of each split and notes each file's first.
 """
 
 import re
+from collections.abc import Iterator
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txmetrics.functions import text
+from txmetrics import files
+from txmetrics.functions import parsing, text
 from txmetrics.operators.lookup import as_lookup
 from txmetrics.schema import RAW_FIELDS, RAW_SCHEMA
 
@@ -19,9 +25,13 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+FILES_PER_READ = 100_000
 
 Paths = str | list[str]
 
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_SPLIT = ["file_path", "split_start"]
+
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The files at `path` without opening them: the `source_file` of their rows, and a `path`."""
@@ -29,61 +39,97 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return listing.select(F.col("_metadata.file_path").alias("source_file"), "path")
 
 
-def paths_of(listing: DataFrame) -> list[str]:
-    """The listed files for the readers, escaped so that no name is taken for a pattern."""
-    paths = listing.select("path").collect()
-    return [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for (path,) in paths]
-
-
-def _no_line_number() -> Column:
-    return F.lit(None).cast("bigint").alias("line_no")
+def paths_of(listing: DataFrame, at_once: int = FILES_PER_READ) -> Iterator[list[str]]:
+    """The listed files for the readers, so many at a time, with no name taken for a pattern."""
+    rows = listing.select("path").toLocalIterator()
+    while paths := [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", row.path) for row in islice(rows, at_once)]:
+        yield paths
 
 
 def read_export_files(spark: SparkSession, path: Paths, record_end: str | None = None) -> DataFrame:
-    """Read files that have the standard header or none, in a single scan.
+    """Read files with any header or none. Files given as a list keep their full paths as names.
 
-    Normally any line break ends a record. Naming the `record_end` allows line breaks inside
-    fields, at the price of one task per file. Left to guess it, Spark would take the first break
-    it sees, and one stray carriage return could turn a whole file into a few records.
+    A file's first line is its header unless it holds a date, and goes with every line equal to it.
+    Naming the `record_end` allows line breaks inside quoted fields, at the price of one task per
+    file; `line_no` then counts records.
     """
-    reader = spark.read.options(**CSV_DIALECT)
-    rows = reader.csv(path, RAW_SCHEMA, multiLine=bool(record_end), lineSep=record_end)
-    source_file = F.col("_metadata.file_path").alias("source_file")
-    return rows.select(source_file, _no_line_number(), *RAW_FIELDS)
+    if record_end:
+        reader = spark.read.options(**CSV_DIALECT, multiLine=True, lineSep=record_end)
+        records = reader.csv(path, RAW_SCHEMA)
+        lines = _numbered(records, path, F.to_json(F.array(*RAW_FIELDS)), *RAW_FIELDS)
+    else:
+        lines = _numbered_lines(spark, path)
+    data = lines.where(~F.col("like_first_line") | F.col("line_text").rlike(r"\d/\d"))
+    return data.select("source_file", "line_no", *RAW_FIELDS) if record_end else _split(data)
 
 
 def read_partner_files(spark: SparkSession, path: Paths) -> DataFrame:
-    """Read files that each begin with a header of their own, whatever it says.
-
-    A file's first line goes, and so does every line of that file that equals it. Finding the
-    headers takes a pass of its own, in which no line is split into fields.
-    """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
-    first_splits = lines.where(F.col("split_start") == 0)
-    in_reading_order = first_splits.withColumn("line_no", F.monotonically_increasing_id())
-    return _split_data_lines(lines.select("*", _no_line_number()), _headers(in_reading_order))
+    """Like `read_export_files`, where each file's first line is its header whatever it says."""
+    return _split(_numbered_lines(spark, path).where(~F.col("like_first_line")))
 
 
 def split_partner_lines(lines: DataFrame) -> DataFrame:
     """Like `read_partner_files`, for a table of `source_file`, `line_no` and `line_text`."""
-    return _split_data_lines(lines, _headers(lines))
+    headers = lines.groupBy("source_file").agg(F.min_by("line_text", "line_no").alias("line_text"))
+    return _split(lines.join(as_lookup(headers), ["source_file", "line_text"], "left_anti"))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("source_file").agg(F.min_by("line_text", "line_no").alias("line_text"))
+def _numbered_lines(spark: SparkSession, path: Paths) -> DataFrame:
+    """Only a line feed ends a line. A carriage return is data, except right before one."""
+    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return _numbered(spark.read.text(path, lineSep="\n"), path, line)
 
 
-def _split_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _numbered(scan: DataFrame, path: Paths, line: Column, *kept: str) -> DataFrame:
+    """The scanned rows as source_file, line_no, line_text, like_first_line and the `kept` columns."""
+    spark = scan.sparkSession
+    # Both passes must cut the files alike, even if the cluster grows between them.
+    if spark.conf.get(_SPLITS_SETTING, None) is None:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    lines = scan.select(
+        F.col("_metadata.file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        line.alias("line_text"),
+        *kept,
+    )
+    so_far = Window.partitionBy("file_path").orderBy("split_start")
+    lines_before = F.sum("lines").over(so_far) - F.col("lines")
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("place").alias("first_place"),
+            F.min_by(F.xxhash64("line_text"), "place").alias("first_line"),
+        )
+        .select(
+            *_SPLIT,
+            _file_name(spark, path).alias("source_file"),
+            (lines_before + 1 - F.col("first_place")).alias("shift"),
+            F.first("first_line").over(so_far).alias("first_line"),
+        )
+    )
+    return lines.join(as_lookup(splits), _SPLIT, "left").select(
+        F.coalesce("source_file", F.raise_error("the files' splits changed")).alias("source_file"),
+        (F.col("place") + F.col("shift")).alias("line_no"),
+        "line_text",
+        F.xxhash64("line_text").eqNullSafe(F.col("first_line")).alias("like_first_line"),
+        *kept,
+    )
+
+
+def _file_name(spark: SparkSession, path: Paths) -> Column:
+    """`file_path` below the folder `path`, or below the last folder before a pattern begins."""
+    if not isinstance(path, str):
+        return F.col("file_path")
+    root = re.sub(r"[^/]*[*?{\[].*", "", path, flags=re.DOTALL) or "."
+    above = rf"^[^/]*(?://[^/]*)?/(?:[^/]*/){{0,{files.depth(spark, root)}}}"
+    return F.url_decode(F.replace(F.regexp_replace("file_path", above, ""), F.lit("+"), F.lit("%2B")))
+
+
+def _split(lines: DataFrame) -> DataFrame:
     # Spark's parser drops NUL characters from a quoted field unless another field follows it.
     line = F.expr("if(contains(line_text, char(0)), line_text || ',', line_text)")
     fields = F.from_csv(line, RAW_SCHEMA, CSV_DIALECT)
-    return (
-        lines.where(~text.is_blank("line_text"))
-        .join(as_lookup(headers), ["source_file", "line_text"], "left_anti")
-        .withColumn("fields", fields)
-        .select("source_file", "line_no", "fields.*")
-    )
+    split = parsing.with_computed_once(lines.where(~text.is_blank("line_text")), "fields", fields)
+    return split.select("source_file", "line_no", "fields.*")
