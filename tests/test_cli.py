@@ -5,10 +5,13 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.example import LINES
-from tests.support import message, rows_of
+from tests.support import ledger_table, message, rows_of
 from txmetrics import cli
+from txmetrics.sources.topic import RECORD_SCHEMA
 
 
 @pytest.fixture
@@ -38,6 +41,23 @@ def test_missing_arguments_print_the_usage(capsys, arguments):
     assert capsys.readouterr().err.startswith("usage: txmetrics")
 
 
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "batch in out --table --own-headers",
+        "load in out --whole-files --strict",
+        "speed in --source=archive --to-tables=out --kafka=kafka.acks=all",
+        "stream in out --job=land --source=folder --servers=broker.invalid:1",
+        "speed payments --kafka=no-value",
+    ],
+)
+def test_a_flag_that_would_do_nothing_is_refused(capsys, arguments):
+    with pytest.raises(SystemExit) as stop:
+        cli.main(arguments.split())
+    assert stop.value.code == 2
+    assert arguments.split()[-1].partition("=")[0] in capsys.readouterr().err.splitlines()[-1]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     assert "batch_tx_by_city: Count card transactions per city." in capsys.readouterr().out
@@ -69,6 +89,33 @@ def test_speed_resumes_from_the_folder_it_chose(spark, run, topic, tmp_path, cap
     assert "CINEMA" in capsys.readouterr().out
 
 
+def test_broker_options_reach_the_reader_and_the_writer(spark, run, topic, work, monkeypatch):
+    """The connector is replaced by a folder and a recorder, as no broker is at hand."""
+    read, written = {}, {}
+
+    def load(reader, **options):
+        read.update(options)
+        records = reader.schema(RECORD_SCHEMA).parquet(topic.path)
+        return records.toDF("partition", "offset", "timestamp", "value")
+
+    def save(writer, *arguments, store=DataFrameWriter.save, **options):
+        if options.get("format") != "kafka":
+            return store(writer, *arguments, **options)
+        written.update(options)
+        raise RuntimeError("made-up stop")
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    topic.send(message())
+    flags = ["--kafka=kafka.security.protocol=SSL", "--kafka=kafka.max.request.size=5"]
+    with pytest.raises(Exception, match="made-up stop"):
+        run("speed", "payments", "--work-folder", work, "--starting-offsets=0=7,1=-2", *flags)
+    assert read["kafka.group.id"] == "transacciones"
+    assert json.loads(read["startingOffsets"]) == {"payments": {"0": 7, "1": -2}}
+    assert read["kafka.security.protocol"] == written["kafka.security.protocol"] == "SSL"
+    assert (written["kafka.max.request.size"], written["kafka.compression.type"]) == ("5", "zstd")
+
+
 def test_a_stream_job_runs_by_name_and_resumes(spark, run, topic, work, tmp_path):
     for result in ("first", "second"):
         topic.send(message())
@@ -83,11 +130,44 @@ def test_guard_checks_the_topic_against_the_register(spark, run, topic, work, da
     assert stored(spark, f"{work}/alerts", "reason") == [("unknown_account",)]
 
 
-def test_load_stores_transactions(spark, run, csv_file, tmp_path):
+def test_any_header_is_dropped_without_a_flag(spark, run, csv_file, tmp_path):
+    csv_file.write_text("\n".join(["When,Entry,Sum", message(), "When,Entry,Sum", message()]))
+    run("batch", csv_file, tmp_path / "out", "--strict", "--format=parquet")
+    assert stored(spark, tmp_path / "out" / "tx_by_city", "transactions") == [(2,)]
+
+
+def test_loading_and_then_running_the_table_job_keeps_repeats(spark, run, csv_file, tmp_path):
+    csv_file.write_text("\n".join([message()] * 3))
+    run("load", csv_file, tmp_path / "loaded")
+    run("batch", tmp_path / "loaded/transactions", tmp_path / "out", "--table", "--format=parquet")
+    assert stored(spark, tmp_path / "out" / "tx_by_city", "transactions") == [(3,)]
+
+
+def test_load_names_the_line_of_a_malformed_row(spark, run, csv_file, tmp_path):
+    csv_file.write_text("\n".join(["When,Entry,Sum", *LINES, message(amount="abc")]))
     run("load", csv_file, tmp_path / "out")
     assert len(stored(spark, tmp_path / "out" / "transactions")) == len(LINES)
+    assert stored(spark, tmp_path / "out/quarantine", "source_file", "line_no") == [("week.csv", 9)]
     run("load", csv_file, tmp_path / "strict", "--whole-files", "--save", tmp_path / "report")
-    assert stored(spark, tmp_path / "report", "accepted", "written_rows") == [(False, 0)]
+    report = stored(spark, tmp_path / "report", "accepted", "written_rows", "first_bad_line")
+    assert report == [(False, 0, 9)]
+
+
+def test_a_strict_table_job_stops_at_an_amount_that_is_no_number(spark, run, tmp_path):
+    ledger_table(spark, {}, dict(amount=float("nan"))).write.parquet(str(tmp_path / "table"))
+    with pytest.raises(Exception, match="amount NaN in transaction 2"):
+        run("batch", tmp_path / "table", tmp_path / "out", "--table", "--strict")
+    assert not (tmp_path / "out").exists()
+
+
+def test_warehouse_and_master_take_the_same_files(spark, run, csv_file, topic, tmp_path):
+    run("warehouse", csv_file, tmp_path / "tables")
+    assert stored(spark, tmp_path / "tables/customers", "customer") == [("ANN",), ("BOB",), ("CID",)]
+    topic.send(*LINES)
+    flags = ["--source=archive", "--label=week", "--save", tmp_path / "result"]
+    run("master", csv_file, topic.path, tmp_path / "master", *flags)
+    copies = stored(spark, tmp_path / "result", "export_copies", "topic_copies")
+    assert list(map(sum, zip(*copies))) == [len(LINES)] * 2
 
 
 def test_daily_skips_a_file_it_has_seen(spark, run, csv_file, tmp_path):

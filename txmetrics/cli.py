@@ -3,8 +3,8 @@
 import inspect
 import json
 import re
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -15,20 +15,26 @@ from txmetrics import scratch
 from txmetrics.batch import job as batch_job
 from txmetrics.batch import loading, views
 from txmetrics.batch.incremental import DailyMetrics
+from txmetrics.batch.warehouse import Warehouse
 from txmetrics.catalog import all_queries
 from txmetrics.serving import layers
+from txmetrics.serving.master import MasterPayments
 from txmetrics.session import build_session
 from txmetrics.settings import DEFAULT_SETTINGS, PREVIEW_ROWS, MetricSettings
-from txmetrics.sinks.folders import MICRO_BATCH, MetricFolders, new_run_label
+from txmetrics.sinks.folders import new_run_label
+from txmetrics.sinks.revisions import BatchTables
 from txmetrics.sinks.topics import BrokerTopics, FolderTopics, Publisher
 from txmetrics.sources import csv_files, export, register, topic
 from txmetrics.streaming import alerts, customers, landing, resends, sessions, timeliness
 from txmetrics.streaming import job as speed_job
+from txmetrics.streaming.compaction import land_compactly
+from txmetrics.streaming.groups import DEFAULT_GROUP, ConsumerGroup
 
 _RECORD_ENDS = {"lf": "\n", "crlf": "\r\n"}
 
 _STREAM_JOBS = {
     "land": landing.land_transactions,
+    "land-by-day": land_compactly,
     "rejects": landing.land_rejected_records,
     "drop-resends": resends.drop_resends,
     "running-spend": customers.track_running_spend,
@@ -42,10 +48,25 @@ _STREAM_JOBS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Wrong or missing arguments print the usage and start no Spark session."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    for complaint in _idle_flags(vars(options)):
+        parser.error(complaint)
     options.command(options)
 
 
+def _idle_flags(given: Mapping[str, object]) -> Iterator[str]:
+    """A complaint for each flag that would have no effect beside the others."""
+    if given.get("table") and (given["own_headers"] or given["multiline"]):
+        yield "--own-headers and --multiline describe CSV files, not a --table"
+    if given.get("whole_files") and given["strict"]:
+        yield "--whole-files refuses a bad file where --strict stops at it; choose one"
+    if "source" in given and given["source"] != "broker":
+        sends = "to_tables" in given and not (given["to_tables"] or given["to_messages"])
+        if not sends and (given["kafka"] or given["servers"] != topic.DEFAULT_SERVERS):
+            yield "--servers and --kafka need a broker as the source or the destination"
+
+
 def _batch(options: Namespace) -> None:
     """Append the seven metrics of CSV files or a transaction table to output folders."""
     spark = build_session("txmetrics batch")
@@ -53,7 +74,7 @@ def _batch(options: Namespace) -> None:
         options.output, options.label, _settings(options), options.format, options.preview
     )
     if options.table:
-        batch_job.run_on_table(spark.read.parquet(options.input), run)
+        batch_job.run_on_table(spark.read.parquet(options.input), run, options.strict)
     else:
         batch_job.run_on_export(_read_csv(spark, options), run, options.strict)
 
@@ -61,14 +82,15 @@ def _batch(options: Namespace) -> None:
 def _speed(options: Namespace) -> None:
     """Publish seven metrics for every five seconds of a topic."""
     spark = build_session("txmetrics speed")
+    group = ConsumerGroup(options.group, options.starting_offsets)
+    root = options.work_folder or _lasting_folder(spark, options.topic)
+    payments = _open_topic(spark, options, group.broker_options(options.topic))
+    if options.source != "broker":
+        payments = group.share_of(payments, root)
     run = speed_job.SpeedRun(
-        options.work_folder or _lasting_folder(spark, options.topic),
-        _settings(options),
-        strict=options.strict,
-        preview=options.preview,
-        longest_list=options.longest_list,
+        group.folder(root), _settings(options), strict=options.strict, preview=options.preview
     )
-    speed_job.run_speed_job(_open_topic(spark, options), _publisher(spark, options), run)
+    speed_job.run_speed_job(payments, _publisher(spark, options), run)
 
 
 def _stream(options: Namespace) -> None:
@@ -90,7 +112,25 @@ def _load(options: Namespace) -> None:
     if options.whole_files:
         _deliver(loading.load_sound_files(rows, options.output, options.label), options)
     else:
-        loading.load_transactions(rows, options.output, options.label, options.strict)
+        table = loading.load_transactions(rows, options.output, options.label, options.strict)
+        _deliver(table.read(options.label), options)
+
+
+def _warehouse(options: Namespace) -> None:
+    """Add CSV files to linked tables of customers, accounts, places and numbered transactions."""
+    spark = build_session("txmetrics warehouse")
+    warehouse = Warehouse(spark, options.output)
+    warehouse.deliver(_read_csv(spark, options), options.label)
+    warehouse.check_references()
+
+
+def _master(options: Namespace) -> None:
+    """Merge CSV files and then a topic into one table that holds each payment once."""
+    spark = build_session("txmetrics master")
+    table = MasterPayments(spark, options.output)
+    table.load(_read_csv(spark, options), options.label)
+    table.follow(_open_topic(spark, options))
+    _deliver(table.read(), options)
 
 
 def _daily(options: Namespace) -> None:
@@ -98,8 +138,7 @@ def _daily(options: Namespace) -> None:
     spark = build_session("txmetrics daily")
     table = DailyMetrics(spark, options.output)
     # Known files are not even opened, so a run costs as much as what is new in the folder.
-    new_files = csv_files.paths_of(table.unseen(csv_files.list_files(spark, options.input)))
-    if new_files:
+    for new_files in csv_files.paths_of(table.unseen(csv_files.list_files(spark, options.input))):
         table.load(_read_csv(spark, options, new_files))
     _deliver(table.totals(), options)
 
@@ -114,7 +153,7 @@ def _serve(options: Namespace) -> None:
 def _sql(options: Namespace) -> None:
     """Run SQL over the views global_temp.customers, .accounts and .transactions of CSV files."""
     spark, settings = build_session("txmetrics sql"), _settings(options)
-    views.register_views(export.transactions(_read_csv(spark, options), rules=settings.rules))
+    views.store_and_register(export.transactions(_read_csv(spark, options), rules=settings.rules))
     _deliver(views.ask(spark, options.text, settings), options)
 
 
@@ -151,18 +190,32 @@ def _read_csv(spark: SparkSession, options: Namespace, only: list[str] | None =
     return csv_files.read_export_files(spark, paths, _RECORD_ENDS.get(options.multiline))
 
 
-def _open_topic(spark: SparkSession, options: Namespace) -> topic.Topic:
+def _read_option(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not (key and equals):
+        raise ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
+def _read_offsets(text: str) -> dict[int, int]:
+    return {int(partition): int(offset) for partition, offset in map(_read_option, text.split(","))}
+
+
+def _open_topic(
+    spark: SparkSession, options: Namespace, group_options: Mapping[str, str] | None = None
+) -> topic.Topic:
     if options.source == "broker":
-        return topic.from_broker(spark, options.topic, options.servers, options.batch_limit)
+        wanted = {**(group_options or {}), **dict(options.kafka)}
+        return topic.from_broker(spark, options.topic, options.servers, options.batch_limit, wanted)
     return topic.from_folder(spark, options.topic, options.source == "folder", options.batch_limit)
 
 
 def _publisher(spark: SparkSession, options: Namespace) -> Publisher:
     if options.to_tables:
-        return MetricFolders(spark, options.to_tables, MICRO_BATCH)
+        return BatchTables(spark, options.to_tables)
     if options.to_messages:
         return FolderTopics(spark, options.to_messages)
-    return BrokerTopics(options.servers)
+    return BrokerTopics(options.servers, dict(options.kafka))
 
 
 def _lasting_folder(spark: SparkSession, topic_name: str) -> str:
@@ -183,7 +236,7 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 def _csv_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("input", help="a CSV file, folder or pattern")
     layout = parser.add_mutually_exclusive_group()
-    layout.add_argument("--own-headers", action="store_true", help="drop each file's first line")
+    layout.add_argument("--own-headers", action="store_true", help="drop any first line")
     layout.add_argument(
         "--multiline", choices=_RECORD_ENDS, help="quoted fields may span lines; records end thus"
     )
@@ -198,6 +251,14 @@ def _topic_arguments(parser: ArgumentParser) -> None:
         help="follow Kafka, follow a folder of Parquet records, or read such a folder to its end",
     )
     parser.add_argument("--servers", default=topic.DEFAULT_SERVERS, help="the Kafka brokers")
+    parser.add_argument(
+        "--kafka",
+        action="append",
+        type=_read_option,
+        default=[],
+        metavar="KEY=VALUE",
+        help="an option of Spark's Kafka connector, like kafka.security.protocol=SSL; repeatable",
+    )
     parser.add_argument("--batch-limit", type=int, help="most records or files per micro-batch")
 
 
@@ -253,11 +314,12 @@ def _parser() -> ArgumentParser:
     speed.add_argument("--work-folder", help="where to keep progress and rejected records")
     speed.add_argument("--strict", action="store_true", help="stop at an invalid message")
     speed.add_argument("--preview", action="store_true", help="show ten rows of each micro-batch")
+    speed.add_argument("--group", default=DEFAULT_GROUP, help="each group has its own progress")
     speed.add_argument(
-        "--longest-list",
-        type=int,
-        default=speed_job.LONGEST_LIST,
-        help="continue a customer's list of payments in a new message after this many",
+        "--starting-offsets",
+        type=_read_offsets,
+        metavar="PARTITION=OFFSET,...",
+        help="where the group begins if it has no saved progress",
     )
 
     stream = add(_stream, _topic_arguments, _output_arguments, _result_arguments)
@@ -270,6 +332,12 @@ def _parser() -> ArgumentParser:
 
     add(_daily, _csv_arguments, _output_arguments, _result_arguments)
 
+    warehouse = add(_warehouse, _csv_arguments, _output_arguments)
+    warehouse.add_argument("--label", default=new_run_label(), help="the name of this delivery")
+
+    master = add(_master, _csv_arguments, _topic_arguments, _output_arguments, _result_arguments)
+    master.add_argument("--label", required=True, help="files are merged in once per label")
+
     serve = add(_serve, _csv_arguments, _topic_arguments, _output_arguments, _result_arguments)
     serve.add_argument("--cutoff", type=datetime.fromisoformat, default=layers.DEFAULT_CUTOFF)
 
