@@ -34,7 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of repeated rows one stays. Rows without words or without an id all stay.
     """
-    return text_dedup.drop_near_duplicates(docs, text_dedup.Likeness(shingle_words=5, threshold=0.8))
+    likeness = text_dedup.Likeness(shingle_words=5, threshold=0.8)
+    return text_dedup.drop_near_duplicates(docs, likeness)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

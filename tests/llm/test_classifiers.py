@@ -58,7 +58,8 @@ def test_quality_reads_whole_texts_and_takes_odd_rows(spark):
 
     examples = documents(spark, [prose(n) if n % 2 else stutter(n) for n in range(80)] + ODD_TEXTS)
     labels = [*((n, n % 2) for n in range(83)), (1, 1), (None, 1), (3, None), (5, 7), (999, 0)]
-    model = quality_classifier.fit(examples.union(examples), frame(spark, labels, LABEL_SCHEMA), QUICK)
+    labels = frame(spark, labels, LABEL_SCHEMA)
+    model = quality_classifier.fit(examples.union(examples), labels, QUICK)
 
     spoilt_late = prose(100, 2000) + " zzz" * 30_000
     unseen = documents(spark, [prose(101), stutter(102), spoilt_late, *ODD_TEXTS])

@@ -35,16 +35,18 @@ def test_links_and_groups_equal_brute_force(spark, as_if_large):
 
     units = unit(vectors.astype(np.float64))
     linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
-    first = {n: min(group) for group in groups_of(range(len(units)), np.argwhere(linked)) for n in group}
+    groups = groups_of(range(len(units)), np.argwhere(linked))
+    first = {n: min(group) for group in groups for n in group}
     table = frame(spark, enumerate(vectors.tolist()), SCHEMA)
     found = link_near_duplicates(table, recall=1 - 1e-7, block_rows=25)
     assert rows_of(found) == [(n, linked[n].sum(), first[n], first[n] == n) for n in sorted(first)]
 
 
 def test_vectors_without_a_direction_or_an_id_link_with_nothing(spark):
-    loners = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0]]
+    loners = [None, [], *[[0.0, 0.0]] * 2, [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0]]
     rows = [*enumerate(loners), *[(20, [1.0, 0.0])] * 2, (21, [1.0, 0.1]), (None, [1.0, 0.0])]
-    assert rows_of(link_near_duplicates(with_clashes(frame(spark, rows, SCHEMA), "id", "kept"))) == [
+    table = with_clashes(frame(spark, rows, SCHEMA), "id", "kept")
+    assert rows_of(link_near_duplicates(table)) == [
         (None, 0, None, True),
         *((n, 0, n, True) for n in range(len(loners))),
         (20, 1, 20, True),

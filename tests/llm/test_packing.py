@@ -6,13 +6,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.texts import ODD_TEXTS, documents, prose, stored_texts, with_clashes
 from tests.support import frame, rows_of
 from txmetrics.llm import packing, queries, tokenizing
 
@@ -57,8 +56,7 @@ def fills_of(places) -> list[int]:
 
 def test_the_query_holds_every_id_once_in_as_few_sequences_as_best_fit(spark, data_dir, ids_of):
     expected = []
-    table = pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"])
-    for doc_id, text in rows_of(table):
+    for doc_id, text in stored_texts(data_dir).items():
         ids = np.array([*ids_of(text), 0], dtype="<u4")
         for piece, start in enumerate(range(0, len(ids), 2048)):
             part = ids[start : start + 2048]
@@ -71,8 +69,8 @@ def test_the_query_holds_every_id_once_in_as_few_sequences_as_best_fit(spark, da
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 20), max_size=150))
 def test_the_plan_equals_best_fit_piece_by_piece(lengths):
-    places, ranks = [], []
-    for length, first_rank, end_rank, first, each, offset in packing.plan_slots(Counter(lengths), 20):
+    places, ranks, plan = [], [], packing.plan_slots(Counter(lengths), 20)
+    for length, first_rank, end_rank, first, each, offset in plan:
         for turn in range(end_rank - first_rank):
             places.append((first + turn // each, offset + turn % each * length, length))
             ranks.append((length, first_rank + turn))
@@ -113,7 +111,8 @@ def test_sequences_read_back_as_the_documents(spark, as_if_large, tokenizer_file
 
 def test_repeated_rows_get_slots_of_their_own_and_impossible_ones_none(spark):
     rows = [*[(None, 0, 4)] * 3, (1, 0, None), (2, 0, 0), (3, 0, 11)]
-    pieces = with_clashes(frame(spark, rows, "doc_id bigint, piece int, length int"), "row", "offset")
+    pieces = frame(spark, rows, "doc_id bigint, piece int, length int")
+    pieces = with_clashes(pieces, "row", "offset")
     assert rows_of(packing.pack(pieces, 10).select("sequence_id", "offset", "row")) == [
         (*place, "mine") for place in (*[(None, None)] * 3, (0, 0), (0, 4), (1, 0))
     ]

@@ -5,10 +5,9 @@ import hmac
 import ipaddress
 import re
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.texts import ODD_TEXTS, documents, prose, stored_texts, with_clashes
 from tests.support import frame, rows_of
 from txmetrics.llm import pii, pii_surrogates, queries
 from txmetrics.llm.pii_entities import GIVEN_NAMES
@@ -42,8 +41,8 @@ def passes_luhn(number: str) -> bool:
 
 
 def test_the_query_removes_personal_data_and_touches_nothing_else(spark, data_dir):
-    personal = re.compile(r"[\w.]+@[\w.]+|\d{16}|\d+(?:\.\d+){3}|\(\d{3}\) \d{3}-\d{4}|[0-9a-f]{40}")
-    before = dict(rows_of(pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"])))
+    personal = re.compile(r"[\w.]+@[\w.]+|[0-9a-f]{40}|\d{16}|\d+(?:\.\d+){3}|\(\d+\) \d+-\d+")
+    before = stored_texts(data_dir)
     after = dict(rows_of(queries.pii_surrogates(spark, data_dir).select("doc_id", "text")))
     swaps = set()
     for doc_id, text in before.items():
@@ -71,8 +70,8 @@ def test_mentions_of_one_entity_stay_together_and_names_keep_gender_and_script(s
         "(202) 555-0143 / +1 202.555.0143 / kim@example.org / KIM@EXAMPLE.ORG",
     ]
     story, title, russian, contacts = rewrite(spark, texts)
-    told = re.fullmatch(r"(\w+) (\w+) met (\w+) \2, then Ms\. \2 left\. (\w+) stayed; the quill too\.", story)
-    woman, family, man, shouted = told.groups()
+    retold = r"(\w+) (\w+) met (\w+) \2, then Ms\. \2 left\. (\w+) stayed; the quill too\."
+    woman, family, man, shouted = re.fullmatch(retold, story).groups()
     assert woman in set(GIVEN_NAMES["latin female"]) - {"Mary"} and shouted == woman.upper()
     assert man in set(GIVEN_NAMES["latin male"]) - {"John"}
     assert family != "Quill" and title == f"Dr. {family}"

@@ -26,7 +26,8 @@ def counts_of(text: str | None) -> tuple:
 
 def test_the_query_counts_as_sql_does_and_agrees_with_the_labels(spark, duck, data_dir):
     judged = queries.quality_rule_verdicts(spark, data_dir)
-    assert_same(judged.drop("kept", "outliers"), duck.sql(crosscheck.TEXT_COUNTS_SQL).to_arrow_table())
+    expected = duck.sql(crosscheck.TEXT_COUNTS_SQL).to_arrow_table()
+    assert_same(judged.drop("kept", "outliers"), expected)
     assert judged.where("base_failed AND kept").isEmpty()
     labelled = judged.where("NOT base_failed").join(
         spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id"
@@ -72,7 +73,7 @@ def test_the_same_text_passes_only_where_it_is_usual(spark, as_if_large):
         (903, marked(0), None, None),
         (None, None, "xx", None),
     ]
-    judged = quality_rules.judge(with_clashes(frame(spark, rows, SCHEMA), "words", "kept", "limits"))
+    judged = quality_rules.judge(with_clashes(frame(spark, rows, SCHEMA), "words", "kept"))
     assert judged.count() == len(rows)
     assert rows_of(judged.where("NOT kept").select("doc_id", "base_failed", "outliers")) == [
         (None, True, ()),

@@ -6,12 +6,11 @@ import random
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.texts import ODD_TEXTS, documents, prose, stored_texts, with_clashes
 from tests.support import frame, groups_of, rows_of
 from txmetrics.llm import queries, setsketch, text_dedup
 from txmetrics.llm.text_dedup import Likeness
@@ -49,14 +48,14 @@ def sketch_of(*sets) -> np.ndarray:
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
-    texts = dict(rows_of(pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"])))
+    texts = stored_texts(data_dir)
     assert rows_of(queries.text_duplicates(spark, data_dir)) == brute_force(texts, 3, 85)
 
 
 def test_crowds_chains_and_odd_texts_equal_brute_force(spark, as_if_large):
     choices = random.Random(0)
     crowd = [edited(prose(1, 100), choices.randint(1, 5), choices) for _ in range(400)]
-    chain = itertools.accumulate(range(30), lambda x, _: edited(x, 2, choices), initial=prose(2, 100))
+    chain = itertools.accumulate([prose(2, 100)] * 31, lambda last, _: edited(last, 2, choices))
     shared_passage = [f"{prose(3, 90)} {prose(n, 12)}" for n in range(100, 200)]
     # The first pair is exactly on the threshold, the second just below it.
     on_the_edge = [prose(4, 102), prose(4, 87), prose(5, 102), prose(5, 86)]

@@ -3,10 +3,11 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, rows_of
 
 _SYLLABLES = [first + second for first in "bdklmnprst" for second in "aeiou"]
 
@@ -23,6 +24,10 @@ def words_in(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def stored_texts(data_dir: str) -> dict[int, str]:
+    return dict(rows_of(pq.read_table(f"{data_dir}/documents.parquet", columns=["doc_id", "text"])))
+
+
 def documents(spark: SparkSession, texts) -> DataFrame:
     """Documents numbered from 0."""
     return frame(spark, enumerate(texts), "doc_id bigint, text string")

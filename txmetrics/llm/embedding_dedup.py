@@ -46,7 +46,8 @@ class HashTables:
         strangers = _collision_chance(width / math.sqrt(2))
         projections = math.ceil(math.log(4 * max(n_vectors, 1)) / -math.log(strangers))
         per_table = _collision_chance(WIDTH_IN_RADII) ** projections
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-per_table)), projections, width, seed)
+        count = math.ceil(math.log1p(-recall) / math.log1p(-per_table))
+        return cls(count, projections, width, seed)
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """One 64-bit bucket per table for each row. Every dimension count has its own tables."""

@@ -11,7 +11,8 @@ _RAW = frozenset("script style title textarea noscript template iframe".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | set(
-    "address blockquote br caption dd dl dt figcaption figure hr li ol p pre summary td th tr ul".split()
+    """address blockquote br caption dd dl dt figcaption figure hr li ol p pre summary td th tr ul
+    """.split()
 )
 _CONTAINERS = frozenset(
     "article aside body center details dialog div footer form header main nav section table".split()
@@ -72,7 +73,7 @@ def page_lines(html: str, gap: int) -> list[Line]:
     """The page's lines, without scripts and without what the markup itself calls furniture.
 
     If the markup declares an article, no blank line divides it, `gap` blank lines surround it and
-    the text outside has no weight.
+    the text outside is left out.
     """
     pieces, elements = _parse(html)
     dropped = _covered(_furniture(pieces, elements), len(pieces))
@@ -105,7 +106,8 @@ def _line(block: list[_Piece], trusted: bool) -> Line | None:
         return None
     linked = sum(len(piece.text.strip()) for piece in block if piece.in_link)
     is_heading = any(piece.in_heading for piece in block)
-    return Line(text, len(text) if trusted or is_heading or 2 * linked <= len(text) else 0, is_heading)
+    counts = trusted or is_heading or 2 * linked <= len(text)
+    return Line(text, len(text) if counts else 0, is_heading)
 
 
 def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:

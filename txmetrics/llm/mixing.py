@@ -38,7 +38,7 @@ def document_sizes(documents: DataFrame) -> DataFrame:
 
 
 def repeating_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """Give the sources, in order of code points with null last, the weights of `pattern` in turn."""
+    """Give the sources, by code point with null last, the weights of `pattern` in turn."""
     ranked = with_rank(sizes.select("source").distinct(), [F.asc_nulls_last("source")], "rank")
     turn = ((F.col("rank") - 1) % len(pattern)).cast("int")
     return ranked.select("source", F.lit([float(x) for x in pattern])[turn].alias("weight"))
@@ -129,6 +129,7 @@ def shard_quotas(sources: DataFrame, n_sources: int, seats: int, per_shard: int)
         .withColumn("held", F.explode(F.sequence("sure", possible)))
     )
     in_shard = Window.partitionBy("shard")
+    shard_by_shard = Window.partitionBy("source").orderBy("shard")
     quotient = F.col("share") / (2 * F.col("held") + 1)
     rank = F.row_number().over(in_shard.orderBy(quotient.desc(), F.asc_nulls_last("source")))
     vacant = house - F.sum(F.when(F.col("held") == F.col("sure"), F.col("sure"))).over(in_shard)
@@ -136,7 +137,7 @@ def shard_quotas(sources: DataFrame, n_sources: int, seats: int, per_shard: int)
         bids.withColumn("won", rank <= vacant)
         .groupBy("shard", "source")
         .agg((F.min("sure") + F.count_if("won")).alias("held"))
-        .withColumn("before", F.lag("held", 1, 0).over(Window.partitionBy("source").orderBy("shard")))
+        .withColumn("before", F.lag("held", 1, 0).over(shard_by_shard))
         .select("shard", "source", "before", (F.col("held") - F.col("before")).alias("quota"))
     )
 
@@ -193,5 +194,6 @@ def _span(mix: Mix) -> Column:
         (F.col("before") + F.col("quota")) * mix.block_words,
         mix.max_repeats * F.col("source_size"),
     )
-    span = F.struct("shard", (low - F.col("begin")).alias("first_word"), (high - low).alias("n_words"))
+    first_word = low - F.col("begin")
+    span = F.struct("shard", first_word.alias("first_word"), (high - low).alias("n_words"))
     return F.when((F.col("quota") > 0) & (high > low), span)

@@ -82,6 +82,7 @@ def assign_surrogates(
     settled = [found.where(F.col("surrogate").isNotNull())]
     waiting = found.where(F.col("surrogate").isNull()).select(_ENTITY)
     taken = found.select("kind", identity.alias("surrogate"))
+    is_free = F.bool_and(identity.isNotNull() & ~F.col("surrogate").isin(*swaps))
     for attempt in count():
         seed = surrogates.keyed_seed(key, F.concat_ws(":", F.lit(attempt), kind, identity))
         proposal = surrogates.propose(kind, identity, F.col("seed"), attempt)
@@ -89,8 +90,8 @@ def assign_surrogates(
         winners = scratch.checkpoint(
             proposals.unionByName(taken, allowMissingColumns=True)
             .groupBy("kind", "surrogate")
-            .agg(F.min(identity).alias("identity"), F.bool_and(identity.isNotNull()).alias("free"))
-            .where(F.when(F.array_contains(old, F.col("surrogate")), False).otherwise(F.col("free")))
+            .agg(F.min(identity).alias("identity"), is_free.alias("free"))
+            .where("free")
             .drop("free")
         )
         settled.append(winners)

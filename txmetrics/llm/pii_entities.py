@@ -10,10 +10,10 @@ GivenNames = Mapping[str, Sequence[str]]
 
 # Common given names in pools of one script and gender. A name is replaced from its own pool.
 GIVEN_NAMES: GivenNames = {
-    "latin female": """Alice Amanda Angela Anna Barbara Camille Carmen Claire Claudia Elizabeth Emily
-        Emma Fatima Isabel Jane Jennifer Jessica Julia Karen Katrin Laura Linda Lisa Lucía Margaret
-        Maria Marie Mary María Monika Nathalie Olivia Patricia Priya Sabine Sarah Sophie Susan
-        """.split(),
+    "latin female": """Alice Amanda Angela Anna Barbara Camille Carmen Claire Claudia Elizabeth
+        Emily Emma Fatima Isabel Jane Jennifer Jessica Julia Karen Katrin Laura Linda Lisa Lucía
+        Margaret Maria Marie Mary María Monika Nathalie Olivia Patricia Priya Sabine Sarah Sophie
+        Susan""".split(),
     "latin male": """Ahmed Andreas Andrew Antonio Bob Carlos Charles Daniel David François George
         Hans Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis Manuel Matthew
         Michael Miguel Nicolas Paul Pedro Peter Philippe Pierre Richard Robert Stefan Thomas William

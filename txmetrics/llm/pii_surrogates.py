@@ -81,10 +81,11 @@ def propose(kind: Column, identity: Column, seed: Column, attempt: int) -> Colum
     )
     spoken = _scramble(F.left(model, F.length(model) - F.length(ending)), seed, _SPOKEN)
     tail = _scramble(F.substr(model, F.lit(2)), seed, _TYPED)
+    same_network = F.concat(model.substr(1, 1), F.substr(tail, F.lit(2)))
     is_hexadecimal = identity.rlike("^[0-9]*[a-f][0-9a-f]*$")
     return (
         F.when(kind == "ip", _ipv6(seed) if growth else _ipv4(identity, seed))
-        .when(kind == "card", _with_check_digit(F.concat(model.substr(1, 1), F.substr(tail, F.lit(2)))))
+        .when(kind == "card", _with_check_digit(same_network))
         .when(kind.isin(*_NUMBERS), F.concat((_draw(seed, -1, 7) + 2).cast("string"), tail))
         .when((kind == "secret") & is_hexadecimal, _scramble(model, seed, _HEXADECIMAL))
         .when(kind == "secret", _scramble(model, seed, _TYPED))
@@ -122,11 +123,11 @@ def _draw(seed: Column, place: Column | int, choices: Column | int) -> Column:
 
 def _scramble(text: Column, seed: Column, alphabets: Alphabets) -> Column:
     def replace(character: Column, place: Column) -> Column:
-        drawn = (
-            F.when(character.rlike(fits), F.substring(F.lit(new), _draw(seed, place, len(new)) + 1, 1))
-            for fits, new in alphabets
-        )
-        return F.coalesce(*drawn, character)
+        choices = []
+        for fits, alphabet in alphabets:
+            drawn = F.substring(F.lit(alphabet), _draw(seed, place, len(alphabet)) + 1, 1)
+            choices.append(F.when(character.rlike(fits), drawn))
+        return F.coalesce(*choices, character)
 
     return F.array_join(F.transform(_characters(text), replace), "")
 
@@ -147,7 +148,8 @@ def _ipv4(address: Column, seed: Column) -> Column:
     """Every octet keeps its number of digits."""
 
     def replace(octet: Column, place: Column) -> Column:
-        lowest, count = (F.element_at(F.lit(x), F.length(octet)) for x in ([1, 10, 100], [9, 90, 155]))
+        lowest = F.element_at(F.lit([1, 10, 100]), F.length(octet))
+        count = F.element_at(F.lit([9, 90, 155]), F.length(octet))
         return (lowest + _draw(seed, place, count)).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), replace), ".")

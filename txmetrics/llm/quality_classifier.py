@@ -90,7 +90,8 @@ def fit(documents: DataFrame, labels: DataFrame, training: Training = Training()
         .agg(F.min("label").cast("int").alias("label"))
         .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    sample = scratch.checkpoint(seeded_sample(known, "doc_id", training.max_examples, training.seed))
+    drawn = seeded_sample(known, "doc_id", training.max_examples, training.seed)
+    sample = scratch.checkpoint(drawn)
     tasks = max(math.ceil(sample.count() / training.examples_per_task), 1)
     examples = (
         documents.select("doc_id", whole_text().alias("text"))

@@ -103,7 +103,7 @@ def measure(documents: DataFrame) -> DataFrame:
         .withColumn("words", words_of(text))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
         .withColumn("entries", _sorted_windows(words))
-        .withColumn("windows", F.transform("entries", lambda entry: F.substring_index(entry, " ", 3)))
+        .withColumn("windows", F.transform("entries", lambda x: F.substring_index(x, " ", 3)))
         .withColumn("starts", _repeated_starts(F.col("entries"), F.col("windows")))
     )
     counts = {
@@ -155,7 +155,7 @@ def adaptive_limits(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
     least = F.create_map(*(F.lit(x) for s in rules.signals for x in (s.name, s.least_spread)))
     lower, upper = F.col("quantiles")[0], F.col("quantiles")[1]
     reach = rules.spreads * F.greatest(upper - lower, least[F.col("signal")])
-    entry = F.struct("signal", F.struct((lower - reach).alias("low"), (upper + reach).alias("high")))
+    limit = F.struct((lower - reach).alias("low"), (upper + reach).alias("high"))
 
     def limits_by(keys: Sequence[str]) -> DataFrame:
         return (
@@ -163,7 +163,7 @@ def adaptive_limits(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
             .groupBy(*keys)
             .agg(
                 F.max("documents").alias("documents"),
-                F.map_from_entries(F.collect_list(entry)).alias("limits"),
+                F.map_from_entries(F.collect_list(F.struct("signal", limit))).alias("limits"),
             )
         )
 

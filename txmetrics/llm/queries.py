@@ -92,7 +92,8 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its ids' CRC-32."""
     documents = read_table(spark, data_dir, "documents")
-    pieces = tokenizing.token_pieces(documents, tokenizing.tokenizer_path(TOKENIZER), SEQUENCE_LENGTH)
+    tokenizer = tokenizing.tokenizer_path(TOKENIZER)
+    pieces = tokenizing.token_pieces(documents, tokenizer, SEQUENCE_LENGTH)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
@@ -103,5 +104,5 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)

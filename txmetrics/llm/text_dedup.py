@@ -75,7 +75,8 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     """The rows that `group_near_duplicates` keeps, with exactly their own columns."""
     unique = one_row_per_id(documents, "doc_id", "text")
     surplus = _group(unique, likeness, meetings.BLOCK_WEIGHT).where(~F.col("kept")).select("doc_id")
-    return bring_back(join_lookup(set_aside(unique, "doc_id"), surplus, ["doc_id"], "left_anti"), {})
+    kept = join_lookup(set_aside(unique, "doc_id"), surplus, ["doc_id"], "left_anti")
+    return bring_back(kept, {})
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -113,7 +114,7 @@ def _group(documents: DataFrame, likeness: Likeness, block_weight: int) -> DataF
     links = _links(shared, scratch.store(candidates, "candidates"), likeness, block_weight)
 
     circles = meetings.connected_circles(links).select(F.col("id").alias("original"), "circle")
-    linked = join_lookup(known.select("id", "n_shingles", "original"), circles, ["original"], "left")
+    linked = join_lookup(known, circles, ["original"], "left")
     return (
         linked.select("id", "n_shingles", F.coalesce("circle", "original"))
         .union(sketches.where(~linkable).select("id", "n_shingles", "id"))

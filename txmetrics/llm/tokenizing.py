@@ -104,8 +104,9 @@ class Encoder:
         ends = np.flatnonzero(np.isin(ids.to_numpy(), self._word_ends)) + 1
         if len(ends) != len(plain):
             return self._directly(words)
-        both = pa.ListArray.from_arrays(np.append(0, ends), ids), self._directly(words.filter(~is_plain))
-        return pa.concat_arrays(both).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+        others = self._directly(words.filter(~is_plain))
+        both = pa.concat_arrays([pa.ListArray.from_arrays(np.append(0, ends), ids), others])
+        return both.take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
 
 def _detach(words: pa.StringArray, marks: str) -> pa.StringArray:

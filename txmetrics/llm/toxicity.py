@@ -189,8 +189,9 @@ def _sample(documents: DataFrame, confirmed: DataFrame, training: Training) -> D
         .groupBy("doc_id")
         .agg(F.bool_or("known").alias("confirmed"), F.bool_or(~F.col("known")).alias("unlabelled"))
     )
-    texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(roles), "doc_id")
-    return scratch.store(texts.groupBy(*roles.columns).agg(F.min("text").alias("text")), "examples")
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    drawn = texts.join(F.broadcast(roles), "doc_id").groupBy(*roles.columns)
+    return scratch.store(drawn.agg(F.min("text").alias("text")), "examples")
 
 
 def _screen(examples: DataFrame, ratio: float, prior: float, max_cues: int) -> np.ndarray:
@@ -220,8 +221,8 @@ def _screen(examples: DataFrame, ratio: float, prior: float, max_cues: int) -> n
     expected = (toxic + mixed) / (1 + ratio)
     evidence = toxic * F.log(toxic / (expected * ratio)) + mixed * F.log(mixed / expected)
     precision = prior * toxic / (mixed * ratio)
-    cues = sums.where((F.col("texts") > 1) & (evidence > MIN_EVIDENCE) & (precision > MIN_PRECISION))
-    best = cues.orderBy(evidence.desc(), "bucket").limit(max_cues)
+    is_cue = (F.col("texts") > 1) & (evidence > MIN_EVIDENCE) & (precision > MIN_PRECISION)
+    best = sums.where(is_cue).orderBy(evidence.desc(), "bucket").limit(max_cues)
     return np.array(sorted(row.bucket for row in best.collect()), dtype=np.int64)
 
 

@@ -110,6 +110,8 @@ def _expression_digests(shapes: Row) -> Column:
         F.filter(folder_lengths, lambda n: F.substring(path, n, 1) == "/"),
         F.filter(other_lengths, lambda n: n <= F.length(path)),
     )
-    return F.flatten(
-        F.transform(suffixes, lambda end: F.transform(lengths, lambda n: _digest(end, F.left(path, n))))
-    )
+
+    def with_each_prefix(suffix: Column) -> Column:
+        return F.transform(lengths, lambda n: _digest(suffix, F.left(path, n)))
+
+    return F.flatten(F.transform(suffixes, with_each_prefix))
