@@ -162,7 +162,8 @@ def test_a_strict_table_job_stops_at_an_amount_that_is_no_number(spark, run, tmp
 
 def test_warehouse_and_master_take_the_same_files(spark, run, csv_file, topic, tmp_path):
     run("warehouse", csv_file, tmp_path / "tables")
-    assert stored(spark, tmp_path / "tables/customers", "customer") == [("ANN",), ("BOB",), ("CID",)]
+    customers = stored(spark, tmp_path / "tables/customers", "customer")
+    assert customers == [("ANN",), ("BOB",), ("CID",)]
     topic.send(*LINES)
     flags = ["--source=archive", "--label=week", "--save", tmp_path / "result"]
     run("master", csv_file, topic.path, tmp_path / "master", *flags)

@@ -78,7 +78,7 @@ def test_filters_on_file_and_partition_reach_the_scan_through_parsing(spark, dat
 
 
 @pytest.mark.parametrize(("metric", "condition"), [("high_value", "> 500"), ("leisure", "= OCIO")])
-def test_a_selective_metric_filters_before_it_validates(spark, data_dir, plan_of, metric, condition):
+def test_a_metric_filters_before_it_validates(spark, data_dir, plan_of, metric, condition):
     plan = plan_of(job.single_metric(export.read_rows(spark, data_dir), metric))
     assert plan.index("RLIKE(") < plan.index(condition)
 

@@ -196,7 +196,8 @@ def test_shuffled_files_give_all_seven_outputs_of_one_micro_batch(
     order = random.Random(1).sample(range(len(records)), len(records))
     for share in range(3):
         topic.send_table(records.take(order[share::3]))
-    job.run_speed_job(from_folder(spark, topic.path, files_per_batch=1), outputs, job.SpeedRun(work))
+    paced = from_folder(spark, topic.path, files_per_batch=1)
+    job.run_speed_job(paced, outputs, job.SpeedRun(work))
     at_once = job.SpeedRun(str(tmp_path / "at-once"))
     expected = BatchTables(spark, at_once.folder)
     job.run_speed_job(from_archive(spark, data_dir), expected, at_once)

@@ -29,7 +29,8 @@ def stop_at(monkeypatch, fragment: str) -> None:
 
 def test_a_later_delivery_changes_no_number_or_key(spark, tmp_path, monkeypatch):
     first = dict(a=[payment(customer="Zoe", latitude="0"), payment(amount="x"), payment()])
-    second = dict(b=[payment(customer="Bob"), payment(customer=" zoe", latitude="-0.0", account="7")])
+    zoe_again = payment(customer=" zoe", latitude="-0.0", account="7")
+    second = dict(b=[payment(customer="Bob"), zoe_again])
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.deliver(export_rows(spark, **first), "1")
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
@@ -134,7 +135,8 @@ def test_groups_keep_their_own_progress_and_first_offsets(spark, topic, work):
     topic.send(message(), (message(), 0, 1), None)
     assert consumed(groups.ConsumerGroup("replay", {0: 1})) == [("replay", 0, 2, 2, 1, 0, 0.0)]
     topic.send(message(), (message(), 0, 1))
-    assert consumed(groups.ConsumerGroup("replay", {0: 9, 1: 0})) == [("replay", 0, 2, 3, 2, 1, 10.0)]
+    restarted = groups.ConsumerGroup("replay", {0: 9, 1: 0})
+    assert consumed(restarted) == [("replay", 0, 2, 3, 2, 1, 10.0)]
     assert consumed(groups.ConsumerGroup()) == [
         ("transacciones", 0, 0, 3, 3, 2, 20.0),
         ("transacciones", 1, 1, 4, 2, 2, 20.0),

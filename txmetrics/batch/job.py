@@ -56,9 +56,11 @@ def run_on_table(table: DataFrame, run: BatchRun, strict: bool = False) -> Metri
 
     Rows without a finite amount are left out. If `strict`, one of them stops the job instead.
     """
-    complaint = F.format_string("amount %s in transaction %d", "amount", "transaction_id")
-    usable = F.when(money.is_finite(), True).otherwise(F.raise_error(complaint))
-    rows = ledger.normalise(table, run.settings.rules).where(usable if strict else money.is_finite())
+    usable = money.is_finite()
+    if strict:
+        complaint = F.format_string("amount %s in transaction %d", "amount", "transaction_id")
+        usable = F.when(usable, True).otherwise(F.raise_error(complaint))
+    rows = ledger.normalise(table, run.settings.rules).where(usable)
     return _publish_metrics(scratch.store(nest_geo(ledger.each_once(rows)), "transactions"), run)
 
 

@@ -55,7 +55,8 @@ def _each_term() -> Column:
 
     A description without a letter or digit, the empty one too, is a term by itself.
     """
-    spaced = F.regexp_replace(F.concat(F.lit(" "), "description", F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+    padded = F.concat(F.lit(" "), "description", F.lit(" "))
+    spaced = F.regexp_replace(padded, r"[^\p{L}\p{N}]+", " ")
     words = F.regexp_extract_all("description", F.lit(r"(\p{L}+|\p{N}+)"))
     fragments = F.regexp_extract_all(spaced, F.lit(f"(?=(.{{{FRAGMENT_LENGTH}}}))"))
     terms = F.when(spaced == " ", F.array("description")).otherwise(F.array_union(words, fragments))
@@ -65,8 +66,9 @@ def _each_term() -> Column:
 def _classify(descriptions: DataFrame, examples: DataFrame) -> DataFrame:
     priors = dict(sorted(examples.groupBy("label").sum("count").collect()))
     if not priors:
-        unknown = F.lit(UNCATEGORISED).alias("predicted_category")
-        return descriptions.select("digest", unknown, F.lit(1 / len(CATEGORIES)).alias("confidence"))
+        return descriptions.select("digest").withColumns(
+            {"predicted_category": F.lit(UNCATEGORISED), "confidence": F.lit(1 / len(CATEGORIES))}
+        )
 
     uses = scratch.checkpoint(
         examples.select(_each_term(), "label", "count")

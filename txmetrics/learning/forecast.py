@@ -77,7 +77,9 @@ def _whole_weeks(counts: Mapping[date, int], end: date) -> dict[date, int]:
     return {day: counts.get(day, 0) for day in calendar}
 
 
-def _weekday_share(counts: Mapping[date, int], weights: Mapping[date, float], target: date) -> float:
+def _weekday_share(
+    counts: Mapping[date, int], weights: Mapping[date, float], target: date
+) -> float:
     """The share of all the weighted counts that falls on one day of `target`'s weekday."""
 
     def weighted(days: Iterable[date]) -> float:

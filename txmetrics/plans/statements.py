@@ -18,7 +18,8 @@ def statement_lines(payments: DataFrame) -> DataFrame:
     statement are numbered by a sort on ranges, so no task has to hold a large account.
     """
     month = times.month(F.col("ts")).alias("tx_month")
-    dated = scratch.store(payments.select("transaction_id", "account", month, "ts", "amount"), "lines")
+    columns = "transaction_id", "account", month, "ts", "amount"
+    dated = scratch.store(payments.select(*columns), "payments")
     earlier_months = (
         Window.partitionBy("account").orderBy("tx_month").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -73,12 +73,15 @@ def _copies(
         partition.cast("bigint").alias("partition"),
         position.alias("position"),
     )
-    texts = (F.when(F.col(x) != "", F.struct(*place, F.col(x).alias("text"))).alias(x) for x in _TEXTS)
+    texts = (
+        F.when(F.col(name) != "", F.struct(*place, F.col(name).alias("text"))).alias(name)
+        for name in _TEXTS
+    )
     counts = (F.lit(x).cast("bigint").alias(n) for n, x in zip(_COUNTS, (not streamed, streamed)))
     return flatten_geo(transactions).select(*_PAYMENT, *texts, *counts)
 
 
 def _combine(copies: DataFrame) -> DataFrame:
-    return copies.groupBy(*_PAYMENT).agg(
-        *(F.min(name).alias(name) for name in _TEXTS), *(F.sum(name).alias(name) for name in _COUNTS)
-    )
+    first_texts = (F.min(name).alias(name) for name in _TEXTS)
+    counts = (F.sum(name).alias(name) for name in _COUNTS)
+    return copies.groupBy(*_PAYMENT).agg(*first_texts, *counts)

@@ -26,7 +26,9 @@ class DayTable:
         self._rows_per_file = rows_per_file
         self._landed = OutputFolder(spark, f"{path}/landed", MICRO_BATCH)
         file_size = {"maxRecordsPerFile": str(rows_per_file)}
-        self._days = OutputFolder(spark, f"{path}/days", "version", "parquet", ["tx_day"], file_size)
+        self._days = OutputFolder(
+            spark, f"{path}/days", "version", partition_by=["tx_day"], write_options=file_size
+        )
         self._blank = OutputFolder(spark, f"{path}/schema")
 
     def append(self, rows: DataFrame, number: int) -> None:
@@ -51,7 +53,8 @@ class DayTable:
         old_paths = [path for name, path in self._day_paths().items() if name in touched]
 
         rows = self._scan(new_paths + old_paths).select("*", day)
-        sizes = rows.groupBy("tx_day").agg(F.ceil(F.count("*") / self._rows_per_file).alias("_files"))
+        n_files = F.ceil(F.count("*") / self._rows_per_file)
+        sizes = rows.groupBy("tx_day").agg(n_files.alias("_files"))
         file_number = F.pmod(F.xxhash64("transaction_id"), "_files")
         laid_out = join_lookup(rows, sizes, ["tx_day"]).repartition("tx_day", file_number)
         self._days.append(laid_out.drop("_files").sortWithinPartitions("tx_day", "ts"), numbers[-1])

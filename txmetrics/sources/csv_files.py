@@ -81,7 +81,7 @@ def _numbered_lines(spark: SparkSession, path: Paths) -> DataFrame:
 
 
 def _numbered(scan: DataFrame, path: Paths, line: Column, *kept: str) -> DataFrame:
-    """The scanned rows as source_file, line_no, line_text, like_first_line and the `kept` columns."""
+    """The rows as source_file, line_no, line_text, like_first_line and the `kept` columns."""
     spark = scan.sparkSession
     # Both passes must cut the files alike, even if the cluster grows between them.
     if spark.conf.get(_SPLITS_SETTING, None) is None:
@@ -124,7 +124,8 @@ def _file_name(spark: SparkSession, path: Paths) -> Column:
         return F.col("file_path")
     root = re.sub(r"[^/]*[*?{\[].*", "", path, flags=re.DOTALL) or "."
     above = rf"^[^/]*(?://[^/]*)?/(?:[^/]*/){{0,{files.depth(spark, root)}}}"
-    return F.url_decode(F.replace(F.regexp_replace("file_path", above, ""), F.lit("+"), F.lit("%2B")))
+    encoded = F.regexp_replace("file_path", above, "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def _split(lines: DataFrame) -> DataFrame:

@@ -56,19 +56,21 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 def rejected_among(screened: DataFrame) -> DataFrame:
     """Like `rejected_records`, for records that have been screened already."""
-    origin = (f"raw.{name}" for name in ORIGIN)
-    return screened.where(~payments.is_valid()).selectExpr(*origin, "fault AS reason", "raw.message")
+    invalid = screened.where(~payments.is_valid()).select("raw.*", "fault")
+    return invalid.selectExpr(*ORIGIN, "fault AS reason", "message")
 
 
 def _checked(records: DataFrame, strict: bool) -> DataFrame:
     """Add the fields, `fault` and `raw`. A message splits at every comma; quotes are data."""
     count = len(RAW_FIELDS)
     split = parsing.with_computed_once(records, "parts", F.split("message", ",", count + 1))
+    values = (parsing.or_empty(f"get(parts, {position})") for position in range(count))
     fields = split.selectExpr(
         *ORIGIN,
         "message",
-        *(f"{parsing.or_empty(f'get(parts, {at})')} AS {name}" for at, name in enumerate(RAW_FIELDS)),
+        *(f"{value} AS {name}" for value, name in zip(values, RAW_FIELDS)),
         f"get(parts, {count - 1}) IS NOT NULL AS is_complete",
     )
-    checked = payments.with_fault(fields, _FAULT_SQL).withColumn("raw", F.struct(*ORIGIN, "message"))
+    raw = F.struct(*ORIGIN, "message")
+    checked = payments.with_fault(fields, _FAULT_SQL).withColumn("raw", raw)
     return payments.stop_where(checked, "fault IS NOT NULL", _COMPLAINT_SQL) if strict else checked

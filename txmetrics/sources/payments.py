@@ -42,7 +42,7 @@ def with_fault(fields: DataFrame, fault_sql: str = FIRST_FAULT_SQL) -> DataFrame
 
 
 def stop_where(checked: DataFrame, condition_sql: str, complaint_sql: str) -> DataFrame:
-    """Fail the job at the first row that meets a condition, even if a later filter would drop it."""
+    """Fail the job at the first row that meets a condition, even one that a later filter drops."""
     fault_or_stop = f"if({condition_sql}, raise_error({complaint_sql}), fault)"
     return checked.withColumn("fault", parsing.before_filters(fault_or_stop))
 

@@ -36,7 +36,7 @@ class ConsumerGroup:
         return f"{root}/{self.name}"
 
     def broker_options(self, topic_name: str) -> dict[str, str]:
-        """The group as options of Spark's Kafka source, which wants an offset for every partition."""
+        """The group as options of Spark's Kafka source, which needs every partition's offset."""
         options = {"kafka.group.id": self.name}
         if self.starting_offsets is not None:
             options["startingOffsets"] = json.dumps({topic_name: dict(self.starting_offsets)})
