@@ -27,6 +27,7 @@ FORMS = {
     'token = "00ff00ff00ff00ff"': r'token = "[0-9a-f]{16}"',
     "db_password=NotReal-123": r"db_password=[A-Z][a-z]{2}[A-Z][a-z]{3}-\d{3}",
     "AKIA" + "X" * 16: r"AKIA[A-Z]{16}",
+    "ghp_" + "x" * 20: r"ghp_[a-z]{20}",
 }
 
 

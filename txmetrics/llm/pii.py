@@ -103,12 +103,11 @@ def assign_surrogates(
 
 def _mentions(texts: DataFrame, given_names: entities.GivenNames) -> DataFrame:
     """One row per mention in each distinct text. The first also notes the text's `people`."""
-    pattern = entities.mention_pattern(F.col("people"))
-    found = F.posexplode(F.regexp_extract_all(whole_text(), pattern, 0)).alias("place", "mention")
+    found = F.posexplode(entities.mentions_in(whole_text(), F.col("people")))
     mention, kind, value = F.col("mention"), F.col("entity.kind"), F.col("entity.value")
     return (
         texts.withColumn("people", entities.people_in(whole_text(), given_names))
-        .select("digest", "people", found)
+        .select("digest", "people", found.alias("place", "mention"))
         .withColumn("people", F.when(F.col("place") == 0, F.col("people")))
         .distinct()
         .withColumn("entity", entities.classify(mention))

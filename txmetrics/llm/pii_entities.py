@@ -29,7 +29,8 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ɏΆΈ-ώЀ-ҁҊ-ԯ"
 _START, _END = f"(?<![{LETTERS}0-9])", f"(?![{LETTERS}0-9])"
 _UPPER, _LOWER = rf"[\p{{Lu}}&&[{LETTERS}]]", rf"[\p{{Ll}}&&[{LETTERS}]]"
 _NAME = f"{_UPPER}(?:['’]{_UPPER})?{_LOWER}{{1,30}}+(?:-?{_UPPER}{_LOWER}{{1,30}}+){{0,2}}"
-_TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme|Mlle)\.?|Miss|Herr|Frau|Madame|Monsieur|Señora?)"
+_SHORT_TITLE = "(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme|Mlle)"
+_TITLE = rf"(?:{_SHORT_TITLE}\.?|Miss|Herr|Frau|Madame|Monsieur|Señora?)"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
@@ -70,6 +71,11 @@ FORMATS = (
     Format("ip", r"(?<![0-9]\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])"),
 )
 
+# Every match of a format holds one of these, and every person a capital within a sentence. Both
+# are far cheaper to look for than the patterns, which then only see the lines that have them.
+_FORMAT_CLUE = "[0-9@_A-](?:(?<!A)|[KS]IA)"
+_PERSON_CLUE = rf" \p{{Lu}}(?<=\p{{L}} .|{_SHORT_TITLE}\. .)"
+
 
 def people_in(text: Column, given_names: GivenNames) -> Column:
     """The words that name someone in the text, as further alternatives for `mention_pattern`.
@@ -81,7 +87,8 @@ def people_in(text: Column, given_names: GivenNames) -> Column:
     two_capitals = r"(?=(\p{Lu}\p{L}{1,30}+)\.? (?!\1\b)\p{Lu})"
     full_name = rf"(?:{given})(?: (?:{given})| {_UPPER}\.)? {_NAME}"
     person = rf"(?=\p{{Lu}}){_START}{two_capitals}(?:{_TITLE} (?:{full_name}|{_NAME})|{full_name})"
-    people = F.array_join(F.regexp_extract_all(text, F.lit(person + _END), 0), " ")
+    likely = _lines_with(text, _PERSON_CLUE)
+    people = F.array_join(F.regexp_extract_all(likely, F.lit(person + _END), 0), " ")
     words = F.array_distinct(
         F.regexp_extract_all(people, F.lit(f"{_START}(?!{_TITLE} ){_NAME}"), 0)
     )
@@ -94,6 +101,12 @@ def mention_pattern(people: Column) -> Column:
     return F.concat(F.lit(f"{_START}(?:{formats}"), people, F.lit(f"){_END}"))
 
 
+def mentions_in(text: Column, people: Column) -> Column:
+    """All matches of `mention_pattern` in the text. None of them spans lines."""
+    likely = F.when(people == "", _lines_with(text, _FORMAT_CLUE)).otherwise(text)
+    return F.regexp_extract_all(likely, mention_pattern(people), 0)
+
+
 def classify(mention: Column) -> Column:
     """A struct of the `kind` of a mention and the `value` at its end that must go."""
     found = []
@@ -102,3 +115,7 @@ def classify(mention: Column) -> Column:
         entity = F.lit(kind).alias("kind"), F.regexp_extract(mention, whole, 1).alias("value")
         found.append(F.when(mention.rlike(whole), F.struct(*entity)))
     return F.coalesce(*found, F.struct(F.lit("name").alias("kind"), mention.alias("value")))
+
+
+def _lines_with(text: Column, clue: str) -> Column:
+    return F.array_join(F.filter(F.split(text, "\n"), lambda line: line.rlike(clue)), "\n")
