@@ -19,6 +19,9 @@ from txmetrics.llm.frames import bring_back, set_aside, whole_text, with_total_b
 from txmetrics.operators.lookup import join_lookup
 from txmetrics.operators.ordering import with_rank
 
+# What tells documents apart, even where ids are null or repeated.
+_DOCUMENT = ["doc_id", "source", "text_hash"]
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -32,9 +35,9 @@ class Mix:
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """doc_id, source and `size`, the words of the whole text (null: 0). The texts are read now."""
-    size = F.size(words_of(whole_text())).cast("bigint")
-    return scratch.store(documents.select("doc_id", "source", size.alias("size")), "sizes")
+    """Read the texts now, for doc_id, source, text_hash and `size`: all their words (null: 0)."""
+    size = F.size(words_of(whole_text())).cast("bigint").alias("size")
+    return scratch.store(documents.select("doc_id", "source", _text_hash(), size), "sizes")
 
 
 def repeating_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -47,9 +50,9 @@ def repeating_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
 def plan_mix(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Decide which words of each row of `document_sizes` go to which shard.
 
-    `weights` has the columns source and weight. Returns doc_id, source, size, source_size, target
-    (its source's), taken (words, repeats counted) and spans, an array of (shard, first_word,
-    n_words). A source's taken words miss its target by about a block at most.
+    `weights` has the columns source and weight. Adds source_size, target (its source's), taken
+    (words, repeats counted) and spans, an array of (shard, first_word, n_words). A source's taken
+    words miss its target by about a block at most.
 
     A null source is a source like any other. Nothing is taken from a source without a positive
     weight or from a document without words. Repeated rows are separate documents, ids may be
@@ -61,11 +64,11 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFram
     seats = round(round(words or 0) / mix.block_words)
     quotas = shard_quotas(sources, n_sources, seats, mix.blocks_per_shard)
 
-    luck = F.xxhash64(F.lit(mix.seed), "doc_id", "size")
-    drawn = sizes.select("doc_id", "source", "size", luck.alias("luck"))
-    ringed = with_total_before(drawn, "source", ["luck", "doc_id", "size"], F.col("size"), "start")
+    luck = F.xxhash64(F.lit(mix.seed), *_DOCUMENT)
+    drawn = sizes.select(*_DOCUMENT, "size", luck.alias("luck"))
+    ringed = with_total_before(drawn, "source", ["luck", "doc_id"], F.col("size"), "start")
     placed = join_lookup(ringed, sources, ["source"])
-    columns = ["doc_id", "source", "size", "source_size", "target"]
+    columns = [*_DOCUMENT, "size", "source_size", "target"]
 
     used = (F.col("size") > 0) & (F.col("target") > 0)
     laps = _laps_and_shards(placed.where(used), n_sources, mix)
@@ -145,15 +148,19 @@ def shard_quotas(sources: DataFrame, n_sources: int, seats: int, per_shard: int)
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Repeat each document as often as the plan takes it, to the nearest whole time.
 
-    Texts stay whole and rows keep exactly their columns. Rows that share an id and a source, even
-    null ones, are all repeated alike. Documents that are not taken go.
+    Texts stay whole and rows keep exactly their columns. Rows that are equal in id, source and
+    text are all repeated alike. Documents that are not taken go.
     """
     times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
-    repeats = plan.groupBy("doc_id", "source").agg(times.alias("times")).where("times > 0")
-    chosen = join_lookup(set_aside(documents, "doc_id", "source"), repeats, ["doc_id", "source"])
+    repeats = plan.groupBy(*_DOCUMENT).agg(times.alias("times")).where("times > 0")
+    chosen = join_lookup(set_aside(documents, "doc_id", "source", _text_hash()), repeats, _DOCUMENT)
     return bring_back(chosen.select("aside", F.explode(F.sequence(F.lit(1), "times"))), {})
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _slack(n_sources: int) -> float:
     """How far the seat that a bid wins can lie from its proportional place, with some to spare."""
     return n_sources / 2 + 2
