@@ -89,9 +89,11 @@ def test_toxic_documents_hidden_among_the_unlabelled_are_found(spark):
     ]
     table = with_clashes(documents(spark, texts + ODD_TEXTS), "score", "confirmed")
     confirmed = frame(spark, [(None,), (0,), *((n,) for n in range(0, 400, 15))], "doc_id bigint")
-    model = toxicity.fit(table.union(table), confirmed, prior=0.2)
+    in_two_shards = toxicity.Training(unlabelled_per_task=500)
+    scored, model = toxicity.score_corpus(table.union(table), confirmed, 0.2, in_two_shards)
 
-    scores = dict(rows_of(toxicity.with_score(table, model).select("doc_id", "score")))
+    scores = dict(rows_of(toxicity.score_new(table, model)))
+    assert rows_of(scored) == sorted([*scores.items()] * 2)
     assert [n for n, score in scores.items() if score >= 0.7] == list(range(0, 400, 5))
     assert scores[400] == scores[401] < 0.2
 
@@ -101,16 +103,17 @@ def test_the_estimated_risk_on_clean_text_does_not_go_negative():
     confirmed = np.arange(100) < 10
     terms = toxicity.Terms(np.arange(10), np.arange(10), np.ones(10))
     training = toxicity.Training(l1=0, l2=0)
-    weights, bias = toxicity.minimise_risk(terms, 10, confirmed, ~confirmed, 0.3, training)
+    found = toxicity.minimise_risk(terms, 10, confirmed, ~confirmed, 0.3, training)
+    weights, bias = found[:-1], found[-1]
     assert np.logaddexp(0, bias) - 0.3 * np.logaddexp(0, weights + bias).mean() > -0.01
 
 
 def test_with_nothing_to_learn_from_every_text_scores_alike(spark):
     table, no_labels = documents(spark, [prose(1), None]), frame(spark, [], LABEL_SCHEMA)
-    for module, model, expected in (
-        (quality_classifier, quality_classifier.fit(table.limit(0), no_labels), 0.5),
-        (toxicity, toxicity.fit(table.limit(0), no_labels, prior=0.1), 0.1),
-    ):
-        scores = rows_of(module.with_score(table, model).select("score"))
-        assert scores == [(pytest.approx(expected),)] * 2
-        assert module.with_score(table.limit(0), model).isEmpty()
+    model = quality_classifier.fit(table.limit(0), no_labels)
+    assert rows_of(quality_classifier.with_score(table, model).select("score")) == [(0.5,)] * 2
+    assert quality_classifier.with_score(table.limit(0), model).isEmpty()
+
+    scored, model = toxicity.score_corpus(table.limit(0), no_labels, prior=0.1)
+    assert rows_of(toxicity.score_new(table, model)) == [(n, pytest.approx(0.1)) for n in (0, 1)]
+    assert scored.isEmpty()

@@ -45,8 +45,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = training_labels(spark, data_dir, "toxic")
     is_toxic = F.col("label") == 1
     n_toxic, n_labelled = labels.agg(F.count_if(is_toxic), F.count("*")).first()
-    model = toxicity.fit(documents, labels.where(is_toxic), (n_toxic + 1) / (n_labelled + 2))
-    return _predictions(toxicity.with_score(documents, model), threshold=0.7)
+    prior = (n_toxic + 1) / (n_labelled + 2)
+    scores, _ = toxicity.score_corpus(documents, labels.where(is_toxic), prior)
+    return _predictions(scores, threshold=0.7)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,12 @@ A flexible model drives this estimate below zero by learning its examples by hea
 then steps back (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator").
 
 Spark first screens four million hashed words and character n-grams for cues: terms that the
-confirmed documents use far more than the rest. The classifier is logistic in those cues.
+confirmed documents use far more than the rest. One pass then reduces every text to its cues. Each
+task fits a logistic classifier to the confirmed documents and its own shard of the corpus, so all
+unlabelled text counts, and the classifiers are averaged.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -34,11 +37,16 @@ EXAMPLES_PER_TASK = 1000
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit. The first three bound the sample and with it what reaches the driver."""
+    """How to fit.
+
+    `max_confirmed` bounds the sample of labelled documents, and with `max_cues` what reaches the
+    driver. Cues are chosen by contrast with `contrast_documents` drawn from the whole corpus.
+    """
 
     max_confirmed: int = 4_000
-    max_unlabelled: int = 12_000
+    contrast_documents: int = 12_000
     max_cues: int = 1024
+    unlabelled_per_task: int = 20_000
     steps: int = 400
     learning_rate: float = 0.1
     l1: float = 0.02
@@ -62,58 +70,35 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """How likely each text is toxic."""
-        found = _terms(texts, self.cues)
-        evidence = np.bincount(found.text, self.weights[found.term] * found.strength, len(texts))
-        return _sigmoid(evidence + self.bias)
-
 
-def fit(
+def score_corpus(
     documents: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training()
-) -> ToxicityModel:
+) -> tuple[DataFrame, ToxicityModel]:
     """Learn from `documents` (doc_id, text), of which those in `confirmed` (doc_id) are toxic.
 
-    `prior` is the share of all documents believed to be toxic. Rows without an id are not
-    learned from, and rows that share one count once. Without confirmed documents, or without any
-    cue, every text scores `prior`.
+    `prior` is the share of all documents believed to be toxic. Returns doc_id and `score`, the
+    probability that the whole text is toxic, for every row; and the model, for `score_new`.
+
+    Null and empty texts score as any text without cues. Rows without an id are scored but not
+    learned from, repeated rows are learned from once, and other columns are ignored. Without
+    confirmed documents, or without any cue, every text scores `prior`.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie between 0 and 1")
-    examples = _sample(documents, confirmed, training)
-    n_confirmed, n_unlabelled = examples.agg(
-        F.count_if("confirmed"), F.count_if("unlabelled")
-    ).first()
-    cues = np.empty(0, dtype=np.int64)
-    if n_confirmed and n_unlabelled:
-        tasks = (n_confirmed + n_unlabelled) // EXAMPLES_PER_TASK + 1
-        examples = examples.repartition(tasks, "doc_id")
-        cues = _screen(examples, n_confirmed / n_unlabelled, prior, training.max_cues)
-    if not len(cues):
-        return ToxicityModel(cues, np.empty(0), float(np.log(prior / (1 - prior))))
+    ids = documents.select("doc_id").distinct()
+    present = confirmed.select("doc_id").distinct().join(ids, "doc_id", "left_semi")
+    drawn = seeded_sample(present, "doc_id", training.max_confirmed, training.seed)
+    known = scratch.checkpoint(drawn)
 
-    table = _cue_table(examples, cues).toArrow().sort_by("doc_id").combine_chunks()
-    terms = Terms(
-        pc.list_parent_indices(table["terms"]).to_numpy(),
-        pc.list_flatten(table["terms"]).to_numpy(),
-        pc.list_flatten(table["strengths"]).to_numpy(),
-    )
-    roles = table["confirmed"].to_numpy(), table["unlabelled"].to_numpy()
-    return ToxicityModel(cues, *minimise_risk(terms, len(cues), *roles, prior, training))
-
-
-def with_score(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
-    """Add, or replace, the column `name`: the probability that the whole `text` is toxic.
-
-    Null and empty texts score as any text without cues. Every row is scored, repeated or not.
-    """
+    cues = _find_cues(documents, known, prior, training)
+    table = scratch.store(_cue_table(documents, cues), "cues")
+    model = _fit(table, known, cues, prior, training)
+    return _scores(table, model), model
 
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        chunks = in_chunks([pa.record_batch({"text": texts})], "text")
-        return pa.array(np.concatenate([[], *(model.probabilities(c["text"]) for c in chunks)]))
 
-    return documents.withColumn(name, toxicity(whole_text()))
+def score_new(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """doc_id and `score` of further documents, by a model that has been learned before."""
+    return _scores(_cue_table(documents, model.cues), model)
 
 
 def minimise_risk(
@@ -123,8 +108,8 @@ def minimise_risk(
     unlabelled: np.ndarray,
     prior: float,
     training: Training,
-) -> tuple[np.ndarray, float]:
-    """Weights and bias with the least non-negative risk under the logistic loss, by Adam.
+) -> np.ndarray:
+    """The weights, then the bias, with the least non-negative logistic risk, by Adam.
 
     Weights stay at or above zero, so that padding a toxic text with other words cannot excuse it.
     """
@@ -136,7 +121,7 @@ def minimise_risk(
     for step in range(1, training.steps + 1):
         evidence = np.bincount(terms.text, weights[terms.term] * terms.strength, len(confirmed))
         odds = evidence + parameters[-1]
-        chance = _sigmoid(odds)
+        chance = 0.5 + 0.5 * np.tanh(odds / 2)
         if as_clean @ np.logaddexp(0, odds) >= 0:
             slope = as_toxic * (chance - 1) + as_clean * chance
         else:
@@ -150,11 +135,7 @@ def minimise_risk(
         direction = momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-9)
         parameters -= training.learning_rate * (1 - step / (training.steps + 1)) * direction
         np.maximum(weights, 0, out=weights)
-    return weights, float(parameters[-1])
-
-
-def _sigmoid(odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(odds / 2)
+    return parameters
 
 
 def _terms(texts: pa.Array, cues: np.ndarray | None = None) -> Terms:
@@ -177,21 +158,27 @@ def _terms(texts: pa.Array, cues: np.ndarray | None = None) -> Terms:
     return Terms(pairs >> 32, pairs & 0xFFFFFFFF, counts / (counts + half[pairs >> 32]))
 
 
-def _sample(documents: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
-    """The texts to learn from. A confirmed document may be drawn as unlabelled as well."""
-    ids = documents.select("doc_id").dropna()
-    known = confirmed.select("doc_id").distinct().join(ids.distinct(), "doc_id", "left_semi")
-    toxic = seeded_sample(known, "doc_id", training.max_confirmed, training.seed)
-    mixed = seeded_sample(ids, "doc_id", training.max_unlabelled, training.seed + 1)
+def _find_cues(
+    documents: DataFrame, known: DataFrame, prior: float, training: Training
+) -> np.ndarray:
+    """The sorted buckets of the cues. A confirmed document may be drawn for contrast as well."""
+    ids = documents.select("doc_id").dropna().distinct()
+    contrast = seeded_sample(ids, "doc_id", training.contrast_documents, training.seed + 1)
     roles = (
-        toxic.withColumn("known", F.lit(True))
-        .union(mixed.withColumn("known", F.lit(False)))
+        known.withColumn("known", F.lit(True))
+        .union(contrast.withColumn("known", F.lit(False)))
         .groupBy("doc_id")
         .agg(F.bool_or("known").alias("confirmed"), F.bool_or(~F.col("known")).alias("unlabelled"))
     )
     texts = documents.select("doc_id", whole_text().alias("text"))
     drawn = texts.join(F.broadcast(roles), "doc_id").groupBy(*roles.columns)
-    return scratch.store(drawn.agg(F.min("text").alias("text")), "examples")
+    examples = scratch.store(drawn.agg(F.min("text").alias("text")), "examples")
+
+    n_known, n_contrast = examples.agg(F.count_if("confirmed"), F.count_if("unlabelled")).first()
+    if not (n_known and n_contrast):
+        return np.empty(0, dtype=np.int64)
+    spread = examples.repartition(math.ceil((n_known + n_contrast) / EXAMPLES_PER_TASK), "doc_id")
+    return _screen(spread, n_known / n_contrast, prior, training.max_cues)
 
 
 def _screen(examples: DataFrame, ratio: float, prior: float, max_cues: int) -> np.ndarray:
@@ -226,17 +213,58 @@ def _screen(examples: DataFrame, ratio: float, prior: float, max_cues: int) -> n
     return np.array(sorted(row.bucket for row in best.collect()), dtype=np.int64)
 
 
-def _cue_table(examples: DataFrame, cues: np.ndarray) -> DataFrame:
-    """The examples with the cues they hold in place of their texts."""
+def _cue_table(documents: DataFrame, cues: np.ndarray) -> DataFrame:
+    """Each row's doc_id, with the `terms` and `strengths` of its cues in place of its text."""
 
-    def find_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reduce_to_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text"):
             found = _terms(chunk["text"], cues)
             offsets = np.searchsorted(found.text, np.arange(len(chunk) + 1))
             terms = pa.ListArray.from_arrays(offsets, found.term.astype(np.int32))
             strengths = pa.ListArray.from_arrays(offsets, found.strength.astype(np.float32))
-            roles = chunk.drop_columns("text")
-            yield roles.append_column("terms", terms).append_column("strengths", strengths)
+            yield pa.record_batch(dict(doc_id=chunk["doc_id"], terms=terms, strengths=strengths))
+
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    schema = f"{texts.drop('text').schema.toDDL()}, terms array<int>, strengths array<float>"
+    return texts.mapInArrow(reduce_to_cues, schema)
+
+
+def _fit(
+    table: DataFrame, known: DataFrame, cues: np.ndarray, prior: float, training: Training
+) -> ToxicityModel:
+    if not len(cues):
+        return ToxicityModel(cues, np.empty(0), math.log(prior / (1 - prior)))
+    examples = table.dropna(subset="doc_id").distinct()
+    toxic = examples.join(F.broadcast(known), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    positives = toxic.toArrow().sort_by("doc_id")
+
+    def train(shard: pa.Table) -> pa.Table:
+        unlabelled = shard.drop_columns("shard").cast(positives.schema).sort_by("doc_id")
+        both = pa.concat_tables([positives, unlabelled]).combine_chunks()
+        terms = Terms(
+            pc.list_parent_indices(both["terms"]).to_numpy(),
+            pc.list_flatten(both["terms"]).to_numpy(),
+            pc.list_flatten(both["strengths"]).to_numpy(),
+        )
+        is_known = np.arange(len(both)) < len(positives)
+        values = minimise_risk(terms, len(cues), is_known, ~is_known, prior, training)
+        return pa.table({"parameter": np.arange(len(values)), "value": values})
+
+    shards = math.ceil(table.count() / training.unlabelled_per_task)
+    averages = (
+        examples.withColumn("shard", F.pmod(F.xxhash64(*examples.columns), F.lit(shards)))
+        .repartition(4 * shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(train, "parameter bigint, value double")
+        .groupBy("parameter")
+        .agg(F.round(F.avg("value"), 9))
+    )
+    *weights, bias = (value for _, value in sorted(averages.collect()))
+    return ToxicityModel(cues, np.array(weights), bias)
+
 
-    roles = examples.drop("text").schema.toDDL()
-    return examples.mapInArrow(find_cues, f"{roles}, terms array<int>, strengths array<float>")
+def _scores(table: DataFrame, model: ToxicityModel) -> DataFrame:
+    weights = F.lit(model.weights)
+    parts = F.zip_with("terms", "strengths", lambda term, strength: weights[term] * strength)
+    odds = F.aggregate(parts, F.lit(model.bias), lambda total, part: total + part)
+    return table.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
