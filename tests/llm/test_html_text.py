@@ -18,7 +18,12 @@ ESSAY = f"<p>{prose(3, 300)}</p>"
 
 LAYOUTS = {
     "no hints at all": f"<div>{MENU}</div><div>Buy now</div><div>{STORY}</div><div>© Us</div>",
-    "a table": f"<table><tr><td>{MENU}<td>{STORY}</table><center>Since 1999</center>",
+    "a table": f"<table><tr><td>{MENU}<td>{STORY}<td><p>About us</table><center>1999</center>",
+    "comments without a telling name": (
+        f"<div><h1>Site</h1></div><div class=a><p>{prose(4, 30)}</div><div class=b>{STORY}</div>"
+        + "".join(f"<div class=c><p>{prose(n, 200)}</p></div>" for n in range(3))
+    ),
+    "links inside": f"<article>{STORY}{MENU}</article>",
     "one div per block": f"<div>{MENU}</div>" + "".join(f"<div>{x}</div>" for x in BLOCKS),
     "a title set apart": "<div>" + STORY.replace("</h1>", "</h1></div><div>") + "</div>",
     "semantic tags": (
@@ -72,6 +77,11 @@ def test_blocks_references_and_broken_markup(page, expected):
     assert main_text(page) == expected
 
 
+def test_a_table_between_two_halves_of_an_article_stays():
+    table = "<table><tr><td>1</td><td>2</td></tr><tr><td>3</td></tr></table>"
+    assert main_text(f"<div>{STORY}{table}{ESSAY}</div>").split("\n")[5:-1] == ["1", "2", "3"]
+
+
 @pytest.mark.parametrize("unit", ["<div>", "<a href='", "<!--", "</p>", "<b class=ad>", "<"])
 def test_very_long_made_up_wreckage_is_read_to_its_end(unit):
     assert main_text(f"<article>{STORY}</article>" + unit * 30_000) == "\n".join(BLOCKS)

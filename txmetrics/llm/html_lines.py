@@ -11,11 +11,11 @@ _RAW = frozenset("script style title textarea noscript template iframe".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | set(
-    """address blockquote br caption dd dl dt figcaption figure hr li ol p pre summary td th tr ul
-    """.split()
+    "address blockquote br caption dd dl dt figcaption figure hr li ol p pre summary tr ul".split()
 )
 _CONTAINERS = frozenset(
-    "article aside body center details dialog div footer form header main nav section table".split()
+    """article aside body center details dialog div footer form header main nav section table td th
+    """.split()
 )
 _BLOCKS = _PARAGRAPHS | _CONTAINERS
 _CLOSED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
@@ -45,20 +45,27 @@ _ENDLESS_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 class Line(NamedTuple):
-    """A block's text, and how many of its characters speak for it being the article."""
+    """A block's text, and how many of its characters speak for it being the article.
+
+    `heading` is the tag of the heading that it is, if any. Lines have the same `nesting` if their
+    containers have the same tags and classes all the way up.
+    """
 
     text: str = ""
     weight: int = 0
-    is_heading: bool = False
+    is_link: bool = False
+    heading: str = ""
+    nesting: int = 0
 
 
 class _Piece(NamedTuple):
     """The text that follows a tag."""
 
     tag: str
-    text: str
-    in_link: bool
-    in_heading: bool
+    text: str = ""
+    in_link: bool = False
+    heading: str = ""
+    nesting: int = 0
 
 
 class _Element(NamedTuple):
@@ -105,9 +112,9 @@ def _line(block: list[_Piece], trusted: bool) -> Line | None:
     if not text:
         return None
     linked = sum(len(piece.text.strip()) for piece in block if piece.in_link)
-    is_heading = any(piece.in_heading for piece in block)
-    counts = trusted or is_heading or 2 * linked <= len(text)
-    return Line(text, len(text) if counts else 0, is_heading)
+    heading, nesting = block[0].heading, block[0].nesting
+    is_link = 2 * linked > len(text) and heading != "h1"
+    return Line(text, len(text) if trusted or not is_link else 0, is_link, heading, nesting)
 
 
 def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -129,16 +136,26 @@ def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:
 def _parse(html: str) -> tuple[list[_Piece], list[_Element]]:
     """Elements left open end with their parent, and stray end tags only break the line."""
     pieces, elements, stack, depth = [], [], [], Counter()
+    nestings, heading = [0], ""
 
     def close(name: str) -> None:
         while stack:
             tag, role, start = stack.pop()
             depth[tag] -= 1
+            if tag in _CONTAINERS:
+                nestings.pop()
             if role:
                 elements.append(_Element(role, start, len(pieces)))
             if tag == name:
                 return
 
+    def begin(name: str, kin: str, attributes: str) -> None:
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        stack.append((kin, _role(name, values), len(pieces)))
+        depth[kin] += 1
+        if name in _CONTAINERS:
+            nestings.append(hash((nestings[-1], name, values.get("class"))))
+
     for name, closes, attributes, text in _tags(html):
         kin = "h1" if name in _HEADINGS else name
         if closes:
@@ -150,20 +167,19 @@ def _parse(html: str) -> tuple[list[_Piece], list[_Element]]:
             if name in _CLOSED_BY_SIBLING and stack and stack[-1][0] == name:
                 close(name)
             if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-                stack.append((kin, _role(name, attributes), len(pieces)))
-                depth[kin] += 1
+                begin(name, kin, attributes)
         if "&" in text:
             text = unescape(_ENDLESS_NUMBER.sub(r"&#\1", text))
-        pieces.append(_Piece(name, text, depth["a"] > 0, depth["h1"] > 0))
+        heading = (heading or name) if depth["h1"] else ""
+        pieces.append(_Piece(name, text, depth["a"] > 0, heading, nestings[-1]))
     close("")
-    return [*pieces, _Piece("body", "", False, False)], elements
+    return [*pieces, _Piece("body")], elements
 
 
-def _role(name: str, attributes: str) -> str:
+def _role(name: str, values: dict[str, str]) -> str:
     """`furniture` surely goes, `suspect` unless it wraps the article, `header` unless inside it."""
     if name in ("html", "body"):
         return ""
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[key] for key in ("class", "id", "role") if key in values)
     # The id of a heading repeats its words, which may be any.
     names = values.get("class", "") if name in _HEADINGS else names

@@ -5,8 +5,10 @@ gives a curve that surges where the article begins and dives to nothing where it
 notices are short, mostly links and set apart by containers, so their curve stays low.
 """
 
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,29 @@ from txmetrics.llm.html_lines import Line, page_lines
 class LineBlocks:
     """How to read the curve.
 
-    It surges where `window` lines hold `surge` characters, or as many as the page has anywhere,
-    so that a very short article is still found. A stretch with less than `least_share` of the
-    text of the largest one is left out.
+    It surges where `window` lines hold `surge` characters. The largest stretch from a rise to a
+    dive is the article however short it is, and one with the page's title counts `title_factor`
+    times. A further stretch that surges belongs to it if it is nested alike and has `alike_share`
+    of its size, or is nested like no other and has `other_share`. What repeats in a nesting of its
+    own, as comments and teasers do, is left out.
     """
 
     window: int = 3
     surge: int = 120
-    least_share: float = 0.2
+    title_factor: float = 3.0
+    alike_share: float = 0.2
+    other_share: float = 0.6
+
+
+class _Stretch(NamedTuple):
+    """The lines from a rise of the curve to before its next dive."""
+
+    start: int
+    end: int
+    size: int
+    peak: int
+    nesting: int
+    has_title: bool
 
 
 def with_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -47,24 +64,39 @@ def with_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataF
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The lines of one page from each surge, with the rise that leads to it, to the next dive."""
+    """The lines from the article's first surge to its last dive, but for any runs of links."""
     lines = page_lines(html, blocks.window)
-    kept = (line for stretch in _article_stretches(lines, blocks) for line in lines[stretch])
-    return "\n".join(line.text for line in kept if line.text)
+    stretches = _stretches(lines, blocks)
+    if not stretches:
+        return ""
+    main = max(stretches, key=lambda one: one.size * (blocks.title_factor if one.has_title else 1))
+    nestings = Counter(one.nesting for one in stretches)
+
+    def belongs(one: _Stretch) -> bool:
+        if one.nesting == main.nesting:
+            return one.size >= blocks.alike_share * main.size
+        return nestings[one.nesting] == 1 and one.size >= blocks.other_share * main.size
+
+    parts = [one for one in stretches if one is main or (one.peak >= blocks.surge and belongs(one))]
+    article = (line for line in lines[parts[0].start : parts[-1].end] if line.text)
+    runs = (list(run) for _, run in groupby(article, key=lambda line: line.is_link))
+    return "\n".join(x.text for run in runs if len(run) == 1 or not run[0].is_link for x in run)
 
 
-def _article_stretches(lines: list[Line], blocks: LineBlocks) -> Iterator[slice]:
+def _stretches(lines: list[Line], blocks: LineBlocks) -> list[_Stretch]:
+    """A heading that stands apart is joined to the next stretch, unless that has its own."""
     weights = np.array([0, *(line.weight for line in lines), 0])
     # Entry i sums the window that ends with line i - 1.
     curve = np.convolve(weights, np.ones(blocks.window, dtype=np.int64))
-    rises, dives = np.flatnonzero(np.diff(curve > 0)).reshape(-1, 2).T
-    if not len(rises):
-        return
-    peaks, sizes = np.maximum.reduceat(curve, rises), np.add.reduceat(weights, rises)
-    surges = peaks >= min(blocks.surge, peaks[sizes.argmax()])
-    chosen = [*(surges & (sizes >= blocks.least_share * sizes.max())), False]
-    for number, (rise, dive) in enumerate(zip(rises, dives)):
-        stretch = slice(rise, dive - blocks.window + 1)
-        is_title = all(line.is_heading for line in lines[stretch] if line.text)
-        if chosen[number] or (is_title and chosen[number + 1]):
-            yield stretch
+    stretches, after_heading = [], False
+    for start, dive in np.flatnonzero(np.diff(curve > 0)).reshape(-1, 2):
+        if after_heading and not lines[start].heading:
+            start = stretches.pop().start
+        end = dive - blocks.window + 1
+        own = [line for line in lines[start:end] if line.weight]
+        size, peak = sum(line.weight for line in own), curve[start : dive + 1].max()
+        nesting = max(own, key=lambda line: line.weight).nesting
+        has_title = any(line.heading == "h1" for line in own)
+        stretches.append(_Stretch(start, end, size, peak, nesting, has_title))
+        after_heading = all(line.heading for line in own)
+    return stretches
