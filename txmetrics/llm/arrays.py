@@ -7,7 +7,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 20
 # What a row costs besides its text, so that a chunk of tiny texts stays small too.
 ROW_BYTES = 1 << 10
@@ -22,6 +25,17 @@ class Words(NamedTuple):
     per_text: np.ndarray
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands Python a few megabytes at a time.
+
+    A batch exists three times outside the JVM's heap while it crosses over, and Spark's default
+    size suits narrow rows. A limit that the session has set itself stays.
+    """
+    if texts.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        texts.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return texts
+
+
 def in_chunks(
     batches: Iterable[pa.RecordBatch], column: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -32,6 +46,8 @@ def in_chunks(
         for start, end in pairwise([0, *cuts, len(batch)]):
             if end > start:
                 yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and would otherwise keep all they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

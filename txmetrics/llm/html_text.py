@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txmetrics.llm.arrays import in_small_batches
 from txmetrics.llm.frames import whole_text
 from txmetrics.llm.html_lines import Line, page_lines
 
@@ -60,7 +61,7 @@ def with_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataF
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array((main_text(html.as_py(), blocks) for html in htmls), pa.string())
 
-    return pages.withColumn("text", extract(whole_text("html")))
+    return in_small_batches(pages).withColumn("text", extract(whole_text("html")))
 
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:

@@ -22,6 +22,7 @@ from txmetrics import scratch
 from txmetrics.llm.arrays import (
     Words,
     in_chunks,
+    in_small_batches,
     mix,
     ranges,
     split_words,
@@ -138,7 +139,7 @@ def with_score(documents: DataFrame, model: QualityModel, name: str = "score") -
         chunks = in_chunks([pa.record_batch({"text": texts})], "text")
         return pa.array(np.concatenate([[], *(model.probabilities(c["text"]) for c in chunks)]))
 
-    return documents.withColumn(name, quality(whole_text()))
+    return in_small_batches(documents).withColumn(name, quality(whole_text()))
 
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

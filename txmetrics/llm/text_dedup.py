@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from txmetrics import scratch
 from txmetrics.llm import meetings, setsketch
-from txmetrics.llm.arrays import in_chunks, mix, split_words, starts_of, word_hashes
+from txmetrics.llm.arrays import (
+    in_chunks,
+    in_small_batches,
+    mix,
+    split_words,
+    starts_of,
+    word_hashes,
+)
 from txmetrics.llm.frames import bring_back, one_row_per_id, set_aside, whole_text, with_original
 from txmetrics.llm.meetings import attendance
 from txmetrics.operators.lookup import join_lookup
@@ -98,7 +105,9 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 
 
 def _group(documents: DataFrame, likeness: Likeness, block_weight: int) -> DataFrame:
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), whole_text().alias("text"))
+    texts = in_small_batches(documents).select(
+        F.col("doc_id").cast("bigint").alias("id"), whole_text().alias("text")
+    )
     schema = "id bigint, n_shingles bigint, fingerprint string, bands array<bigint>"
     sketches = scratch.store(texts.mapInArrow(partial(_sketch, likeness), schema), "sketches")
     linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)

@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from txmetrics.llm.arrays import Words, in_chunks, ranges, split_words, starts_of
+from txmetrics.llm.arrays import Words, in_chunks, in_small_batches, ranges, split_words, starts_of
 from txmetrics.llm.frames import whole_text
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 200
 
@@ -45,7 +45,7 @@ def token_pieces(
     texts = documents.select("doc_id", whole_text().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, ids binary"
-    return texts.mapInArrow(partial(_cut, definition, max_length, end_id), schema)
+    return in_small_batches(texts).mapInArrow(partial(_cut, definition, max_length, end_id), schema)
 
 
 class Encoder:

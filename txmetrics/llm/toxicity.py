@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics import scratch
-from txmetrics.llm.arrays import in_chunks, ranges, split_words, starts_of, subword_buckets
+from txmetrics.llm.arrays import (
+    in_chunks,
+    in_small_batches,
+    ranges,
+    split_words,
+    starts_of,
+    subword_buckets,
+)
 from txmetrics.llm.frames import seeded_sample, whole_text
 
 BUCKET_BITS = 22
@@ -170,7 +177,7 @@ def _find_cues(
         .groupBy("doc_id")
         .agg(F.bool_or("known").alias("confirmed"), F.bool_or(~F.col("known")).alias("unlabelled"))
     )
-    texts = documents.select("doc_id", whole_text().alias("text"))
+    texts = in_small_batches(documents).select("doc_id", whole_text().alias("text"))
     drawn = texts.join(F.broadcast(roles), "doc_id").groupBy(*roles.columns)
     examples = scratch.store(drawn.agg(F.min("text").alias("text")), "examples")
 
@@ -224,7 +231,7 @@ def _cue_table(documents: DataFrame, cues: np.ndarray) -> DataFrame:
             strengths = pa.ListArray.from_arrays(offsets, found.strength.astype(np.float32))
             yield pa.record_batch(dict(doc_id=chunk["doc_id"], terms=terms, strengths=strengths))
 
-    texts = documents.select("doc_id", whole_text().alias("text"))
+    texts = in_small_batches(documents).select("doc_id", whole_text().alias("text"))
     schema = f"{texts.drop('text').schema.toDDL()}, terms array<int>, strengths array<float>"
     return texts.mapInArrow(reduce_to_cues, schema)
 
