@@ -118,7 +118,8 @@ def subword_buckets(
 
 def _code_points(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all words, each word between two spaces, and the length of each."""
-    padded = "".join([f" {word} " for word in vocabulary.to_pylist()])
+    as_one_list = pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary.cast(pa.string()))
+    padded = f" {pc.binary_join(as_one_list, '  ')[0].as_py()} " if len(vocabulary) else ""
     points = np.frombuffer(padded.encode("utf-32-le"), dtype="<u4").astype(np.uint64)
     return points, pc.utf8_length(vocabulary).to_numpy().astype(np.int64) + 2
 
