@@ -5,6 +5,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.texts import prose, with_clashes
 from tests.support import frame, rows_of
@@ -16,6 +18,9 @@ BLOCKS = ["A title", prose(1), "Short.", prose(2), "The end."]
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 ESSAY = f"<p>{prose(3, 300)}</p>"
 
+TAGS = "a article aside b br div form h1 h2 header li main p script table td".split()
+FRAGMENTS = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *[" ", "x ", prose(5)] * 6]
+
 LAYOUTS = {
     "no hints at all": f"<div>{MENU}</div><div>Buy now</div><div>{STORY}</div><div>© Us</div>",
     "a table": f"<table><tr><td>{MENU}<td>{STORY}<td><p>About us</table><center>1999</center>",
@@ -25,6 +30,9 @@ LAYOUTS = {
     ),
     "links inside": f"<article>{STORY}{MENU}</article>",
     "one div per block": f"<div>{MENU}</div>" + "".join(f"<div>{x}</div>" for x in BLOCKS),
+    "one wrapped paragraph per block": (
+        "".join(f"<div class=t><p>{x}</p></div>" for x in BLOCKS) + "<div><p>© Us</p></div>"
+    ),
     "a title set apart": "<div>" + STORY.replace("</h1>", "</h1></div><div>") + "</div>",
     "semantic tags": (
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article></main>"
@@ -87,6 +95,14 @@ def test_very_long_made_up_wreckage_is_read_to_its_end(unit):
     assert main_text(f"<article>{STORY}</article>" + unit * 30_000) == "\n".join(BLOCKS)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join))
+def test_any_jumble_of_tags_gives_trimmed_lines_without_markup(page):
+    text = main_text(page)
+    assert "<" not in text
+    assert all(line == " ".join(line.split()) != "" for line in text.splitlines())
+
+
 def test_null_repeated_and_very_long_pages(spark):
     long_page = "<p>word</p>" * 50_000
     table = frame(spark, [(None,), ("",), ("",), (long_page,)], "html string")

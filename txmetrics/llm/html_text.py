@@ -79,6 +79,9 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
         return nestings[one.nesting] == 1 and one.size >= blocks.other_share * main.size
 
     parts = [one for one in stretches if one is main or (one.peak >= blocks.surge and belongs(one))]
+    if sum(one.nesting == main.nesting for one in parts) > 1:
+        # The article comes in like containers, so the short ones among them are part of it too.
+        parts = sorted({*parts, *(one for one in stretches if one.nesting == main.nesting)})
     article = (line for line in lines[parts[0].start : parts[-1].end] if line.text)
     runs = (list(run) for _, run in groupby(article, key=lambda line: line.is_link))
     return "\n".join(x.text for run in runs if len(run) == 1 or not run[0].is_link for x in run)

@@ -6,7 +6,7 @@ pairs, and a softmax layer turns that vector into the two classes.
 
 Tasks run stochastic gradient descent on shards of the labelled sample, all from the same start,
 and Spark averages what they learn (Zinkevich et al., "Parallelized stochastic gradient descent").
-Only the finished model, whose size is fixed, reaches the driver.
+Only the finished model, whose size is fixed, is collected.
 """
 
 import math

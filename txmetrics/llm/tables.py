@@ -1,21 +1,18 @@
-"""The Parquet tables of a corpus, which lie side by side in one data folder."""
+"""The Parquet tables of a corpus, which lie side by side in one data folder.
+
+They are documents (doc_id, text, lang, source, n_chars), labels (doc_id, quality, toxic),
+embeddings (vec_id, embedding) and pages (page_id, url, html). Each may have further columns.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txmetrics.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def held_out() -> Column:

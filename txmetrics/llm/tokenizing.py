@@ -39,7 +39,7 @@ def token_pieces(
     Returns doc_id, piece (from 0), start (the document's ids before it), length and ids, as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece of just `end_id`.
     Repeated rows each give their pieces, ids may be null, and other columns are ignored. The
-    file, in the format of the `tokenizers` library, is read on the driver only.
+    file, in the format of the `tokenizers` library, need not exist on the executors.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = documents.select("doc_id", whole_text().alias("text"))

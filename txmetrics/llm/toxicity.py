@@ -46,8 +46,8 @@ EXAMPLES_PER_TASK = 1000
 class Training:
     """How to fit.
 
-    `max_confirmed` bounds the sample of labelled documents, and with `max_cues` what reaches the
-    driver. Cues are chosen by contrast with `contrast_documents` drawn from the whole corpus.
+    `max_confirmed` bounds the sample of labelled documents, and with `max_cues` what is collected.
+    Cues are chosen by contrast with `contrast_documents` drawn from the whole corpus.
     """
 
     max_confirmed: int = 4_000
