@@ -90,7 +90,7 @@ def _speed(options: Namespace) -> None:
     run = speed_job.SpeedRun(
         group.folder(root), _settings(options), strict=options.strict, preview=options.preview
     )
-    speed_job.run_speed_job(payments, _publisher(spark, options), run)
+    speed_job.run_speed_job(payments, _publisher(spark, options, group), run)
 
 
 def _stream(options: Namespace) -> None:
@@ -210,12 +210,13 @@ def _open_topic(
     return topic.from_folder(spark, options.topic, options.source == "folder", options.batch_limit)
 
 
-def _publisher(spark: SparkSession, options: Namespace) -> Publisher:
-    if options.to_tables:
-        return BatchTables(spark, options.to_tables)
-    if options.to_messages:
-        return FolderTopics(spark, options.to_messages)
-    return BrokerTopics(options.servers, dict(options.kafka))
+def _publisher(spark: SparkSession, options: Namespace, group: ConsumerGroup) -> Publisher:
+    root = options.to_tables or options.to_messages
+    if not root:
+        return BrokerTopics(options.servers, dict(options.kafka))
+    # Groups number their revisions independently, so no two may share a folder.
+    folder = root if group.name == DEFAULT_GROUP else group.folder(root)
+    return BatchTables(spark, folder) if options.to_tables else FolderTopics(spark, folder)
 
 
 def _lasting_folder(spark: SparkSession, topic_name: str) -> str:

@@ -34,33 +34,48 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if _fits_a_broadcast(stored) else stored.hint("merge")
 
 
-def join_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows`, in which a few keys may be very frequent, to a table of unknown size.
+class Lookup:
+    """A table of unknown size, to be joined to rows in which a few keys may be very frequent.
 
     Null keys equal each other. The table is computed once and broadcast if it measures small.
-    Otherwise one more pass over `rows` finds their hot keys, of which there are at most
+    Otherwise one more pass over the rows finds their hot keys, of which there are at most
     1 / HOT_KEY_SHARE. Those are salted by the partition they come from, and their rows of the
     table are repeated for every salt. This needs no help from adaptive execution.
     """
-    twins = [f"_lookup_{key}" for key in keys]
-    stored = scratch.checkpoint(table.withColumnsRenamed(dict(zip(keys, twins))))
-    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in zip(keys, twins)]
-    if _fits_a_broadcast(stored):
-        return rows.join(F.broadcast(stored), equal, how).drop(*twins)
-
-    hot = rows.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def salts(names: Sequence[str]) -> Column:
-        typed = (F.col(name).cast(rows.schema[key].dataType) for key, name in zip(keys, names))
-        return F.when(F.xxhash64(*typed).isin(hot), tasks).otherwise(1)
-
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts(keys))
-    repeated = stored.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), salts(twins) - 1)))
-    equal.append(F.col("_salt") == F.col("_lookup_salt"))
-    return salted.join(repeated.hint("merge"), equal, how).drop(*twins, "_salt", "_lookup_salt")
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._keys = keys
+        self._twins = [f"_lookup_{key}" for key in keys]
+        self._table = scratch.checkpoint(table.withColumnsRenamed(dict(zip(keys, self._twins))))
+        self._is_small = _fits_a_broadcast(self._table)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """`rows`, as the left side, joined to the table's other columns."""
+        equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in zip(self._keys, self._twins)]
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), equal, how).drop(*self._twins)
+
+        hashes = rows.select(F.xxhash64(*self._keys).alias("key"))
+        hot = hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        types = [rows.schema[key].dataType for key in self._keys]
+
+        def salts(names: Sequence[str]) -> Column:
+            typed = (F.col(name).cast(kind) for name, kind in zip(names, types))
+            return F.when(F.xxhash64(*typed).isin(hot), tasks).otherwise(1)
+
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts(self._keys))
+        every_salt = F.explode(F.sequence(F.lit(0), salts(self._twins) - 1))
+        repeated = self._table.withColumn("_lookup_salt", every_salt).hint("merge")
+        joined = salted.join(repeated, [*equal, F.col("_salt") == F.col("_lookup_salt")], how)
+        return joined.drop(*self._twins, "_salt", "_lookup_salt")
+
+
+def join_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a `Lookup` that is needed only once."""
+    return Lookup(table, keys).join(rows, how)
 
 
 def _fits_a_broadcast(table: DataFrame) -> bool:

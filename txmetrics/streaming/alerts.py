@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics.functions import money, text
-from txmetrics.operators.lookup import as_lookup
+from txmetrics.operators.lookup import Lookup
 from txmetrics.settings import DEFAULT_SETTINGS, MetricSettings
 from txmetrics.sinks.folders import MICRO_BATCH, OutputFolder
 from txmetrics.sources import messages
@@ -42,14 +42,14 @@ def alert_on_unregistered_use(topic: Topic, holders: DataFrame, folder: str) ->
     The register is reduced to distinct keys once, at the start, so it cannot multiply alerts.
     """
     pairs = holders.where(text.is_present("customer")).select("account", "customer")
-    listed_pairs = as_lookup(pairs.distinct())
-    listed_accounts = as_lookup(holders.select("account", F.lit(True).alias("known")).distinct())
+    listed_pairs = Lookup(pairs.distinct(), ["account", "customer"])
+    accounts = holders.select("account", F.lit(True).alias("known"))
+    listed_accounts = Lookup(accounts.distinct(), ["account"])
     reason = F.when(F.col("known"), "not_holder").otherwise("unknown_account").alias("reason")
     alerts = OutputFolder(topic.spark, f"{folder}/alerts", MICRO_BATCH)
 
     def check(payments: DataFrame, number: int) -> None:
-        unlisted = payments.join(listed_pairs, ["account", "customer"], "left_anti")
-        explained = unlisted.join(listed_accounts, "account", "left")
+        explained = listed_accounts.join(listed_pairs.join(payments, "left_anti"), "left")
         alerts.append(explained.select(*payments.columns, reason), number)
 
     columns = ("partition_id", "record_offset", "account", "customer", "amount")
