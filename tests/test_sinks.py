@@ -6,13 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
-from txmetrics import scratch
-from txmetrics.sinks import formats
+from txmetrics import files, scratch
+from txmetrics.sinks import commits, formats
+from txmetrics.sinks.day_table import DayTable
 from txmetrics.sinks.folders import OutputFolder
 from txmetrics.sinks.keyed_table import KeyedTable, add_up, keep_latest
 from txmetrics.sinks.topics import from_messages, to_messages
 
 
+@pytest.fixture(params=["rename", "marker"])
+def either_commit(request, configure):
+    configure({commits.COMMIT_SETTING: request.param})
+
+
 def failing_late(spark):
     """Rows whose last partition fails, after the others have been written."""
     value = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("made-up failure"))
@@ -24,6 +30,7 @@ def counts(spark, **values):
 
 
 @pytest.mark.parametrize("name", ["parquet", "avro", "orc"])
+@pytest.mark.usefixtures("either_commit")
 def test_runs_accumulate_and_a_retry_adds_nothing(spark, tmp_path, name):
     def folder():
         return OutputFolder(spark, str(tmp_path), file_format=formats.resolve_format(spark, name))
@@ -47,12 +54,53 @@ def test_a_stopped_run_is_invisible_also_to_other_readers(spark, tmp_path):
     assert rows_of(folder.read()) == [("a", 1), ("a", 2)]
 
 
+def test_an_object_store_commits_without_a_rename_and_hides_stopped_runs(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(files, "scheme", lambda spark, path: "s3a")
+    monkeypatch.delattr(files, "rename")
+    folder = OutputFolder(spark, str(tmp_path))
+    folder.append(counts(spark, a=1), "first")
+    folder.stage(counts(spark, a=2))
+    with pytest.raises(Exception, match="made-up failure"):
+        folder.append(failing_late(spark), "second")
+    assert rows_of(OutputFolder(spark, str(tmp_path)).read_labelled()) == [("a", 1, "first")]
+
+    for racing in [folder.stage(counts(spark, a=2)) for _ in range(2)]:
+        folder.commit(racing, "second")
+    assert rows_of(folder.read_labelled()) == [("a", 1, "first"), ("a", 2, "second")]
+
+
+@pytest.mark.parametrize("ways", [("rename", "marker"), ("marker", "rename")])
+def test_a_folder_keeps_its_way_of_committing(spark, tmp_path, configure, ways):
+    for way in ways:
+        configure({commits.COMMIT_SETTING: way})
+        OutputFolder(spark, str(tmp_path)).append(counts(spark, a=1), way)
+    assert OutputFolder(spark, str(tmp_path)).labels() == ["marker", "rename"]
+    assert (tmp_path / "_commits").exists() == (ways[0] == "marker")
+
+
+def test_a_table_by_day_is_compacted_and_expired_under_markers(spark, tmp_path, configure):
+    configure({commits.COMMIT_SETTING: "marker"})
+    table = DayTable(spark, str(tmp_path))
+    for number in range(3):
+        rows = [(number, datetime(2009, 1, 1 + number % 2, 12))]
+        table.append(frame(spark, rows, "transaction_id bigint, ts timestamp"), number)
+        table.compact()
+        table.expire(versions_kept=1)
+    assert rows_of(table.read().select("transaction_id")) == [(0,), (1,), (2,)]
+    assert not list(tmp_path.glob("landed/*/*"))
+    assert len(list(tmp_path.glob("days/**/*.parquet"))) == 2
+
+
 @pytest.mark.parametrize("label", ["", "a/../../b", "a*", "a b"])
+@pytest.mark.usefixtures("either_commit")
 def test_a_label_cannot_leave_its_folder(spark, tmp_path, label):
     with pytest.raises(ValueError, match="label"):
         OutputFolder(spark, str(tmp_path)).append(counts(spark, a=1), label)
 
 
+@pytest.mark.usefixtures("either_commit")
 def test_reading_an_unwritten_folder_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been stored"):
         OutputFolder(spark, str(tmp_path / "absent")).read()
@@ -79,6 +127,7 @@ def test_merges_add_up_and_each_version_counts_once(spark, tmp_path, snapshot_ev
     assert rows_of(first_version) == [("a", 1), ("b", 1)]
 
 
+@pytest.mark.usefixtures("either_commit")
 def test_old_versions_expire_but_only_those_of_the_same_run(spark, tmp_path):
     def table():
         return KeyedTable(spark, str(tmp_path), add_up("key"), snapshot_every=1, snapshots_kept=2)
@@ -91,6 +140,7 @@ def test_old_versions_expire_but_only_those_of_the_same_run(spark, tmp_path):
     assert rows_of(table().read()) == [("a", 5)]
 
 
+@pytest.mark.usefixtures("either_commit")
 def test_a_named_merge_counts_once_whatever_came_between(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), add_up("key"), snapshot_every=2)
     for name in ("week.1", "week", "other", "week.1", "week"):
@@ -98,6 +148,7 @@ def test_a_named_merge_counts_once_whatever_came_between(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 3)]
 
 
+@pytest.mark.usefixtures("either_commit")
 def test_a_failed_merge_leaves_the_last_good_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), add_up("key"), snapshot_every=1)
     table.merge(counts(spark, a=1))

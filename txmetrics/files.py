@@ -16,12 +16,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside `folder`; none if it does not exist yet."""
+def scheme(spark: SparkSession, path: str) -> str:
+    """The kind of file system that holds `path`, such as `hdfs` or `s3a`."""
+    return _locate(spark, path)[0].getUri().getScheme()
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside `folder` that fit a glob; none if it does not exist yet."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    fits = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in system.listStatus(location, fits))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -38,6 +44,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file without content, and the folders above it."""
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends."""
     system, location = _locate(spark, path)

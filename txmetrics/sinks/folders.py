@@ -1,21 +1,20 @@
 """Folders that grow by whole, labelled parts."""
 
-import re
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
-from functools import cache
+from functools import cache, cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from txmetrics import files
+from txmetrics.operators.lookup import as_lookup
+from txmetrics.sinks.commits import Label, MarkedParts, RenamedParts, parts_of
 
 RUN_LABEL = "run_label"
 MICRO_BATCH = "micro_batch"
 
-Label = str | int
-
 
 def new_run_label() -> str:
     """A label that no other run has, and that sorts by the time the run began."""
@@ -25,10 +24,9 @@ def new_run_label() -> str:
 class OutputFolder:
     """A folder to which each run or micro-batch appends one part, all or nothing and only once.
 
-    A part is written under a name that readers skip and is then renamed to `<column>=<label>`, so
-    the folder is an ordinary partitioned table for any other tool. A writer that stops early
-    leaves nothing visible, and a retry of a finished part does no work. This needs a file system
-    that renames a folder in one step.
+    A writer that stops early leaves nothing visible, and a retry of a finished part does no work.
+    Where folders can be renamed in one step, the parts are named `<column>=<label>` and make an
+    ordinary partitioned table for any other tool. Elsewhere markers name them: see `commits`.
     """
 
     def __init__(
@@ -47,30 +45,30 @@ class OutputFolder:
         self._partition_by = list(partition_by) or None
         self._write_options = write_options or {}
         self._schema: StructType | None = None
-        self._own = files.OwnFolders(spark)
+
+    @cached_property
+    def _parts(self) -> RenamedParts | MarkedParts:
+        return parts_of(self.spark, self.path, f"{self.label_column}=")
 
     def labels(self) -> list[str]:
         """The labels of all finished parts, sorted."""
-        prefix = f"{self.label_column}="
-        names = files.list_names(self.spark, self.path)
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return sorted(self._parts.finished())
 
     def has(self, label: Label) -> bool:
         """Whether the part with this label is finished."""
-        return files.exists(self.spark, self.part_path(label))
+        return self._parts.find(label) is not None
 
     def stage(self, rows: DataFrame) -> str:
         """The first half of `append`: write rows where no reader sees them, and say where."""
         self._schema = rows.schema
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
+        staging = self._parts.new_attempt()
         writer = rows.write.options(**self._write_options)
         writer.save(staging, self.file_format, partitionBy=self._partition_by)
         return staging
 
     def commit(self, staging: str, label: Label) -> None:
         """The second half of `append`: make what `stage` wrote the part `label`."""
-        files.rename(self.spark, staging, self.part_path(label))
-        self._own.note(self.part_path(label))
+        self._parts.commit(staging, label)
 
     def append(self, rows: DataFrame, label: Label) -> bool:
         """Store `rows` as the part `label` unless it is there already; say whether it was new."""
@@ -82,17 +80,34 @@ class OutputFolder:
 
     def discard(self, label: Label, subfolder: str | None = None) -> bool:
         """Remove a part, or one of its partitions, provided that this very object wrote it."""
-        return self._own.remove(self.part_path(label), subfolder)
+        return self._parts.discard(label, subfolder)
 
     def read(self, *labels: Label) -> DataFrame:
         """The rows of the given parts, or of all parts, as they were appended."""
-        return self.read_labelled(*labels).drop(self.label_column)
+        return self._scan(self._folders(labels)).drop(self.label_column)
 
     def read_labelled(self, *labels: Label) -> DataFrame:
         """Like `read`, with each row's label as a last text column."""
-        paths = [self.part_path(label) for label in labels] or [self.path]
+        rows = self._scan(self._folders(labels))
+        if isinstance(self._parts, RenamedParts):
+            return rows
+        finished = self._parts.finished()
+        attempts = [folder.rpartition("=")[2] for folder in finished.values()]
+        columns = [pa.array(names, pa.string()) for names in (attempts, list(finished))]
+        names = self.spark.createDataFrame(pa.table(columns, ["_attempt", self.label_column]))
+        unnamed = rows.withColumnRenamed(self.label_column, "_attempt")
+        return unnamed.join(as_lookup(names), "_attempt").drop("_attempt")
+
+    def _folders(self, labels: Sequence[Label]) -> list[str]:
+        if labels:
+            return [self.part_path(label) for label in labels]
+        if isinstance(self._parts, RenamedParts):
+            return [self.path]
+        return list(self._parts.finished().values())
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         schema = StructType(list(self._row_schema())).add(self.label_column, StringType())
-        return self.spark.read.load(paths, self.file_format, schema, basePath=self.path)
+        return self.spark.read.load(folders, self.file_format, schema, basePath=self._parts.base)
 
     def _row_schema(self) -> StructType:
         if self._schema is None:
@@ -103,10 +118,10 @@ class OutputFolder:
         return self._schema
 
     def part_path(self, label: Label) -> str:
-        """Where the part with this label lies, or will lie."""
-        if not re.fullmatch(r"[\w.-]+", str(label), re.ASCII):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        return f"{self.path}/{self.label_column}={label}"
+        """Where the finished part with this label lies."""
+        if (folder := self._parts.find(label)) is None:
+            raise FileNotFoundError(f"nothing has been stored as {label!r} in {self.path}")
+        return folder
 
 
 class MetricFolders:
