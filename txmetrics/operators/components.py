@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics import scratch
-from txmetrics.operators.lookup import as_lookup
+from txmetrics.operators.lookup import Lookup
 
 LINKS_PER_TASK = 250_000
 
@@ -30,17 +30,17 @@ def with_component(
     contractions = []
     for seed in count():
         links = scratch.store(_distinct_links(links), "links")
-        tasks = max(math.ceil(links.count() / links_per_task), 1)
-        shares = links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
-        leaders = as_lookup(_contract(shares, seed))
-        contractions.append(leaders)
-        if tasks == 1:
+        tasks = math.ceil(links.count() / links_per_task)
+        if tasks <= 1:
             break
+        shares = links.repartitionByRange(tasks, "a", "b")
+        contractions.append(scratch.checkpoint(_contract(shares, seed)))
+        leaders = _leaders(contractions[-1])
         links = _follow(_follow(links, "a", leaders), "b", leaders)
 
-    final = contractions.pop()
+    final = _leaders(_contract(links.coalesce(1), seed))
     for earlier in reversed(contractions):
-        final = as_lookup(_follow(earlier, "leader", final))
+        final = _leaders(_follow(earlier, "leader", final))
     return _follow(nodes.withColumn("component", F.col(key)), "component", final)
 
 
@@ -49,10 +49,14 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the node in `column` by its leader, if it has one."""
+def _leaders(contraction: DataFrame) -> Lookup:
+    return Lookup(contraction.toDF("_node", "_leader"), ["_node"])
+
+
+def _follow(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
+    """Replace the node in `column` by its leader, if it has one. Hubs are salted."""
     return (
-        rows.join(leaders.toDF("_node", "_leader"), F.col(column) == F.col("_node"), "left")
+        leaders.join(rows.withColumn("_node", F.col(column)), "left")
         .withColumn(column, F.coalesce("_leader", column))
         .drop("_node", "_leader")
     )
