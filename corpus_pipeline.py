@@ -7,17 +7,17 @@ was stopped resumes after its last finished stage.
 """
 
 import argparse
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txmetrics import files, scratch
+from txmetrics import scratch
 from txmetrics.llm import mixing, packing, pii, quality_classifier, text_dedup, tokenizing
 from txmetrics.llm.frames import bring_back, set_aside
 from txmetrics.llm.queries import SEQUENCE_LENGTH, SOURCE_WEIGHTS, TOKENIZER
 from txmetrics.llm.tables import read_table, training_labels
 from txmetrics.session import build_session
+from txmetrics.sinks.commits import parts_of
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,18 +79,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the `documents` of a data folder and return the last one's rows.
 
-    Each stage goes to a folder of its name below `output`, by default a temporary one in the
-    shared folder. It takes that name only once it is complete, and is then never run again.
+    Each stage is stored below `output`, by default a temporary folder in the shared one. It is
+    committed under its name only once it is complete, and is then never run again.
     """
-    output = output or scratch.new_folder(spark, "pipeline")
+    stored = parts_of(spark, output or scratch.new_folder(spark, "pipeline"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = f"{output}/{name}"
-        if not files.exists(spark, folder):
-            unfinished = f"{output}/unfinished-{name}-{uuid.uuid4().hex}"
-            stage(spark, docs, sf_dir).write.parquet(unfinished)
-            files.rename(spark, unfinished, folder)
-        docs = spark.read.parquet(folder)
+        if stored.find(name) is None:
+            attempt = stored.new_attempt()
+            stage(spark, docs, sf_dir).write.parquet(attempt)
+            stored.commit(attempt, name)
+        docs = spark.read.parquet(stored.find(name))
     return docs
 
 
