@@ -98,6 +98,15 @@ def test_toxic_documents_hidden_among_the_unlabelled_are_found(spark):
     assert scores[400] == scores[401] < 0.2
 
 
+def test_a_word_that_the_rest_of_the_corpus_uses_as_much_is_no_cue(spark):
+    # Made-up words: only the confirmed texts have the first, and every text has the second.
+    table = documents(spark, ["zorgh plimb"] * 20 + ["plimb"] * 180)
+    confirmed = frame(spark, [(n,) for n in range(20)], "doc_id bigint")
+    _, model = toxicity.score_corpus(table.repartition(3), confirmed, 0.1)
+    own, _ = arrays.subword_buckets(pa.array(["zorgh"]), toxicity.GRAM_SIZES, toxicity.BUCKET_BITS)
+    assert list(model.cues) == sorted(own)
+
+
 def test_the_estimated_risk_on_clean_text_does_not_go_negative():
     """Each confirmed text has a cue of its own, which an uncorrected estimate would overfit."""
     confirmed = np.arange(100) < 10

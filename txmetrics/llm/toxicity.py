@@ -5,10 +5,10 @@ text can be estimated as the loss on the mixture less `prior` times that on the
 A flexible model drives this estimate below zero by learning its examples by heart, and training
 then steps back (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator").
 
-Spark first screens four million hashed words and character n-grams for cues: terms that the
-confirmed documents use far more than the rest. One pass then reduces every text to its cues. Each
-task fits a logistic classifier to the confirmed documents and its own shard of the corpus, so all
-unlabelled text counts, and the classifiers are averaged.
+A first pass over the whole corpus screens four million hashed words and character n-grams for cues:
+terms that the confirmed documents use far more than the rest. A second reduces every text to its
+cues. Each task fits a logistic classifier to the confirmed documents and its own shard of the
+corpus, so all unlabelled text counts, and the classifiers are averaged.
 """
 
 import math
@@ -31,7 +31,7 @@ from txmetrics.llm.arrays import (
     starts_of,
     subword_buckets,
 )
-from txmetrics.llm.frames import seeded_sample, whole_text
+from txmetrics.llm.frames import one_row_per_id, seeded_sample, whole_text
 
 BUCKET_BITS = 22
 GRAM_SIZES = range(4, 8)
@@ -39,19 +39,17 @@ GRAM_SIZES = range(4, 8)
 HALF_STRENGTH_WORDS, HALF_STRENGTH_SHARE = 0.75, 0.009
 # A cue's least log-likelihood ratio, and the least share of its uses that should be toxic.
 MIN_EVIDENCE, MIN_PRECISION = 1.2, 0.5
-EXAMPLES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
 class Training:
     """How to fit.
 
-    `max_confirmed` bounds the sample of labelled documents, and with `max_cues` what is collected.
-    Cues are chosen by contrast with `contrast_documents` drawn from the whole corpus.
+    `max_confirmed` bounds the sample of labelled documents and `max_cues` is the size of the model.
+    Together they bound what is collected. Unlabelled text is never sampled.
     """
 
     max_confirmed: int = 4_000
-    contrast_documents: int = 12_000
     max_cues: int = 1024
     unlabelled_per_task: int = 20_000
     steps: int = 400
@@ -168,46 +166,37 @@ def _terms(texts: pa.Array, cues: np.ndarray | None = None) -> Terms:
 def _find_cues(
     documents: DataFrame, known: DataFrame, prior: float, training: Training
 ) -> np.ndarray:
-    """The sorted buckets of the cues. A confirmed document may be drawn for contrast as well."""
-    ids = documents.select("doc_id").dropna().distinct()
-    contrast = seeded_sample(ids, "doc_id", training.contrast_documents, training.seed + 1)
-    roles = (
-        known.withColumn("known", F.lit(True))
-        .union(contrast.withColumn("known", F.lit(False)))
-        .groupBy("doc_id")
-        .agg(F.bool_or("known").alias("confirmed"), F.bool_or(~F.col("known")).alias("unlabelled"))
+    """The sorted buckets of the cues, by contrast with all documents, the confirmed included."""
+    texts = in_small_batches(documents).select("doc_id", "text").dropna(subset="doc_id")
+    examples = (
+        one_row_per_id(texts, "doc_id", "text")
+        .join(F.broadcast(known.withColumn("known", F.lit(True))), "doc_id", "left")
+        .select(whole_text().alias("text"), F.col("known").isNotNull().alias("confirmed"))
     )
-    texts = in_small_batches(documents).select("doc_id", whole_text().alias("text"))
-    drawn = texts.join(F.broadcast(roles), "doc_id").groupBy(*roles.columns)
-    examples = scratch.store(drawn.agg(F.min("text").alias("text")), "examples")
-
-    n_known, n_contrast = examples.agg(F.count_if("confirmed"), F.count_if("unlabelled")).first()
-    if not (n_known and n_contrast):
+    n_known, n_all = examples.agg(F.count_if("confirmed"), F.count("*")).first()
+    if not n_known:
         return np.empty(0, dtype=np.int64)
-    spread = examples.repartition(math.ceil((n_known + n_contrast) / EXAMPLES_PER_TASK), "doc_id")
-    return _screen(spread, n_known / n_contrast, prior, training.max_cues)
+    return _screen(examples, n_known / n_all, prior, training.max_cues)
 
 
 def _screen(examples: DataFrame, ratio: float, prior: float, max_cues: int) -> np.ndarray:
-    """The buckets that confirmed texts use most beyond their `ratio` to unlabelled ones."""
+    """The buckets that confirmed texts use most beyond their `ratio` to all texts."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, 1 << BUCKET_BITS), dtype=np.int32)
+        texts, toxic, mixed = sums = np.zeros((3, 1 << BUCKET_BITS), dtype=np.int64)
         for chunk in in_chunks(batches, "text", 1 << 18):
             found = _terms(chunk["text"])
-            confirmed, unlabelled = (
-                chunk[role].to_numpy(zero_copy_only=False)[found.text].astype(np.int32)
-                for role in ("confirmed", "unlabelled")
-            )
+            confirmed = chunk["confirmed"].to_numpy(zero_copy_only=False)[found.text]
             # Whole thousandths add up alike in any order.
-            strength = np.rint(found.strength * 1000).astype(np.int32)
-            for total, part in zip(sums, (confirmed, confirmed * strength, unlabelled * strength)):
-                np.add.at(total, found.term, part)
+            strength = np.rint(found.strength * 1000).astype(np.int64)
+            np.add.at(mixed, found.term, strength)
+            np.add.at(toxic, found.term[confirmed], strength[confirmed])
+            np.add.at(texts, found.term[confirmed], 1)
         seen = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([seen, *sums[:, seen]], ["bucket", "texts", "toxic", "mixed"])
 
     sums = (
-        examples.mapInArrow(add_up, "bucket bigint, texts int, toxic int, mixed int")
+        examples.mapInArrow(add_up, "bucket bigint, texts bigint, toxic bigint, mixed bigint")
         .groupBy("bucket")
         .agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "mixed")))
     )
