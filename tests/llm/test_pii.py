@@ -24,6 +24,14 @@ FORMS = {
     "378282246310005": r"3\d{14}",
     "000-12-3456": r"\d{3}-\d\d-\d{4}",
     "192.0.2.44": r"\d{3}\.\d\.\d\.\d\d",
+    "2001:db8::8a2e:370:7334": r"2001:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}",
+    "2001:db8:0:1:2:3:4:5": r"2001:[0-9a-f]{3}(:[0-9a-f]){6}",
+    "GB00 TEST 0000 0012 3456 78": r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d",
+    "ES0000000000000000000001": r"ES\d{22}",
+    "12 Old Broad Street": r"[1-9]\d [AEIOU][a-z]{2} [A-Z][a-z]{4} Street",
+    "7, rue de la Plume": r"[1-9], rue de la [A-Z][a-z]{4}",
+    "Calle del Tintero, 30": r"Calle del [A-Z][a-z]{6}, [1-9]\d",
+    "Federstraße 5": r"[A-Z][a-z]{4}straße [1-9]",
     'token = "00ff00ff00ff00ff"': r'token = "[0-9a-f]{16}"',
     "db_password=NotReal-123": r"db_password=[A-Z][a-z]{2}[A-Z][a-z]{3}-\d{3}",
     "AKIA" + "X" * 16: r"AKIA[A-Z]{16}",
@@ -84,6 +92,14 @@ def test_mentions_of_one_entity_stay_together_and_names_keep_gender_and_script(s
     assert dotted == "+1 " + ".".join(re.findall(r"\d+", spelled)) and upper == lower.upper()
 
 
+def test_an_account_has_one_valid_surrogate_however_it_is_spaced(spark):
+    clean = "At 20:15:30, face::add took 3 Streets in 2009. DE12 3456 is short."
+    texts = ["GB00 TEST 0000 0012 3456 78", "GB00TEST00000012345678", clean]
+    spaced, compact, untouched = rewrite(spark, texts)
+    assert spaced.replace(" ", "") == compact != texts[1] and untouched == clean
+    assert int("".join(str(int(x, 36)) for x in compact[4:] + compact[:4])) % 97 == 1
+
+
 def test_collisions_are_drawn_again_until_a_full_format_grows(spark, monkeypatch):
     monkeypatch.setattr(pii_surrogates, "ATTEMPTS_IN_FORMAT", 2)
     names = [first + second for first in "bcdfghklmnprstvz" for second in "eiu"]

@@ -1,9 +1,9 @@
 """Replace personal data by keyed surrogates, with built-in Spark functions only.
 
-E-mail addresses, phone, card and national identity numbers, IPv4 addresses, credentials and the
-names of people are replaced by made-up values of the same type, format, script and gender, so the
-text still reads naturally. Throughout the corpus one entity has one surrogate, and no two share
-one. No surrogate is a value found in the corpus, except that common given names trade places.
+E-mail, street and IP addresses, phone, card, bank account and identity numbers, credentials
+and the names of people are replaced by made-up values of the same type, format, script and gender,
+so the text still reads naturally. Throughout the corpus one entity has one surrogate, and no two
+share one. No surrogate is a value found in the corpus, except that common given names trade places.
 """
 
 from functools import reduce

@@ -32,6 +32,28 @@ _NAME = f"{_UPPER}(?:['’]{_UPPER})?{_LOWER}{{1,30}}+(?:-?{_UPPER}{_LOWER}{{1,3
 _SHORT_TITLE = "(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra|Mme|Mlle)"
 _TITLE = rf"(?:{_SHORT_TITLE}\.?|Miss|Herr|Frau|Madame|Monsieur|Señora?)"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_HEXTET = "[0-9A-Fa-f]{1,4}"
+
+# The length of an international bank account number in each country.
+_IBAN_LENGTHS = dict(
+    AT=20, BE=16, CH=21, DE=22, ES=24, FR=27, GB=22, GR=27, IE=22, IT=27, NL=18, PL=28, PT=25, SE=24
+)
+_IBAN = "|".join(
+    f"{country}[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for country, length in _IBAN_LENGTHS.items()
+)
+
+# What streets are called in English, French, German and Spanish.
+_ENGLISH_WAY = "Avenue|Boulevard|Lane|Road|Street"
+_FRENCH_WAY = "[Aa]venue|[Bb]oulevard|[Rr]ue"
+_GERMAN_WAY = "allee|gasse|strasse|straße"
+_SPANISH_WAY = "Avenida|Calle|Paseo|Plaza"
+_OF = "(?: (?:de la|del|des|de|du))?"
+_PLACE = f"{_NAME}(?: (?!(?:{_SPANISH_WAY}) ){_NAME}(?<!{_GERMAN_WAY}))?"
+# The parts of a lower-cased address that only say what kind of street it is.
+STREET_WORDS = (
+    rf"(?<!\S)(?i:{_ENGLISH_WAY}|{_FRENCH_WAY}|{_SPANISH_WAY}){_OF}(?!\S)|(?:{_GERMAN_WAY})(?= )"
+)
 
 
 class Format(NamedTuple):
@@ -69,6 +91,24 @@ FORMATS = (
     Format("card", "", "[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})"),
     Format("national_id", "", "[0-9]{3}-[0-9]{2}-[0-9]{4}"),
     Format("ip", r"(?<![0-9]\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])"),
+    Format(
+        "ip",
+        "",
+        "(?=[A-Fa-f:]{0,38}+[0-9])[23Ff][0-9A-Fa-f]{3}"
+        f"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
+    ),
+    Format("iban", "", f"(?=[A-Z]{{2}}[0-9])(?:{_IBAN})"),
+    Format(
+        "address",
+        "",
+        f"[1-9][0-9]{{0,4}}+(?: {_PLACE} (?:{_ENGLISH_WAY})|,? (?:{_FRENCH_WAY}){_OF} {_PLACE})",
+    ),
+    Format(
+        "address",
+        "",
+        f"(?:(?:{_SPANISH_WAY}){_OF} {_PLACE},?|{_UPPER}{_LOWER}{{2,30}}(?:{_GERMAN_WAY}))"
+        " [1-9][0-9]{0,2}",
+    ),
 )
 
 # Every match of a format holds one of these, and every person a capital within a sentence. Both

@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txmetrics.llm.pii_entities import GivenNames
+from txmetrics.llm.pii_entities import STREET_WORDS, GivenNames
 
 # After so many collisions a format counts as full, and surrogates grow longer.
 ATTEMPTS_IN_FORMAT = 6
@@ -43,6 +43,7 @@ def identity_of(kind: Column, value: Column) -> Column:
     """What all mentions of one entity have in common."""
     return (
         F.when(kind.isin(*_NUMBERS), F.regexp_replace(value, "[^0-9]", ""))
+        .when(kind == "iban", F.regexp_replace(value, " ", ""))
         .when(kind == "secret", value)
         .otherwise(F.lower(value))
     )
@@ -84,7 +85,9 @@ def propose(kind: Column, identity: Column, seed: Column, attempt: int) -> Colum
     same_network = F.concat(model.substr(1, 1), F.substr(tail, F.lit(2)))
     is_hexadecimal = identity.rlike("^[0-9]*[a-f][0-9a-f]*$")
     return (
-        F.when(kind == "ip", _ipv6(seed) if growth else _ipv4(identity, seed))
+        F.when(kind == "ip", _reserved_ipv6(seed) if growth else _ip_address(identity, seed))
+        .when(kind == "iban", _iban(F.concat(identity, F.lit("0" * growth)), seed))
+        .when(kind == "address", _street_address(model, seed))
         .when(kind == "card", _with_check_digit(same_network))
         .when(kind.isin(*_NUMBERS), F.concat((_draw(seed, -1, 7) + 2).cast("string"), tail))
         .when((kind == "secret") & is_hexadecimal, _scramble(model, seed, _HEXADECIMAL))
@@ -102,6 +105,7 @@ def dress(kind: Column, value: Column, surrogate: Column) -> Column:
     )
     return (
         F.when(kind.isin(*_NUMBERS), interleave(F.split(value, "[0-9]"), _characters(surrogate)))
+        .when(kind == "iban", interleave(F.split(value, "[^ ]"), _characters(surrogate)))
         .when(kind.isin("secret", "ip"), surrogate)
         .when(value == F.upper(value), F.upper(surrogate))
         .otherwise(F.array_join(capitalised, ""))
@@ -144,6 +148,35 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _iban(account: Column, seed: Column) -> Column:
+    """An account of the same country and shape, with valid check digits (ISO 7064, mod 97-10)."""
+
+    def carried(remainder: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    country, body = account.substr(1, 2), _scramble(F.substr(account, F.lit(5)), seed, _TYPED)
+    remainder = F.aggregate(_characters(F.concat(body, country, F.lit("00"))), F.lit(0), carried)
+    return F.format_string("%s%02d%s", country, 98 - remainder, body)
+
+
+def _street_address(address: Column, seed: Column) -> Column:
+    """Another name and house number, on the same kind of street."""
+
+    def replace(part: Column, place: Column) -> Column:
+        return _scramble(part, F.concat_ws(":", seed, place), _SPOKEN)
+
+    parts = F.transform(F.split(address, STREET_WORDS), replace)
+    drawn = interleave(parts, F.regexp_extract_all(address, F.lit(STREET_WORDS), 0))
+    return F.regexp_replace(drawn, "(?<![0-9])0", "1")
+
+
+def _ip_address(address: Column, seed: Column) -> Column:
+    """An IPv6 address keeps its first group, which tells public from local ones."""
+    ipv6 = F.concat(address.substr(1, 4), _scramble(address.substr(5, 64), seed, _HEXADECIMAL))
+    return F.when(address.contains(":"), ipv6).otherwise(_ipv4(address, seed))
+
+
 def _ipv4(address: Column, seed: Column) -> Column:
     """Every octet keeps its number of digits."""
 
@@ -155,6 +188,6 @@ def _ipv4(address: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), replace), ".")
 
 
-def _ipv6(seed: Column) -> Column:
+def _reserved_ipv6(seed: Column) -> Column:
     """An address of the range that is reserved for documentation."""
     return F.concat_ws(":", F.lit("2001:db8:"), *(seed.substr(start, 4) for start in (1, 5, 9, 13)))
