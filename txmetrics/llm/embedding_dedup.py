@@ -18,15 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics import scratch
-from txmetrics.llm import meetings
+from txmetrics.llm import collisions, meetings
 from txmetrics.llm.arrays import mix, ranges, starts_of
-from txmetrics.llm.frames import one_row_per_id, with_original
+from txmetrics.llm.frames import one_row_per_id, shuffle_tasks, with_original
 from txmetrics.llm.meetings import attendance
 from txmetrics.operators.lookup import join_lookup
 
 # Intervals of four times the distance sought tell near from far about as well as any.
 WIDTH_IN_RADII = 4
+# A table costs a few bytes per vector, but a stranger in its bucket makes a whole vector travel.
+TABLES_PER_STRANGER = 64
 ROWS_AT_ONCE = 1000
+CELLS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,8 @@ class HashTables:
         radius = math.sqrt(max(2 - 2 * threshold, 1e-6))
         width = WIDTH_IN_RADII * radius
         strangers = _collision_chance(width / math.sqrt(2))
-        projections = math.ceil(math.log(4 * max(n_vectors, 1)) / -math.log(strangers))
+        rarity = TABLES_PER_STRANGER * max(n_vectors, 1)
+        projections = math.ceil(math.log(rarity) / -math.log(strangers))
         per_table = _collision_chance(WIDTH_IN_RADII) ** projections
         count = math.ceil(math.log1p(-recall) / math.log1p(-per_table))
         return cls(count, projections, width, seed)
@@ -54,9 +58,13 @@ class HashTables:
         random = np.random.default_rng([self.seed, units.shape[1]])
         lines = self.count * self.projections
         directions = random.standard_normal((units.shape[1], lines)) / self.width
-        cells = np.floor(units @ directions + random.random(lines)).astype(np.int64)
-        marks = mix(cells.view(np.uint64) + random.integers(1 << 63, size=lines, dtype=np.uint64))
-        return marks.reshape(len(units), self.count, -1).sum(axis=2).view(np.int64)
+        shifts = random.random(lines)
+        factors = random.integers(1 << 63, size=(self.count, self.projections)) | 1
+        sums = []
+        for some in np.array_split(units, len(units) * lines // CELLS_AT_ONCE + 1):
+            cells = np.floor(some @ directions + shifts).astype(np.int64)
+            sums.append(np.einsum("rtp,tp->rt", cells.reshape(-1, *factors.shape), factors))
+        return mix((np.concatenate(sums) + np.arange(self.count)).view(np.uint64)).view(np.int64)
 
 
 class _Party(NamedTuple):
@@ -93,9 +101,7 @@ def link_near_duplicates(
     known = scratch.store(known.drop(*fingerprint), "vectors")
     vectors = known.where(F.col("id") == F.col("original")).select("id", "copies", "embedding")
 
-    tables = HashTables.planned(vectors.count(), threshold, recall, seed)
-    members = vectors.mapInArrow(partial(_hash, tables), "id bigint, bucket bigint")
-    shared = meetings.shared_buckets(members.withColumn("weight", F.lit(1)))
+    shared = _shared_buckets(vectors, threshold, recall, seed)
     balls = None if meetings.crowds(shared).isEmpty() else _balls(shared, vectors, threshold)
     seats = meetings.complete_seats(shared, balls, block_rows)
     links = meetings.hold(
@@ -119,6 +125,15 @@ def link_near_duplicates(
     return everything.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _shared_buckets(vectors: DataFrame, threshold: float, recall: float, seed: int) -> DataFrame:
+    n_vectors = vectors.count()
+    tables = HashTables.planned(n_vectors, threshold, recall, seed)
+    lanes = collisions.lanes_for(n_vectors * tables.count, shuffle_tasks(vectors))
+    packed = vectors.mapInArrow(partial(_hash, tables, lanes), collisions.PACKET_SCHEMA)
+    members = scratch.store(collisions.colliding(packed), "collisions")
+    return meetings.shared_buckets(members.withColumn("weight", F.lit(1)))
+
+
 def _collision_chance(width_over_distance: float) -> float:
     """How likely one projection puts two points into the same interval."""
     ratio = width_over_distance
@@ -170,20 +185,24 @@ def _unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values, sizes
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_slices(
+    batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            yield batch.slice(start, ROWS_AT_ONCE)
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
-def _hash(tables: HashTables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _in_slices(batches):
+def _hash(
+    tables: HashTables, lanes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in _in_slices(batches, math.ceil(collisions.KEYS_AT_ONCE / tables.count)):
         values, sizes = _unit_vectors(batch["embedding"])
         for size in np.unique(sizes):
             chosen = sizes == size
             units = values[ranges(starts_of(sizes)[chosen], sizes[chosen])].reshape(-1, size)
-            ids = np.repeat(batch["id"].to_numpy()[chosen], tables.count)
-            yield pa.record_batch({"id": ids, "bucket": tables.buckets(units).ravel()})
+            ids = batch["id"].to_numpy()[chosen]
+            yield collisions.packets(ids, tables.buckets(units), lanes, family=size)
 
 
 def _read(batch: pa.RecordBatch) -> Callable[[slice], _Party]:
