@@ -193,7 +193,8 @@ def _screen(examples: DataFrame, ratio: float, prior: float, max_cues: int) -> n
             np.add.at(toxic, found.term[confirmed], strength[confirmed])
             np.add.at(texts, found.term[confirmed], 1)
         seen = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([seen, *sums[:, seen]], ["bucket", "texts", "toxic", "mixed"])
+        totals = pa.table([seen, *sums[:, seen]], ["bucket", "texts", "toxic", "mixed"])
+        yield from totals.to_batches(max_chunksize=1 << 17)
 
     sums = (
         examples.mapInArrow(add_up, "bucket bigint, texts bigint, toxic bigint, mixed bigint")
