@@ -107,6 +107,19 @@ def test_a_word_that_the_rest_of_the_corpus_uses_as_much_is_no_cue(spark):
     assert list(model.cues) == sorted(own)
 
 
+def test_every_word_of_a_wide_toxic_vocabulary_is_learned(spark):
+    choices = random.Random(0)
+    # Made-up insults of random letters, each in four confirmed texts.
+    insults = ["".join(choices.choices("cfghjqvwxyz", k=8)) for _ in range(200)]
+    table = documents(spark, insults * 4 + ["plimb"] * 3200)
+    confirmed = frame(spark, [(n,) for n in range(800)], "doc_id bigint")
+    _, model = toxicity.score_corpus(table, confirmed, 0.2)
+    own, _ = arrays.subword_buckets(pa.array(insults), toxicity.GRAM_SIZES, toxicity.BUCKET_BITS)
+    assert list(model.cues) == sorted(set(own))
+    scores = rows_of(toxicity.score_new(documents(spark, [*insults, prose(9000)]), model))
+    assert [n for n, score in scores if score >= 0.7] == list(range(200))
+
+
 def test_the_estimated_risk_on_clean_text_does_not_go_negative():
     """Each confirmed text has a cue of its own, which an uncorrected estimate would overfit."""
     confirmed = np.arange(100) < 10

@@ -45,12 +45,11 @@ MIN_EVIDENCE, MIN_PRECISION = 1.2, 0.5
 class Training:
     """How to fit.
 
-    `max_confirmed` bounds the sample of labelled documents and `max_cues` is the size of the model.
-    Together they bound what is collected. Unlabelled text is never sampled.
+    `max_confirmed` bounds the sample of labelled documents. Unlabelled text is never sampled. Every
+    cue gets a weight, so only the number of hash buckets bounds the size of the model.
     """
 
     max_confirmed: int = 4_000
-    max_cues: int = 1024
     unlabelled_per_task: int = 20_000
     steps: int = 400
     learning_rate: float = 0.1
@@ -176,11 +175,11 @@ def _find_cues(
     n_known, n_all = examples.agg(F.count_if("confirmed"), F.count("*")).first()
     if not n_known:
         return np.empty(0, dtype=np.int64)
-    return _screen(examples, n_known / n_all, prior, training.max_cues)
+    return _screen(examples, n_known / n_all, prior)
 
 
-def _screen(examples: DataFrame, ratio: float, prior: float, max_cues: int) -> np.ndarray:
-    """The buckets that confirmed texts use most beyond their `ratio` to all texts."""
+def _screen(examples: DataFrame, ratio: float, prior: float) -> np.ndarray:
+    """All the buckets that confirmed texts use far beyond their `ratio` to all texts."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic, mixed = sums = np.zeros((3, 1 << BUCKET_BITS), dtype=np.int64)
@@ -206,8 +205,7 @@ def _screen(examples: DataFrame, ratio: float, prior: float, max_cues: int) -> n
     evidence = toxic * F.log(toxic / (expected * ratio)) + mixed * F.log(mixed / expected)
     precision = prior * toxic / (mixed * ratio)
     is_cue = (F.col("texts") > 1) & (evidence > MIN_EVIDENCE) & (precision > MIN_PRECISION)
-    best = sums.where(is_cue).orderBy(evidence.desc(), "bucket").limit(max_cues)
-    return np.array(sorted(row.bucket for row in best.collect()), dtype=np.int64)
+    return np.sort(sums.where(is_cue).select("bucket").toArrow()["bucket"].to_numpy())
 
 
 def _cue_table(documents: DataFrame, cues: np.ndarray) -> DataFrame:
@@ -254,14 +252,18 @@ def _fit(
         .groupBy("shard")
         .applyInArrow(train, "parameter bigint, value double")
         .groupBy("parameter")
-        .agg(F.round(F.avg("value"), 9))
+        .agg(F.round(F.avg("value"), 9).alias("value"))
     )
-    *weights, bias = (value for _, value in sorted(averages.collect()))
-    return ToxicityModel(cues, np.array(weights), bias)
+    values = averages.toArrow().sort_by("parameter")["value"].to_numpy()
+    return ToxicityModel(cues, values[:-1], float(values[-1]))
 
 
 def _scores(table: DataFrame, model: ToxicityModel) -> DataFrame:
-    weights = F.lit(model.weights)
-    parts = F.zip_with("terms", "strengths", lambda term, strength: weights[term] * strength)
-    odds = F.aggregate(parts, F.lit(model.bias), lambda total, part: total + part)
+    @F.arrow_udf("double")
+    def evidence(terms: pa.Array, strengths: pa.Array) -> pa.Array:
+        parts = model.weights[terms.flatten().to_numpy()] * strengths.flatten().to_numpy()
+        totals = np.bincount(pc.list_parent_indices(terms).to_numpy(), parts, len(terms))
+        return pa.array(totals, pa.float64())
+
+    odds = evidence("terms", "strengths") + model.bias
     return table.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
