@@ -120,6 +120,38 @@ def test_every_word_of_a_wide_toxic_vocabulary_is_learned(spark):
     assert [n for n, score in scores if score >= 0.7] == list(range(200))
 
 
+def abusive(seed: int, n_words: int) -> str:
+    """Prose in which every sixtieth word is an insult made up for the tests."""
+    words = prose(seed, n_words).split()
+    words[::60] = random.Random(seed).choices(["zorgh", "quyx", "wvejj"], k=len(words[::60]))
+    return " ".join(words)
+
+
+def test_toxicity_does_not_fade_with_the_length_of_a_text(spark):
+    table = documents(spark, [prose(n, 300) if n % 5 else abusive(n, 300) for n in range(400)])
+    confirmed = frame(spark, [(n,) for n in range(0, 400, 10)], "doc_id bigint")
+    _, model = toxicity.score_corpus(table, confirmed, 0.2)
+
+    passage, toxic, clean = abusive(500, 300), [], []
+    for n_words in (20_000, 200_000):
+        filler = prose(501, n_words)
+        toxic += [abusive(502, n_words), f"{passage} {filler}", f"{filler} {passage}"]
+        toxic.append(f"{filler} {passage} {filler}")
+        clean.append(filler)
+    scores = [x for _, x in rows_of(toxicity.score_new(documents(spark, toxic + clean), model))]
+    assert min(scores[: len(toxic)]) >= 0.7 and max(scores[len(toxic) :]) < 0.3
+
+
+def test_every_use_of_a_cue_counts(spark):
+    # A made-up insult, and a made-up harmless word.
+    table = documents(spark, ["zorgh plimb"] * 20 + ["plimb"] * 180)
+    confirmed = frame(spark, [(n,) for n in range(20)], "doc_id bigint")
+    _, model = toxicity.score_corpus(table, confirmed, 0.1)
+    unseen = documents(spark, ["zorgh " * n + "plimb " * (100 - n) for n in (1, 2, 5)])
+    once, twice, often = (score for _, score in rows_of(toxicity.score_new(unseen, model)))
+    assert once < twice < often
+
+
 def test_the_estimated_risk_on_clean_text_does_not_go_negative():
     """Each confirmed text has a cue of its own, which an uncorrected estimate would overfit."""
     confirmed = np.arange(100) < 10

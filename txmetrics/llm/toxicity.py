@@ -9,6 +9,9 @@ A first pass over the whole corpus screens four million hashed words and charact
 terms that the confirmed documents use far more than the rest. A second reduces every text to its
 cues. Each task fits a logistic classifier to the confirmed documents and its own shard of the
 corpus, so all unlabelled text counts, and the classifiers are averaged.
+
+Texts are read in overlapping windows that cover every word, and every use of a cue counts. A text
+is as toxic as its worst window, in training too, so its length cannot dilute a toxic passage.
 """
 
 import math
@@ -35,7 +38,8 @@ from txmetrics.llm.frames import one_row_per_id, seeded_sample, whole_text
 
 BUCKET_BITS = 22
 GRAM_SIZES = range(4, 8)
-# A term counts half once it is in this many of a document's distinct words: a base and a share.
+WINDOW_WORDS = 256
+# A term counts half once it is in this many of a window's words: a base and a share.
 HALF_STRENGTH_WORDS, HALF_STRENGTH_SHARE = 0.75, 0.009
 # A cue's least log-likelihood ratio, and the least share of its uses that should be toxic.
 MIN_EVIDENCE, MIN_PRECISION = 1.2, 0.5
@@ -59,11 +63,12 @@ class Training:
 
 
 class Terms(NamedTuple):
-    """A sparse matrix: the strength, below 1, of a term in a text."""
+    """A sparse matrix: the strength, below 1, of a term in a window of a text."""
 
     text: np.ndarray
     term: np.ndarray
     strength: np.ndarray
+    window: np.ndarray | int = 0
 
 
 @dataclass(frozen=True)
@@ -81,7 +86,7 @@ def score_corpus(
     """Learn from `documents` (doc_id, text), of which those in `confirmed` (doc_id) are toxic.
 
     `prior` is the share of all documents believed to be toxic. Returns doc_id and `score`, the
-    probability that the whole text is toxic, for every row; and the model, for `score_new`.
+    probability that its worst window is toxic, for every row; and the model, for `score_new`.
 
     Null and empty texts score as any text without cues. Rows without an id are scored but not
     learned from, repeated rows are learned from once, and other columns are ignored. Without
@@ -116,14 +121,19 @@ def minimise_risk(
     """The weights, then the bias, with the least non-negative logistic risk, by Adam.
 
     Weights stay at or above zero, so that padding a toxic text with other words cannot excuse it.
+    `terms` are in order of text and window. A text's worst windows share its part of the gradient.
     """
+    window, text_of = _number_windows(terms)
     as_toxic = prior * confirmed / confirmed.sum()
     as_clean = unlabelled / unlabelled.sum() - as_toxic
     parameters = np.append(np.zeros(n_cues), np.log(prior / (1 - prior)))
     weights = parameters[:-1]
     momentum, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, training.steps + 1):
-        evidence = np.bincount(terms.text, weights[terms.term] * terms.strength, len(confirmed))
+        by_window = np.bincount(window, weights[terms.term] * terms.strength)
+        evidence = _highest(by_window, text_of, len(confirmed))
+        is_worst = by_window == evidence[text_of]
+        share = is_worst / np.bincount(text_of, is_worst)[text_of]
         odds = evidence + parameters[-1]
         chance = 0.5 + 0.5 * np.tanh(odds / 2)
         if as_clean @ np.logaddexp(0, odds) >= 0:
@@ -131,7 +141,7 @@ def minimise_risk(
         else:
             slope = -as_clean * chance
         penalty = (training.l1 + training.l2 * weights) / unlabelled.sum()
-        by_cue = np.bincount(terms.term, slope[terms.text] * terms.strength, n_cues)
+        by_cue = np.bincount(terms.term, (slope[text_of] * share)[window] * terms.strength, n_cues)
         gradient = np.append(by_cue + penalty, slope.sum())
 
         momentum += 0.1 * (gradient - momentum)
@@ -142,24 +152,61 @@ def minimise_risk(
     return parameters
 
 
-def _terms(texts: pa.Array, cues: np.ndarray | None = None) -> Terms:
-    """The terms of each text: all of them by bucket, or only the sorted `cues` by position."""
+def _number_windows(terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+    """The window of each entry, counted through all texts, and the text of each such window."""
+    is_first = np.diff(terms.text.astype(np.int64) << 32 | terms.window, prepend=-1) != 0
+    return np.cumsum(is_first) - 1, terms.text[is_first]
+
+
+def _highest(by_window: np.ndarray, text_of: np.ndarray, n_texts: int) -> np.ndarray:
+    """The evidence in each text's worst window; none for a text without cues."""
+    evidence = np.zeros(n_texts)
+    np.maximum.at(evidence, text_of, by_window)
+    return evidence
+
+
+def _terms(texts: pa.Array, stride: int, cues: np.ndarray | None = None) -> Terms:
+    """The terms of each window: all of them by bucket, or only the sorted `cues` by position.
+
+    Windows start `stride` words apart, and the last one ends with its text. The result is in order
+    of term, text and window.
+    """
     words = split_words(texts)
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), "!\"#$%&'()*,.:;<>?[]_{|}¡¿«»“”‘’…")
     distinct = bare.dictionary_encode()
-    uses = np.sort(words.text_of << 32 | distinct.indices.to_numpy()[words.codes])
-    uses = uses[np.diff(uses, prepend=-1) > 0]
-    text, word = uses >> 32, uses & 0xFFFFFFFF
-
     buckets, per_word = subword_buckets(distinct.dictionary, GRAM_SIZES, BUCKET_BITS)
     if cues is not None:
         is_cue = np.isin(buckets, cues, kind="table")
         per_word = np.add.reduceat(is_cue, starts_of(per_word), dtype=np.int64)
         buckets = np.searchsorted(cues, buckets[is_cue])
-    used = buckets[ranges(starts_of(per_word)[word], per_word[word])]
-    pairs, counts = np.unique(np.repeat(text, per_word[word]) << 32 | used, return_counts=True)
-    half = HALF_STRENGTH_WORDS + HALF_STRENGTH_SHARE * np.bincount(text, minlength=len(texts))
-    return Terms(pairs >> 32, pairs & 0xFFFFFFFF, counts / (counts + half[pairs >> 32]))
+
+    last_start = np.maximum(words.per_text - WINDOW_WORDS, 0)
+    n_windows = -(-last_start // stride) + 1
+    text = np.repeat(np.arange(len(texts)), n_windows)
+    number = ranges(np.zeros_like(n_windows), n_windows)
+    start = starts_of(words.per_text)[text] + np.minimum(number * stride, last_start[text])
+    size = np.minimum(words.per_text, WINDOW_WORDS)[text]
+
+    word = distinct.indices.to_numpy()[words.codes[ranges(start, size)]]
+    uses = buckets[ranges(starts_of(per_word)[word], per_word[word])].astype(np.int64) << 32
+    uses |= np.repeat(np.repeat(np.arange(len(text)), size), per_word[word])
+    pairs, counts = np.unique(uses, return_counts=True)
+    window = pairs & 0xFFFFFFFF
+    half = HALF_STRENGTH_WORDS + HALF_STRENGTH_SHARE * size
+    return Terms(text[window], pairs >> 32, counts / (counts + half[window]), number[window])
+
+
+def _peaks(texts: pa.Array) -> Terms:
+    """Every term of each text once, as strong as in the window that uses it most."""
+    found = _terms(texts, stride=WINDOW_WORDS)
+    first = np.flatnonzero(np.diff(found.term << 32 | found.text, prepend=-1))
+    return Terms(found.text[first], found.term[first], np.maximum.reduceat(found.strength, first))
+
+
+def _from_lists(terms: pa.Array, strengths: pa.Array, windows: pa.Array) -> Terms:
+    """The matrix that rows of the cue table hold."""
+    values = (pc.list_flatten(lists).to_numpy() for lists in (terms, strengths, windows))
+    return Terms(pc.list_parent_indices(terms).to_numpy(), *values)
 
 
 def _find_cues(
@@ -184,7 +231,7 @@ def _screen(examples: DataFrame, ratio: float, prior: float) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic, mixed = sums = np.zeros((3, 1 << BUCKET_BITS), dtype=np.int64)
         for chunk in in_chunks(batches, "text", 1 << 18):
-            found = _terms(chunk["text"])
+            found = _peaks(chunk["text"])
             confirmed = chunk["confirmed"].to_numpy(zero_copy_only=False)[found.text]
             # Whole thousandths add up alike in any order.
             strength = np.rint(found.strength * 1000).astype(np.int64)
@@ -209,19 +256,24 @@ def _screen(examples: DataFrame, ratio: float, prior: float) -> np.ndarray:
 
 
 def _cue_table(documents: DataFrame, cues: np.ndarray) -> DataFrame:
-    """Each row's doc_id, with the `terms` and `strengths` of its cues in place of its text."""
+    """Each row's doc_id, with its cues' `terms`, `strengths` and `windows` for its text."""
 
     def reduce_to_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, "text"):
-            found = _terms(chunk["text"], cues)
-            offsets = np.searchsorted(found.text, np.arange(len(chunk) + 1))
-            terms = pa.ListArray.from_arrays(offsets, found.term.astype(np.int32))
-            strengths = pa.ListArray.from_arrays(offsets, found.strength.astype(np.float32))
-            yield pa.record_batch(dict(doc_id=chunk["doc_id"], terms=terms, strengths=strengths))
+            found = _terms(chunk["text"], WINDOW_WORDS // 2, cues)
+            order = np.lexsort((found.window, found.text))
+            offsets = np.searchsorted(found.text[order], np.arange(len(chunk) + 1))
+            values = {
+                "terms": found.term[order].astype(np.int32),
+                "strengths": found.strength[order].astype(np.float32),
+                "windows": found.window[order].astype(np.int32),
+            }
+            lists = {name: pa.ListArray.from_arrays(offsets, x) for name, x in values.items()}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **lists})
 
     texts = in_small_batches(documents).select("doc_id", whole_text().alias("text"))
-    schema = f"{texts.drop('text').schema.toDDL()}, terms array<int>, strengths array<float>"
-    return texts.mapInArrow(reduce_to_cues, schema)
+    added = "terms array<int>, strengths array<float>, windows array<int>"
+    return texts.mapInArrow(reduce_to_cues, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
 def _fit(
@@ -236,11 +288,7 @@ def _fit(
     def train(shard: pa.Table) -> pa.Table:
         unlabelled = shard.drop_columns("shard").cast(positives.schema).sort_by("doc_id")
         both = pa.concat_tables([positives, unlabelled]).combine_chunks()
-        terms = Terms(
-            pc.list_parent_indices(both["terms"]).to_numpy(),
-            pc.list_flatten(both["terms"]).to_numpy(),
-            pc.list_flatten(both["strengths"]).to_numpy(),
-        )
+        terms = _from_lists(both["terms"], both["strengths"], both["windows"])
         is_known = np.arange(len(both)) < len(positives)
         values = minimise_risk(terms, len(cues), is_known, ~is_known, prior, training)
         return pa.table({"parameter": np.arange(len(values)), "value": values})
@@ -260,10 +308,11 @@ def _fit(
 
 def _scores(table: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.arrow_udf("double")
-    def evidence(terms: pa.Array, strengths: pa.Array) -> pa.Array:
-        parts = model.weights[terms.flatten().to_numpy()] * strengths.flatten().to_numpy()
-        totals = np.bincount(pc.list_parent_indices(terms).to_numpy(), parts, len(terms))
-        return pa.array(totals, pa.float64())
+    def evidence(terms: pa.Array, strengths: pa.Array, windows: pa.Array) -> pa.Array:
+        found = _from_lists(terms, strengths, windows)
+        window, text_of = _number_windows(found)
+        by_window = np.bincount(window, model.weights[found.term] * found.strength)
+        return pa.array(_highest(by_window, text_of, len(terms)))
 
-    odds = evidence("terms", "strengths") + model.bias
+    odds = evidence("terms", "strengths", "windows") + model.bias
     return table.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
