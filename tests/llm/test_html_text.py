@@ -49,6 +49,13 @@ LAYOUTS = {
     ),
     "a form around everything": f"<form><div>{MENU}</div><div>{STORY}</div></form>",
     "a teaser marked as an article": f"<div>{STORY}</div><div><article>Read on</article></div>",
+    "teasers with half of the text": (
+        f"<div>{STORY}</div>"
+        + "".join(f"<article><p>{prose(n, 40)}</p></article>" for n in range(4))
+    ),
+    "a teaser with a title": f"<div>{STORY}</div><article><h1>Next</h1><p>Read on</p></article>",
+    "a story outside the main element": f"<main><p>Welcome</p></main><div>{STORY}</div>",
+    "a lead before the article": STORY.replace("<p>Short", "<article><p>Short") + "</article>",
 }
 
 
@@ -74,7 +81,10 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<P>a\n\t<B>b</B>c&nbsp; &amp;lt; &#x1F600;<!-- <p>x --> 1 < 2</P>", "a bc &lt; 😀 1 < 2"),
         ('<p title="a > b">one<br>two<p>three', "one\ntwo\nthree"),
         ("<article><a href=x>Only a link</a></article><p>" + prose(1), prose(1)),
-        ("<article><h1>T</h1><p><a href=x>A link</a></article><p>" + prose(1), "T\nA link"),
+        (
+            "<article><h1>T</h1><p><a href=x>A link</a></article><p>" + prose(1),
+            "T\nA link\n" + prose(1),
+        ),
         ("</div></article><p>a<script>never closed", "a"),
         (f"<nav>{ESSAY}</nav><div>{MENU}</div>", ""),
         ("&#" + "9" * 5000 + ";", "\ufffd"),
@@ -85,6 +95,11 @@ def test_blocks_references_and_broken_markup(page, expected):
     assert main_text(page) == expected
 
 
+def test_a_title_and_short_lead_in_their_own_container_stay():
+    page = f"<div><h1>A title</h1><p>A lead.</p></div><article>{ESSAY}</article><div>© Us</div>"
+    assert main_text(page) == f"A title\nA lead.\n{prose(3, 300)}"
+
+
 def test_a_table_between_two_halves_of_an_article_stays():
     table = "<table><tr><td>1</td><td>2</td></tr><tr><td>3</td></tr></table>"
     assert main_text(f"<div>{STORY}{table}{ESSAY}</div>").split("\n")[5:-1] == ["1", "2", "3"]

@@ -76,45 +76,43 @@ class _Element(NamedTuple):
     end: int
 
 
-def page_lines(html: str, gap: int) -> list[Line]:
+def page_lines(html: str) -> list[Line]:
     """The page's lines, without scripts and without what the markup itself calls furniture.
 
-    If the markup declares an article, no blank line divides it, `gap` blank lines surround it and
-    the text outside is left out.
+    No blank line divides an article that the markup declares. Its edges are those of any container
+    and the text outside it stays, so the main text may begin before it, end after it or lie apart.
     """
     pieces, elements = _parse(html)
     dropped = _covered(_furniture(pieces, elements), len(pieces))
     articles = _declared_articles(pieces, elements, dropped)
     inside = _covered(articles, len(pieces))
 
-    lines, block, last_tag = [], [], ""
+    lines, block, last_tag, blanks, in_article = [], [], "", 0, False
     for place, piece in enumerate(pieces):
-        at_edge = inside[place] != inside[place - 1]
-        if at_edge or piece.tag in _BLOCKS:
+        if inside[place] != inside[place - 1] or piece.tag in _BLOCKS:
             if line := _line(block, trusted=inside[place - 1]):
-                lines.append(line)
-                last_tag = ""
+                lines += [line] if in_article else [*[Line()] * blanks, line]
+                last_tag, blanks, in_article = "", 0, inside[place - 1]
             block = []
-            if at_edge:
-                lines += [Line()] * gap
-            elif not (inside[place] or dropped[place] or dropped[place - 1]):
-                if piece.tag in _CONTAINERS or last_tag not in _PARAGRAPHS:
-                    lines.append(Line())
+            in_article = in_article and inside[place]
+            if not (dropped[place] or dropped[place - 1]):
+                blanks += piece.tag in _CONTAINERS or last_tag not in _PARAGRAPHS
                 last_tag = piece.tag
-        if piece.text and not dropped[place] and (inside[place] or not articles):
+        if piece.text and not dropped[place]:
             block.append(piece)
     return lines
 
 
 def _line(block: list[_Piece], trusted: bool) -> Line | None:
-    """Outside a declared article, a block that is mostly link text has no weight."""
+    """Outside a declared article, blocks of mostly link text and stray `<` have no weight."""
     text = " ".join("".join(piece.text for piece in block).split())
     if not text:
         return None
     linked = sum(len(piece.text.strip()) for piece in block if piece.in_link)
     heading, nesting = block[0].heading, block[0].nesting
     is_link = 2 * linked > len(text) and heading != "h1"
-    return Line(text, len(text) if trusted or not is_link else 0, is_link, heading, nesting)
+    weight = 0 if is_link else len(text) - text.count("<")
+    return Line(text, len(text) if trusted else weight, is_link, heading, nesting)
 
 
 def _tags(html: str) -> Iterator[tuple[str, bool, str, str]]:

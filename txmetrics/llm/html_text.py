@@ -66,7 +66,7 @@ def with_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataF
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The lines from the article's first surge to its last dive, but for any runs of links."""
-    lines = page_lines(html, blocks.window)
+    lines = page_lines(html)
     stretches = _stretches(lines, blocks)
     if not stretches:
         return ""
@@ -82,6 +82,10 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     if sum(one.nesting == main.nesting for one in parts) > 1:
         # The article comes in like containers, so the short ones among them are part of it too.
         parts = sorted({*parts, *(one for one in stretches if one.nesting == main.nesting)})
+    first = stretches.index(parts[0])
+    if first and stretches[first - 1].has_title and not any(one.has_title for one in parts):
+        # The title and its lead stand in a container of their own.
+        parts.insert(0, stretches[first - 1])
     article = (line for line in lines[parts[0].start : parts[-1].end] if line.text)
     runs = (list(run) for _, run in groupby(article, key=lambda line: line.is_link))
     return "\n".join(x.text for run in runs if len(run) == 1 or not run[0].is_link for x in run)
