@@ -81,5 +81,21 @@ def test_the_same_text_passes_only_where_it_is_usual(spark, as_if_large):
     ]
 
 
+def test_moderate_ratios_fail_in_a_group_that_has_none(spark):
+    def lined(seed, n_copies):
+        return "\n".join([prose(10 * seed + n, 20) for n in range(5)] + ["x"] * (1 + n_copies))
+
+    dotted = prose(0, 90) + "".join(f" {word}*" for word in prose(1, 10).split())
+    rows = [
+        *((n, lined(n, 0), "en", "plain") for n in range(100)),
+        *((n, lined(n, 4 * (n % 10 == 0)), "en", "songs") for n in range(100, 200)),
+        (900, lined(0, 4), "en", "plain"),
+        (901, dotted, "en", "plain"),
+    ]
+    judged = rows_of(quality_rules.judge(frame(spark, rows, SCHEMA)).select("doc_id", "outliers"))
+    assert [n for n, outliers in judged if "duplicate_lines" in outliers] == [900]
+    assert [n for n, outliers in judged if "symbols" in outliers] == [901]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert quality_rules.judge(frame(spark, [], SCHEMA)).isEmpty()

@@ -4,7 +4,7 @@ The texts are read once and reduced to counts. Each ratio of counts is summarise
 DDSketch (Masson, Rim and Lee, 2019): a histogram over geometrically growing buckets, whose
 quantiles are right to one per cent. Sketches merge by adding their counts, so they do not depend
 on partitioning, and those of separate crawls can be stored and merged later. A document fails if
-a ratio lies far outside the quartiles of its group.
+a ratio lies far outside the quartiles of its group, and the group's own sketch says what is far.
 """
 
 import math
@@ -19,6 +19,7 @@ from txmetrics.llm.frames import WORD, whole_text, words_of
 from txmetrics.operators.lookup import join_lookup
 
 GROUP = ("lang", "source")
+OUTER_SHARE = 0.95
 RELATIVE_ERROR = 0.01
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 # Zero has no logarithm, so it shares the bucket of this ratio.
@@ -27,13 +28,18 @@ _NEGLIGIBLE = 1e-9
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. `least_spread` keeps a very uniform group from failing trifles."""
+    """A ratio of two counts. A numerator up to `slack` too high is a trifle, and passes.
+
+    A `sparse` signal is zero in most good texts but not in all, so its quartiles tend to coincide.
+    Its spread is at least the distance from the upper quartile to the outer quantile.
+    """
 
     name: str
     numerator: str
     denominator: str
-    least_spread: float
+    slack: int
     fails_low: bool = False
+    sparse: bool = False
 
     def value(self) -> Column:
         """The ratio; null for a text without words."""
@@ -41,10 +47,11 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.75, fails_low=True),
-    Signal("symbols", "n_symbols", "n_words", 0.04),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.12),
+    Signal("word_length", "word_chars", "n_words", 0, fails_low=True),
+    # Not sparse: the outer quantile would lie among the very junk that this rule is to catch.
+    Signal("symbols", "n_symbols", "n_words", 3),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", 1, sparse=True),
+    Signal("repeated_words", "n_repeat_words", "n_words", 6, sparse=True),
 )
 
 
@@ -66,21 +73,24 @@ def judge(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Measure and judge every row of `documents` (doc_id, text, lang, source).
 
     Returns the columns of `measure` with base_failed (a fixed rule failed), outliers (the names
-    of the signals beyond their limits) and kept. A value exactly on a limit passes.
+    of the signals beyond their limits) and kept. A value exactly on a limit passes. Texts that
+    the fixed rule finds repetitive are judged like all others, but do not widen the limits.
 
     A null text has no words and fails the fixed rules. A null language or source is a group like
     any other. Repeated rows are each counted and judged, and other columns are ignored.
     """
     counts = scratch.store(measure(documents), "counts")
-    limits = adaptive_limits(scratch.checkpoint(sketch(counts, rules.signals)), rules)
+    n_words = F.col("n_words")
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    sketches = scratch.checkpoint(sketch(counts.where(~repetitive), rules.signals))
+    limits = adaptive_limits(sketches, rules)
 
     def name_if_outside(signal: Signal) -> Column:
         limit = F.col("limits")[signal.name]
         too_low = (signal.value() < limit["low"]) & signal.fails_low
-        return F.when(too_low | (signal.value() > limit["high"]), signal.name)
+        eased = F.try_divide(F.col(signal.numerator) - signal.slack, signal.denominator)
+        return F.when(too_low | (eased > limit["high"]), signal.name)
 
-    n_words = F.col("n_words")
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     return (
         join_lookup(counts, limits, GROUP, "left")
         .withColumn("base_failed", (n_words < rules.min_words) | repetitive)
@@ -152,14 +162,16 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Sequence[float])
 
 def adaptive_limits(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per language and source, a map of `limits` from each signal to its low and high limit."""
-    least = F.create_map(*(F.lit(x) for s in rules.signals for x in (s.name, s.least_spread)))
-    lower, upper = F.col("quantiles")[0], F.col("quantiles")[1]
-    reach = rules.spreads * F.greatest(upper - lower, least[F.col("signal")])
+    lower, upper, outer = (F.col("quantiles")[n] for n in range(3))
+    is_sparse = F.col("signal").isin([signal.name for signal in rules.signals if signal.sparse])
+    # The widest spread that the sketch allows, as quartiles in one bucket need not be equal.
+    spread = upper * (1 + RELATIVE_ERROR) - lower * (1 - RELATIVE_ERROR)
+    reach = rules.spreads * F.greatest(spread, F.when(is_sparse, outer - upper))
     limit = F.struct((lower - reach).alias("low"), (upper + reach).alias("high"))
 
     def limits_by(keys: Sequence[str]) -> DataFrame:
         return (
-            quantiles(sketches, keys, (0.25, 0.75))
+            quantiles(sketches, keys, (0.25, 0.75, OUTER_SHARE))
             .groupBy(*keys)
             .agg(
                 F.max("documents").alias("documents"),
