@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tests.support import export_rows, payment
 from txmetrics import scratch
 from txmetrics.batch import job, metrics, queries
+from txmetrics.serving.master import MasterPayments
+from txmetrics.sinks.folders import OutputFolder
 from txmetrics.sources import csv_files, export, ledger, messages
 from txmetrics.sources.tables import read_table
 
@@ -31,6 +34,29 @@ def plan_of(configure):
     return lambda rows: rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The rows that were last written to each output folder, by the folder's name."""
+    by_name, stage = {}, OutputFolder.stage
+
+    def note_and_stage(folder, rows):
+        by_name[folder.path.rpartition("/")[2]] = rows
+        return stage(folder, rows)
+
+    monkeypatch.setattr(OutputFolder, "stage", note_and_stage)
+    return by_name
+
+
+def sorted_layouts(rows) -> list[str]:
+    """The columns that each sort holds, from the scan onwards, in a plan without branches."""
+    node, layouts = rows._jdf.queryExecution().executedPlan(), []
+    while not node.children().isEmpty():
+        if node.nodeName() == "Sort":
+            layouts.insert(0, node.schema().toDDL())
+        node = node.children().head()
+    return layouts
+
+
 def largest_method(rows) -> int:
     stages = rows._jdf.queryExecution().debug().codegenToSeq()
     return max(stages.apply(number)._3().maxMethodCodeSize() for number in range(stages.size()))
@@ -94,3 +120,20 @@ def test_filters_reach_the_ledger_scan_through_the_removal_of_copies(spark, data
     plan = plan_of(ledger.read_payments(spark, data_dir, "city", "amount").where("amount > 500"))
     assert columns_read(plan) == {"transaction_id", "amount", "city"}
     assert "GreaterThan(amount,500.0)" in plan
+
+
+def test_a_master_load_sorts_rows_with_one_place_each(spark, data_dir, work, plan_of, written):
+    MasterPayments(spark, work).load(export.read_rows(spark, data_dir), "week")
+    before_shuffle, _ = sorted_layouts(written["table"])
+    assert "STRUCT" not in before_shuffle and before_shuffle.count("file") == 1
+    plan = plan_of(written["table"])
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_min")
+
+
+def test_the_master_table_is_read_without_a_sort_before_the_shuffle(spark, work, plan_of):
+    table = MasterPayments(spark, work)
+    for label in ("first", "second"):
+        table.load(export_rows(spark, week=[payment()]), label)
+    plan = plan_of(table.read())
+    assert plan.count("Exchange") == plan.count("Sort ") == 1
+    assert plan.index("Sort ") < plan.index("Exchange")

@@ -11,6 +11,7 @@ from txmetrics.batch.warehouse import Warehouse
 from txmetrics.serving.master import MasterPayments
 from txmetrics.sinks.day_table import DayTable
 from txmetrics.sinks.folders import OutputFolder
+from txmetrics.sources.tables import SCHEMAS
 from txmetrics.sources.topic import from_folder
 from txmetrics.streaming import compaction, groups
 
@@ -72,6 +73,25 @@ def test_the_master_table_fills_text_in_whatever_the_order(spark, topic, work, f
     ]
 
 
+@pytest.mark.parametrize("snapshot_every", [1, 2, 32])
+def test_the_master_table_takes_null_and_repeated_places(spark, work, snapshot_every):
+    bare = payment(amount="-0.0", customer=None, card="", city=" ", description=None)
+    loads = [
+        [("a", 1, *payment(customer="Zoe", card="Amex")), ("a", 1, *payment()), ("a", 2, *bare)],
+        [],
+        [("a", None, *payment(customer=None, card=None, city="Vigo", description="Fuel"))] * 2,
+        [(None, 9, *payment(customer="", card="", city="", description="Rent")), ("a", 2, *bare)],
+    ]
+    table = MasterPayments(spark, work)
+    table._table.snapshot_every = snapshot_every
+    for label, rows in enumerate(loads):
+        table.load(frame(spark, rows, SCHEMAS["card_export"]), str(label))
+    assert rows_of(MasterPayments(spark, work).read()) == [
+        (NOON, 11, 0.0, None, None, None, None, "NNN", 2, 0),
+        (NOON, 11, 10.0, "ANN", "AMEX", "VIGO", "RENT", "ARRENDAMIENTO", 5, 0),
+    ]
+
+
 def paid_on(spark, days: dict[int, int]):
     rows = [(number, datetime(2009, 1, day, 23)) for number, day in days.items()]
     return frame(spark, rows, "transaction_id bigint, ts timestamp")

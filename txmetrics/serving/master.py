master_payments_job: hold less in the sorts that merge payments

Symptom: Tasks that merge payments sort far more than they read, so a large input split fills a task's memory and spills.
Evidence: Each sorted row held its file and line four times, once per text, and the stored parts were sorted before the shuffle although no row combined there (2,254,814 in and out). On 0.06 GB those two stages held 109 MB and 143 MB in a task.
Fix: Pair a text with its place inside the aggregate, after the sort, and combine the stored parts with one window after the shuffle. New copies still combine before they shuffle, so a payment has one row per part in that window; the stored layout is unchanged.
Effect: at 1 GB of input CPU 1158 -> 935 s, shuffle 5.47 -> 5.46 GB, spill 1.65 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 906 -> 336 MB; at 6 GB of input CPU 4205 -> 4148 s, shuffle 32.69 -> 32.69 GB, spill 14.84 -> 0.00 GB, read 18.49 -> 18.49 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 1611 -> 705 MB; with hot keys, at 1 GB of input CPU 982 -> 913 s, shuffle 5.31 -> 5.31 GB, spill 1.61 -> 0.00 GB, read 2.96 -> 2.96 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 906 -> 336 MB.

@@ -1,6 +1,6 @@
 """One table that holds each payment once, whether it came in files, on the topic or both."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txmetrics.batch import loading
@@ -36,7 +36,7 @@ class MasterPayments:
         payments = export.transactions(rows, missing="")
         copies = _copies(payments, False, F.col("source_file"), F.lit(0), F.col("line_no"))
         steps = [
-            lambda: self._table.merge_once(copies, f"load-{label}"),
+            lambda: self._table.merge_once(copies, f"load-{label}", combined=True),
             lambda: loading.quarantine_rejected_rows(rows, f"{self._folder}/files", label),
         ]
         run_together(self._spark, steps)
@@ -50,7 +50,7 @@ class MasterPayments:
             place = F.lit(""), F.col("partition_id"), F.col("record_offset")
             copies = _copies(messages.transactions(records), True, *place)
             steps = [
-                lambda: self._table.merge_once(copies, f"batch-{number}"),
+                lambda: self._table.merge_once(copies, f"batch-{number}", combined=True),
                 lambda: quarantine.append(messages.rejected_records(records), number),
             ]
             run_together(self._spark, steps)
@@ -67,6 +67,11 @@ class MasterPayments:
 def _copies(
     transactions: DataFrame, streamed: bool, file: Column, partition: Column, position: Column
 ) -> DataFrame:
+    """The copies in one load or micro-batch, combined into one row per payment.
+
+    Each task sorts all its rows for this. A text is paired with its place only inside the
+    aggregate, so that a sorted row holds the place once and not once for every text.
+    """
     place = (
         F.lit(streamed).alias("streamed"),
         file.alias("file"),
@@ -74,14 +79,21 @@ def _copies(
         position.alias("position"),
     )
     texts = (
-        F.when(F.col(name) != "", F.struct(*place, F.col(name).alias("text"))).alias(name)
+        F.min(F.when(F.col(name) != "", F.struct(*place, F.col(name).alias("text")))).alias(name)
         for name in _TEXTS
     )
-    counts = (F.lit(x).cast("bigint").alias(n) for n, x in zip(_COUNTS, (not streamed, streamed)))
-    return flatten_geo(transactions).select(*_PAYMENT, *texts, *counts)
+    counts = (F.count_if(F.lit(x)).alias(n) for n, x in zip(_COUNTS, (not streamed, streamed)))
+    return flatten_geo(transactions).groupBy(*_PAYMENT).agg(*texts, *counts)
 
 
-def _combine(copies: DataFrame) -> DataFrame:
-    first_texts = (F.min(name).alias(name) for name in _TEXTS)
-    counts = (F.sum(name).alias(name) for name in _COUNTS)
-    return copies.groupBy(*_PAYMENT).agg(*first_texts, *counts)
+def _combine(parts: DataFrame) -> DataFrame:
+    """Combine parts that each hold a payment at most once, so that no payment has many rows.
+
+    A window sorts them once. Grouping would also sort them before the shuffle, to no avail.
+    """
+    payment = Window.partitionBy(*_PAYMENT).orderBy(*_COUNTS)
+    whole = payment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first_texts = (F.min(name).over(whole).alias(name) for name in _TEXTS)
+    counts = (F.sum(name).over(whole).alias(name) for name in _COUNTS)
+    number = F.row_number().over(payment).alias("number")
+    return parts.select(*_PAYMENT, *first_texts, *counts, number).where("number = 1").drop("number")

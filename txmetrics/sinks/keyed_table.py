@@ -60,12 +60,15 @@ class KeyedTable:
             self._expire()
         return True
 
-    def merge_once(self, rows: DataFrame, name: str) -> bool:
-        """Merge `rows` in unless a merge of this name has been; for sources that take turns."""
+    def merge_once(self, rows: DataFrame, name: str, combined: bool = False) -> bool:
+        """Merge `rows` in unless a merge of this name has been; for sources that take turns.
+
+        Rows that are `combined` already, one to a key, are not combined with each other again.
+        """
         if any(label.partition(".")[2].rpartition(".")[0] == name for label in self.parts.labels()):
             return False
         current = self._current_parts()
-        self._store(rows, current, f"{_next_version(current):012d}.{name}")
+        self._store(rows, current, f"{_next_version(current):012d}.{name}", combined)
         return True
 
     def read(self) -> DataFrame:
@@ -80,11 +83,13 @@ class KeyedTable:
         snapshot = max((label for label in labels if label.endswith(".snapshot")), default="")
         return [label for label in labels if label >= snapshot]
 
-    def _store(self, rows: DataFrame, current: list[str], version: str) -> None:
+    def _store(
+        self, rows: DataFrame, current: list[str], version: str, combined: bool = False
+    ) -> None:
         if len(current) >= self.snapshot_every:
-            rows, current = rows.unionByName(self.parts.read(*current)), []
+            rows, current, combined = rows.unionByName(self.parts.read(*current)), [], False
         label = f"{version}.{'change' if current else 'snapshot'}"
-        self.parts.append(self.combine(rows), label)
+        self.parts.append(rows if combined else self.combine(rows), label)
         self._after_own_merge = [*current, label]
 
     def _expire(self) -> None:
