@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -146,6 +147,27 @@ def test_table_job_keeps_ids_and_treats_nulls_as_sql_does(spark, tmp_path):
     assert outputs.read("last_period").count() == 2
 
 
+def test_subtotals_keep_null_keys_and_fractions_of_a_cent(spark, as_if_large, tmp_path):
+    values = product(["Ann", "", None], ["Visa", None], ["Vigo", "Lugo", None], [0.004, -0.001])
+    entries = [dict(zip(("customer", "card", "city", "amount"), entry)) for entry in values]
+    repeated = dict(transaction_id=70, customer="Bob", amount=1e300, geo=None)
+    table = ledger_table(spark, *entries, repeated, repeated)
+    outputs = job.run_on_table(table, job.BatchRun(str(tmp_path)))
+
+    for name in ("tx_by_city", "city_customer", "top_customers", "card_city"):
+        assert rows_of(outputs.read(name).drop("spend_rank")) == rows_of(views.ask(spark, name))
+    assert ("ANN", 0.02, 3) in rows_of(outputs.read("top_customers"))
+
+
+@pytest.mark.parametrize("lines", [[], [RAW_FIELDS, payment(amount=None)]])
+def test_without_a_valid_row_every_metric_is_stored_empty(spark, tmp_path, lines):
+    run = job.BatchRun(str(tmp_path), file_format="parquet")
+    assert job.overview(job.run_on_export(export_rows(spark, week=lines), run)).isEmpty()
+    for name in ("tx_by_city", "city_customer"):
+        schema = pq.read_schema(next(tmp_path.glob(f"{name}/*/*.parquet")))
+        assert not schema.field("transactions").nullable
+
+
 def test_one_bad_row_refuses_its_own_file_only(spark, tmp_path):
     rows = export_rows(
         spark,

@@ -116,6 +116,18 @@ def test_the_views_read_the_export_once(spark, data_dir, plan_of, monkeypatch):
     assert [plan.count("card_export.parquet") for plan in plans] == [1, 0]
 
 
+def test_four_metrics_of_the_job_share_one_scan(spark, work, plan_of, written, monkeypatch):
+    stored, store = [], scratch.store
+    monkeypatch.setattr(scratch, "store", lambda *x: stored.append(plan_of(x[0])) or store(*x))
+    for _ in range(2):
+        job.run_on_export(export_rows(spark, week=[payment()]), job.BatchRun(work, "retried"))
+
+    assert [plan.count("/transactions-") for plan in stored] == [0, 1, 0]
+    scanning = {name for name, rows in written.items() if "/transactions-" in plan_of(rows)}
+    assert scanning == {"high_value", "leisure", "last_period", "quarantine"}
+    assert "Exchange" not in plan_of(written["city_customer"]) + plan_of(written["card_city"])
+
+
 def test_filters_reach_the_ledger_scan_through_the_removal_of_copies(spark, data_dir, plan_of):
     plan = plan_of(ledger.read_payments(spark, data_dir, "city", "amount").where("amount > 500"))
     assert columns_read(plan) == {"transaction_id", "amount", "city"}

@@ -1,7 +1,7 @@
 """The batch job: from CSV files or a transaction table to seven metric folders.
 
-The input is read and parsed once, into a scratch table. Each metric then scans only its own two or
-three columns of that, and all seven run side by side.
+The input is read and parsed once, into a scratch table. One scan of that gives the subtotals from
+which four metrics follow. The other three pick their own rows from it, all side by side.
 """
 
 from collections.abc import Callable, Sequence
@@ -97,12 +97,19 @@ def _publish_metrics(
     outputs = run.outputs(spark)
     views.register_views(stored)
     plans = metrics.by_name(run.settings)
+    due = [metric for metric in plans if not outputs.folder(metric).has(run.label)]
+    summed = [metric for metric in due if metric in metrics.FROM_SUBTOTALS]
 
-    def publish(metric: str) -> None:
-        if not outputs.folder(metric).has(run.label):
-            outputs.publish(metric, plans[metric](stored), run.label)
+    def publish(metric: str, rows: DataFrame) -> None:
+        outputs.publish(metric, plans[metric](rows), run.label)
 
-    run_together(spark, [*(partial(publish, metric) for metric in plans), *other_steps])
+    def publish_summed() -> None:
+        if summed:
+            subtotals = scratch.store(metrics.subtotals(stored), "subtotals")
+            run_together(spark, [partial(publish, metric, subtotals) for metric in summed])
+
+    steps = [partial(publish, metric, stored) for metric in due if metric not in summed]
+    run_together(spark, [publish_summed, *steps, *other_steps])
     if run.preview:
         shown = {view: spark.table(f"global_temp.{view}") for view in views.VIEWS}
         shown |= {metric: outputs.folder(metric).read(run.label) for metric in plans}

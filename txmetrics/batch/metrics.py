@@ -2,12 +2,14 @@
 
 Metrics about customers count only transactions that name one. Joining with `customers` would say
 the same, since that list is drawn from the very same rows, but a filter needs no shuffle.
+
+The four metrics that add up all transactions also take their `subtotals`, and so can share a scan.
 """
 
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txmetrics.functions import categories, money
@@ -25,6 +27,7 @@ FIGURES = {
     "top_customers": "total",
     "card_city": "total",
 }
+FROM_SUBTOTALS = ("tx_by_city", "city_customer", "top_customers", "card_city")
 
 
 def _with_customer(transactions: DataFrame) -> DataFrame:
@@ -41,10 +44,35 @@ def accounts(transactions: DataFrame) -> DataFrame:
     return transactions.select("customer", "account")
 
 
+def subtotals(transactions: DataFrame) -> DataFrame:
+    """Each city's sums per card and, in rows that are `by_customer`, per customer."""
+    paid = transactions.select("geo.city", "customer", "card", "amount")
+    levels = paid.groupingSets([("city", "customer"), ("city", "card")], "city", "customer", "card")
+    return levels.agg((F.grouping("customer") == 0).alias("by_customer"), *_sums())
+
+
+def _sums() -> list[Column]:
+    count = F.count("*").alias("transactions")
+    return [count, money.sum_cents().alias("cents"), money.total().alias("total")]
+
+
+def _sums_per(rows: DataFrame, *keys: str) -> DataFrame:
+    """The number of `transactions` and their `total` per key, of transactions or `subtotals`."""
+    if "by_customer" not in rows.columns:
+        columns = (F.col("geo.city").alias(key) if key == "city" else key for key in keys)
+        return rows.groupBy(*columns).agg(*_sums())
+    sums = rows.where(F.col("by_customer") == ("customer" in keys))
+    if len(keys) == 1:
+        total = money.from_cents(F.sum("cents")).alias("total")
+        sums = sums.groupBy(*keys).agg(F.sum("transactions").alias("transactions"), total)
+    # A count is a required field in the output files.
+    return sums.fillna(0, ["transactions"])
+
+
 def tx_by_city(transactions: DataFrame) -> DataFrame:
     """Transactions per city. What is counted are city names, so a null city shows 0."""
-    cities = transactions.select("geo.city")
-    return cities.groupBy("city").agg(F.count("city").alias("transactions"))
+    named = F.when(F.col("city").isNotNull(), F.col("transactions")).otherwise(0)
+    return _sums_per(transactions, "city").select("city", named.alias("transactions"))
 
 
 def high_value(transactions: DataFrame, settings: MetricSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -60,8 +88,8 @@ def high_value(transactions: DataFrame, settings: MetricSettings = DEFAULT_SETTI
 
 def city_customer(transactions: DataFrame) -> DataFrame:
     """Transactions per city and customer."""
-    pairs = _with_customer(transactions).select("geo.city", "customer")
-    return pairs.groupBy("city", "customer").agg(F.count("*").alias("transactions"))
+    pairs = _sums_per(_with_customer(transactions), "city", "customer")
+    return pairs.select("city", "customer", "transactions")
 
 
 def leisure(transactions: DataFrame) -> DataFrame:
@@ -81,14 +109,13 @@ def last_period(transactions: DataFrame, settings: MetricSettings = DEFAULT_SETT
 
 def top_customers(transactions: DataFrame) -> DataFrame:
     """All customers ranked by what they spent, ties by name, in rank order."""
-    totals = _with_customer(transactions).groupBy("customer").agg(money.total().alias("total"))
+    totals = _sums_per(_with_customer(transactions), "customer").select("customer", "total")
     return with_rank(totals, [F.desc("total"), "customer"], "spend_rank")
 
 
 def card_city(transactions: DataFrame) -> DataFrame:
     """The money paid with each card brand in each city."""
-    paid = transactions.select("geo.city", "card", "amount")
-    return paid.groupBy("city", "card").agg(money.total().alias("total"))
+    return _sums_per(transactions, "city", "card").select("city", "card", "total")
 
 
 def by_name(
